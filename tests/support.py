@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.schemas import TRADE_TOPIC, TRADES
 from tickloom.sources.tables import TABLES, table_path
 
 # 2026-06-30 00:00:00 UTC, from which the tests count their times.
@@ -23,6 +25,25 @@ def trade(ms, symbol="AAA", trade_id=None, price=1.0, quantity=1.0, is_buyer_mak
     return (time, symbol, trade_id, float(price), float(quantity), time, is_buyer_maker)
 
 
+def frame_text(row: tuple, **changes) -> str:
+    """The exchange's message for a trade."""
+    time, symbol, trade_id, price, quantity, trade_time, is_buyer_maker = row
+    message = {"e": "trade", "E": time, "s": symbol, "t": trade_id, "p": str(price), "q": str(quantity)}
+    return json.dumps({**message, "T": trade_time, "m": is_buyer_maker, **changes})
+
+
+def frames(texts: Iterable[str], first_id: int = 0) -> list[tuple]:
+    return [(number, 1, 1, T0 + number, text) for number, text in enumerate(texts, first_id)]
+
+
+def record(offset: int, value: tuple | bytes | None, topic=TRADE_TOPIC, partition=0, appended=None) -> tuple:
+    """A row of the broker's log that holds a trade, or any other bytes."""
+    key = None
+    if isinstance(value, tuple):
+        key, value = value[1].encode(), json.dumps(dict(zip(TRADES.names, value))).encode()
+    return (offset, topic, partition, T0 + (offset if appended is None else appended), key, value)
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -71,7 +92,7 @@ def assert_same(actual, expected, tolerance: float = 1e-8) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
         assert found == wanted or all(
-            math.isclose(a, b, rel_tol=tolerance) if isinstance(a, float) and b is not None else a == b
+            math.isclose(a, b, rel_tol=tolerance) if isinstance(a, float) and isinstance(b, int | float) else a == b
             for a, b in zip(found, wanted, strict=True)
         ), f"{found} != {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected)

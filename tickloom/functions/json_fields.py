@@ -4,24 +4,19 @@ On its own, ``from_json`` ignores text after the object, reads a number where a
 and keeps an earlier value of a repeated key when the last one has the wrong type. Nearly all messages
 give it no chance to do so, and cost one typed parse. Only the doubtful ones are parsed a second time,
 in a way that keeps the JSON type of every value.
+
+The helpers for that second way take and return SQL expressions.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_fault",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_fault')"
 
 # Put at the start of every string before parsing, so that "1" and 1 still differ afterwards.
-_MARK = "'"
+_MARK = "~"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _MAY_NOT_BE_STRING = r'\A(?:[\["]|[-+.\deE]++\z|true\z|false\z)'
 
@@ -42,90 +37,76 @@ class JsonField(NamedTuple):
         return "string" if self.kind == "text" else self.kind
 
 
-def with_json_fields(rows: DataFrame, text: Column, fields: Sequence[JsonField]) -> DataFrame:
-    """Add ``is_object``, which says whether ``text`` is one well-formed object, and a column per field.
+def with_json_fields(rows: DataFrame, column: str, fields: Sequence[JsonField]) -> DataFrame:
+    """Add ``is_object``, true if the text or bytes in ``column`` are one object in UTF-8, and its ``fields``.
 
     A field that is absent, null or of another type is null and leaves the others alone.
     """
     by_key = ", ".join(f"`{field.key}` {field.sql_type}" for field in fields)
     by_column = ", ".join(f"{field.column}: {field.sql_type}" for field in fields)
     # The cast renames by position, as Spark cannot select between keys that differ only in case.
-    typed = F.from_json("_text", f"{by_key}, _fault string", _STRICT).cast(
-        f"struct<{by_column}, _fault: string>"
-    )
-    is_flat = F.expr(
-        "startswith(_text, '{') AND octet_length(substring_index(_text, '}', 1)) = octet_length(_text) - 1"
-    )
-    is_plain = reduce(
-        and_,
-        [~F.col(f"_typed.{f.column}").rlike(_MAY_NOT_BE_STRING) for f in fields if f.kind == "string"],
-        F.expr("_typed IS NOT NULL AND _typed._fault IS NULL"),
-    )
-    plain, members = F.col("_plain"), F.col("_members")
-    values = [
-        F.when(plain, F.col(f"_typed.{field.column}"))
-        .otherwise(member_as(member(members, field.key), field.kind))
-        .alias(field.column)
-        for field in fields
+    typed = f"CAST(from_json(_text, '{by_key}, _fault string', {_STRICT}) AS struct<{by_column}, _fault: string>)"
+    # If no brace closes before the last byte, nothing can follow the object.
+    is_flat = "startswith(_text, '{') AND NOT contains(string(left(binary(_text), octet_length(_text) - 1)), '}')"
+    checks = ["_typed IS NOT NULL", "_typed._fault IS NULL"] + [
+        f"_typed.{field.column} NOT RLIKE r'{_MAY_NOT_BE_STRING}'" for field in fields if field.kind == "string"
+    ]
+    values = ", ".join(member("_members", field.key) for field in fields)
+    columns = [
+        f"IF(_plain, _typed.{field.column}, {member_as(f'_values[{place}]', field.kind)}) AS {field.column}"
+        for place, field in enumerate(fields)
     ]
-    parsed = F.struct((plain | members.isNotNull()).alias("is_object"), *values)
     return (
-        rows.withColumn("_text", text)
-        .withColumn("_typed", F.when(is_flat, typed))
-        .withColumn("_plain", is_plain.eqNullSafe(True))
-        .withColumn("_members", F.when(~plain, object_members(F.col("_text"))))
-        .select(*rows.columns, evaluate_once(parsed))
+        rows.selectExpr("*", f"try_validate_utf8(string({column})) AS _text")
+        .selectExpr("*", f"IF({is_flat}, {typed}, NULL) AS _typed")
+        .selectExpr("*", f"({' AND '.join(checks)}) IS TRUE AS _plain")
+        .selectExpr("*", f"IF(_plain, NULL, {object_members('_text')}) AS _members")
+        .selectExpr("*", f"IF(_members IS NULL, NULL, array({values})) AS _values")
+        .selectExpr(*rows.columns, evaluate_once("_plain OR _values IS NOT NULL AS is_object", *columns))
     )
 
 
-def evaluate_once(columns: Column) -> Column:
-    """Spread a struct into columns so that later filters use its values instead of recomputing them.
+def evaluate_once(*columns: str) -> str:
+    """Select named ``columns`` so that later filters use their values instead of computing them again.
 
     Catalyst pushes a filter below a projection by copying the expressions in, but stops at a generator.
     """
-    return F.inline(F.array(columns))
+    return f"inline(array(struct({', '.join(columns)})))"
 
 
-def object_members(text: Column) -> Column:
+def object_members(text: str) -> str:
     """The members of ``text`` as (key, value) structs, last first; null unless it is exactly one object.
 
     Read keys and values with :func:`member`, :func:`member_as` and :func:`member_type`.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    marked = f"""regexp_replace({text}, r'{_STRING_LITERAL}', '"{_MARK}$1')"""
     # No input has an unmarked key, so the second element is this one only if nothing follows the object.
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":""}]'))
-    parsed = F.from_json(wrapped, "array<map<string, string>>", _STRICT)
+    objects = f"""from_json(concat('[', {marked}, ',{{"end":""}}]'), 'array<map<string, string>>', {_STRICT})"""
+    only_object = "IF(map_contains_key(get(objects, 1), 'end'), reverse(map_entries(objects[0])), NULL)"
+    return f"transform(array({objects}), objects -> {only_object})[0]"
 
-    def only_object(objects: Column) -> Column:
-        is_whole = F.map_contains_key(F.get(objects, 1), "end")
-        return F.when(is_whole, F.reverse(F.map_entries(F.get(objects, 0))))
 
-    return F.get(F.transform(F.array(parsed), only_object), 0)
-
-
-def member(members: Column, key: str) -> Column:
+def member(members: str, key: str) -> str:
     """The value that ``key`` was given last."""
-    place = F.array_position(members["key"], _MARK + key).cast("int")
-    return F.get(members, place - 1)["value"]
+    return f"get({members}, int(array_position({members}.key, '{_MARK}{key}')) - 1).value"
 
 
-def member_as(value: Column, kind: str) -> Column:
+def member_as(value: str, kind: str) -> str:
     """A member's key or value as one of the kinds of :class:`JsonField`; null if it is of another."""
     if kind == "boolean":
-        return F.when(value.isin("true", "false"), value == "true")
+        return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
     if kind in ("bigint", "double"):
-        return value.try_cast(kind)
-    content = F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
-    return content if kind == "string" else content.otherwise(value)
+        return f"try_cast({value} AS {kind})"
+    return f"IF(startswith({value}, '{_MARK}'), substr({value}, 2), {value if kind == 'text' else 'NULL'})"
 
 
-def member_type(value: Column) -> Column:
+def member_type(value: str) -> str:
     """The name of the JSON type of a member's value."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    return f"""CASE
+        WHEN {value} IS NULL THEN 'null'
+        WHEN startswith({value}, '{_MARK}') THEN 'string'
+        WHEN startswith({value}, '{{') THEN 'object'
+        WHEN startswith({value}, '[') THEN 'array'
+        WHEN {value} IN ('true', 'false') THEN 'boolean'
+        ELSE 'number'
+    END"""

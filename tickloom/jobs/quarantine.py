@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.frames import ACCEPTED, SKIPPED, parse_frames, rejected_frames
 from tickloom.operators.metrics import timed
-from tickloom.operators.records import decode_records, rejected_records, valid_records
+from tickloom.operators.records import decode_records, rejected_records, valid_records, without_valid_payloads
 from tickloom.schemas import REJECTED_FRAMES, REJECTED_RECORDS, STRING, TRADES, schema_of
 from tickloom.sources.versioned import VersionedTable
 from tickloom.workspace import materialize
@@ -37,8 +37,7 @@ class Quarantine:
 
     def screen_records(self, records: DataFrame) -> DataFrame:
         """Decode ``records`` once, set aside those that are not valid, and return the others."""
-        if_rejected = {name: F.when(~F.col("is_valid"), F.col(name)) for name in ("record_key", "record_value")}
-        decoded = materialize(decode_records(records).withColumns(if_rejected).drop("ts"), "decoded-records")
+        decoded = materialize(without_valid_payloads(decode_records(records)), "decoded-records")
         self._add("records", rejected_records(decoded))
         return valid_records(decoded)
 

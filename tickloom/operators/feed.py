@@ -36,9 +36,12 @@ def with_reading(polls: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
     seen, place = F.col("_seen"), F.struct(*POLL_ORDER)
     inside = Window.partitionBy(*block).orderBy(*POLL_ORDER)
     seen_before = F.last(seen, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    # Filter and partitioning are spelled out so that both branches below agree on them and share a shuffle.
     marked = (
-        polls.distinct()
-        .withColumn("_block", floor_to("poll_ms", block_ms))
+        polls.withColumn("_block", floor_to("poll_ms", block_ms))
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in block))
+        .distinct()
+        .repartition(*block)
         .withColumn("_seen", F.expr("IF(latest_event_ms > 0, latest_event_ms, NULL)"))
         .withColumn("_change", F.when(seen != seen_before, place))
     )
@@ -114,6 +117,19 @@ def idle_episodes(polls: DataFrame) -> DataFrame:
     )
 
 
+def landing_latencies(polls: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Latency of recorded frames that were landed on a running service at ``landed_ms`` and then polled."""
+    latency = F.col("exchange_to_landing_ms") + F.col("landing_to_screen_ms")
+    return (
+        polls.groupBy("symbol", F.col("latest_event_ms").alias("event_time"))
+        .agg(F.expr("min_by(poll_ms - landed_ms, poll_ms)").alias("landing_to_screen_ms"))
+        .join(receipts, ["symbol", "event_time"])
+        .withColumn("exchange_to_landing_ms", F.expr("greatest(received_ms - event_time, 0)"))
+        .select("symbol", "event_time", "exchange_to_landing_ms", "landing_to_screen_ms")
+        .withColumns({"latency_ms": latency, "band": latency_band(latency)})
+    )
+
+
 def latency_report(latencies: DataFrame) -> DataFrame:
     """Exact percentiles, band counts and the share within the goal, per symbol of :func:`readings`."""
     latency, total = F.col("latency_ms"), F.sum("rows")

@@ -38,21 +38,21 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     the frame. A missing price or quantity is 0.0; a malformed one rejects the frame.
     """
     amounts = [
-        F.when(F.isnull(f"{name}_text"), 0.0).otherwise(parse_double(F.col(f"{name}_text"))).alias(name)
-        for name in ("price", "quantity")
+        parse_double(F.expr(f"coalesce({name}_text, '0')")).alias(name) for name in ("price", "quantity")
     ]
-    outcome = (
-        F.when(~F.col("is_object"), "bad_json")
-        .when(~F.col("kind").eqNullSafe("trade"), SKIPPED)
-        .when(F.isnull("price") | F.isnull("quantity"), "bad_number")
-        .when(F.isnull("symbol"), "no_symbol")
-        .when(F.isnull("event_time"), "no_event_time")
-        .otherwise(ACCEPTED)
-    )
+    outcome = f"""CASE
+        WHEN NOT is_object THEN 'bad_json'
+        WHEN kind IS DISTINCT FROM 'trade' THEN '{SKIPPED}'
+        WHEN price IS NULL OR quantity IS NULL THEN 'bad_number'
+        WHEN symbol IS NULL THEN 'no_symbol'
+        WHEN event_time IS NULL THEN 'no_event_time'
+        ELSE '{ACCEPTED}'
+    END AS outcome"""
     return (
-        with_json_fields(frames, F.col("frame_text"), FRAME_FIELDS)
-        .select("*", evaluate_once(F.struct(*amounts)))
-        .select(*frames.columns, "kind", *TRADES.names, outcome.alias("outcome"))
+        with_json_fields(frames, "frame_text", FRAME_FIELDS)
+        .withColumn("amounts", F.struct(*amounts))
+        .selectExpr("*", evaluate_once("amounts.*"))
+        .selectExpr(*frames.columns, "kind", *TRADES.names, outcome)
     )
 
 
@@ -67,6 +67,12 @@ def rejected_frames(parsed: DataFrame) -> DataFrame:
     return rejected.select(*RAW_FRAMES.names, F.col("outcome").alias("reason"))
 
 
+def first_receipts(parsed: DataFrame) -> DataFrame:
+    """When a trade with each symbol and event time was first received."""
+    accepted = parsed.where(F.col("outcome") == ACCEPTED)
+    return accepted.groupBy("symbol", "event_time").agg(F.min("received_ms").alias("received_ms"))
+
+
 def connection_health(parsed: DataFrame) -> DataFrame:
     """What each connection delivered, and how long its collector was down before the next one."""
     outcome = F.col("outcome")
@@ -85,15 +91,12 @@ def connection_health(parsed: DataFrame) -> DataFrame:
 
 def key_profile(frames: DataFrame) -> DataFrame:
     """How often, and from when to when, each kind of message had each top-level key with each type."""
-    members = F.col("members")
-    objects = frames.select(
-        "received_ms", evaluate_once(F.struct(object_members(F.col("frame_text")).alias("members")))
-    )
+    objects = frames.selectExpr("received_ms", evaluate_once(f"{object_members('frame_text')} AS members"))
     # Messages come in few layouts, so they are counted per layout before the keys are spread into rows.
     layouts = objects.groupBy(
-        F.coalesce(member_as(member(members, "e"), "string"), F.lit("(none)")).alias("kind"),
-        members["key"].alias("keys"),
-        F.transform(members["value"], member_type).alias("types"),
+        F.expr(f"coalesce({member_as(member('members', 'e'), 'string')}, '(none)')").alias("kind"),
+        F.expr("members.key").alias("keys"),
+        F.expr(f"transform(members.value, value -> {member_type('value')})").alias("types"),
     ).agg(
         F.count("*").alias("frames"),
         F.min("received_ms").alias("first_ms"),
@@ -103,7 +106,7 @@ def key_profile(frames: DataFrame) -> DataFrame:
         layouts.withColumn("key", F.explode(F.array_distinct("keys")))
         .groupBy(
             "kind",
-            member_as(F.col("key"), "string").alias("json_key"),
+            F.expr(member_as("key", "string")).alias("json_key"),
             F.expr("element_at(types, int(array_position(keys, key)))").alias("json_type"),
         )
         .agg(

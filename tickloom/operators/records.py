@@ -55,18 +55,22 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     A record is valid if it has an event time, a symbol, a price and a quantity of the right types.
     """
-    text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    reason = F.when(~F.col("is_object"), "bad_json")
-    for name in REQUIRED_FIELDS:
-        reason = reason.when(F.isnull(name), f"no_{name}")
+    missing = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in REQUIRED_FIELDS)
+    reason = F.expr(f"CASE WHEN NOT is_object THEN 'bad_json' {missing} END")
     return (
-        with_json_fields(records, text, RECORD_FIELDS)
+        with_json_fields(records, "record_value", RECORD_FIELDS)
         .withColumns({name: finite(F.col(name)) for name in ("price", "quantity")})
         .withColumns({"ts": to_instant("event_time"), "is_valid": reason.isNull(), "reason": reason})
         .drop("is_object")
     )
 
 
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded records made small for storing: only those that are not valid keep their key and value."""
+    payloads = {name: F.expr(f"IF(is_valid, NULL, {name})") for name in ("record_key", "record_value")}
+    return decoded.withColumns(payloads).drop("ts")
+
+
 def valid_records(decoded: DataFrame) -> DataFrame:
     """The valid ones among decoded records: their place in the log and their trade."""
     return decoded.where("is_valid").select(

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import frames, lateness, quality, store_audits, topic_load
 from tickloom.operators.records import topic_trades
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_messages, read_table
 
 
 def _valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_trades(read_table(spark, data_dir, "trade_records"))
+    return topic_trades(read_messages(spark, data_dir, "trade_records"))
 
 
 def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each feed connection delivered, and how long its collector was down afterwards."""
-    return frames.connection_health(frames.parse_frames(read_table(spark, data_dir, "raw_frames")))
+    return frames.connection_health(frames.parse_frames(read_messages(spark, data_dir, "raw_frames")))
 
 
 def frame_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and value types of each kind of message, to notice changes of format."""
-    return frames.key_profile(read_table(spark, data_dir, "raw_frames"))
+    return frames.key_profile(read_messages(spark, data_dir, "raw_frames"))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the trades received with those on the topic, to find lost, extra and altered ones."""
-    received = frames.accepted_trades(frames.parse_frames(read_table(spark, data_dir, "raw_frames")))
+    received = frames.accepted_trades(frames.parse_frames(read_messages(spark, data_dir, "raw_frames")))
     return quality.reconcile(received, _valid_records(spark, data_dir))
 
 

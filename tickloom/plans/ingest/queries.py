@@ -7,7 +7,7 @@ from tickloom.jobs.archive import backfill, hourly_inventory, load_trades, merge
 from tickloom.jobs.quarantine import Quarantine
 from tickloom.operators.records import dead_letters, decode_records, encode_trades, on_topic
 from tickloom.schemas import TRADES
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_messages, read_table
 from tickloom.sources.topics import FileTopics
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.service import start_ingest
@@ -26,7 +26,7 @@ def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every frame whether it is a usable trade, another message or a reject, and why."""
     quarantine = Quarantine(spark, new_work_dir(spark, "quarantine"))
-    parsed = quarantine.screen_frames(read_table(spark, data_dir, "raw_frames"))
+    parsed = quarantine.screen_frames(read_messages(spark, data_dir, "raw_frames"))
     return parsed.select("frame_id", "kind", "outcome")
 
 
@@ -43,7 +43,7 @@ def frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the trade topic's records into typed columns and an event timestamp."""
-    records = decode_records(on_topic(read_table(spark, data_dir, "trade_records")))
+    records = decode_records(on_topic(read_messages(spark, data_dir, "trade_records")))
     return records.select("partition_no", "record_offset", *TRADES.names, "ts", "is_valid")
 
 
@@ -63,7 +63,7 @@ def frame_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed frames into an archive by date and hour, and list what it then holds."""
     folder = new_work_dir(spark, "backfill")
     archive = open_archive(spark, f"{folder}/archive")
-    backfill(read_table(spark, data_dir, "raw_frames"), archive, Quarantine(spark, f"{folder}/quarantine"))
+    backfill(read_messages(spark, data_dir, "raw_frames"), archive, Quarantine(spark, f"{folder}/quarantine"))
     return hourly_inventory(archive.read())
 
 
@@ -72,5 +72,5 @@ def trade_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "merge")
     archive, quarantine = open_archive(spark, f"{folder}/archive"), Quarantine(spark, f"{folder}/quarantine")
     load_trades(read_table(spark, data_dir, "trades"), archive, quarantine)
-    merge_records(on_topic(read_table(spark, data_dir, "trade_records")), archive, quarantine)
+    merge_records(on_topic(read_messages(spark, data_dir, "trade_records")), archive, quarantine)
     return archive.read().select(*TRADES.names, "merge_action").fillna({"merge_action": "kept"})

@@ -6,7 +6,7 @@ from tickloom.models import anomalies, forecasts, segments
 from tickloom.operators import sketches
 from tickloom.operators.metrics import priced, sliding_metrics
 from tickloom.operators.records import topic_trades
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_messages, read_table
 
 
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, minute by minute, the delay inside the exchange and from there to the broker."""
-    return sketches.delay_percentiles(topic_trades(read_table(spark, data_dir, "trade_records")))
+    return sketches.delay_percentiles(topic_trades(read_messages(spark, data_dir, "trade_records")))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the symbols that dominate the topic in each ten minutes, to spot hot keys."""
-    return sketches.hot_symbols(topic_trades(read_table(spark, data_dir, "trade_records")))
+    return sketches.hot_symbols(topic_trades(read_messages(spark, data_dir, "trade_records")))
 
 
 def next_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:

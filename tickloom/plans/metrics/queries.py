@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs.candle_table import build_candles, open_candle_table, refresh_candles
 from tickloom.operators import metrics
 from tickloom.operators.records import topic_trades
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_messages, read_table
 from tickloom.workspace import new_work_dir
 
 
@@ -34,5 +34,5 @@ def candle_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = read_table(spark, data_dir, "trades")
     table = open_candle_table(spark, new_work_dir(spark, "candles"))
     build_candles(archived, table)
-    refresh_candles(archived, topic_trades(read_table(spark, data_dir, "trade_records")), table)
+    refresh_candles(archived, topic_trades(read_messages(spark, data_dir, "trade_records")), table)
     return table.read().drop("candle_date")

@@ -1,25 +1,29 @@
 """Queries that fill the metric store, and queries that serve what it holds."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.store_rebuild import REBUILD_WRITER, load_store, rebuild_store
 from tickloom.operators import snapshots
+from tickloom.operators.feed import landing_latencies
+from tickloom.operators.frames import first_receipts, parse_frames
 from tickloom.operators.records import decode_records, topic_trades
 from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, stored_fields, with_split_value
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.tables import read_table
-from tickloom.sources.topics import FileTopics
-from tickloom.streaming.replay import INBOX_OPTIONS, Replay, span_of
-from tickloom.streaming.service import STREAM_WRITER, start_metrics, start_service, start_upserts
-from tickloom.workspace import new_work_dir
+from tickloom.sources.topics import FileTopics, Topics
+from tickloom.streaming.replay import INBOX_OPTIONS, Replay, equal_ranges, span_of
+from tickloom.streaming.service import STREAM_WRITER, Store, poll_store, start_metrics, start_service, start_upserts
+from tickloom.workspace import materialize, new_work_dir
 
 
 def _run_metric_job(replay: Replay, topics: FileTopics) -> DataFrame:
     """Run the metric job until it has caught up with ``topics``, stop it, and read the store."""
     store = MetricStore(replay.spark, replay.path("store"))
     with replay.streams() as streams:
-        start_metrics(streams, topics, store, replay.path("quarantine"))
+        start_metrics(streams, topics, store, replay.path("quarantine"), decoded_dir=replay.path("decoded"))
     return with_split_value(store.read()).select(*FIELD_KEY, "text_value", "number_value")
 
 
@@ -45,12 +49,42 @@ def metric_store_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def frames_to_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole service, from frames through the topic and the store to one typed row per symbol."""
     replay = Replay(spark, data_dir, "raw_frames")
-    store = MetricStore(spark, replay.path("store"))
+    topics, store = FileTopics(replay.path("topics")), MetricStore(spark, replay.path("store"))
     with replay.streams() as streams:
-        start_service(streams, replay.at_once(), FileTopics(replay.path("topics")), store, replay.path("quarantine"))
+        frames = replay.at_once()
+        start_service(streams, frames, topics, store, replay.path("quarantine"), decoded_dir=replay.path("decoded"))
     return snapshots.typed_snapshots(store.read())
 
 
+def live_market_service(
+    spark: SparkSession, data_dir: str, topics: Topics | None = None, store: Store | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Run all stages of the service live, land frames on it, and measure exchange-to-screen latency.
+
+    Pass a broker's ``topics`` and an external ``store`` to measure a real deployment; without them, folders
+    stand in for both. There is a row for each event time that appeared on a symbol's screen. Its latency
+    is the recorded time from the exchange to the collector plus the measured time from there to the screen.
+    """
+    replay = Replay(spark, data_dir, "raw_frames")
+    topics = topics or FileTopics(replay.path("topics"))
+    store = store or MetricStore(spark, replay.path("store"))
+    receipts = materialize(first_receipts(parse_frames(replay.rows)), "receipts")
+    symbols = materialize(receipts.select("symbol").distinct(), "watched-symbols")
+    frames = replay.stage(equal_ranges(replay.rows, "received_ms", deliveries))
+
+    with replay.streams(interval="0 seconds") as streams:
+        start_service(streams, frames, topics, store, replay.path("quarantine"))
+        for delivery in range(deliveries):
+            landed_ms = F.lit(time.time_ns() // 1_000_000)
+            replay.deliver(delivery)
+            streams.catch_up("ingest", "cumulative")
+            polls = poll_store(store, symbols, observer_id=0).withColumn("landed_ms", landed_ms)
+            polls.write.mode("append").parquet(replay.path("polls"))
+            streams.catch_up()
+        streams.stop()
+    return landing_latencies(spark.read.schema(polls.schema).parquet(replay.path("polls")), receipts)
+
+
 def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of metric writes to a store, in several deliveries, and compact it."""
     replay = Replay(spark, data_dir, "metric_writes")

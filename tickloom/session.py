@@ -5,12 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Streaming state that spills to the executors' disks, and whose checkpoints hold only the changes.
-DISK_STATE = {
-    STATE_STORE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# On a local disk, Spark's default way of committing a checkpoint file starts several shell processes.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 DEFAULTS = {
@@ -27,6 +28,16 @@ def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def disk_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for streaming state that spills to the executors' disks, unless the session names a store."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+        return {}
+    return {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the caller's own back afterwards."""

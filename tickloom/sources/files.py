@@ -10,6 +10,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._system.getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -1,5 +1,7 @@
 """The input tables: ``<name>.parquet`` files or folders inside one data folder."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,12 @@ TABLES = {
     "markets": schemas.MARKETS,
 }
 
+MESSAGE_TABLES = ("raw_frames", "trade_records")
+
+# Spark makes no smaller file splits than the first; less than the second is not worth starting a task for.
+_LEAST_BYTES_PER_SPLIT = 4 << 20
+_LEAST_BYTES_PER_TASK = 256 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -26,14 +34,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of :data:`TABLES` as a stream, read in place."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON messages, partitioned for parsing."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many of the cluster's cores are worth using on ``size`` bytes of Parquet."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK))
+
+
+def spread(messages: DataFrame, path: str) -> DataFrame:
+    """Share out frames or records among the cores if the files at ``path`` are too small to be split.
+
+    Parsing a message costs far more than shuffling it. A large table splits by itself and is left alone.
+    Neighbouring messages stay together, so that they can still be aggregated before the next shuffle.
+    """
+    spark = messages.sparkSession
+    size = Files(spark, path).size(path)
+    tasks, splits = tasks_for(spark, size), ceil(size / _LEAST_BYTES_PER_SPLIT)
+    if not tasks >= 2 * splits > 0:
+        return messages
+    is_log = "record_key" in messages.columns
+    neighbours = "hash(record_key, append_ms DIV 600000)" if is_log else "received_ms DIV 60000"
+    return messages.repartition(tasks, F.expr(neighbours))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A stream of the Parquet files that are, or will be, in a folder; or of one file."""
-    if Files(spark, path).is_file(path):
+    files = Files(spark, path)
+    if not files.exists(path):
+        files.make_folder(path)
+    elif files.is_file(path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).options(**options).parquet(path)

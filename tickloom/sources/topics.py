@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import LONG, TRADE_RECORDS, schema_of
-from tickloom.sources.files import Files
-from tickloom.sources.tables import stream_parquet
+from tickloom.sources.tables import spread, stream_parquet
 from tickloom.sources.versioned import VersionedTable
 
 # Where a new consumer begins. A number means after that time, in epoch milliseconds.
@@ -99,10 +98,7 @@ class FileTopics:
 
     def subscribe(self, spark: SparkSession, pattern: str, start: Position, progress_dir: str) -> DataFrame:
         """A stream of the topics whose whole name matches, including partitions that appear later."""
-        files = Files(spark, self.path)
-        if not files.exists(self.path):
-            files.make_folder(self.path)
-        records = stream_parquet(spark, self.path, TRADE_RECORDS, **self.options)
+        records = spread(stream_parquet(spark, self.path, TRADE_RECORDS, **self.options), self.path)
         records = records.where(F.col("topic").rlike(rf"\A(?:{pattern})\z"))
         after_ms = self._end_at_first_start(spark, progress_dir) if start == "latest" else start
         return records.where(F.col("append_ms") > after_ms) if isinstance(after_ms, int) else records

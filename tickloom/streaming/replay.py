@@ -6,9 +6,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import DISK_STATE, STATE_STORE_PROVIDER
+from tickloom.session import LOCAL_CHECKPOINTS, disk_state
 from tickloom.sources.files import Files
-from tickloom.sources.tables import TABLES, read_table, stream_parquet, table_path
+from tickloom.sources.tables import MESSAGE_TABLES, TABLES, read_table, spread, stream_parquet, table_path, tasks_for
 from tickloom.streaming.runner import Streams
 from tickloom.workspace import new_work_dir
 
@@ -30,7 +30,8 @@ class Replay:
         self.spark = spark
         self.source = table_path(data_dir, table)
         self.schema = TABLES[table]
-        self.rows = read_table(spark, data_dir, table)
+        self._holds_messages = table in MESSAGE_TABLES
+        self.rows = self._for_parsing(read_table(spark, data_dir, table))
         self.work_dir = new_work_dir(spark, f"replay-{table}")
         self.inbox = self.path("inbox")
         self._files = Files(spark, self.work_dir)
@@ -41,16 +42,17 @@ class Replay:
         return f"{self.work_dir}/{name}"
 
     def streams(self, interval: str | None = None) -> Streams:
-        """A run of the job. State has one partition per core, and goes to disk if the table is large."""
-        settings = {"spark.sql.shuffle.partitions": str(self._tasks)}
-        is_large = self._bytes > self._tasks * _HEAP_BYTES_PER_TASK
-        if is_large and self.spark.conf.get(STATE_STORE_PROVIDER, None) is None:
-            settings |= DISK_STATE
+        """A run of the job. State has up to one partition per core, and goes to disk if the table is large."""
+        settings = {"spark.sql.shuffle.partitions": str(tasks_for(self.spark, self._bytes))}
+        if self._files.is_local:
+            settings |= LOCAL_CHECKPOINTS
+        if self._bytes > self._tasks * _HEAP_BYTES_PER_TASK:
+            settings |= disk_state(self.spark)
         return Streams(self.spark, self.path("progress"), interval, settings)
 
     def at_once(self) -> DataFrame:
         """The whole table as a stream, read where it is."""
-        return stream_parquet(self.spark, self.source, self.schema)
+        return self._for_parsing(stream_parquet(self.spark, self.source, self.schema))
 
     def stage(self, delivery: Column, rows: DataFrame | None = None) -> DataFrame:
         """Sort the table into numbered deliveries, and return the stream of the inbox they will reach.
@@ -84,6 +86,9 @@ class Replay:
             self.deliver(number)
             yield stream
 
+    def _for_parsing(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, self.source) if self._holds_messages else rows
+
 
 def span_of(rows: DataFrame, time: str) -> tuple[int, int]:
     """The least and the greatest ``time``; zeros if there is none."""

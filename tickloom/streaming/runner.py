@@ -47,10 +47,10 @@ class Streams:
         if not self.interval:
             self.wait()
 
-    def catch_up(self) -> None:
-        """Block until each query, in the order they were started, has worked off its present input."""
-        for query in self.queries.values():
-            query.processAllAvailable()
+    def catch_up(self, *names: str) -> None:
+        """Block until the named queries, or all, have one after another worked off their present input."""
+        for name in names or self.queries:
+            self.queries[name].processAllAvailable()
 
     def wait(self) -> None:
         """Block until all queries have ended, and raise as soon as one has failed."""

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import parse_long
 from tickloom.operators.frames import parse_frames
 from tickloom.operators.metrics import STANDARD, Windowing, cumulative_metrics
-from tickloom.operators.records import decode_records, rejected_records, route_frames, valid_records
+from tickloom.operators.records import (
+    decode_records,
+    rejected_records,
+    route_frames,
+    valid_records,
+    without_valid_payloads,
+)
 from tickloom.operators.store import as_writes, key_of_symbol, newest_rows, newest_writes
 from tickloom.schemas import CANDLE_FIELDS, CUMULATIVE_FIELDS, POLLS, SLIDING_FIELDS, TRADE_TOPIC
+from tickloom.sources.tables import stream_parquet
 from tickloom.sources.topics import Position, Topics
 from tickloom.streaming import windows
 from tickloom.streaming.runner import Streams
@@ -40,9 +47,20 @@ def start_metrics(
     pattern: str = TRADE_TOPIC,
     start: Position = "earliest",
     windowing: Windowing = STANDARD,
+    decoded_dir: str | None = None,
 ) -> None:
-    """Start keeping all 14 metrics of the matching topics in ``store``, and setting bad records aside."""
+    """Start keeping all 14 metrics of the matching topics in ``store``, and setting bad records aside.
+
+    By default every query reads the topic itself, which gives the lowest latency. With ``decoded_dir``,
+    one query decodes the topic into a table there and the others read that, which for a large backlog
+    saves three quarters of the parsing.
+    """
     decoded = decode_records(topics.subscribe(streams.spark, pattern, start, streams.progress_dir))
+    if decoded_dir:
+        decoded = without_valid_payloads(decoded)
+        streams.append("decode", decoded, decoded_dir)
+        streams.end_stage()
+        decoded = stream_parquet(streams.spark, decoded_dir, decoded.schema)
     start_metric_families(streams, valid_records(decoded), store, windowing)
     streams.append("quarantine", rejected_records(decoded), quarantine_dir)
 
@@ -78,11 +96,12 @@ def start_service(
     *,
     start: Position = "earliest",
     windowing: Windowing = STANDARD,
+    decoded_dir: str | None = None,
 ) -> None:
     """Start ingest and metrics. Each query saves its own progress, so any of them can restart alone."""
     start_ingest(streams, frames, topics)
     streams.end_stage()
-    start_metrics(streams, topics, store, quarantine_dir, start=start, windowing=windowing)
+    start_metrics(streams, topics, store, quarantine_dir, start=start, windowing=windowing, decoded_dir=decoded_dir)
 
 
 def start_upserts(streams: Streams, writes: DataFrame, store: Store, writer: str = STREAM_WRITER) -> None:
@@ -102,3 +121,13 @@ def poll_store(store: Store, symbols: DataFrame, observer_id: int) -> DataFrame:
         "latest_event_ms": parse_long(F.col("metric_value")),
     }
     return watched.join(event_times, "metric_key", "left").withColumns(columns).select(*POLLS.names)
+
+
+def start_watch(streams: Streams, store: Store, symbols: DataFrame, observer_id: int, polls_dir: str) -> None:
+    """Start polling the store at every trigger, and appending the polls to the table at ``polls_dir``."""
+
+    def poll(tick: DataFrame, batch_id: int) -> None:
+        poll_store(store, symbols, observer_id).write.mode("append").parquet(polls_dir)
+
+    ticks = streams.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    streams.start("watch", ticks.writeStream.foreachBatch(poll))
