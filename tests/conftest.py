@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
@@ -10,9 +10,15 @@ from tests.support import arrow_table, write_tables
 from tickloom.schemas import TRADES
 from tickloom.session import LOCAL_CHECKPOINTS, build_session
 
-# Each example is a Spark job, so there are few of them and each holds many values.
+# Each example is a Spark job, so there are few of them, each holds many values, and none is shrunk.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=5,
+    phases=[Phase.explicit, Phase.generate],
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

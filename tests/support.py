@@ -65,6 +65,14 @@ def land(folder: Path, rows: Iterable[Sequence], schema: StructType) -> None:
     (folder / f".{name}").rename(folder / name)
 
 
+def forget_last_commit(progress: Path) -> None:
+    """Leave a query's progress as a crash would: its last batch has run, but is not recorded as done."""
+    commits = progress / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
