@@ -188,13 +188,19 @@ def test_the_windows_of_a_stray_price_score_highest(table):
     rng = random.Random(4)
     rows = [trade(n * 2_000, price=rng.gauss(100, 0.05), quantity=rng.uniform(1, 2)) for n in range(3_600)]
     windows = sliding_metrics(table([*rows, trade(HOUR_MS, price=108), trade(0, "ONCE")]))
-    scored = anomalies.score_windows(windows, anomalies.fit_profiles(windows)).toPandas()
+    scored = anomalies.score_history(windows).toPandas()
     top = scored.nlargest(12, "anomaly_score")
     assert sorted(top.window_end_ms - T0 - HOUR_MS) == list(range(5_000, 60_001, 5_000))
     assert top.is_anomaly.all() and scored.is_anomaly.mean() < 0.03
     assert (scored[scored.symbol == "ONCE"].anomaly_score == 0).all()
 
 
+def test_the_only_windows_in_which_a_price_moves_are_anomalies(table):
+    windows = sliding_metrics(table([trade(n * MINUTE_MS) for n in range(100)] + [trade(0, price=2, quantity=0)]))
+    flagged = anomalies.score_windows(windows, anomalies.fit_robust_profiles(windows)).where("is_anomaly")
+    assert_same(flagged.select("window_end_ms"), [(T0 + end,) for end in range(5_000, 60_001, 5_000)])
+
+
 def test_every_window_gets_a_finite_score(spark, awkward_dir):
     scored = queries.window_anomaly_scores(spark, awkward_dir).where("anomaly_score BETWEEN 0 AND 1e12")
     expected = select("symbol, window_end_ms, volume_1m", "sliding_metrics", awkward_dir)

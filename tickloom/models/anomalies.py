@@ -11,10 +11,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.workspace import materialize
+
 MEASURES = {"volume": "volume_1m", "volatility": "volatility_1m", "spread": "spread_1m"}
 
 # One window in a thousand of a normal distribution in three dimensions lies farther out than this.
 ANOMALY_SCORE = 4.03
+# One in forty lies beyond this score, and leaving those out narrows each deviation by this factor.
+_USUAL_SCORE = 3.06
+_NARROWING = 1.04
 # Volatility and range can be exactly proportional. Shrinking the correlations keeps them invertible.
 _SHRINKAGE = 0.05
 
@@ -39,15 +44,35 @@ def fit_profiles(windows: DataFrame) -> DataFrame:
     )
 
 
-def score_windows(windows: DataFrame, profiles: DataFrame) -> DataFrame:
+def fit_robust_profiles(windows: DataFrame, refits: int = 2) -> DataFrame:
+    """Profiles fitted again without the windows that stood out (Rousseeuw and van Zomeren, 1990).
+
+    A few wild windows widen a plain profile enough to hide themselves. One refit typically takes out those
+    with a price that defaulted to 0.0, and the next those with a stray one. ``windows`` is read each time.
+    """
+    deviations = [f"{name}_deviation" for name in MEASURES]
+    profiles = materialize(fit_profiles(windows), "window-profiles")
+    for _ in range(refits):
+        usual = score_windows(windows, profiles).where(F.col("anomaly_score") <= _USUAL_SCORE)
+        refitted = fit_profiles(usual).join(profiles.select("symbol", F.struct(*deviations).alias("before")), "symbol")
+        # A measure that varies only in the windows left out keeps its deviation, so that they still stand out.
+        corrected = {name: F.coalesce(F.col(name) * _NARROWING, f"before.{name}") for name in deviations}
+        profiles = materialize(refitted.withColumns(corrected).drop("before"), "window-profiles")
+    return profiles
+
+
+def score_windows(windows: DataFrame, profiles: DataFrame, is_partial: Column | None = None) -> DataFrame:
     """Score a batch or a stream of windows, and name the measure that is farthest from its mean.
 
-    The windows of a symbol without a profile have no score.
+    A window that ``is_partial`` is bound to fall short, so only an excess counts against it. The windows
+    of a symbol without a profile have no score.
     """
-    standardized = {
-        f"{name}_z": F.expr(f"coalesce((cbrt({column}) - {name}_mean) / {name}_deviation, 0)")
-        for name, column in MEASURES.items()
-    }
+
+    def standardize(name: str) -> Column:
+        distance = F.expr(f"coalesce((cbrt({MEASURES[name]}) - {name}_mean) / {name}_deviation, 0)")
+        return distance if is_partial is None else F.when(is_partial & (distance < 0), 0.0).otherwise(distance)
+
+    standardized = {f"{name}_z": standardize(name) for name in MEASURES}
     x, y, z = map(F.col, standardized)
     xy, xz, yz = (F.col(f"{a}_with_{b}") for a, b in combinations(MEASURES, 2))
     # The distance is taken apart into what each measure adds to those before it.
@@ -69,3 +94,11 @@ def score_windows(windows: DataFrame, profiles: DataFrame) -> DataFrame:
             F.when(F.col("anomaly_score") > 0, farthest["name"]).alias("main_measure"),
         )
     )
+
+
+def score_history(windows: DataFrame) -> DataFrame:
+    """Learn robust profiles from a history of sliding windows, and score all of its windows."""
+    windows = materialize(windows, "sliding-windows")
+    first_end, last_start = windows.agg(F.min("window_end_ms"), F.max("window_start_ms")).first()
+    reaches_outside = (F.col("window_start_ms") < first_end) | (F.col("window_end_ms") > last_start)
+    return score_windows(windows, fit_robust_profiles(windows), reaches_outside)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import anomalies, forecasts, segments
 from tickloom.operators import sketches
-from tickloom.operators.metrics import priced, sliding_metrics
+from tickloom.operators.metrics import sliding_metrics
 from tickloom.operators.records import topic_trades
 from tickloom.sources.tables import read_messages, read_table
 
@@ -46,7 +46,4 @@ def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each symbol's normal sliding volume, volatility and range, and score every window against it."""
-    trades = read_table(spark, data_dir, "trades")
-    # One price that defaulted to 0.0 would widen the profile enough to hide every real anomaly.
-    profiles = anomalies.fit_profiles(sliding_metrics(priced(trades)))
-    return anomalies.score_windows(sliding_metrics(trades), profiles)
+    return anomalies.score_history(sliding_metrics(read_table(spark, data_dir, "trades")))
