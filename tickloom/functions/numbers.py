@@ -36,7 +36,9 @@ def fixed_point(number: Column, decimals: int) -> Column:
     """
     size = F.abs(number)
     whole = size.try_cast("bigint")
-    fraction = F.format_number(size - whole, decimals)
+    # Java takes the double nearest to half of the last place for an exact tie, so that one is rounded here.
+    half = float(f"5e-{decimals + 1}")
+    fraction = F.format_number(F.when(size == half, round(half, decimals)).otherwise(size - whole), decimals)
     exact = F.concat(
         F.when(number.cast("string").startswith("-"), "-").otherwise(""),
         F.format_number(whole + fraction.startswith("1").cast("bigint"), 0),
