@@ -29,6 +29,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "tickloom-tests",
         {
             "spark.master": "local[*]",
+            # Tests run many short jobs, for which the JVM's optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

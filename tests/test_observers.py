@@ -46,6 +46,15 @@ def test_feed_states_do_not_depend_on_the_block_size(table, block_ms):
     assert_same(states.select("poll_id", "state", "latency_ms", "idle_sec", "band"), STATES)
 
 
+@pytest.mark.parametrize("block_ms", [1, 2_000])
+def test_a_last_poll_has_the_state_it_has_in_the_whole_history(table, block_ms):
+    # Each symbol's story breaks off after another poll.
+    rows = [(n, 1, f"S{end}", *rest) for end in range(len(STORY)) for n, _, _, *rest in POLL_ROWS[: end + 1]]
+    polls = feed.last_polls(table(rows, POLLS), block_ms)
+    states = feed.with_feed_state(polls, clock_offsets(table(PROBES, CLOCK_PROBES)))
+    assert_same(states.select("poll_id", "state", "latency_ms", "idle_sec", "band"), STATES)
+
+
 def test_snapshots_default_missing_fields_and_withhold_malformed_ones(table):
     log = writes(
         (0, "PART", "volume", " 1234.5 "),

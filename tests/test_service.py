@@ -6,15 +6,15 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.support import T0, assert_same, forget_last_commit, frame_text, frames, land, record, trade
-from tickloom.operators.records import dead_letters
+from tickloom.operators.records import dead_letters, topic_trades
 from tickloom.operators.snapshots import typed_snapshots
-from tickloom.schemas import METRIC_WRITES, RAW_FRAMES, STRING, TRADE_RECORDS, schema_of
+from tickloom.schemas import METRIC_WRITES, RAW_FRAMES, STRING, TRADE_RECORDS, TRADES, schema_of
 from tickloom.sources.hash_store import HashStore
 from tickloom.sources.landing import stream_frames
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.topics import FileTopics, KafkaTopics, from_kafka, open_topics, to_kafka
 from tickloom.streaming.runner import Streams
-from tickloom.streaming.service import poll_store, start_metrics, start_service
+from tickloom.streaming.service import poll_store, start_ingest, start_metrics, start_service
 
 
 def hash_store(path) -> HashStore:
@@ -84,6 +84,17 @@ def test_the_live_service_updates_the_board_as_frames_land(spark, table, store,
     assert_same(polls.select("symbol", "latest_event_ms"), [("AAA", T0 + 63_000), ("NONE", None)])
 
 
+def test_ingest_resumes_after_a_crash_without_losing_or_repeating_a_record(spark, tmp_path):
+    topics, trades = FileTopics(str(tmp_path / "topics")), [trade(n, trade_id=n) for n in range(2)]
+    for row in trades:
+        land(tmp_path / "frames", frames([frame_text(row), "pong"]), RAW_FRAMES)
+        with Streams(spark, str(tmp_path / "progress")) as streams:
+            start_ingest(streams, stream_frames(spark, str(tmp_path / "frames")), topics)
+        forget_last_commit(tmp_path / "progress/ingest")
+    assert_same(topic_trades(topics.read(spark)).select(*TRADES.names), trades)
+    assert dead_letters(topics.read(spark)).count() == 2
+
+
 def test_the_metric_job_starts_at_the_latest_record_and_resumes_after_a_crash(spark, tmp_path):
     store, log = MetricStore(spark, str(tmp_path / "store")), tmp_path / "log"
 

@@ -1,17 +1,23 @@
 """Stateful streams. Each delivery is a full stop and restart from saved progress."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import T0, assert_same, forget_last_commit, land, run_sql, trade
+from tests.support import T0, assert_same, forget_last_commit, land, record, run_sql, trade
 from tests.test_observers import POLL_ROWS, PROBES, STATES
 from tickloom.operators.clocks import clock_offsets
 from tickloom.operators.metrics import cumulative_metrics
+from tickloom.operators.records import encode_trades, topic_trades
 from tickloom.plans.catalog import duckdb_sql
-from tickloom.schemas import CLOCK_PROBES, LONG, POLLS, STRING, TRADES, schema_of
+from tickloom.schemas import CLOCK_PROBES, LONG, POLLS, STRING, TRADE_RECORDS, TRADE_TOPIC, TRADES, schema_of
 from tickloom.session import disk_state
 from tickloom.sources.tables import stream_parquet
+from tickloom.sources.topics import FileTopics
+from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import windows
+from tickloom.streaming.alerts import start_price_alerts
 from tickloom.streaming.feed import start_feed_states
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.revisions import RevisionTable, start_revisions
@@ -20,14 +26,14 @@ from tickloom.streaming.silences import current_silences, silence_reports
 
 
 class Job:
-    """Appends a transformation of the trades that are delivered to it."""
+    """Appends a transformation of the rows that are delivered to it."""
 
-    def __init__(self, spark, folder, transform):
-        self.spark, self.folder = spark, folder
-        self.output = transform(stream_parquet(spark, str(folder / "in"), TRADES))
+    def __init__(self, spark, folder, transform, schema):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self.output = transform(stream_parquet(spark, str(folder / "in"), schema))
 
-    def deliver(self, *trades):
-        land(self.folder / "in", trades, TRADES)
+    def deliver(self, *rows):
+        land(self.folder / "in", rows, self.schema)
         with Streams(self.spark, str(self.folder / "progress")) as self.streams:
             self.streams.append("job", self.output, str(self.folder / "out"), windows.MERGE_SESSIONS_EARLY)
         return self.spark.read.schema(self.output.schema).parquet(str(self.folder / "out"))
@@ -38,7 +44,7 @@ class Job:
 
 @pytest.fixture
 def job(spark, tmp_path):
-    return lambda transform: Job(spark, tmp_path, transform)
+    return lambda transform, schema=TRADES: Job(spark, tmp_path, transform, schema)
 
 
 @pytest.mark.parametrize(
@@ -47,7 +53,6 @@ def job(spark, tmp_path):
         ("sliding_metrics_stream", windows.sliding_metrics),
         ("minute_candles_stream", windows.candles),
         ("trading_bursts_stream", windows.trading_bursts),
-        ("price_alerts_stream", windows.price_alerts),
         ("quiet_symbols_stream", silence_reports),
     ],
 )
@@ -82,20 +87,69 @@ def test_a_late_trade_counts_only_in_the_windows_that_are_still_open(job):
 
 
 def test_repeats_are_recognised_after_a_restart_and_later_forgotten(job):
-    unique = job(lambda trades: windows.without_repeats(trades, memory_ms=10_000))
+    unique = job(lambda records: windows.without_repeats(topic_trades(records), memory_ms=10_000), TRADE_RECORDS)
+    offsets = count()
+
+    def deliver(*trades):
+        return unique.deliver(*(record(next(offsets), row) for row in trades))
+
     first, changed, nameless = trade(0, trade_id=1), trade(0, trade_id=1, quantity=2), trade(0)
-    unique.deliver(first, first, nameless, nameless)
+    deliver(first, first, nameless, nameless)
     later = trade(60_000, trade_id=2)
-    assert_same(unique.deliver(first, changed, nameless, later), [first, changed, later, *[nameless] * 3])
+    assert_same(deliver(first, changed, nameless, later), [first, changed, later, *[nameless] * 3])
     assert unique.state_rows() == 1
 
 
-def test_an_alert_waits_for_the_previous_minute_to_close_and_state_expires(job):
-    alerts = job(lambda trades: windows.price_alerts(trades, lanes=2).select("price", "reference_vwap"))
-    assert alerts.deliver(trade(0, price=90), trade(60_000, price=102), trade(60_001, price=101)).isEmpty()
-    assert_same(alerts.deliver(trade(59_000, price=110), trade(600_000)), [(102.0, 100.0)])
-    assert_same(alerts.deliver(trade(1_200_000)), [(102.0, 100.0)])
-    assert alerts.state_rows() <= 4
+def test_trades_without_an_id_stay_apart_on_a_topic_that_no_broker_numbered(spark, table, tmp_path):
+    topics = FileTopics(str(tmp_path / "topics"))
+    for _ in range(2):
+        topics.publish(encode_trades(table([trade(0), trade(0), trade(0, trade_id=1)]).coalesce(1)))
+    with Streams(spark, str(tmp_path / "progress")) as streams:
+        records = topics.subscribe(spark, TRADE_TOPIC, "earliest", streams.progress_dir)
+        streams.append("unique", windows.without_repeats(topic_trades(records)), str(tmp_path / "out"))
+    assert_same(spark.read.parquet(str(tmp_path / "out")), [trade(0, trade_id=1), *[trade(0)] * 4])
+
+
+@pytest.fixture
+def alerts_after(spark, tmp_path):
+    """Delivers trades to the alert job, restarts it, and returns the prices of all alerts so far."""
+
+    def deliver(*trades):
+        land(tmp_path / "in", trades, TRADES)
+        with Streams(spark, str(tmp_path / "progress")) as streams:
+            stream = stream_parquet(spark, str(tmp_path / "in"), TRADES)
+            alerts = start_price_alerts(streams, stream, str(tmp_path / "out"))
+        return alerts.read().select("price", "reference_vwap")
+
+    return deliver
+
+
+def test_an_alert_waits_for_the_previous_minute_to_close_and_state_expires(spark, alerts_after, tmp_path):
+    assert alerts_after(trade(0, price=90), trade(60_000, price=102), trade(60_001, price=101)).isEmpty()
+    assert_same(alerts_after(trade(59_000, price=110), trade(600_000)), [(102.0, 100.0)])
+    forget_last_commit(tmp_path / "progress/alerts")
+    assert_same(alerts_after(trade(61_000, price=500), trade(1_200_000)), [(102.0, 100.0)])
+    carried = [max((tmp_path / "progress" / name).iterdir()) for name in ("alert-sums", "alert-waiting")]
+    assert [spark.read.parquet(str(folder)).count() for folder in carried] == [2, 1]
+
+
+def test_a_crash_before_the_alerts_are_written_counts_no_trade_twice(alerts_after, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    alerts_after(trade(0, price=90))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(VersionedTable, "append", crash)
+        alerts_after(trade(1, price=110), trade(60_000, price=98))
+    assert_same(alerts_after(trade(63_000, price=99)), [(98.0, 100.0)])
+
+
+def test_restarts_do_not_change_the_alerts(spark, awkward_dir):
+    replay = Replay(spark, awkward_dir, "trades")
+    for trades in replay.in_order_of("event_time", at_least=3):
+        with replay.streams() as streams:
+            alerts = start_price_alerts(streams, trades, replay.path("out"))
+    assert_same(alerts.read(), run_sql(duckdb_sql("price_alerts_stream"), awkward_dir))
 
 
 def test_a_silence_is_reported_before_trading_resumes_and_completed_afterwards(job):
@@ -137,7 +191,7 @@ def test_feed_states_carry_readings_and_survive_a_repeated_batch(spark, table, t
     for delivery in (POLL_ROWS[:2], POLL_ROWS[2:7], POLL_ROWS[7:]):
         land(tmp_path / "in", delivery[::-1] * 2, POLLS)
         with Streams(spark, str(tmp_path / "progress")) as streams:
-            states = start_feed_states(streams, polls, offsets, str(tmp_path / "out"))
+            states = start_feed_states(streams, polls, lambda: offsets, str(tmp_path / "out"))
         forget_last_commit(tmp_path / "progress/feed-states")
     assert_same(states.read().select("poll_id", "state", "latency_ms", "idle_sec", "band"), STATES)
 

@@ -65,12 +65,29 @@ def test_compaction_drops_superseded_writes_but_remembers_cleared_fields(spark,
     delivery = table([(1, 1, "k", "a", "1"), (2, 2, "k", "a", "2"), (3, 9, "k", "b", None)], METRIC_WRITES)
     store.upsert(delivery, "w")
     store.upsert(delivery, "w")
-    store.table.vacuum()
+    store.vacuum("w")
     assert spark.read.parquet(str(tmp_path)).count() == 2
     store.upsert(table([(4, 8, "k", "b", "late")], METRIC_WRITES), "other")
     assert_same(store.read().select("metric_field", "metric_value"), [("a", "2")])
 
 
+def test_one_writer_compacting_does_not_take_files_from_readers_of_another(spark, table, tmp_path):
+    store = MetricStore(spark, str(tmp_path))
+    store.upsert(table([(1, 1, "k", "a", "1")], METRIC_WRITES), "one")
+    under_way = store.read().select("metric_value")
+    store.compact("one")
+    store.compact("other")
+    assert_same(under_way, [("1",)])
+
+
+def test_a_change_that_names_its_batch_is_made_once(spark, table, tmp_path):
+    versioned = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for batch_id, value in ((1, 1), (1, 2), (11, 3)):
+        versioned.append(table([(value, "a")], SCHEMA), batch_id)
+    assert_same(versioned.read(), [(1, "a"), (3, "a")])
+    assert_same(versioned.read_batch(1), [(1, "a")])
+
+
 def test_a_backfill_replaces_its_hours_and_leaves_the_others(table, archive, quarantine):
     early, stale, fresh = trade(0, trade_id=1), trade(HOUR_MS, trade_id=2), trade(HOUR_MS, trade_id=3)
     archiving.backfill(table(frames(map(frame_text, (early, stale))), RAW_FRAMES), archive, quarantine)
@@ -108,6 +125,23 @@ def test_an_interrupted_merge_changes_nothing_and_can_be_repeated(table, archive
     assert (quarantine.read("records").count(), quarantine.read("trades").count()) == (1, 1)
 
 
+def test_a_merge_removes_the_copies_of_an_id_from_every_hour(table, archive, quarantine):
+    copies = [trade(hours * HOUR_MS, trade_id=5) for hours in (-30, 0, 0, 2)]
+    neighbour = trade(HOUR_MS, trade_id=6)
+    archiving.backfill(table(frames(map(frame_text, [*copies, neighbour])), RAW_FRAMES), archive, quarantine)
+    files_before = set(archive.read().inputFiles())
+    archiving.merge_records(table([record(0, copies[1])], TRADE_RECORDS), archive, quarantine)
+    assert_same(archive.read().select(*TRADES.names), [copies[-1], neighbour])
+    assert len(files_before & set(archive.read().inputFiles())) == 1
+
+
+def test_an_old_id_that_is_sent_again_does_not_draw_in_the_ids_after_it(table):
+    archived = table([trade(0, trade_id=n * 10**6) for n in range(-1, 9)] + [trade(0, "BBB", 0), trade(0)])
+    incoming = table([trade(0, trade_id=-(10**6)), trade(0, trade_id=8 * 10**6 + 1), trade(1)])
+    near = archiving.in_ranges(archived, archiving.id_ranges(incoming))
+    assert_same(near.select("trade_id"), [(-(10**6),), (8 * 10**6,), (None,)])
+
+
 def test_a_refresh_rewrites_only_touched_dates_and_can_be_repeated(spark, table, tmp_path):
     candles = candle_table.open_candle_table(spark, str(tmp_path))
     archived = table([trade(-DAY_MS, trade_id=1), trade(5, trade_id=2, price=5)])

@@ -25,18 +25,18 @@ from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.tables import read_table, stream_parquet
 from tickloom.sources.topics import FileTopics, Position, Topics, open_topics
 from tickloom.streaming import service, windows
+from tickloom.streaming.alerts import start_price_alerts
 from tickloom.streaming.feed import start_feed_states
 from tickloom.streaming.runner import Streams
 from tickloom.streaming.silences import silence_reports
 
 Handler = Callable[[SparkSession, Namespace], None]
 
-# The tables that the ``stream`` command can keep, each from a stream of trades.
+# The tables that the ``stream`` command can keep, each from a stream of valid records.
 STREAM_OUTPUTS: dict[str, Callable[[DataFrame, Windowing], DataFrame]] = {
     "sliding": windows.sliding_metrics,
     "candles": windows.candles,
     "bursts": lambda trades, windowing: windows.trading_bursts(trades, delay_ms=windowing.delay_ms),
-    "alerts": lambda trades, windowing: windows.price_alerts(trades, windowing=windowing),
     "silences": lambda trades, windowing: silence_reports(trades, windowing.size_ms, windowing.delay_ms),
     "unique-trades": lambda trades, _: windows.without_repeats(trades),
 }
@@ -85,6 +85,7 @@ ARGUMENTS: dict[str, dict] = {
     "--decoded": {"help": "folder to decode the topic into once, which suits a large backlog"},
     "--output": _required("folder for the result"),
     "--save": {"help": "write the result to this new folder instead of showing its first rows"},
+    "--tolerance": {"type": float, "default": 0.01, "help": "relative distance that raises no alert"},
     "--symbols": {"nargs": "+", "required": True},
     "--observer": {"type": int, "required": True, "help": "id under which the polls are recorded"},
     "--progress": _required("folder for saved progress and state"),
@@ -131,6 +132,10 @@ def _frame_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_frames(spark, args.frames, args.frame_format)
 
 
+def _trade_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return valid_records(decode_records(_topics(args).subscribe(spark, args.pattern, args.start, args.progress)))
+
+
 def _archived(spark: SparkSession, args: Namespace) -> DataFrame:
     table = archive.open_archive(spark, args.archive)
     if not table.exists():
@@ -185,14 +190,20 @@ def run_service(spark: SparkSession, args: Namespace) -> None:
 
 @command("stream", "table", *TOPICS, "--pattern", "--start", "--output", *STREAMING, *WINDOWING)
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Append windows, bursts, alerts, silences or unique trades from the trade topic to a table."""
-    records = _topics(args).subscribe(spark, args.pattern, args.start, args.progress)
-    rows = STREAM_OUTPUTS[args.table](valid_records(decode_records(records)), _windowing(args))
+    """Append windows, bursts, silences or unique trades from the trade topic to a table."""
+    rows = STREAM_OUTPUTS[args.table](_trade_stream(spark, args), _windowing(args))
     with _streams(spark, args) as streams:
         streams.append(args.table, rows, args.output, windows.MERGE_SESSIONS_EARLY)
     print(f"Dropped as late: {streams.dropped_as_late()}")
 
 
+@command("alerts", *TOPICS, "--pattern", "--start", "--tolerance", "--output", *STREAMING, *WINDOWING)
+def run_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Append the trades that are far from the previous minute's VWAP to a table."""
+    with _streams(spark, args) as streams:
+        start_price_alerts(streams, _trade_stream(spark, args), args.output, args.tolerance, _windowing(args))
+
+
 @command("board", "--store", "--symbols")
 def show_board(spark: SparkSession, args: Namespace) -> None:
     """Show what the store holds for some symbols."""
@@ -211,9 +222,12 @@ def run_watch(spark: SparkSession, args: Namespace) -> None:
 @command("feed-states", "--polls", "--probes", "--output", *STREAMING)
 def run_feed_states(spark: SparkSession, args: Namespace) -> None:
     """Track latency and Active or Idle state on a stream of polls."""
-    offsets = clock_offsets(spark.read.schema(CLOCK_PROBES).parquet(args.probes))
+
+    def read_offsets() -> DataFrame:
+        return clock_offsets(spark.read.schema(CLOCK_PROBES).parquet(args.probes))
+
     with _streams(spark, args) as streams:
-        start_feed_states(streams, stream_parquet(spark, args.polls, POLLS), offsets, args.output)
+        start_feed_states(streams, stream_parquet(spark, args.polls, POLLS), read_offsets, args.output)
 
 
 @command("screens", "--data", "--output")

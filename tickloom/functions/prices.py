@@ -1,5 +1,7 @@
 """Aggregates and labels over the trade columns, shared by batch and streaming jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,29 +9,36 @@ from pyspark.sql import functions as F
 TRADE_ORDER = ("event_time", "trade_id", "price")
 
 
-def notional() -> Column:
-    """Aggregate: the value traded, in the quote asset."""
-    return F.expr("sum(price * quantity)")
+def only_if(condition: Column | None, value: Column) -> Column:
+    """``value``, hidden from aggregates where there is a ``condition`` and it is not met."""
+    return value if condition is None else F.when(condition, value)
+
+
+def notional(only: Column | None = None) -> Column:
+    """Aggregate: the value traded, in the quote asset, by the trades that meet ``only``."""
+    return F.sum(only_if(only, F.expr("price * quantity")))
 
 
-def vwap() -> Column:
-    """Aggregate: the volume-weighted average price; null where nothing was traded."""
-    return F.try_divide(notional(), F.sum("quantity"))
+def vwap(only: Column | None = None) -> Column:
+    """Aggregate: the volume-weighted average price of the trades that meet ``only``; null without volume."""
+    return F.try_divide(notional(only), F.sum(only_if(only, F.col("quantity"))))
 
 
 def first_trade(only: Column | None = None) -> Column:
     """Aggregate: the first trade, among those that meet ``only``. Merge partial results with ``min``."""
-    return F.min(_trade_if(only))
+    return F.min(only_if(only, F.struct(*TRADE_ORDER)))
 
 
 def last_trade(only: Column | None = None) -> Column:
     """Aggregate: the last trade, among those that meet ``only``. Merge partial results with ``max``."""
-    return F.max(_trade_if(only))
+    return F.max(only_if(only, F.struct(*TRADE_ORDER)))
 
 
-def _trade_if(condition: Column | None) -> Column:
-    trade = F.struct(*TRADE_ORDER)
-    return trade if condition is None else F.when(condition, trade)
+def ohlcv(names: Sequence[str], only: Column | None = None) -> list[Column]:
+    """Aggregates: open, high, low, close and volume of the trades that meet ``only``, under ``names``."""
+    price, quantity = only_if(only, F.col("price")), only_if(only, F.col("quantity"))
+    values = (first_trade(only)["price"], F.max(price), F.min(price), last_trade(only)["price"], F.sum(quantity))
+    return [value.alias(name) for name, value in zip(names, values, strict=True)]
 
 
 def pooled_mean(rows: Column, mean: Column) -> Column:

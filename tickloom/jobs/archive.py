@@ -3,10 +3,10 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import utc_date, utc_hour
+from tickloom.functions.epoch import HOUR_MS, floor_to, utc_date, utc_hour
 from tickloom.jobs.quarantine import Quarantine
 from tickloom.operators.frames import accepted_trades
 from tickloom.schemas import DATE, INT, STRING, TRADES, schema_of
@@ -19,26 +19,30 @@ ARCHIVE = schema_of(TRADES, merge_action=STRING, trade_date=DATE, trade_hour=INT
 
 # Of several rows for one trade, the greatest in this order is the true one.
 VERSION_ORDER = ("event_time", "price", "quantity", "trade_time", "is_buyer_maker")
-_IDENTITY = ("symbol", "trade_id", "content")
+_IDENTITY = ("trade_id", "symbol", "content")
+_ID_RANGE_BITS = 16
 
 
 def open_archive(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, ARCHIVE, HOUR)
 
 
-def _hour_of(time: str) -> dict[str, Column]:
-    return {"trade_date": utc_date(time), "trade_hour": utc_hour(time)}
+def _with_hour(trades: DataFrame) -> DataFrame:
+    return trades.withColumns({"trade_date": utc_date("event_time"), "trade_hour": utc_hour("event_time")})
+
+
+def _hours_of(trades: DataFrame) -> list[Row]:
+    """The archive's partitions in which ``trades`` belong: one short row per hour, however many trades."""
+    starts = trades.select(floor_to("event_time", HOUR_MS).alias("event_time")).distinct()
+    return _with_hour(starts).select(*HOUR).collect()
 
 
 def _laid_out(trades: DataFrame) -> DataFrame:
-    """Rows ready to write: a busy hour is split over tasks, and files are sorted for skipping by symbol."""
+    """Rows ready to write: an hour is shared among tasks, and files are sorted for skipping by symbol."""
     if "merge_action" not in trades.columns:
         trades = trades.withColumn("merge_action", F.lit(None).cast("string"))
-    return (
-        trades.withColumns(_hour_of("event_time"))
-        .hint("rebalance", *HOUR)
-        .sortWithinPartitions(*HOUR, "symbol", "event_time")
-    )
+    quarters = trades.withColumn("quarter_ms", floor_to("event_time", HOUR_MS // 4)).hint("rebalance", "quarter_ms")
+    return _with_hour(quarters).select(*ARCHIVE.names).sortWithinPartitions(*HOUR, "symbol", "event_time")
 
 
 def _identified(trades: DataFrame, *others: str) -> DataFrame:
@@ -59,20 +63,23 @@ def one_row_per_trade(trades: DataFrame) -> DataFrame:
     return newest.select("symbol", "trade_id", "version.*")
 
 
-def near_ids(archived: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The archived trades that could be one of ``incoming``, judging by each symbol's ids and times.
+def _id_range() -> Column:
+    """The range of ids that a trade lies in. A trade without an id goes by its time instead."""
+    return F.shiftright(F.coalesce("trade_id", "event_time"), _ID_RANGE_BITS).alias("id_range")
+
 
-    The ranges take one row per symbol. Ids count up, so they rule out nearly the whole archive before
-    it would be shuffled for a join by id.
+def id_ranges(incoming: DataFrame) -> DataFrame:
+    """The ranges of each symbol's ids in which ``incoming`` has trades, for :func:`in_ranges`."""
+    return materialize(incoming.select("symbol", _id_range()).distinct(), "id-ranges")
+
+
+def in_ranges(archived: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The archived trades that could be among the incoming ones, judging by their ``ranges``.
+
+    Ids count up, so a few ranges hold all incoming trades, and they rule out nearly the whole archive
+    before it is shuffled for a join by id. An old id that is sent again adds only its own range.
     """
-    ranges = incoming.groupBy("symbol").agg(
-        F.min("trade_id").alias("least_id"),
-        F.max("trade_id").alias("greatest_id"),
-        F.min("event_time").alias("least_ms"),
-        F.max("event_time").alias("greatest_ms"),
-    )
-    in_range = "IF(trade_id IS NULL, event_time BETWEEN least_ms AND greatest_ms, trade_id BETWEEN least_id AND greatest_id)"
-    return archived.join(materialize(ranges, "id-ranges"), "symbol").where(in_range).select(*archived.columns)
+    return archived.select("*", _id_range()).join(ranges, ranges.columns, "left_semi").select(*archived.columns)
 
 
 def backfill(frames: DataFrame, archive: VersionedTable, quarantine: Quarantine) -> None:
@@ -92,26 +99,24 @@ def merge_records(records: DataFrame, archive: VersionedTable, quarantine: Quara
     short has therefore changed nothing, and one that is repeated finds nothing to change.
     """
     incoming = quarantine.screen_records(records).select(*TRADES.names)
-    archived = archive.read()
-    contenders = (
-        _identified(near_ids(archived, incoming))
-        .withColumn("is_archived", F.lit(True))
-        .unionByName(_identified(incoming).withColumn("is_archived", F.lit(False)))
+    ranges = id_ranges(incoming)
+    # Only the columns that place a trade are read from the whole archive; the rest from the hours found.
+    rivals = _identified(in_ranges(archive.read(_hours_of(in_ranges(archive.read(), ranges))), ranges))
+    contenders = rivals.withColumn("is_archived", F.lit(True)).unionByName(
+        _identified(incoming).withColumn("is_archived", F.lit(False))
     )
-    is_archived = F.col("is_archived")
-    hour = F.struct(*[value.alias(name) for name, value in _hour_of("version.event_time").items()])
     changes = materialize(
         contenders.groupBy(*_IDENTITY)
         .agg(
             F.max("version").alias("version"),
-            F.max(F.when(is_archived, F.col("version"))).alias("archived_version"),
-            F.count_if(is_archived).alias("archived_rows"),
-            F.collect_set(F.when(is_archived, hour)).alias("archived_hours"),
+            F.expr("max(version) FILTER (WHERE is_archived)").alias("archived_version"),
+            F.count_if("is_archived").alias("archived_rows"),
         )
         .where("archived_rows != 1 OR version != archived_version"),
         "archive-changes",
     )
-    hours = changes.select(F.inline(F.array_append("archived_hours", hour))).distinct().collect()
+    superseded = _match(rivals, changes.where("archived_rows > 0"), "left_semi")
+    hours = _hours_of(changes.select("version.event_time").union(superseded.select("version.event_time")))
     if not hours:
         return
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import MINUTE_MS, floor_to, utc_date
-from tickloom.jobs.archive import near_ids
+from tickloom.jobs.archive import id_ranges, in_ranges
 from tickloom.operators.metrics import candles, timed
+from tickloom.operators.ordered import look_up
 from tickloom.schemas import DATE, DOUBLE, LONG, STRING, TRADES, schema_of
 from tickloom.sources.versioned import VersionedTable
 from tickloom.workspace import materialize
@@ -55,7 +56,8 @@ def refresh_candles(archived: DataFrame, recent: DataFrame, table: VersionedTabl
         return
     dates, starts, ends = zip(*days)
 
-    new = recent.join(near_ids(archived, recent), ["symbol", "trade_id"], "left_anti")
+    known_ids = in_ranges(archived, id_ranges(recent)).select("symbol", "trade_id").distinct()
+    new = look_up(recent, known_ids, known_ids.columns, "left_anti")
     # The span is pushed down to the archive's files, so that only the minutes in question are read.
     old = archived.where(F.col("event_time").between(min(starts), max(ends) - 1))
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

@@ -13,7 +13,7 @@ REBUILD_WRITER = "rebuild"
 
 def load_store(writes: DataFrame, store: MetricStore) -> None:
     """Apply a whole log of writes."""
-    store.upsert(newest_writes(writes), LOG_WRITER)
+    store.upsert(writes, LOG_WRITER)
 
 
 def rebuild_store(trades: DataFrame, store: MetricStore, windowing: Windowing = STANDARD) -> None:
@@ -32,4 +32,4 @@ def rebuild_store(trades: DataFrame, store: MetricStore, windowing: Windowing =
         .withColumn("written_ms", F.greatest("written_ms", "stored.written_ms"))
         .withColumn("write_id", F.expr("coalesce(stored.write_id + 1, write_id)"))
     )
-    store.upsert(changes, REBUILD_WRITER)
+    store.put(changes, REBUILD_WRITER)

@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.ordered import look_up
+from tickloom.operators.ordered import as_of_join, look_up
 
 _NEGLIGIBLE_PPM = 0.001
 
 
+def _offset() -> Column:
+    """A probe's offset: the local midpoint, rounded down, minus the answer. Null if the probe failed."""
+    return (F.shiftright(F.col("start_ms") + F.col("end_ms"), 1) - F.col("server_ms")).alias("offset_ms")
+
+
 def _probe() -> Column:
-    """A probe in its sort order, with its offset: the local midpoint, rounded down, minus the answer."""
-    offset = F.shiftright(F.col("start_ms") + F.col("end_ms"), 1) - F.col("server_ms")
-    return F.struct("start_ms", "probe_id", offset.alias("offset_ms"))
+    """A probe in its sort order, with its offset."""
+    return F.struct("start_ms", "probe_id", _offset())
+
+
+def _answered(probes: DataFrame) -> DataFrame:
+    return probes.where("end_ms IS NOT NULL AND server_ms IS NOT NULL")
 
 
 def clock_offsets(probes: DataFrame) -> DataFrame:
@@ -34,9 +42,22 @@ def with_offset(rows: DataFrame, offsets: DataFrame) -> DataFrame:
     return joined.withColumn("offset_ms", F.coalesce("offset_ms", F.lit(0)))
 
 
+def with_fresh_offset(polls: DataFrame, probes: DataFrame) -> DataFrame:
+    """Add ``fresh_offset_ms``, from the last answer that the observer had had by ``poll_ms``; else null."""
+    found = as_of_join(
+        polls,
+        _answered(probes),
+        {"answer": F.struct("end_ms", "probe_id", _offset())},
+        keys=["observer_id"],
+        request_time="poll_ms",
+        event_time="end_ms",
+    )
+    return found.select(*polls.columns, F.col("answer.offset_ms").alias("fresh_offset_ms"))
+
+
 def clock_drift(probes: DataFrame) -> DataFrame:
     """First, last and most trustworthy offset of each observer, and its drift in parts per million."""
-    answered = probes.where("end_ms IS NOT NULL AND server_ms IS NOT NULL")
+    answered = _answered(probes)
     # Times are counted from the first answer, which keeps the regression's digits for the differences.
     elapsed = F.col("server_ms") - answered.agg(F.min("server_ms")).scalar()
     quickest = F.struct((F.col("end_ms") - F.col("start_ms")).alias("trip_ms"), "probe")

@@ -63,37 +63,59 @@ def hourly_twap(trades: DataFrame) -> DataFrame:
     return hours.select("symbol", hour, covered.alias("covered_ms"), (area / covered).alias("twap"), "vwap")
 
 
-def max_drawdown(trades: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak; the first one where several are equally deep.
+def _fall(price: Column, peak: Column) -> Column:
+    return F.round(1 - price / peak, 12)
+
+
+def _summit() -> Column:
+    """The greatest of these is the highest price, at the first time it was reached."""
+    return F.struct("price", (-F.col("event_time")).alias("negated_ms"))
 
-    The high and low of a block bound the deepest fall that ends in it. Only the blocks that could hold
-    the symbol's deepest one are then read trade by trade, and nothing else is shuffled.
-    """
 
-    def fall(price: Column, peak: Column) -> Column:
-        return F.round(1 - price / peak, 12)
-
-    rows = priced(trades).select("symbol", *TRADE_ORDER, floor_to("event_time", block_ms).alias("block_ms"))
-    # The greatest of these is the highest price, at the first time it was reached.
-    summit = F.struct("price", (-F.col("event_time")).alias("negated_ms"))
-    earlier = Window.partitionBy("symbol").orderBy("block_ms").rowsBetween(Window.unboundedPreceding, -1)
-    at_least = fall(F.col("low"), F.greatest("earlier_peak.price", "low"))
-    at_most = fall(F.col("low"), F.greatest("earlier_peak.price", "high.price"))
-    candidates = (
-        rows.groupBy("symbol", "block_ms")
-        .agg(F.max(summit).alias("high"), F.min("price").alias("low"))
-        .withColumn("earlier_peak", F.max("high").over(earlier))
-        .withColumn("certain_fall", F.max(at_least).over(Window.partitionBy("symbol")))
+def _deepest_blocks(rows: DataFrame, size_ms: int) -> DataFrame:
+    """Cut each block of ``rows`` into shorter ones, and keep those in which its deepest fall could end.
+
+    The high and the low of a block, and the peak before it, bound the deepest fall that ends there.
+    """
+    siblings = Window.partitionBy("symbol", "parent_ms")
+    earlier = siblings.orderBy("block_ms").rowsBetween(Window.unboundedPreceding, -1)
+    at_least = _fall(F.col("low"), F.greatest("earlier_peak.price", "low"))
+    at_most = _fall(F.col("low"), F.greatest("earlier_peak.price", "high.price"))
+    return (
+        rows.groupBy("symbol", F.col("block_ms").alias("parent_ms"), floor_to("event_time", size_ms).alias("block_ms"))
+        .agg(
+            F.max(_summit()).alias("high"),
+            F.min("price").alias("low"),
+            F.max("earlier_peak").alias("earlier_peak"),
+            F.count("*").alias("trade_rows"),
+        )
+        .withColumn("earlier_peak", F.greatest("earlier_peak", F.max("high").over(earlier)))
+        .withColumn("certain_fall", F.max(at_least).over(siblings))
         .where(at_most >= F.col("certain_fall"))
-        .select("symbol", "block_ms", "earlier_peak")
+        .select("symbol", "block_ms", "earlier_peak", "trade_rows")
     )
 
+
+def max_drawdown(trades: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+    """Each symbol's deepest fall from an earlier peak; the first one where several are equally deep.
+
+    The search is narrowed to the minutes that could hold it and, if one of those has more than
+    ``rows_per_block`` trades, to milliseconds. Only what remains is shuffled and read trade by trade.
+    """
+    no_peak = F.when(F.lit(False), _summit())
+    rows = priced(trades).select("symbol", *TRADE_ORDER, F.lit(0).alias("block_ms"), no_peak.alias("earlier_peak"))
+    for size_ms in (MINUTE_MS, 1):
+        blocks = materialize(_deepest_blocks(rows, size_ms), "drawdown-blocks")
+        in_blocks = rows.select("symbol", *TRADE_ORDER, floor_to("event_time", size_ms).alias("block_ms"))
+        rows = in_blocks.join(blocks, ["symbol", "block_ms"])
+        if blocks.where(F.col("trade_rows") > rows_per_block).isEmpty():
+            break
+
     so_far = Window.partitionBy("symbol", "block_ms").orderBy(*TRADE_ORDER)
-    depth = fall(F.col("price"), F.col("peak.price"))
+    depth = _fall(F.col("price"), F.col("peak.price"))
     return (
-        rows.join(materialize(candidates, "drawdown-blocks"), ["symbol", "block_ms"])
-        .distinct()
-        .withColumn("peak", F.greatest("earlier_peak", F.max(summit).over(so_far)))
+        rows.distinct()
+        .withColumn("peak", F.greatest("earlier_peak", F.max(_summit()).over(so_far)))
         .groupBy("symbol")
         .agg(F.min(F.struct(0 - depth, *TRADE_ORDER, "peak")).alias("trough"))
         .selectExpr(

@@ -4,16 +4,18 @@ A *reading* is a poll that shows an event time other than the one its observer l
 Only readings measure latency. The polls that repeat a reading are idle and keep its latency.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import DAY_MS, MINUTE_MS, SECOND_MS, floor_to
-from tickloom.operators.clocks import with_offset
+from tickloom.operators.clocks import with_fresh_offset, with_offset
 from tickloom.operators.ordered import exact_percentiles, look_up, with_running
 from tickloom.workspace import materialize
 
+# A watch is one observer's view of one symbol.
 WATCH = ("observer_id", "symbol")
 POLL_ORDER = ("poll_ms", "poll_id")
+_BLOCK = (*WATCH, "_block")
 
 # Latencies from which the display turns yellow and red, and the service's goal.
 YELLOW_FROM_MS = 300
@@ -25,52 +27,78 @@ def latency_band(latency_ms: Column, yellow_ms: int = YELLOW_FROM_MS, red_ms: in
     return F.when(latency_ms < yellow_ms, "green").when(latency_ms < red_ms, "yellow").otherwise("red")
 
 
-def with_reading(polls: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
-    """Distinct polls, each with the ``reading`` that it is or repeats; null if it saw no event.
+def _within_block() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy(*POLL_ORDER)
 
-    ``reading`` and ``final_reading``, the last one of the observer and symbol, are structs of
-    ``poll_ms`` and ``poll_id``. Polls are compared within blocks of time, so a busy observer is spread
-    over many tasks. One summary row per block then settles which reading each block opens with.
-    """
-    block = [*WATCH, "_block"]
-    seen, place = F.col("_seen"), F.struct(*POLL_ORDER)
-    inside = Window.partitionBy(*block).orderBy(*POLL_ORDER)
-    seen_before = F.last(seen, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    # Filter and partitioning are spelled out so that both branches below agree on them and share a shuffle.
-    marked = (
+
+def _with_changes(polls: DataFrame, block_ms: int) -> DataFrame:
+    """Distinct polls in blocks of time. ``_change`` marks those that differ from an earlier one in the block."""
+    seen = F.col("_seen")
+    seen_before = F.last(seen, ignorenulls=True).over(_within_block().rowsBetween(Window.unboundedPreceding, -1))
+    # Filter and partitioning are spelled out so that all who read this agree on them and share a shuffle.
+    return (
         polls.withColumn("_block", floor_to("poll_ms", block_ms))
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in block))
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in _BLOCK))
         .distinct()
-        .repartition(*block)
+        .repartition(*_BLOCK)
         .withColumn("_seen", F.expr("IF(latest_event_ms > 0, latest_event_ms, NULL)"))
-        .withColumn("_change", F.when(seen != seen_before, place))
+        .withColumn("_change", F.when(seen != seen_before, F.struct(*POLL_ORDER)))
     )
 
-    sighting = F.when(seen.isNotNull(), F.struct(place.alias("place"), seen))
-    across = Window.partitionBy(*WATCH).orderBy("_block")
-    continues = F.col("first._seen").eqNullSafe(F.lag("last._seen").over(across))
-    newest = F.max(F.coalesce("last_change", "opening"))
-    openings = (
-        marked.groupBy(*block)
-        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"), F.max("_change").alias("last_change"))
-        .where("first IS NOT NULL")
-        .withColumn("opening", F.when(~continues, F.col("first.place")))
+
+def _block_summaries(changes: DataFrame) -> DataFrame:
+    """One row per block: its ``last_poll``, the reading it opens with, and the watch's ``final_reading``."""
+    sighting = F.when(F.isnotnull("_seen"), F.struct(F.struct(*POLL_ORDER).alias("place"), "_seen"))
+    blocks = Window.partitionBy(*WATCH).orderBy("_block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    continues = F.col("first._seen").eqNullSafe(F.last("last._seen", ignorenulls=True).over(earlier))
+    newest = F.max(F.coalesce("last_change", "own_opening"))
+    return (
+        changes.groupBy(*_BLOCK)
+        .agg(
+            F.min(sighting).alias("first"),
+            F.max(sighting).alias("last"),
+            F.max("_change").alias("last_change"),
+            F.max(F.struct(*POLL_ORDER, "latest_event_ms")).alias("last_poll"),
+        )
+        .withColumn("own_opening", F.when(~continues, F.col("first.place")))
         .select(
-            *block,
-            F.coalesce("opening", newest.over(across.rowsBetween(Window.unboundedPreceding, -1))).alias("_opening"),
-            newest.over(Window.partitionBy(*WATCH)).alias("final_reading"),
+            *_BLOCK,
+            "last_poll",
+            F.coalesce("own_opening", newest.over(earlier)).alias("opening"),
+            newest.over(everywhere).alias("final_reading"),
         )
     )
 
-    last_change = F.max("_change").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    reading = F.when(seen.isNotNull(), F.coalesce("_change", "_opening"))
+
+def with_reading(polls: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
+    """Distinct polls, each with the ``reading`` that it is or repeats; null if it saw no event.
+
+    ``reading`` and ``final_reading``, the last one of the observer and symbol, are structs of
+    ``poll_ms`` and ``poll_id``. Polls are compared within blocks of time, so a busy observer is spread
+    over many tasks. One summary row per block then settles which reading each block opens with.
+    """
+    changes = _with_changes(polls, block_ms)
+    last_change = F.max("_change").over(_within_block().rowsBetween(Window.unboundedPreceding, 0))
+    reading = F.when(F.isnotnull("_seen"), F.coalesce("_change", "opening"))
     return (
-        marked.withColumn("_change", last_change)
-        .join(openings, block, "left")
+        changes.withColumn("_change", last_change)
+        .join(_block_summaries(changes), list(_BLOCK), "left")
         .select(*polls.columns, reading.alias("reading"), "final_reading")
     )
 
 
+def last_polls(polls: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
+    """The last poll of each observer and symbol, with its ``reading`` as in :func:`with_reading`."""
+    summaries = _block_summaries(_with_changes(polls, block_ms))
+    return (
+        summaries.groupBy(*WATCH)
+        .agg(F.max("last_poll").alias("poll"), F.max("final_reading").alias("reading"))
+        .selectExpr(*WATCH, "poll.*", "IF(poll.latest_event_ms > 0, reading, NULL) AS reading")
+    )
+
+
 def with_feed_state(polls_with_reading: DataFrame, offsets: DataFrame) -> DataFrame:
     """Add ``offset_ms``, ``state``, the clock-corrected ``latency_ms``, ``idle_sec`` and ``band``."""
     is_idle = F.col("reading.poll_id") != F.col("poll_id")
@@ -150,6 +178,27 @@ def latency_report(latencies: DataFrame) -> DataFrame:
     ).select("symbol", "readings", *percents, *bands, "share_within_200")
 
 
+def calibration_error(latencies: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per observer: how its :func:`readings` would change if each used the newest probe, not the first.
+
+    A positive error means that latency was overstated. Readings before the first answer do not count.
+    """
+    columns = ("observer_id", "poll_ms", "latest_event_ms", "offset_ms", "band")
+    error = F.col("fresh_offset_ms") - F.col("offset_ms")
+    fresh_band = latency_band(F.expr("poll_ms - fresh_offset_ms - latest_event_ms"))
+    return (
+        with_fresh_offset(materialize(latencies.select(*columns), "readings"), probes)
+        .where("fresh_offset_ms IS NOT NULL")
+        .groupBy("observer_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(error).alias("mean_error_ms"),
+            F.max(F.abs(error)).alias("max_error_ms"),
+            F.count_if(fresh_band != F.col("band")).alias("wrong_bands"),
+        )
+    )
+
+
 def latency_incidents(latencies: DataFrame, slot_ms: int = 5 * SECOND_MS) -> DataFrame:
     """Runs of adjacent slots of exchange time in which more than half of all :func:`readings` were red."""
     slot = floor_to(F.col("poll_ms") - F.col("offset_ms"), slot_ms)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import floor_to, minute_end
-from tickloom.functions.prices import first_trade, last_trade
+from tickloom.functions.prices import first_trade, last_trade, ohlcv
 from tickloom.operators.metrics import STANDARD, Windowing
 from tickloom.operators.ordered import look_up, with_running
 from tickloom.workspace import materialize
@@ -84,25 +84,15 @@ def candle_corrections(records: DataFrame, windowing: Windowing = STANDARD) -> D
     """The candles that closed without some of their trades: as published (``live_``) and ``final_``."""
     end = floor_to("event_time", windowing.size_ms) + windowing.size_ms
     is_lost = (end <= F.col("frontier_ms") - windowing.delay_ms).eqNullSafe(True)
-
-    def candle(prefix: str, counted: Column) -> list[Column]:
-        price = F.when(counted, F.col("price"))
-        return [
-            first_trade(counted)["price"].alias(f"{prefix}_open"),
-            F.max(price).alias(f"{prefix}_high"),
-            F.min(price).alias(f"{prefix}_low"),
-            last_trade(counted)["price"].alias(f"{prefix}_close"),
-            F.sum(F.when(counted, F.col("quantity"))).alias(f"{prefix}_volume"),
-        ]
-
+    parts = ("open", "high", "low", "close", "volume")
     return (
         with_frontier(records, "symbol", "trade_id", "price", "quantity")
         .withColumns({"window_end_ms": end, "is_lost": is_lost})
         .groupBy("symbol", "window_end_ms")
         .agg(
             F.count_if("is_lost").alias("lost_records"),
-            *candle("live", ~F.col("is_lost")),
-            *candle("final", F.lit(True)),
+            *ohlcv([f"live_{part}" for part in parts], ~F.col("is_lost")),
+            *ohlcv([f"final_{part}" for part in parts]),
         )
         .where("lost_records > 0")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import MINUTE_MS, floor_to, utc_text
-from tickloom.functions.prices import candle_trend, first_trade, last_trade, notional, pooled_stddev, vwap
+from tickloom.functions.prices import candle_trend, notional, ohlcv, only_if, pooled_stddev, vwap
 from tickloom.schemas import CANDLE_FIELDS, SLIDING_FIELDS
 from tickloom.workspace import materialize
 
@@ -68,25 +68,22 @@ def cumulative_metrics(trades: DataFrame) -> DataFrame:
     )
 
 
-def sliding_aggregates() -> list[Column]:
-    """The sliding family over the trades of one window."""
+def sliding_aggregates(only: Column | None = None) -> list[Column]:
+    """The sliding family over the trades of one window: a whole group, or those in it that meet ``only``."""
+    price = only_if(only, F.col("price"))
+    spread = F.max(price) - F.min(price)
     return [
-        vwap().alias("vwap_1m"),
-        F.sum("quantity").alias("volume_1m"),
-        F.coalesce(F.stddev_samp("price"), F.lit(0.0)).alias("volatility_1m"),
-        (F.max("price") - F.min("price")).alias("spread_1m"),
+        vwap(only).alias("vwap_1m"),
+        F.sum(only_if(only, F.col("quantity"))).alias("volume_1m"),
+        # Merging the tasks' moments leaves rounding noise even where all prices are equal.
+        F.when(spread > 0, F.stddev_samp(price)).otherwise(0.0).alias("volatility_1m"),
+        spread.alias("spread_1m"),
     ]
 
 
-def candle_aggregates() -> list[Column]:
-    """Prices and volume over the trades of one candle."""
-    return [
-        first_trade()["price"].alias("open_1m"),
-        F.max("price").alias("high_1m"),
-        F.min("price").alias("low_1m"),
-        last_trade()["price"].alias("close_1m"),
-        F.sum("quantity").alias("volume_1m_tumble"),
-    ]
+def candle_aggregates(only: Column | None = None) -> list[Column]:
+    """Prices and volume over the trades of one candle: a whole group, or those in it that meet ``only``."""
+    return ohlcv(("open_1m", "high_1m", "low_1m", "close_1m", "volume_1m_tumble"), only)
 
 
 def sliding_metrics(trades: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
@@ -169,15 +166,12 @@ def latest_closed_windows(trades: DataFrame, windowing: Windowing = STANDARD) ->
         .groupBy("symbol")
         .agg(F.max(sliding_end).alias("sliding_end_ms"), F.max(candle_end).alias("candle_end_ms"))
     )
-    recent = trades.join(materialize(ends, "window-ends"), "symbol")
-
-    def window_ending(end: str, aggregates: list[Column]) -> DataFrame:
-        inside = (time >= F.col(end) - size) & (time < F.col(end))
-        return recent.where(inside).groupBy("symbol", end).agg(*aggregates)
-
+    in_window, in_candle = (time.between(F.col(end) - size, F.col(end) - 1) for end in ends.columns[1:])
     return (
-        window_ending("sliding_end_ms", sliding_aggregates())
-        .join(window_ending("candle_end_ms", candle_aggregates()), "symbol", "left")
+        trades.join(materialize(ends, "window-ends"), "symbol")
+        .where(in_window | in_candle)
+        .groupBy(*ends.columns)
+        .agg(*sliding_aggregates(in_window), *candle_aggregates(in_candle))
         .withColumn("candle_end_time", utc_text("candle_end_ms"))
         .select("symbol", "sliding_end_ms", *SLIDING_FIELDS, "candle_end_ms", *CANDLE_FIELDS)
     )

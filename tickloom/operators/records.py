@@ -11,6 +11,8 @@ from tickloom.schemas import RAW_FRAMES, REJECT_TOPIC, REJECTED_FRAMES, TRADE_RE
 
 RECORD_FIELDS = tuple(JsonField(field.name, field.name, field.dataType.simpleString()) for field in TRADES)
 REQUIRED_FIELDS = ("event_time", "symbol", "price", "quantity")
+# A record's place in the log, which no other record has.
+PLACE = ("topic", "partition_no", "record_offset")
 
 
 def _json_bytes(*columns: Column | str) -> Column:
@@ -73,9 +75,7 @@ def without_valid_payloads(decoded: DataFrame) -> DataFrame:
 
 def valid_records(decoded: DataFrame) -> DataFrame:
     """The valid ones among decoded records: their place in the log and their trade."""
-    return decoded.where("is_valid").select(
-        "topic", "partition_no", "record_offset", "append_ms", *TRADES.names
-    )
+    return decoded.where("is_valid").select(*PLACE, "append_ms", *TRADES.names)
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:

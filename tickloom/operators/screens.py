@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.epoch import utc_text
 from tickloom.functions.numbers import fixed_point
 from tickloom.operators.clocks import with_offset
-from tickloom.operators.feed import POLL_ORDER, WATCH, with_feed_state, with_reading
+from tickloom.operators.feed import POLL_ORDER, WATCH, last_polls, with_feed_state
 from tickloom.operators.ordered import as_of_join
 from tickloom.operators.snapshots import SNAPSHOT_COLUMNS, assemble_snapshots, with_metric_labels
-from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, key_of_symbol, newest_rows
+from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, key_of_symbol
 from tickloom.workspace import materialize
 
 PRICE_FIELDS = ("global_vwap", "vwap_1m", "close_1m")
@@ -52,8 +52,7 @@ def final_screens(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> Da
     ``screen`` is ``waiting`` if the store had nothing for the symbol then, ``unreadable`` if it had a
     malformed number, and otherwise ``shown``. Only a shown screen has metrics.
     """
-    last_polls = newest_rows(with_reading(polls).drop("final_reading"), WATCH, POLL_ORDER)
-    looks = materialize(_with_store_address(with_feed_state(last_polls, offsets)), "last-polls")
+    looks = materialize(_with_store_address(with_feed_state(last_polls(polls), offsets)), "last-polls")
     known_fields = writes.select(*FIELD_KEY).distinct()
     stored = as_of_join(
         looks.select(*WATCH, "metric_key", "as_of_ms").join(known_fields, "metric_key"),

@@ -1,6 +1,6 @@
 """Metrics as the store sees them: text under a key and a field, where the newest write wins."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,29 +40,25 @@ def stored_fields(writes: DataFrame) -> DataFrame:
     return newest_writes(writes).where("metric_value IS NOT NULL")
 
 
-def as_writes(metrics: DataFrame, fields: Sequence[str], as_of: str, write_id: int = 0) -> DataFrame:
-    """One write for each of the ``fields`` of each row of ``metrics``.
+def as_writes(metrics: DataFrame, fields_as_of: Mapping[str, Sequence[str]], write_id: int = 0) -> DataFrame:
+    """One write per field and row of ``metrics``. ``fields_as_of`` lists the fields under their time column.
 
-    Writes are versioned by the event time in column ``as_of``, not by the clock. A newer window thus
-    always wins, and a write that is repeated after a restart is identical to the first.
+    Writes are versioned by that event time, not by the clock. A newer window thus always wins, and a
+    write that is repeated after a restart is identical to the first. Fields without a time are not written.
     """
-    texts = metrics.where(F.isnotnull(as_of)).select(
-        F.lit(write_id).cast("bigint").alias("write_id"),
-        F.col(as_of).alias("written_ms"),
-        key_of_symbol().alias("metric_key"),
-        *[F.expr(f"CAST({name} AS STRING) AS {name}") for name in fields],
-    )
-    return texts.unpivot(["write_id", "written_ms", "metric_key"], list(fields), "metric_field", "metric_value")
+    cells = [f"{time}, '{name}', string({name})" for time, fields in fields_as_of.items() for name in fields]
+    return metrics.selectExpr(
+        f"{write_id}L AS write_id",
+        f"symbol || '{KEY_SUFFIX}' AS metric_key",
+        f"stack({len(cells)}, {', '.join(cells)}) AS (written_ms, metric_field, metric_value)",
+    ).where("written_ms IS NOT NULL")
 
 
 def all_metric_writes(trades: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
     """The final writes of all three families, computed in batch."""
+    totals = as_writes(cumulative_metrics(trades), {"event_time": CUMULATIVE_FIELDS})
     windows = latest_closed_windows(trades, windowing)
-    return (
-        as_writes(cumulative_metrics(trades), CUMULATIVE_FIELDS, "event_time")
-        .unionByName(as_writes(windows, SLIDING_FIELDS, "sliding_end_ms"))
-        .unionByName(as_writes(windows, CANDLE_FIELDS, "candle_end_ms"))
-    )
+    return totals.unionByName(as_writes(windows, {"sliding_end_ms": SLIDING_FIELDS, "candle_end_ms": CANDLE_FIELDS}))
 
 
 def with_split_value(stored: DataFrame, is_computed: Column | None = None) -> DataFrame:

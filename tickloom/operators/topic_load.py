@@ -1,9 +1,10 @@
-"""Load on the broker's partitions."""
+"""The broker's partitions: their load, their stalls, and which symbols they carry."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import MINUTE_MS, SECOND_MS, floor_to
+from tickloom.functions.epoch import DAY_MS, MINUTE_MS, SECOND_MS, floor_to
+from tickloom.operators.ordered import with_previous
 
 PARTITION = ("topic", "partition_no")
 
@@ -34,6 +35,52 @@ def partition_throughput(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_stalls(records: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """The spells of over ``gap_seconds`` in which a partition took no record, and then went on.
+
+    Meanwhile the other partitions move the watermark on, so what a stalled one held back arrives late.
+    """
+    seconds = records.groupBy(*PARTITION, floor_to("append_ms", SECOND_MS).alias("second_ms")).agg(
+        F.min("append_ms").alias("first_ms"), F.max("append_ms").alias("last_ms")
+    )
+    return (
+        with_previous(seconds, keys=PARTITION, order=["second_ms"], block_size=DAY_MS)
+        .selectExpr(
+            *PARTITION,
+            "previous.last_ms AS last_append_ms",
+            "first_ms AS resumed_ms",
+            "first_ms - previous.last_ms AS stalled_ms",
+        )
+        .where(F.col("stalled_ms") > gap_seconds * SECOND_MS)
+    )
+
+
+def key_audit(decoded: DataFrame) -> DataFrame:
+    """Per symbol: its valid records that are not keyed by it, and those outside its busiest partition.
+
+    A broker keeps order only within a partition, so these records can overtake the symbol's others.
+    """
+    key = F.col("record_key")
+    return (
+        decoded.where("is_valid")
+        .groupBy("symbol", "partition_no")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(key.isNull()).alias("keyless"),
+            F.count_if(key != F.col("symbol").cast("binary")).alias("foreign"),
+        )
+        .groupBy("symbol")
+        .agg(
+            F.sum("rows").alias("records"),
+            F.sum("keyless").alias("keyless_records"),
+            F.sum("foreign").alias("foreign_key_records"),
+            F.count("*").alias("partitions"),
+            F.min(F.struct(-F.col("rows"), "partition_no"))["partition_no"].alias("main_partition_no"),
+            (F.sum("rows") - F.max("rows")).alias("strayed_records"),
+        )
+    )
+
+
 def consumed_offsets(decoded: DataFrame) -> DataFrame:
     """The range of offsets and the number of records per partition, of a batch or a stream."""
     return decoded.groupBy(*PARTITION).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import frames, lateness, quality, store_audits, topic_load
-from tickloom.operators.records import topic_trades
+from tickloom.operators.records import decode_records, on_topic, topic_trades
 from tickloom.sources.tables import read_messages, read_table
 
 
@@ -32,6 +32,16 @@ def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_load.partition_throughput(read_table(spark, data_dir, "trade_records"))
 
 
+def partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spells of over 30 seconds in which a topic partition took no record."""
+    return topic_load.partition_stalls(read_table(spark, data_dir, "trade_records"))
+
+
+def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each symbol's records are keyed by it and stay in one partition, which keeps their order."""
+    return topic_load.key_audit(decode_records(on_topic(read_messages(spark, data_dir, "trade_records"))))
+
+
 def late_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trades that arrived behind the watermark, and the windows that closed without them."""
     return lateness.late_trades(_valid_records(spark, data_dir))

@@ -1,3 +1 @@
-SELECT symbol AS record_key, event_time, symbol, trade_id, price, quantity, trade_time, is_buyer_maker
-FROM {{parsed_frames}}
-WHERE outcome = 'accepted'
+SELECT symbol AS record_key, * FROM {{trade_normalize}}

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.archive import backfill, hourly_inventory, load_trades, merge_records, open_archive
 from tickloom.jobs.quarantine import Quarantine
-from tickloom.operators.records import dead_letters, decode_records, encode_trades, on_topic
+from tickloom.operators.frames import accepted_trades, parse_frames
+from tickloom.operators.records import dead_letters, decode_records, encode_trades, on_topic, rejected_records
 from tickloom.schemas import TRADES
 from tickloom.sources.tables import read_messages, read_table
 from tickloom.sources.topics import FileTopics
@@ -30,6 +31,11 @@ def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("frame_id", "kind", "outcome")
 
 
+def trade_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn landed frames into trades of seven typed columns in one pass, without storing anything."""
+    return accepted_trades(parse_frames(read_messages(spark, data_dir, "raw_frames")))
+
+
 def frame_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stream of frames as JSON trade records keyed by symbol, and read them back."""
     records = decode_records(on_topic(_ingested(spark, data_dir)))
@@ -47,6 +53,12 @@ def trade_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("partition_no", "record_offset", *TRADES.names, "ts", "is_valid")
 
 
+def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trade topic's records that no metric counts, with their place in the log and the reason."""
+    rejected = rejected_records(decode_records(on_topic(read_messages(spark, data_dir, "trade_records"))))
+    return rejected.select("partition_no", "record_offset", "append_ms", "reason")
+
+
 def history_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived trades as keyed JSON records, to refill a topic, and read them back."""
     topics = FileTopics(new_work_dir(spark, "topics"))

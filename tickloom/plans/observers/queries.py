@@ -22,6 +22,11 @@ def clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.clock_drift(read_table(spark, data_dir, "clock_probes"))
 
 
+def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each observer's latencies were off because it calibrated only at startup."""
+    return feed.calibration_error(_readings(spark, data_dir), read_table(spark, data_dir, "clock_probes"))
+
+
 def feed_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every poll its clock-corrected latency, its colour band and its Active or Idle state."""
     return feed.feed_states(read_table(spark, data_dir, "polls"), clock_offsets(spark, data_dir))

@@ -3,7 +3,7 @@ SELECT 'stopped' AS phase, * FROM (
     WITH trades AS (
         SELECT * FROM records WHERE event_time <= (SELECT (min(event_time) + max(event_time)) >> 1 FROM records)
     )
-    SELECT * FROM {{computed_store}}
+    SELECT * FROM {{all_metrics}}
 )
 UNION ALL
 SELECT 'resumed', * FROM {{metric_store_stream}}

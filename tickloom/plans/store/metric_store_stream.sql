@@ -1,2 +1,2 @@
 WITH trades AS {{valid_records}}
-SELECT * FROM {{computed_store}}
+SELECT * FROM {{all_metrics}}

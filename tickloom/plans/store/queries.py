@@ -10,7 +10,7 @@ from tickloom.operators import snapshots
 from tickloom.operators.feed import landing_latencies
 from tickloom.operators.frames import first_receipts, parse_frames
 from tickloom.operators.records import decode_records, topic_trades
-from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, stored_fields, with_split_value
+from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, all_metric_writes, stored_fields, with_split_value
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import FileTopics, Topics
@@ -93,10 +93,16 @@ def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         with replay.streams() as streams:
             start_upserts(streams, writes, store)
     store.compact(STREAM_WRITER)
-    store.table.vacuum()
+    store.vacuum(STREAM_WRITER)
     return store.read().select(*FIELD_KEY, "metric_value", *WRITE_ORDER)
 
 
+def all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute from the archive, in batch, all 14 metrics that a store of its trades would hold."""
+    writes = all_metric_writes(read_table(spark, data_dir, "trades")).where("metric_value IS NOT NULL")
+    return with_split_value(writes).select(*FIELD_KEY, "text_value", "number_value")
+
+
 def metric_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all 14 metrics from the archive in batch, and merge them into the existing store."""
     store = MetricStore(spark, new_work_dir(spark, "store"))

@@ -6,7 +6,6 @@ progress for the next.
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tickloom.schemas import TRADE_TOPIC
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import FileTopics
 from tickloom.streaming import windows
+from tickloom.streaming.alerts import start_price_alerts
 from tickloom.streaming.feed import start_feed_states
 from tickloom.streaming.replay import INBOX_OPTIONS, Replay, equal_ranges, span_of
 from tickloom.streaming.revisions import start_revisions
@@ -68,8 +68,11 @@ def trading_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each trade that is over one percent away from the previous minute's VWAP."""
-    # A delivery spans many minutes, and those already spread a busy symbol over the tasks.
-    return _appended(Replay(spark, data_dir, "trades"), partial(windows.price_alerts, lanes=1))
+    replay = Replay(spark, data_dir, "trades")
+    for trades in replay.in_order_of("event_time"):
+        with replay.streams() as streams:
+            alerts = start_price_alerts(streams, trades, replay.path("alerts"))
+    return alerts.read()
 
 
 def quiet_symbols_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +108,7 @@ def feed_states_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     offsets = clock_offsets(read_table(spark, data_dir, "clock_probes"))
     for polls in replay.in_order_of("poll_ms", at_least=2):
         with replay.streams() as streams:
-            states = start_feed_states(streams, polls, offsets, replay.path("states"))
+            states = start_feed_states(streams, polls, lambda: offsets, replay.path("states"))
     return states.read().drop("latest_event_ms")
 
 

@@ -7,7 +7,8 @@ class Files:
     """The file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -25,8 +26,12 @@ class Files:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        """The matching paths, in order. They leave the JVM as one string, not in a call each."""
+        matches = self._system.globStatus(self._path(pattern))
+        if not matches:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        return sorted(self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -32,6 +32,10 @@ class HashStore:
 
     def upsert(self, writes: DataFrame, writer: str) -> None:
         """Set each field to its newest value in ``writes``, or delete it if that is null."""
+        self.put(newest_writes(writes), writer)
+
+    def put(self, writes: DataFrame, writer: str) -> None:
+        """Like :meth:`upsert`, but without its shuffle, for at most one write per key and field."""
         connect, size = self.connect, self.commands_per_call
 
         def send(rows: Iterable[Row]) -> None:
@@ -45,7 +49,7 @@ class HashStore:
                             commands.hset(key, field, value)
                     commands.execute()
 
-        newest_writes(writes).select(*_FIELDS.names).foreachPartition(send)
+        writes.selectExpr(*_FIELDS.names).foreachPartition(send)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The fields of the keys in the ``metric_key`` column of ``keys``."""

@@ -4,7 +4,8 @@ An upsert appends its writes, and a read keeps the newest write of each key and
 carries its own version, so repeats, restarts and the order of arrival cannot change the outcome.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,22 @@ class MetricStore:
     """The store at ``path``. Jobs that write at the same time must use different ``writer`` names."""
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
-        self.table = VersionedTable(spark, path, schema_of(METRIC_WRITES, writer=STRING), ["writer"])
+        open_table = partial(VersionedTable, spark, path, schema_of(METRIC_WRITES, writer=STRING), ["writer"])
+        self.table = open_table()
         self.compact_every = compact_every
-        self._upserts: Counter[str] = Counter()
+        # Each writer has a handle of its own, so that it clears away only its own files.
+        self._handles: defaultdict[str, VersionedTable] = defaultdict(open_table)
+        self._changes: Counter[str] = Counter()
 
     def upsert(self, writes: DataFrame, writer: str) -> None:
         """Apply rows of :data:`tickloom.schemas.METRIC_WRITES`. A null value clears its field."""
-        self.table.append(writes.withColumn("writer", F.lit(writer)))
-        self._upserts[writer] += 1
-        if self._upserts[writer] % self.compact_every == 0:
+        self.put(newest_writes(writes), writer)
+
+    def put(self, writes: DataFrame, writer: str) -> None:
+        """Like :meth:`upsert`, but without its shuffle, for at most one write per key and field."""
+        self._handles[writer].append(writes.withColumn("writer", F.lit(writer)))
+        self._changes[writer] += 1
+        if self._changes[writer] % self.compact_every == 0:
             self.compact(writer)
 
     def compact(self, writer: str) -> None:
@@ -35,8 +43,12 @@ class MetricStore:
         Writes that cleared a field are kept, so that an older one which comes late cannot revive it.
         The files that this compaction supersedes stay until the next, for readers that are under way.
         """
-        self.table.vacuum()
-        self.table.replace(newest_writes(self.table.read().where(F.col("writer") == writer)))
+        self.vacuum(writer)
+        self._handles[writer].replace(newest_writes(self.table.read([(writer,)])))
+
+    def vacuum(self, writer: str) -> None:
+        """Remove the files that ``writer`` wrote through this object and a compaction has superseded."""
+        self._handles[writer].vacuum()
 
     def read(self) -> DataFrame:
         """One row per key and field that has a value."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.functions.epoch import floor_to
 from tickloom.sources.files import Files
 
 TABLES = {
@@ -24,6 +25,7 @@ MESSAGE_TABLES = ("raw_frames", "trade_records")
 # Spark makes no smaller file splits than the first; less than the second is not worth starting a task for.
 _LEAST_BYTES_PER_SPLIT = 4 << 20
 _LEAST_BYTES_PER_TASK = 256 << 10
+_MESSAGES_PER_RUN = 500
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,16 +51,17 @@ def spread(messages: DataFrame, path: str) -> DataFrame:
     """Share out frames or records among the cores if the files at ``path`` are too small to be split.
 
     Parsing a message costs far more than shuffling it. A large table splits by itself and is left alone.
-    Neighbouring messages stay together, so that they can still be aggregated before the next shuffle.
+    Messages go out in runs by their position. No key can skew that, and neighbours stay together, so
+    that they can still be aggregated before the next shuffle.
     """
     spark = messages.sparkSession
     size = Files(spark, path).size(path)
     tasks, splits = tasks_for(spark, size), ceil(size / _LEAST_BYTES_PER_SPLIT)
     if not tasks >= 2 * splits > 0:
         return messages
-    is_log = "record_key" in messages.columns
-    neighbours = "hash(record_key, append_ms DIV 600000)" if is_log else "received_ms DIV 60000"
-    return messages.repartition(tasks, F.expr(neighbours))
+    if "frame_id" in messages.columns:
+        return messages.repartition(tasks, floor_to("frame_id", _MESSAGES_PER_RUN))
+    return messages.repartition(tasks, "partition_no", floor_to("record_offset", _MESSAGES_PER_RUN))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

@@ -94,11 +94,11 @@ class FileTopics:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far."""
-        return spark.read.schema(TRADE_RECORDS).options(**self.options).parquet(self.path)
+        return _placed(spark.read.schema(TRADE_RECORDS).options(**self.options).parquet(self.path))
 
     def subscribe(self, spark: SparkSession, pattern: str, start: Position, progress_dir: str) -> DataFrame:
         """A stream of the topics whose whole name matches, including partitions that appear later."""
-        records = spread(stream_parquet(spark, self.path, TRADE_RECORDS, **self.options), self.path)
+        records = spread(_placed(stream_parquet(spark, self.path, TRADE_RECORDS, **self.options)), self.path)
         records = records.where(F.col("topic").rlike(rf"\A(?:{pattern})\z"))
         after_ms = self._end_at_first_start(spark, progress_dir) if start == "latest" else start
         return records.where(F.col("append_ms") > after_ms) if isinstance(after_ms, int) else records
@@ -117,6 +117,16 @@ class FileTopics:
         return saved.read().first().after_ms
 
 
+def _placed(records: DataFrame) -> DataFrame:
+    """Give records that no broker has numbered a place in the log: their file, and their row in it."""
+    return records.withColumns(
+        {
+            "partition_no": F.expr("coalesce(partition_no, xxhash64(_metadata.file_name) >>> 1)"),
+            "record_offset": F.expr("coalesce(record_offset, _metadata.row_index)"),
+        }
+    )
+
+
 def _stamped(records: DataFrame) -> DataFrame:
     now = F.unix_millis(F.current_timestamp())
     return records.select("topic", now.alias("append_ms"), "record_key", "record_value")

@@ -42,20 +42,20 @@ class VersionedTable:
         return self._read(live)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``, optionally as the output of a micro-batch."""
-        self._commit("append" if batch_id is None else f"batch{batch_id}", rows)
+        """Add ``rows``. A change that names its micro-batch is made once, however often that batch is run."""
+        self._commit("append", rows, (), batch_id)
+
+    def replace(self, rows: DataFrame, partitions: Partitions = (), batch_id: int | None = None) -> None:
+        """Replace every partition that ``rows`` holds, and also ``partitions``, which may end up empty."""
+        self._commit("replace", rows, partitions, batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether that micro-batch was added before, so that a restarted query must not add it again."""
         return bool(self._commits(f"batch{batch_id}"))
 
     def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch wrote; none if it has written nothing."""
         return self._read(self._commits(f"batch{batch_id}"))
 
-    def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
-        """Replace every partition that ``rows`` holds, and also ``partitions``, which may end up empty."""
-        self._commit("replace", rows, partitions)
-
     def superseded(self) -> list[str]:
         """Commit folders that no new reader will open, for a retention policy to expire."""
         # Listed first, so that a commit which lands in between is not mistaken for a superseded one.
@@ -76,9 +76,14 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
 
-    def _commit(self, action: str, rows: DataFrame, partitions: Partitions = ()) -> None:
-        numbers = (int(name.removeprefix("commit=").partition("-")[0]) for name in self._commits())
-        folder = f"{self.path}/commit={max(numbers, default=0) + 1:012d}-{action}-{uuid.uuid4().hex[:12]}"
+    def _commit(self, action: str, rows: DataFrame, partitions: Partitions, batch_id: int | None) -> None:
+        if batch_id is not None:
+            if self.has_batch(batch_id):
+                return
+            action = f"{action}-batch{batch_id}"
+        attempts = self._files.glob(f"{self.path}/commit=*")
+        number = int(attempts[-1].rpartition("commit=")[2].partition("-")[0]) + 1 if attempts else 1
+        folder = f"{self.path}/commit={number:012d}-{action}-{uuid.uuid4().hex[:12]}"
         rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
         for values in partitions:
             self._files.make_folder(f"{folder}/{self._partition_folder(values)}")

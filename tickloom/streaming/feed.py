@@ -1,5 +1,7 @@
 """Feed states on a stream of polls."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from tickloom.streaming.runner import Streams
 FEED_STATES = schema_of(POLLS, state=STRING, latency_ms=LONG, idle_sec=DOUBLE, band=STRING)
 
 
-def start_feed_states(streams: Streams, polls: DataFrame, offsets: DataFrame, path: str) -> VersionedTable:
+def start_feed_states(
+    streams: Streams, polls: DataFrame, read_offsets: Callable[[], DataFrame], path: str
+) -> VersionedTable:
     """Start appending each poll's feed state to the table at ``path``, exactly once.
 
     Polls may be in any order within a batch, but an observer's batches must follow each other in time.
+    Clock offsets are read for each batch, so observers that start later are calibrated too.
+
     Keyed state would gather and sort all of a busy observer's polls in one task. Each batch runs the
     block-parallel batch operator instead, headed by the last reading of every observer and symbol, and
     those readings are kept in a table beside the query's progress.
@@ -25,10 +31,9 @@ def start_feed_states(streams: Streams, polls: DataFrame, offsets: DataFrame, pa
     last_readings = RevisionTable(streams.spark, f"{streams.progress_dir}/last-readings", POLLS, WATCH)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not states.has_batch(batch_id):
-            carried = last_readings.read().withColumn("is_new", F.lit(False))
-            both = batch.withColumn("is_new", F.lit(True)).unionByName(carried)
-            states.append(with_feed_state(with_reading(both).where("is_new"), offsets), batch_id)
+        carried = last_readings.read().withColumn("is_new", F.lit(False))
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(carried)
+        states.append(with_feed_state(with_reading(both).where("is_new"), read_offsets()), batch_id)
         readings = states.read_batch(batch_id).where("state = 'Active' AND latest_event_ms > 0")
         last_readings.write_batch(newest_rows(readings.select(*POLLS.names), WATCH, POLL_ORDER), batch_id)
 

@@ -62,7 +62,7 @@ class Replay:
         numbered = (self.rows if rows is None else rows).select(*self.schema.names, delivery.alias("delivery"))
         numbered.write.partitionBy("delivery").parquet(self.path("staged"))
         self._files.make_folder(self.inbox)
-        return stream_parquet(self.spark, self.inbox, self.schema, **INBOX_OPTIONS)
+        return self._for_parsing(stream_parquet(self.spark, self.inbox, self.schema, **INBOX_OPTIONS))
 
     def deliver(self, number: int) -> None:
         """Move a staged delivery into the inbox. One without rows has no folder."""

@@ -27,7 +27,8 @@ class RevisionTable:
         if batch_id and batch_id % self.compact_every == 0:
             self.table.vacuum()
             self.table.replace(newest_rows(self.table.read(), self.keys, ["batch_id"]))
-        self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        # A repeat is not skipped: Spark saves an aggregate's state only when its batch is read to the end.
+        self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         """Each key's last revision."""

@@ -1,5 +1,6 @@
 """The market service: frames go onto the trade topic, and the topic's metrics into the store."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from tickloom.operators.records import (
     valid_records,
     without_valid_payloads,
 )
-from tickloom.operators.store import as_writes, key_of_symbol, newest_rows, newest_writes
+from tickloom.operators.store import as_writes, key_of_symbol, newest_rows
 from tickloom.schemas import CANDLE_FIELDS, CUMULATIVE_FIELDS, POLLS, SLIDING_FIELDS, TRADE_TOPIC
 from tickloom.sources.tables import stream_parquet
 from tickloom.sources.topics import Position, Topics
@@ -30,6 +31,8 @@ class Store(Protocol):
 
     def upsert(self, writes: DataFrame, writer: str) -> None: ...
 
+    def put(self, writes: DataFrame, writer: str) -> None: ...
+
     def fetch(self, keys: DataFrame) -> DataFrame: ...
 
 
@@ -65,26 +68,29 @@ def start_metrics(
     streams.append("quarantine", rejected_records(decoded), quarantine_dir)
 
 
-def start_metric_families(
-    streams: Streams, trades: DataFrame, store: Store, windowing: Windowing = STANDARD
-) -> None:
+def start_metric_families(streams: Streams, trades: DataFrame, store: Store, windowing: Windowing = STANDARD) -> None:
     """Start one query per family: totals are revised with each batch, but windows wait until they close."""
-    families = (
-        ("cumulative", cumulative_metrics(trades), CUMULATIVE_FIELDS, "event_time", "update"),
-        ("sliding", windows.sliding_metrics(trades, windowing), SLIDING_FIELDS, "window_end_ms", "append"),
-        ("candles", windows.candles(trades, windowing), CANDLE_FIELDS, "window_end_ms", "append"),
-    )
-    for name, metrics, fields, as_of, mode in families:
-        sink = _family_sink(store, name, fields, as_of)
-        streams.start(name, metrics.writeStream.outputMode(mode).foreachBatch(sink))
-
-
-def _family_sink(store: Store, family: str, fields: tuple[str, ...], as_of: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    start_totals(streams, trades, store)
+    _start_windows(streams, "sliding", windows.sliding_metrics(trades, windowing), SLIDING_FIELDS, store)
+    _start_windows(streams, "candles", windows.candles(trades, windowing), CANDLE_FIELDS, store)
+
+
+def start_totals(streams: Streams, trades: DataFrame, store: Store) -> None:
+    """Start the cumulative family. Observers measure latency on it, so its path has only the one shuffle."""
+
+    def put(totals: DataFrame, batch_id: int) -> None:
+        store.put(as_writes(totals, {"event_time": CUMULATIVE_FIELDS}, batch_id), "cumulative")
+
+    streams.start("cumulative", cumulative_metrics(trades).writeStream.outputMode("update").foreachBatch(put))
+
+
+def _start_windows(streams: Streams, family: str, rows: DataFrame, fields: Sequence[str], store: Store) -> None:
+    def put(closed: DataFrame, batch_id: int) -> None:
         # One batch can close many windows of a symbol, of which the store shows only the newest.
-        store.upsert(as_writes(newest_rows(batch, ["symbol"], [as_of]), fields, as_of, batch_id), family)
+        newest = newest_rows(closed, ["symbol"], ["window_end_ms"])
+        store.put(as_writes(newest, {"window_end_ms": fields}, batch_id), family)
 
-    return upsert
+    streams.start(family, rows.writeStream.foreachBatch(put))
 
 
 def start_service(
@@ -106,7 +112,7 @@ def start_service(
 
 def start_upserts(streams: Streams, writes: DataFrame, store: Store, writer: str = STREAM_WRITER) -> None:
     """Start applying a stream of ready-made writes, such as another store's log, to ``store``."""
-    streams.start(writer, writes.writeStream.foreachBatch(lambda batch, _: store.upsert(newest_writes(batch), writer)))
+    streams.start(writer, writes.writeStream.foreachBatch(lambda batch, _: store.upsert(batch, writer)))
 
 
 def poll_store(store: Store, symbols: DataFrame, observer_id: int) -> DataFrame:

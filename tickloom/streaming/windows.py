@@ -7,9 +7,10 @@ hold it, and a late trade would be lost to windows that are still open.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import HOUR_MS, duration, floor_to, to_instant, utc_text
+from tickloom.functions.epoch import HOUR_MS, duration, to_instant, utc_text
 from tickloom.functions.prices import vwap
-from tickloom.operators.metrics import STANDARD, Windowing, candle_aggregates, funded, sliding_aggregates
+from tickloom.operators.metrics import STANDARD, Windowing, candle_aggregates, sliding_aggregates
+from tickloom.operators.records import PLACE
 from tickloom.schemas import TRADES
 
 BURST_GAP_MS = 5_000
@@ -63,59 +64,15 @@ def trading_bursts(trades: DataFrame, gap_ms: int = BURST_GAP_MS, delay_ms: int
     )
 
 
-def without_repeats(trades: DataFrame, memory_ms: int = HOUR_MS) -> DataFrame:
-    """Drop the trades that equal an earlier one in all seven fields. Trades without an id all stay.
+def without_repeats(records: DataFrame, memory_ms: int = HOUR_MS) -> DataFrame:
+    """The trades of valid ``records``, less those that have an id and equal an earlier one in all fields.
 
     A trade is forgotten once event time has moved ``memory_ms`` past it, and one that arrives later
     than that is dropped as late, so ``memory_ms`` should cover the longest delay of the topic.
     """
-    # A token of its own lets a trade without an id through the same operator, so the source is read once.
-    token = F.when(F.isnull("trade_id"), F.expr("uuid()"))
+    # A trade without an id is told apart by its place in the log, which is the same when a task is retried.
+    place = F.when(F.isnull("trade_id"), F.struct(*PLACE))
     # State keys are compared as bytes, and adding zero makes -0.0 the same as 0.0.
     amounts = {name: F.col(name) + 0.0 for name in ("price", "quantity")}
-    keyed = trades.select(*TRADES.names).withColumns({"token": token, **amounts})
+    keyed = records.select(*TRADES.names, place.alias("place")).withColumns(amounts)
     return with_watermark(keyed, memory_ms).dropDuplicates().select(*TRADES.names)
-
-
-def price_alerts(
-    trades: DataFrame, tolerance: float = 0.01, windowing: Windowing = STANDARD, lanes: int = 8
-) -> DataFrame:
-    """The trades that are more than ``tolerance`` away from their symbol's VWAP of the minute before.
-
-    The stream is joined to its own closed minutes, so a trade that comes before that minute has closed
-    waits in state. A symbol's trades are salted over ``lanes``, which must not change between restarts.
-    """
-    size = windowing.size_ms
-    counted = with_watermark(funded(trades), windowing.delay_ms)
-    minutes = (
-        counted.groupBy("symbol", F.window("ts", duration(size)))
-        .agg(vwap().alias("reference_vwap"))
-        .select(
-            "symbol",
-            "reference_vwap",
-            F.unix_millis("window.end").alias("minute_ms"),
-            F.window_time("window").alias("closed_at"),
-        )
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    )
-    waiting = counted.select(
-        "symbol",
-        "trade_id",
-        "event_time",
-        "price",
-        "ts",
-        floor_to("event_time", size).alias("minute_ms"),
-        F.pmod(F.hash("trade_id", "event_time"), F.lit(lanes)).alias("lane"),
-    )
-    # The bounds on time repeat what the minutes say, in the form that lets Spark expire both sides' state.
-    matches = F.expr(
-        "trade.symbol = minute.symbol AND trade.minute_ms = minute.minute_ms AND trade.lane = minute.lane"
-        f" AND ts > closed_at AND ts <= closed_at + INTERVAL {duration(size)}"
-    )
-    ratio = F.try_divide("price", "reference_vwap")
-    return (
-        waiting.alias("trade")
-        .join(minutes.alias("minute"), matches)
-        .where(~F.round(ratio, 9).between(round(1 - tolerance, 9), round(1 + tolerance, 9)))
-        .select("trade.symbol", "trade_id", "event_time", "price", "reference_vwap", ratio.alias("price_ratio"))
-    )
