@@ -4,9 +4,13 @@ from tests.support import T0, assert_same, frame_text, land, record, trade
 from tickloom.cli import main
 from tickloom.jobs.candle_table import open_candle_table
 from tickloom.operators.snapshots import typed_snapshots
+from tickloom.operators.store import symbol_of_key
 from tickloom.plans.catalog import all_queries
-from tickloom.schemas import METRIC_WRITES, TRADE_RECORDS, TRADES
+from tickloom.schemas import CLOCK_PROBES, METRIC_WRITES, POLLS, TRADE_RECORDS, TRADES
 from tickloom.sources.metric_store import MetricStore
+from tickloom.sources.versioned import VersionedTable
+from tickloom.streaming.alerts import PRICE_ALERTS
+from tickloom.streaming.feed import FEED_STATES
 
 
 @pytest.fixture
@@ -29,6 +33,7 @@ def landed(tmp_path):
 
 def test_list_and_query(run, spark, awkward_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
+    assert "One row per poll." in run("describe feed_states")
     assert "global_vwap" in run(f"query cumulative_metrics --data {awkward_dir}")
     run(f"query clock_offsets --data {awkward_dir} --save @offsets")
     assert not spark.read.parquet(str(tmp_path / "offsets")).isEmpty()
@@ -42,6 +47,34 @@ def test_service_board_and_watch(run, spark, landed, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "polls")).select("observer_id", "latest_event_ms"), [(4, T0 + 1)])
 
 
+def test_metrics_written_in_sql_reach_the_store(run, spark, landed, tmp_path):
+    statements = {
+        "record": "SELECT symbol, max(event_time) AS event_time, max(price) AS top FROM {trades} GROUP BY symbol",
+        "pace": """SELECT symbol, unix_millis(window.end) AS window_end_ms, count(*) AS trades_10s
+            FROM {trades} GROUP BY symbol, window(ts, '10 seconds')""",
+    }
+    for name, statement in statements.items():
+        (tmp_path / f"{name}.sql").write_text(statement)
+    run("ingest --frames @frames --frame-format text --topics @topics --progress @p")
+    families = "--family @record.sql --family @pace.sql"
+    run(f"metrics --topics @topics --start earliest --store @store --quarantine @q --progress @p {families}")
+    stored = MetricStore(spark, str(tmp_path / "store")).read().where("metric_field IN ('top', 'trades_10s')")
+    expected = [("AAA", "top", "2500.0"), ("AAA", "trades_10s", "2"), ("BBB", "top", "1.0")]
+    assert_same(stored.select(symbol_of_key(), "metric_field", "metric_value"), expected)
+
+
+def test_alerts_and_feed_states(run, spark, tmp_path):
+    trades = (trade(0, price=100), trade(63_000, price=104), trade(63_001, price=106))
+    land(tmp_path / "log", [record(offset, row) for offset, row in enumerate(trades)], TRADE_RECORDS)
+    run("alerts --topics @log --start earliest --tolerance 0.05 --output @alerts --progress @p")
+    assert_same(VersionedTable(spark, str(tmp_path / "alerts"), PRICE_ALERTS).read().select("price"), [(106.0,)])
+
+    land(tmp_path / "polls", [(1, 1, "AAA", T0 + 500, T0)], POLLS)
+    land(tmp_path / "probes", [(1, 1, T0, T0, T0 - 100)], CLOCK_PROBES)
+    run("feed-states --polls @polls --probes @probes --output @states --progress @p")
+    assert_same(VersionedTable(spark, str(tmp_path / "states"), FEED_STATES).read().select("latency_ms"), [(400,)])
+
+
 def test_archive_commands(run, spark, landed, tmp_path):
     with pytest.raises(SystemExit, match="no archive"):
         run("rebuild --archive @archive --store @store")

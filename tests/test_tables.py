@@ -155,10 +155,11 @@ def test_a_refresh_rewrites_only_touched_dates_and_can_be_repeated(spark, table,
     assert len(files_before & set(candles.read().inputFiles())) == 1
 
 
-def test_a_rebuild_beats_newer_writes_and_adds_nothing_the_second_time(spark, table, tmp_path):
+@pytest.mark.parametrize("write_id", [7, 2**63 - 1])
+def test_a_rebuild_beats_newer_writes_and_adds_nothing_the_second_time(spark, table, tmp_path, write_id):
     store = MetricStore(spark, str(tmp_path))
     fields = ("volume", "global_vwap", "open_1m")
-    load_store(table([(7, T0 + DAY_MS, "AAA_volume_agg", name, "9") for name in fields], METRIC_WRITES), store)
+    load_store(table([(write_id, T0 + DAY_MS, "AAA_volume_agg", name, "9") for name in fields], METRIC_WRITES), store)
     trades = table([trade(0, quantity=0)])
     rebuild_store(trades, store)
     log = rows_of(store.table.read())

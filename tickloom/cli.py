@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,20 +56,19 @@ def _required(help_text: str) -> dict:
     return {"required": True, "help": help_text}
 
 
+def _repeatable(kind: Callable[[str], object], metavar: str, help_text: str) -> dict:
+    return {"type": kind, "action": "append", "default": [], "metavar": metavar, "help": help_text}
+
+
 ARGUMENTS: dict[str, dict] = {
     "name": {"metavar": "NAME", "choices": sorted(all_queries()), "help": "a query, as shown by 'list'"},
     "table": {"choices": list(STREAM_OUTPUTS), "help": "what to compute"},
+    "--conf": _repeatable(_key_and_value, "KEY=VALUE", "a Spark setting"),
     "--data": _required("folder with the input tables"),
     "--frames": _required("folder where frames land, or the name of the topic that carries them"),
     "--frame-format": {"choices": ["parquet", "text", "topic"], "default": "parquet"},
     "--topics": _required("kafka://host:port, or a folder"),
-    "--topic-option": {
-        "type": _key_and_value,
-        "action": "append",
-        "default": [],
-        "metavar": "KEY=VALUE",
-        "help": "passed to Spark's connector",
-    },
+    "--topic-option": _repeatable(_key_and_value, "KEY=VALUE", "passed to Spark's connector"),
     "--topic": {"default": TRADE_TOPIC, "help": "name of the trade topic"},
     "--pattern": {"default": TRADE_TOPIC, "help": "regular expression for whole topic names"},
     "--start": {"type": _position, "default": "latest", "help": "earliest, latest (default) or epoch milliseconds"},
@@ -83,6 +83,7 @@ ARGUMENTS: dict[str, dict] = {
     "--writer": {"default": service.STREAM_WRITER, "help": "the part of the store that this job owns"},
     "--quarantine": _required("folder for input that cannot be used"),
     "--decoded": {"help": "folder to decode the topic into once, which suits a large backlog"},
+    "--family": _repeatable(Path, "FILE.sql", "further metrics: an aggregate by symbol over {trades}"),
     "--output": _required("folder for the result"),
     "--save": {"help": "write the result to this new folder instead of showing its first rows"},
     "--tolerance": {"type": float, "default": 0.01, "help": "relative distance that raises no alert"},
@@ -95,6 +96,7 @@ ARGUMENTS: dict[str, dict] = {
     "--delay-ms": {"type": int, "default": STANDARD.delay_ms, "help": "disorder to tolerate"},
 }
 TOPICS = ("--topics", "--topic-option")
+SUBSCRIPTION = (*TOPICS, "--pattern", "--start")
 STREAMING = ("--progress", "--interval")
 WINDOWING = ("--size-ms", "--slide-ms", "--delay-ms")
 
@@ -164,7 +166,7 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
         service.start_ingest(streams, _frame_stream(spark, args), _topics(args), args.topic)
 
 
-@command("metrics", *TOPICS, "--pattern", "--start", "--store", "--quarantine", "--decoded", *STREAMING, *WINDOWING)
+@command("metrics", *SUBSCRIPTION, "--store", "--quarantine", "--decoded", "--family", *STREAMING, *WINDOWING)
 def run_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep the 14 metrics of the trade topic in a store."""
     with _streams(spark, args) as streams:
@@ -177,6 +179,7 @@ def run_metrics(spark: SparkSession, args: Namespace) -> None:
             start=args.start,
             windowing=_windowing(args),
             decoded_dir=args.decoded,
+            sql_families={file.stem: file.read_text(encoding="utf-8") for file in args.family},
         )
 
 
@@ -188,7 +191,7 @@ def run_service(spark: SparkSession, args: Namespace) -> None:
         service.start_service(streams, frames, _topics(args), store, args.quarantine, windowing=_windowing(args))
 
 
-@command("stream", "table", *TOPICS, "--pattern", "--start", "--output", *STREAMING, *WINDOWING)
+@command("stream", "table", *SUBSCRIPTION, "--output", *STREAMING, *WINDOWING)
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Append windows, bursts, silences or unique trades from the trade topic to a table."""
     rows = STREAM_OUTPUTS[args.table](_trade_stream(spark, args), _windowing(args))
@@ -197,7 +200,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     print(f"Dropped as late: {streams.dropped_as_late()}")
 
 
-@command("alerts", *TOPICS, "--pattern", "--start", "--tolerance", "--output", *STREAMING, *WINDOWING)
+@command("alerts", *SUBSCRIPTION, "--tolerance", "--output", *STREAMING, *WINDOWING)
 def run_alerts(spark: SparkSession, args: Namespace) -> None:
     """Append the trades that are far from the previous minute's VWAP to a table."""
     with _streams(spark, args) as streams:
@@ -305,9 +308,10 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tickloom", description="Market-trade analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
+    commands.add_parser("describe", help="Say what a query returns.").add_argument("name", **ARGUMENTS["name"])
     for name, (handler, arguments) in COMMANDS.items():
         subparser = commands.add_parser(name, help=_summary(handler), description=_summary(handler))
-        for argument in arguments:
+        for argument in (*arguments, "--conf"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
     return parser
 
@@ -316,6 +320,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     if args.command == "list":
         print("\n".join(f"{name:28}{_summary(query)}" for name, query in all_queries().items()))
-        return
-    handler, _ = COMMANDS[args.command]
-    handler(spark or build_session(f"tickloom-{args.command}"), args)
+    elif args.command == "describe":
+        print(inspect.getdoc(all_queries()[args.name]))
+    else:
+        handler, _ = COMMANDS[args.command]
+        handler(spark or build_session(f"tickloom-{args.command}", dict(args.conf)), args)

@@ -25,11 +25,12 @@ def rebuild_store(trades: DataFrame, store: MetricStore, windowing: Windowing =
     stored = newest_writes(store.table.read()).select(
         *FIELD_KEY, F.struct("written_ms", "write_id", "metric_value", "writer").alias("stored")
     )
+    next_id = F.try_add("stored.write_id", F.lit(1))
+    next_ms = F.col("stored.written_ms") + next_id.isNull().cast("int")
     changes = (
         all_metric_writes(trades, windowing)
         .join(stored, list(FIELD_KEY), "left")
         .where(f"NOT (stored.writer <=> '{REBUILD_WRITER}' AND stored.metric_value <=> metric_value)")
-        .withColumn("written_ms", F.greatest("written_ms", "stored.written_ms"))
-        .withColumn("write_id", F.expr("coalesce(stored.write_id + 1, write_id)"))
+        .withColumns({"written_ms": F.greatest("written_ms", next_ms), "write_id": F.coalesce(next_id, "write_id")})
     )
     store.put(changes, REBUILD_WRITER)

@@ -46,7 +46,7 @@ def as_writes(metrics: DataFrame, fields_as_of: Mapping[str, Sequence[str]], wri
     Writes are versioned by that event time, not by the clock. A newer window thus always wins, and a
     write that is repeated after a restart is identical to the first. Fields without a time are not written.
     """
-    cells = [f"{time}, '{name}', string({name})" for time, fields in fields_as_of.items() for name in fields]
+    cells = [f"{time}, '{name}', string(`{name}`)" for time, fields in fields_as_of.items() for name in fields]
     return metrics.selectExpr(
         f"{write_id}L AS write_id",
         f"symbol || '{KEY_SUFFIX}' AS metric_key",

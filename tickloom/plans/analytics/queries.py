@@ -11,100 +11,172 @@ def _trades_and_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def candle_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give candles of 5 minutes, 15 minutes, an hour and a day, for charts over longer spans."""
+    """Give candles of 5 minutes, 15 minutes, an hour and a day, for charts over longer spans.
+
+    One row per size, symbol and period with a trade, finished or not, with trade count and VWAP.
+    """
     return series.candle_rollups(read_table(spark, data_dir, "trades"))
 
 
 def filled_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each symbol a regular one-minute series, in which quiet minutes carry the last close."""
+    """Give each symbol a regular one-minute series, in which quiet minutes carry the last close.
+
+    A gap between two candles is filled for up to an hour with flat candles of no volume. ``age_minutes`` is 0
+    for a real candle, and otherwise how old the carried price is.
+    """
     return series.filled_candles(read_table(spark, data_dir, "trades"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten biggest gainers and losers of each hour."""
+    """Rank the ten biggest gainers and losers of each hour.
+
+    Symbols are ranked by their last real price of the hour over their first; ties go by name.
+    """
     return series.top_movers(read_table(spark, data_dir, "trades"))
 
 
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's runs of consecutive Bullish or Bearish minutes."""
+    """Find each symbol's runs of consecutive Bullish or Bearish minutes.
+
+    One row per run, also of a single minute. A minute without trades, or a Pending one, ends it.
+    """
     return series.trend_streaks(read_table(spark, data_dir, "trades"))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure hourly volatility from minute returns, which can be compared across symbols."""
+    """Measure hourly volatility from minute returns, which can be compared across symbols.
+
+    One row per symbol and hour: the root of its summed squared log returns, not annualized. A return needs real
+    closes in two adjacent minutes.
+    """
     return series.realized_volatility(read_table(spark, data_dir, "trades"))
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put volatility bands around a 20-candle moving average, and mark closes that break out."""
+    """Put volatility bands around a 20-candle moving average, and mark closes that break out.
+
+    One row per candle from a symbol's twentieth on. The bands lie two standard deviations from the mean, and
+    minutes without trades are passed over.
+    """
     return series.price_bands(read_table(spark, data_dir, "trades"))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the minutes in which a symbol traded over five times its recent usual volume."""
+    """Find the minutes in which a symbol traded over five times its recent usual volume.
+
+    The usual volume is the mean of its candles in the hour before, of which there must be at least five.
+    """
     return series.volume_spikes(read_table(spark, data_dir, "trades"))
 
 
 def taker_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each minute's volume into buying and selling pressure."""
+    """Split each minute's volume into buying and selling pressure.
+
+    One row per symbol and minute. A trade is a sale if the buyer was the maker. The buyers' share is given for
+    the minute and for all history up to it.
+    """
     return series.taker_flow(read_table(spark, data_dir, "trades"))
 
 
 def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exponential moving averages and relative strength over each symbol's whole history."""
+    """Compute exponential moving averages and relative strength over each symbol's whole history.
+
+    One row per candle with a real price: averages over 12 and 26 candles, and the strength index over 14.
+    """
     return series.candle_indicators(read_table(spark, data_dir, "trades"))
 
 
 def running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the history of each symbol's cumulative volume, trade count and VWAP."""
+    """Give the history of each symbol's cumulative volume, trade count and VWAP.
+
+    One row per symbol and event time, so that any past value of the totals can be looked up.
+    """
     return execution.running_metrics(read_table(spark, data_dir, "trades"))
 
 
 def vwap_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every trade's price with the sliding VWAP that was on display when it happened."""
+    """Compare every trade's price with the sliding VWAP that was on display when it happened.
+
+    One row per trade. The window on display is the symbol's newest that had ended at least 3 seconds before,
+    however old.
+    """
     return execution.vwap_slippage(read_table(spark, data_dir, "trades"))
 
 
 def hourly_twap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the time-weighted average price per symbol and hour, beside the volume-weighted one."""
+    """Give the time-weighted average price per symbol and hour, beside the volume-weighted one.
+
+    Each real price counts for as long as it stood, also into the next hour, so a burst of large trades does not
+    dominate.
+    """
     return execution.hourly_twap(read_table(spark, data_dir, "trades"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's deepest fall from an earlier peak, trade by trade."""
+    """Find each symbol's deepest fall from an earlier peak, trade by trade.
+
+    One row per symbol, with the time and price of the peak and of the trough. Defaulted prices do not count.
+    """
     return execution.max_drawdown(read_table(spark, data_dir, "trades"))
 
 
 def clipped_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the hourly VWAP and price range without defaulted and stray prices."""
+    """Give the hourly VWAP and price range without defaulted and stray prices.
+
+    One row per symbol and hour. Prices over three standard deviations from the mean are removed, and that is
+    repeated on the rest, five times at most.
+    """
     return execution.clipped_vwap(read_table(spark, data_dir, "trades"))
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the one-minute returns of every pair of symbols."""
+    """Correlate the one-minute returns of every pair of symbols.
+
+    One row per pair that has returns in at least 10 common minutes, over which both of them vary.
+    """
     return correlation.return_correlations(read_table(spark, data_dir, "trades"))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the symbols that move together, directly or through a chain of others."""
+    """Group the symbols that move together, directly or through a chain of others.
+
+    One row per symbol. Two are linked by a correlation of 0.7 or more over at least 20 minutes, and a group is
+    named after its first symbol.
+    """
     return correlation.comovement_groups(read_table(spark, data_dir, "trades"))
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which price levels each symbol's daily volume was traded."""
+    """Show at which price levels each symbol's daily volume was traded.
+
+    One row per listed symbol, UTC date and level ten ticks wide, with its share of the day and the share up to
+    it.
+    """
     return markets.volume_profile(*_trades_and_listing(spark, data_dir))
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the traded value per quote asset, by day and base asset, with subtotals."""
+    """Total the traded value per quote asset, by day and base asset, with subtotals.
+
+    ``grain`` is ``market``, ``day`` or ``total``, and ``*`` stands for all values. There is no grand total, as
+    different quote assets cannot be added.
+    """
     return markets.turnover_rollup(*_trades_and_listing(spark, data_dir))
 
 
 def cross_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each cross market's price with the one implied by its two cash markets."""
+    """Compare each cross market's price with the one implied by its two cash markets.
+
+    One row per market and minute in which all three traded. A ratio away from 1 means a stale price or a chance
+    for arbitrage.
+    """
     return markets.cross_rate_gaps(*_trades_and_listing(spark, data_dir))
 
 
 def asset_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every asset in cash each hour, through as many markets as it takes."""
+    """Value every asset in cash each hour, through as many markets as it takes.
+
+    One row per hour and traded asset, with the number of markets on the shortest way to cash and the first of
+    them. An asset with no way to cash has nulls.
+    """
     return markets.asset_valuation(*_trades_and_listing(spark, data_dir))

@@ -12,76 +12,128 @@ def _valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each feed connection delivered, and how long its collector was down afterwards."""
+    """Show what each feed connection delivered, and how long its collector was down afterwards.
+
+    One row per connection, with its frames by outcome. Trades sent during the downtime were never received.
+    """
     return frames.connection_health(frames.parse_frames(read_messages(spark, data_dir, "raw_frames")))
 
 
 def frame_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the keys and value types of each kind of message, to notice changes of format."""
+    """Profile the keys and value types of each kind of message, to notice changes of format.
+
+    Ingest drops keys it does not know without a word. Here is one row per kind of message, top-level key and
+    JSON type, with how often and from when to when it was seen.
+    """
     return frames.key_profile(read_messages(spark, data_dir, "raw_frames"))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the trades received with those on the topic, to find lost, extra and altered ones."""
+    """Compare the trades received with those on the topic, to find lost, extra and altered ones.
+
+    One row per symbol and trade id in the span of event time that both sides cover. ``status`` is
+    ``not_published``, ``no_frame``, ``altered``, ``count_differs`` or ``matched``.
+    """
     received = frames.accepted_trades(frames.parse_frames(read_messages(spark, data_dir, "raw_frames")))
     return quality.reconcile(received, _valid_records(spark, data_dir))
 
 
 def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure load, peaks and key skew per topic partition and minute."""
+    """Measure load, peaks and key skew per topic partition and minute.
+
+    For sizing the broker. All records of all topics count, and none is decoded.
+    """
     return topic_load.partition_throughput(read_table(spark, data_dir, "trade_records"))
 
 
 def partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the spells of over 30 seconds in which a topic partition took no record."""
+    """List the spells of over 30 seconds in which a topic partition took no record.
+
+    One row per spell that has ended. Records that a stalled partition held back arrive behind the watermark.
+    """
     return topic_load.partition_stalls(read_table(spark, data_dir, "trade_records"))
 
 
 def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each symbol's records are keyed by it and stay in one partition, which keeps their order."""
+    """Check that each symbol's records are keyed by it and stay in one partition, which keeps their order.
+
+    One row per symbol: its valid records with no key or another's, and those outside its busiest partition.
+    """
     return topic_load.key_audit(decode_records(on_topic(read_messages(spark, data_dir, "trade_records"))))
 
 
 def late_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trades that arrived behind the watermark, and the windows that closed without them."""
+    """List the trades that arrived behind the watermark, and the windows that closed without them.
+
+    One row per valid record that was over 3 seconds older than the newest one appended before it, with the
+    number of sliding windows it missed and whether it missed its candle.
+    """
     return lateness.late_trades(_valid_records(spark, data_dir))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many trades and candles each choice of watermark delay would lose."""
+    """Show how many trades and candles each choice of watermark delay would lose.
+
+    A longer delay loses less but publishes later. One row for each of six delays from 0 to 5 minutes.
+    """
     return lateness.delay_tradeoff(_valid_records(spark, data_dir))
 
 
 def candle_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the candles that were published without their late trades."""
+    """Restate the candles that were published without their late trades.
+
+    One row per symbol and minute that closed before all its trades were in: the ``live_`` values that screens
+    showed, beside the ``final_`` ones.
+    """
     return lateness.candle_corrections(_valid_records(spark, data_dir))
 
 
 def open_close_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the candles whose open or close depends on whether event order or arrival order is used."""
+    """Find the candles whose open or close depends on whether event order or arrival order is used.
+
+    One row per such candle, with both versions. They are the ones that a consumer would get wrong by taking
+    trades as they come.
+    """
     return lateness.open_close_order_audit(_valid_records(spark, data_dir))
 
 
 def trade_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archive's faults per symbol, and show how far they move its VWAP."""
+    """Count the archive's faults per symbol, and show how far they move its VWAP.
+
+    One row per symbol: missing times and ids, zero amounts, repeats and ids that disagree. ``clean_vwap``
+    leaves out the repeats and the defaulted prices that ``raw_vwap`` includes.
+    """
     return quality.quality_report(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "markets"))
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of trade ids that the archive lacks, for a backfill."""
+    """List the ranges of trade ids that the archive lacks, for a backfill.
+
+    One row per hole in a symbol's ids, with the event times on either side of it.
+    """
     return quality.id_gaps(read_table(spark, data_dir, "trades"))
 
 
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find incomplete, unreadable, inconsistent and stale snapshots in the metric store."""
+    """Find incomplete, unreadable, inconsistent and stale snapshots in the metric store.
+
+    One row per key. ``is_torn`` marks a candle whose open or close lies outside its range, a sign that its
+    fields come from different minutes. Ages count back from the log's last write.
+    """
     return store_audits.audit_store(read_table(spark, data_dir, "metric_writes"))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where trade counts started again after a restart, and add them up over all runs."""
+    """Find where trade counts started again after a restart, and add them up over all runs.
+
+    One row per key. A count lower than the one written before it is taken as a job that lost its state.
+    """
     return store_audits.counter_resets(read_table(spark, data_dir, "metric_writes"))
 
 
 def candle_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after each minute's end its candles reached the store."""
+    """Measure how long after each minute's end its candles reached the store.
+
+    One row per minute, with the least, median and greatest delay. Only a candle's first write counts.
+    """
     return store_audits.candle_publish_delay(read_table(spark, data_dir, "metric_writes"))

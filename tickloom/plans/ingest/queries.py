@@ -25,42 +25,68 @@ def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every frame whether it is a usable trade, another message or a reject, and why."""
+    """Say of every frame whether it is a usable trade, another message or a reject, and why.
+
+    One row per frame. ``outcome`` is ``accepted``, ``skipped`` for any other kind of message, or the first
+    fault found: ``bad_json``, ``bad_number``, ``no_symbol`` or ``no_event_time``. Rejected frames are also
+    written to a quarantine table with their text, so a broken one never stops a load.
+    """
     quarantine = Quarantine(spark, new_work_dir(spark, "quarantine"))
     parsed = quarantine.screen_frames(read_messages(spark, data_dir, "raw_frames"))
     return parsed.select("frame_id", "kind", "outcome")
 
 
 def trade_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn landed frames into trades of seven typed columns in one pass, without storing anything."""
+    """Turn landed frames into trades of seven typed columns in one pass, without storing anything.
+
+    One row per accepted frame, repeats included. A price or quantity that the exchange left out is 0.0.
+    """
     return accepted_trades(parse_frames(read_messages(spark, data_dir, "raw_frames")))
 
 
 def frame_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stream of frames as JSON trade records keyed by symbol, and read them back."""
+    """Publish the stream of frames as JSON trade records keyed by symbol, and read them back.
+
+    One row per published record, decoded again, with its key as text. Rejected frames go to a dead-letter topic
+    in the same commit, and other messages are passed over.
+    """
     records = decode_records(on_topic(_ingested(spark, data_dir)))
     return records.select(F.col("record_key").cast("string"), *TRADES.names)
 
 
 def frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the frames that streaming ingest set aside, with their whole text and the reason."""
+    """List the frames that streaming ingest set aside, with their whole text and the reason.
+
+    One row per frame on the dead-letter topic. Once the cause is fixed, they can be landed again.
+    """
     return dead_letters(_ingested(spark, data_dir))
 
 
 def trade_record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the trade topic's records into typed columns and an event timestamp."""
+    """Decode the trade topic's records into typed columns and an event timestamp.
+
+    One row per record. A field of the wrong JSON type reads as null and does not spoil the others. ``is_valid``
+    marks the records that every other job counts: those with an event time, a symbol, a price and a quantity.
+    """
     records = decode_records(on_topic(read_messages(spark, data_dir, "trade_records")))
     return records.select("partition_no", "record_offset", *TRADES.names, "ts", "is_valid")
 
 
 def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trade topic's records that no metric counts, with their place in the log and the reason."""
+    """List the trade topic's records that no metric counts, with their place in the log and the reason.
+
+    One row per record that is no JSON object (``bad_json``) or lacks a required field (``no_price`` and so on).
+    """
     rejected = rejected_records(decode_records(on_topic(read_messages(spark, data_dir, "trade_records"))))
     return rejected.select("partition_no", "record_offset", "append_ms", "reason")
 
 
 def history_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archived trades as keyed JSON records, to refill a topic, and read them back."""
+    """Publish the archived trades as keyed JSON records, to refill a topic, and read them back.
+
+    One row per archived row, also those without an event time. The JSON spells out all seven fields, nulls too,
+    and decodes to exactly the row it came from.
+    """
     topics = FileTopics(new_work_dir(spark, "topics"))
     topics.publish(encode_trades(read_table(spark, data_dir, "trades")))
     return (
@@ -72,7 +98,11 @@ def history_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed frames into an archive by date and hour, and list what it then holds."""
+    """Load landed frames into an archive by date and hour, and list what it then holds.
+
+    One row per UTC hour of event time and symbol. A load replaces the hours it covers in one commit, so it can
+    be repeated, and leaves all other hours as they were.
+    """
     folder = new_work_dir(spark, "backfill")
     archive = open_archive(spark, f"{folder}/archive")
     backfill(read_messages(spark, data_dir, "raw_frames"), archive, Quarantine(spark, f"{folder}/quarantine"))
@@ -80,7 +110,12 @@ def frame_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic's trades into the archive, leaving one row per trade."""
+    """Merge the topic's trades into the archive, leaving one row per trade.
+
+    A trade is known by symbol and id, and its version with the latest event time wins; one without an id is
+    known by all of its values. ``merge_action`` tells whether the topic ``inserted`` or ``updated`` the row, or
+    it was ``kept``. Unusable rows of either input are quarantined.
+    """
     folder = new_work_dir(spark, "merge")
     archive, quarantine = open_archive(spark, f"{folder}/archive"), Quarantine(spark, f"{folder}/quarantine")
     load_trades(read_table(spark, data_dir, "trades"), archive, quarantine)

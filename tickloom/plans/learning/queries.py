@@ -10,40 +10,70 @@ from tickloom.sources.tables import read_messages, read_table
 
 
 def approx_trade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of price and trade size per symbol."""
+    """Estimate the distribution of price and trade size per symbol.
+
+    One row per symbol and each of the percentiles 1, 25, 50, 75 and 99. An estimate is a value that occurs, at
+    a rank off by at most 0.05 percent of the rows.
+    """
     return sketches.trade_quantiles(read_table(spark, data_dir, "trades"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, minute by minute, the delay inside the exchange and from there to the broker."""
+    """Estimate, minute by minute, the delay inside the exchange and from there to the broker.
+
+    One row per minute of append time and ``stage``: ``exchange`` from match to sending, ``transit`` from
+    sending to append. Negative delays, from clocks that disagree, count as 0.
+    """
     return sketches.delay_percentiles(topic_trades(read_messages(spark, data_dir, "trade_records")))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different trades and active symbols per hour, per day and overall."""
+    """Estimate the number of different trades and active symbols per hour, per day and overall.
+
+    One row per period. The standard error is under 1 percent, and ``trade_rows`` is exact, so the difference
+    shows how much is repeated.
+    """
     return sketches.distinct_trades(read_table(spark, data_dir, "trades"))
 
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the symbols that dominate the topic in each ten minutes, to spot hot keys."""
+    """Find the symbols that dominate the topic in each ten minutes, to spot hot keys.
+
+    One row per period and symbol with an estimated 1.5 percent of its valid records or more.
+    """
     return sketches.hot_symbols(topic_trades(read_messages(spark, data_dir, "trade_records")))
 
 
 def next_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the chance that a symbol's next candle is Bullish, and score the last quarter of history."""
+    """Learn the chance that a symbol's next candle is Bullish, and score the last quarter of history.
+
+    One row per held-out candle that directly follows another, with what happened, the model's probability and
+    the base rate that it has to beat.
+    """
     return forecasts.trend_forecasts(read_table(spark, data_dir, "trades"))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the relative price range of a symbol's next minute, and forecast the last quarter of history."""
+    """Learn the relative price range of a symbol's next minute, and forecast the last quarter of history.
+
+    One row per held-out candle that directly follows another, with its actual range, the forecast and, to
+    compare with, the range of the minute before.
+    """
     return forecasts.range_forecasts(read_table(spark, data_dir, "trades"))
 
 
 def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the symbols into five segments by activity and price movement."""
+    """Cluster the symbols into five segments by activity and price movement.
+
+    One row per symbol, with its three features. Segment 0 is the least active and 4 the most.
+    """
     return segments.symbol_segments(read_table(spark, data_dir, "trades"))
 
 
 def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each symbol's normal sliding volume, volatility and range, and score every window against it."""
+    """Learn each symbol's normal sliding volume, volatility and range, and score every window against it.
+
+    One row per sliding window. ``anomaly_score`` is its distance from the normal mix in standard deviations,
+    ``is_anomaly`` flags the farthest, and ``main_measure`` names what stands out most.
+    """
     return anomalies.score_history(sliding_metrics(read_table(spark, data_dir, "trades")))

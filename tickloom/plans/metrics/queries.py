@@ -10,27 +10,47 @@ from tickloom.workspace import new_work_dir
 
 
 def cumulative_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each symbol's volume and trades, with its VWAP and newest event time."""
+    """Total each symbol's volume and trades, with its VWAP and newest event time.
+
+    One row per symbol, over all trades that have an event time. ``trade_count`` counts only those with an id.
+    """
     return metrics.cumulative_metrics(read_table(spark, data_dir, "trades"))
 
 
 def sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each symbol's one-minute VWAP, volume, volatility and price range, every five seconds."""
+    """Give each symbol's one-minute VWAP, volume, volatility and price range, every five seconds.
+
+    One row per symbol and window that holds a trade, so each trade is in twelve rows. Volatility is the sample
+    standard deviation of prices, unweighted, and 0.0 where they are all equal.
+    """
     return metrics.sliding_metrics(read_table(spark, data_dir, "trades"))
 
 
 def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each symbol's one-minute open, high, low and close, with volume and trend."""
+    """Give each symbol's one-minute open, high, low and close, with volume and trend.
+
+    One row per symbol and minute with a trade. ``is_closed`` is false for the last candles, which the watermark
+    has not passed and which could still change.
+    """
     return metrics.candle_history(read_table(spark, data_dir, "trades"))
 
 
 def latest_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each symbol's newest completed sliding window and newest completed candle."""
+    """Give each symbol's newest completed sliding window and newest completed candle.
+
+    One row per symbol: what a screen would show at the end of the archive. A symbol that has gone quiet keeps
+    its last values, and one without a completed candle has nulls there.
+    """
     return metrics.latest_closed_windows(read_table(spark, data_dir, "trades")).drop("candle_end_ms")
 
 
 def candle_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's candles, then bring them up to date with the topic's new and late trades."""
+    """Store the archive's candles, then bring them up to date with the topic's new and late trades.
+
+    One row per stored candle. Trades whose id the archive already has are not counted again. ``merge_action``
+    is ``kept`` for an untouched candle, ``inserted`` for one made only of new trades, and otherwise
+    ``updated``.
+    """
     archived = read_table(spark, data_dir, "trades")
     table = open_candle_table(spark, new_work_dir(spark, "candles"))
     build_candles(archived, table)

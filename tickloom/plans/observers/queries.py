@@ -13,52 +13,91 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from its startup probe how far each observer's clock is ahead of the exchange's."""
+    """Estimate from its startup probe how far each observer's clock is ahead of the exchange's.
+
+    One row per observer. The offset is the middle of the round trip less the exchange's answer. If the first
+    probe failed, the observer runs uncalibrated with an offset of 0.
+    """
     return clocks.clock_offsets(read_table(spark, data_dir, "clock_probes"))
 
 
 def clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each observer's clock drifts, to see whether one calibration is enough."""
+    """Measure how each observer's clock drifts, to see whether one calibration is enough.
+
+    One row per observer with an answered probe: its first and last offset, that of its quickest round trip, and
+    the fitted drift in parts per million.
+    """
     return clocks.clock_drift(read_table(spark, data_dir, "clock_probes"))
 
 
 def calibration_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each observer's latencies were off because it calibrated only at startup."""
+    """Show how far each observer's latencies were off because it calibrated only at startup.
+
+    One row per observer. Each reading is measured again with the newest probe answered by then. ``wrong_bands``
+    counts the readings that would have had another colour.
+    """
     return feed.calibration_error(_readings(spark, data_dir), read_table(spark, data_dir, "clock_probes"))
 
 
 def feed_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every poll its clock-corrected latency, its colour band and its Active or Idle state."""
+    """Give every poll its clock-corrected latency, its colour band and its Active or Idle state.
+
+    One row per poll. A poll that shows a new event time is Active and measures latency. One that shows the same
+    again is Idle, keeps that latency and counts the seconds. Bands turn yellow at 300 ms and red at 1,000.
+    """
     return feed.feed_states(read_table(spark, data_dir, "polls"), clock_offsets(spark, data_dir))
 
 
 def latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the 200 ms latency goal per symbol, with exact percentiles and band counts."""
+    """Test the 200 ms latency goal per symbol, with exact percentiles and band counts.
+
+    One row per symbol, over all observers. Only fresh readings count; the frozen latency of an Idle poll would
+    give quiet spells too much weight.
+    """
     return feed.latency_report(_readings(spark, data_dir))
 
 
 def latency_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which most latency readings, over all observers, were red."""
+    """Find the periods in which most latency readings, over all observers, were red.
+
+    Such a period points at the service, not at one observer. Exchange time is cut into 5-second slots, and
+    there is one row per unbroken run of slots with a red majority.
+    """
     return feed.latency_incidents(_readings(spark, data_dir))
 
 
 def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the spells in which an observer saw no new trade for a symbol."""
+    """List the spells in which an observer saw no new trade for a symbol.
+
+    One row per reading that at least one Idle poll followed, with how long that lasted and whether another
+    reading came afterwards.
+    """
     return feed.idle_episodes(read_table(spark, data_dir, "polls"))
 
 
 def store_as_of_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct which prices the store held at the moment of every poll, and how old they were."""
+    """Reconstruct which prices the store held at the moment of every poll, and how old they were.
+
+    One row per poll, at its time by the exchange's clock, with the stored text of both VWAPs and the close. A
+    field that was unset or cleared then is null.
+    """
     polls, writes = read_table(spark, data_dir, "polls"), read_table(spark, data_dir, "metric_writes")
     return screens.store_as_of_polls(polls, clock_offsets(spark, data_dir), writes)
 
 
 def observer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every observer's final screen as a table: metrics, trend, latency and feed state."""
+    """Write every observer's final screen as a table: metrics, trend, latency and feed state.
+
+    One row per observer and symbol, from the store as it was at the last poll. ``screen`` is ``shown``,
+    ``waiting`` while the symbol has no field, or ``unreadable`` if a number is malformed.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("polls", "clock_probes", "metric_writes"))
     return write_screens(*tables, new_work_dir(spark, "screens")).read()
 
 
 def observer_screen_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every observer's final screen as display text, with its latency, state and clock labels."""
+    """Give every observer's final screen as display text, with its latency, state and clock labels.
+
+    The rows of ``observer_dashboard`` with labels such as ``1,204 ms``, ``Idle: 1.5s`` and ``+50 ms``.
+    """
     return screens.screen_labels(observer_dashboard(spark, data_dir))

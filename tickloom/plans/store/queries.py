@@ -28,13 +28,22 @@ def _run_metric_job(replay: Replay, topics: FileTopics) -> DataFrame:
 
 
 def metric_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute all 14 metrics from the trade topic as one job, and return the store it leaves."""
+    """Compute all 14 metrics from the trade topic as one job, and return the store it leaves.
+
+    One row per key and field. The store holds text; decimals are returned in ``number_value`` and all else in
+    ``text_value``. Window metrics appear once their window has closed, and records that are not valid are
+    quarantined.
+    """
     replay = Replay(spark, data_dir, "trade_records")
     return _run_metric_job(replay, FileTopics(replay.source))
 
 
 def metric_store_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the metric job halfway through event time and restart it; return the store after each run."""
+    """Stop the metric job halfway through event time and restart it; return the store after each run.
+
+    A rehearsal of recovery. ``phase`` is ``stopped`` or ``resumed``, and the resumed store must equal that of a
+    job which never stopped: totals go on, and windows across the break hold trades from both runs.
+    """
     replay = Replay(spark, data_dir, "trade_records")
     halfway = sum(span_of(topic_trades(replay.rows), "event_time")) // 2
     replay.stage(F.when(F.col("event_time") > halfway, 1).otherwise(0), decode_records(replay.rows))
@@ -47,7 +56,11 @@ def metric_store_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frames_to_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole service, from frames through the topic and the store to one typed row per symbol."""
+    """Run the whole service, from frames through the topic and the store to one typed row per symbol.
+
+    The board is built from the store's text, as a screen's would be, so a metric that has no value yet reads
+    0.0 and a missing candle reads ``N/A`` and ``Pending``.
+    """
     replay = Replay(spark, data_dir, "raw_frames")
     topics, store = FileTopics(replay.path("topics")), MetricStore(spark, replay.path("store"))
     with replay.streams() as streams:
@@ -86,7 +99,11 @@ def live_market_service(
 
 
 def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a stream of metric writes to a store, in several deliveries, and compact it."""
+    """Apply a stream of metric writes to a store, in several deliveries, and compact it.
+
+    One row per key and field that has a value. The write with the greatest time and id wins whenever it
+    arrives, and a null clears the field for good unless a newer write follows.
+    """
     replay = Replay(spark, data_dir, "metric_writes")
     store = MetricStore(spark, replay.path("store"))
     for writes in replay.in_order_of("write_id", at_least=2):
@@ -98,13 +115,20 @@ def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute from the archive, in batch, all 14 metrics that a store of its trades would hold."""
+    """Compute from the archive, in batch, all 14 metrics that a store of its trades would hold.
+
+    One row per key and field, in the columns of ``metric_store_stream``. Compare the two to check a live store.
+    """
     writes = all_metric_writes(read_table(spark, data_dir, "trades")).where("metric_value IS NOT NULL")
     return with_split_value(writes).select(*FIELD_KEY, "text_value", "number_value")
 
 
 def metric_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute all 14 metrics from the archive in batch, and merge them into the existing store."""
+    """Recompute all 14 metrics from the archive in batch, and merge them into the existing store.
+
+    For recovering from a damaged or lost store. One row per key and field; ``origin`` is ``rebuilt``, or
+    ``kept`` where the archive has nothing to say, as for a symbol without a closed window.
+    """
     store = MetricStore(spark, new_work_dir(spark, "store"))
     load_store(read_table(spark, data_dir, "metric_writes"), store)
     rebuild_store(read_table(spark, data_dir, "trades"), store)
@@ -114,16 +138,28 @@ def metric_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch all stored fields of the symbols that observers watch."""
+    """Fetch all stored fields of the symbols that observers watch.
+
+    One row per polled symbol that the store knows, with its field names in order and their texts beside them.
+    Nothing is parsed, so unknown and malformed fields show as they are.
+    """
     stored = stored_fields(read_table(spark, data_dir, "metric_writes"))
     return snapshots.look_up_snapshots(stored, read_table(spark, data_dir, "polls"))
 
 
 def typed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the store's text into one typed row per symbol, with defaults and the candle trend."""
+    """Turn the store's text into one typed row per symbol, with defaults and the candle trend.
+
+    A missing field reads 0, 0.0 or ``N/A``. A symbol with even one malformed number is left out, because half a
+    snapshot would mislead.
+    """
     return snapshots.typed_snapshots(stored_fields(read_table(spark, data_dir, "metric_writes")))
 
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each symbol's stored metrics as labels that are ready for display."""
+    """Give each symbol's stored metrics as labels that are ready for display.
+
+    The rows of ``typed_snapshots`` as text: prices to 2 places, volumes and volatility to 4, thousands set off
+    by commas, and times in UTC.
+    """
     return snapshots.with_metric_labels(typed_snapshots(spark, data_dir))

@@ -43,7 +43,10 @@ def _appended(
 
 
 def cumulative_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running totals per symbol on a stream, and return each symbol's last revision."""
+    """Keep running totals per symbol on a stream, and return each symbol's last revision.
+
+    Totals never expire, so a trade counts however late it is, and the result is that of ``cumulative_metrics``.
+    """
     replay = Replay(spark, data_dir, "trades")
     for trades in replay.in_order_of("event_time", at_least=2):
         with replay.streams() as streams:
@@ -52,22 +55,38 @@ def cumulative_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each symbol's sliding metrics once, when their window closes."""
+    """Emit each symbol's sliding metrics once, when their window closes.
+
+    One row per symbol and window that the watermark, 3 seconds behind the newest trade, has passed. The state
+    of a window is freed as it is written.
+    """
     return _appended(Replay(spark, data_dir, "trades"), windows.sliding_metrics)
 
 
 def minute_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each symbol's one-minute candle once, when its minute closes."""
+    """Emit each symbol's one-minute candle once, when its minute closes.
+
+    One row per symbol and minute that the watermark, 3 seconds behind the newest trade, has passed. A candle is
+    never revised, so readers can act on it at once.
+    """
     return _appended(Replay(spark, data_dir, "trades"), windows.candles)
 
 
 def trading_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each burst of a symbol's trading once, when it is over."""
+    """Emit each burst of a symbol's trading once, when it is over.
+
+    A pause of more than 5 seconds ends a burst. One row per finished burst, with its first and last time,
+    trades, volume and VWAP.
+    """
     return _appended(Replay(spark, data_dir, "trades"), windows.trading_bursts, windows.MERGE_SESSIONS_EARLY)
 
 
 def price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for each trade that is over one percent away from the previous minute's VWAP."""
+    """Raise an alert for each trade that is over one percent away from the previous minute's VWAP.
+
+    One row per such trade with a real price and quantity. There is no alert if the symbol did not trade in the
+    minute before, or while that minute is still open.
+    """
     replay = Replay(spark, data_dir, "trades")
     for trades in replay.in_order_of("event_time"):
         with replay.streams() as streams:
@@ -76,12 +95,20 @@ def price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quiet_symbols_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report when a symbol has not traded for over a minute, so that its window metrics are stale."""
+    """Report when a symbol has not traded for over a minute, so that its window metrics are stale.
+
+    One row per silence. It is reported when the watermark shows it, with a null ``resumed_ms``, and completed
+    by the symbol's next trade.
+    """
     return current_silences(_appended(Replay(spark, data_dir, "trades"), silence_reports))
 
 
 def trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on the topic's trades without those that it delivered more than once."""
+    """Pass on the topic's trades without those that it delivered more than once.
+
+    Repeats would inflate volumes and counts. Two records are the same trade if they have an id and agree in all
+    seven fields. Trades without an id all stay, as nothing shows them to be repeats.
+    """
     replay = Replay(spark, data_dir, "trade_records")
     return _appended(
         replay, lambda records: windows.without_repeats(topic_trades(records)), timed_rows=decode_records(replay.rows)
@@ -89,7 +116,11 @@ def trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_trades_stream(spark: SparkSession, data_dir: str, deliveries: int = 8) -> DataFrame:
-    """Run sliding windows in order of arrival: closed windows ignore a late trade, open ones count it."""
+    """Run sliding windows in order of arrival: closed windows ignore a late trade, open ones count it.
+
+    The log is cut into equal spans of append time, delivered one after another. One row per symbol and closed
+    window, with what it had counted by then. How much was dropped as late is logged.
+    """
     replay = Replay(spark, data_dir, "trade_records")
     records = replay.stage(equal_ranges(topic_trades(replay.rows), "append_ms", deliveries))
     counts, dropped = windows.sliding_counts(topic_trades(records)), 0
@@ -103,7 +134,10 @@ def late_trades_stream(spark: SparkSession, data_dir: str, deliveries: int = 8)
 
 
 def feed_states_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track latency and the Active or Idle state of every observer and symbol on a stream of polls."""
+    """Track latency and the Active or Idle state of every observer and symbol on a stream of polls.
+
+    The rows of ``feed_states``, each appended once as its poll comes in.
+    """
     replay = Replay(spark, data_dir, "polls")
     offsets = clock_offsets(read_table(spark, data_dir, "clock_probes"))
     for polls in replay.in_order_of("poll_ms", at_least=2):
@@ -113,7 +147,11 @@ def feed_states_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_tail_stream(spark: SparkSession, data_dir: str, pattern: str = TRADE_TOPIC) -> DataFrame:
-    """Subscribe at the latest offset halfway through the log, and report what each partition then gave."""
+    """Subscribe at the latest offset halfway through the log, and report what each partition then gave.
+
+    One row per matching partition: the offsets and records consumed after the start. ``is_new`` marks a
+    partition that did not exist then and was picked up on the way.
+    """
     replay = Replay(spark, data_dir, "trade_records")
     is_later = F.col("append_ms") > sum(span_of(replay.rows, "append_ms")) // 2
     replay.stage(is_later.cast("int"))

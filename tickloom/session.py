@@ -19,15 +19,28 @@ LOCAL_CHECKPOINTS = {
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The service's queries together generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    """The active session, or a new one. Master, memory and parallelism are left to ``spark-submit``.
+
+    On one machine, shuffles and streaming state get a partition per core unless a number was chosen.
+    """
+    spark = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def disk_state(spark: SparkSession) -> dict[str, str]:

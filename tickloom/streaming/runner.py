@@ -33,6 +33,8 @@ class Streams:
 
     def start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         """Start ``writer``. Settings apply to this query alone, and leave the session as it was."""
+        if name in self.queries:
+            raise ValueError(f"Two queries named {name!r} would share their saved progress.")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.progress_dir}/{name}")
         with using_settings(self.spark, {**self.settings, **(settings or {})}):

@@ -1,6 +1,6 @@
 """The market service: frames go onto the trade topic, and the topic's metrics into the store."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from tickloom.operators.records import (
     without_valid_payloads,
 )
 from tickloom.operators.store import as_writes, key_of_symbol, newest_rows
-from tickloom.schemas import CANDLE_FIELDS, CUMULATIVE_FIELDS, POLLS, SLIDING_FIELDS, TRADE_TOPIC
+from tickloom.schemas import POLLS, TRADE_TOPIC
 from tickloom.sources.tables import stream_parquet
 from tickloom.sources.topics import Position, Topics
 from tickloom.streaming import windows
@@ -51,12 +51,16 @@ def start_metrics(
     start: Position = "earliest",
     windowing: Windowing = STANDARD,
     decoded_dir: str | None = None,
+    sql_families: Mapping[str, str] | None = None,
 ) -> None:
     """Start keeping all 14 metrics of the matching topics in ``store``, and setting bad records aside.
 
     By default every query reads the topic itself, which gives the lowest latency. With ``decoded_dir``,
     one query decodes the topic into a table there and the others read that, which for a large backlog
     saves three quarters of the parsing.
+
+    ``sql_families`` adds metrics by name: Spark SQL aggregates as :func:`start_family` takes them, over the
+    table ``{trades}``, whose column ``ts`` carries the watermark.
     """
     decoded = decode_records(topics.subscribe(streams.spark, pattern, start, streams.progress_dir))
     if decoded_dir:
@@ -64,33 +68,40 @@ def start_metrics(
         streams.append("decode", decoded, decoded_dir)
         streams.end_stage()
         decoded = stream_parquet(streams.spark, decoded_dir, decoded.schema)
-    start_metric_families(streams, valid_records(decoded), store, windowing)
+    trades = valid_records(decoded)
+    start_metric_families(streams, trades, store, windowing)
+    for name, statement in (sql_families or {}).items():
+        metrics = streams.spark.sql(statement, trades=windows.with_watermark(trades, windowing.delay_ms))
+        start_family(streams, name, metrics, store)
     streams.append("quarantine", rejected_records(decoded), quarantine_dir)
 
 
 def start_metric_families(streams: Streams, trades: DataFrame, store: Store, windowing: Windowing = STANDARD) -> None:
-    """Start one query per family: totals are revised with each batch, but windows wait until they close."""
-    start_totals(streams, trades, store)
-    _start_windows(streams, "sliding", windows.sliding_metrics(trades, windowing), SLIDING_FIELDS, store)
-    _start_windows(streams, "candles", windows.candles(trades, windowing), CANDLE_FIELDS, store)
-
+    """Start one query for each of the three families."""
+    start_family(streams, "cumulative", cumulative_metrics(trades), store)
+    start_family(streams, "sliding", windows.sliding_metrics(trades, windowing), store)
+    start_family(streams, "candles", windows.candles(trades, windowing), store)
 
-def start_totals(streams: Streams, trades: DataFrame, store: Store) -> None:
-    """Start the cumulative family. Observers measure latency on it, so its path has only the one shuffle."""
 
-    def put(totals: DataFrame, batch_id: int) -> None:
-        store.put(as_writes(totals, {"event_time": CUMULATIVE_FIELDS}, batch_id), "cumulative")
-
-    streams.start("cumulative", cumulative_metrics(trades).writeStream.outputMode("update").foreachBatch(put))
+def start_family(streams: Streams, name: str, metrics: DataFrame, store: Store) -> None:
+    """Start keeping the columns of a streaming aggregate by ``symbol`` in ``store``, each as a field.
 
+    An aggregate with a ``window_end_ms`` is stored as its windows close. Any other is revised with each
+    batch, and must have the newest ``event_time``. Observers measure latency on those, so nothing but the
+    aggregate's own shuffle lies on their way to the store.
+    """
+    is_windowed = "window_end_ms" in metrics.columns
+    as_of = "window_end_ms" if is_windowed else "event_time"
+    if not {"symbol", as_of} <= set(metrics.columns):
+        raise ValueError(f"The family {name!r} needs a symbol, and a window_end_ms or an event_time.")
+    fields = [column for column in metrics.columns if column not in ("symbol", "window_end_ms")]
 
-def _start_windows(streams: Streams, family: str, rows: DataFrame, fields: Sequence[str], store: Store) -> None:
-    def put(closed: DataFrame, batch_id: int) -> None:
+    def put(batch: DataFrame, batch_id: int) -> None:
         # One batch can close many windows of a symbol, of which the store shows only the newest.
-        newest = newest_rows(closed, ["symbol"], ["window_end_ms"])
-        store.put(as_writes(newest, {"window_end_ms": fields}, batch_id), family)
+        newest = newest_rows(batch, ["symbol"], [as_of]) if is_windowed else batch
+        store.put(as_writes(newest, {as_of: fields}, batch_id), name)
 
-    streams.start(family, rows.writeStream.foreachBatch(put))
+    streams.start(name, metrics.writeStream.outputMode("append" if is_windowed else "update").foreachBatch(put))
 
 
 def start_service(
