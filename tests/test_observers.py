@@ -39,9 +39,9 @@ def test_only_the_startup_probe_calibrates(table):
     assert_same(clock_offsets(table(PROBES, CLOCK_PROBES)), expected)
 
 
-@pytest.mark.parametrize("block_ms", [1, 100, 2_000, 60_000])
-def test_feed_states_do_not_depend_on_the_block_size(table, block_ms):
-    polls = feed.with_reading(table(POLL_ROWS * 2, POLLS), block_ms)
+@pytest.mark.parametrize(("block_ms", "max_rows"), [(1, 99), (100, 99), (2_000, 99), (60_000, 99), (60_000, 9)])
+def test_feed_states_do_not_depend_on_the_block_size(table, block_ms, max_rows):
+    polls = feed.with_reading(table(POLL_ROWS * 2, POLLS), block_ms, max_rows)
     states = feed.with_feed_state(polls, clock_offsets(table(PROBES, CLOCK_PROBES)))
     assert_same(states.select("poll_id", "state", "latency_ms", "idle_sec", "band"), STATES)
 

@@ -1,6 +1,7 @@
 """The block-parallel operators give what one pass over each key would."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -31,6 +32,16 @@ def test_running_sums_and_previous_rows_do_not_depend_on_the_block_size(table, b
     assert_same(previous, lags)
 
 
+def test_a_crowd_at_one_instant_is_cut_into_blocks_that_keep_its_order(table):
+    crowd = [("hot", 0, value) for value in RNG.sample(range(10**15), 600)]
+    rows = table(ROWS + crowd + [crowd[0]] * 600, SCHEMA)
+    found = ordered.distinct_in_blocks(rows, keys=["key"], order=["time", "value"], block_size=1_000, max_rows=100)
+    found = sorted(found.collect())
+    assert [row[:3] for row in found] == sorted(ROWS + crowd)
+    blocks = [row.block for row in found if row.key == "hot"]
+    assert blocks == sorted(blocks) and max(Counter(blocks).values()) <= 100
+
+
 def test_as_of_join_finds_the_newest_event_however_old(table):
     times = [(key, time + shift) for key, time, _ in ROWS for shift in (-1, 0, 0, 10**8)] + [("unknown", 0)]
     found = ordered.as_of_join(

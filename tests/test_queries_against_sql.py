@@ -1,5 +1,7 @@
 """Every exact query gives what its independent statement in DuckDB's SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same, run_sql
@@ -18,25 +20,31 @@ DATA_DEPENDENT = (
     "trade_archive_merge",
     "watermark_delay_tradeoff",
 )
+CASES = [(tables, name) for tables in ("sample", "awkward") for name in EXACT]
+CASES += [("empty", name) for name in DATA_DEPENDENT]
 
 
-def check(spark, name, data_dir) -> int:
-    actual, expected = QUERIES[name](spark, data_dir), run_sql(duckdb_sql(name), data_dir)
-    assert actual.columns == expected.column_names
-    assert_same(actual, expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, empty_dir):
+    return {"sample": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, data_root, name):
-    assert check(spark, name, f"{data_root}/sf0.01") > 0
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected cases, run a few at a time: on small tables a single query leaves most cores idle."""
 
+    def run(tables, name):
+        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DATA_DEPENDENT)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_equals_its_sql(runs, folders, tables, name):
+    actual, expected = runs[tables, name].result(), run_sql(duckdb_sql(name), folders[tables])
+    assert actual.column_names == expected.column_names
+    assert_same(actual, expected)
+    assert expected.num_rows > 0 or tables == "empty"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.epoch import HOUR_MS, MINUTE_MS, floor_to
 from tickloom.functions.prices import TRADE_ORDER, last_trade, notional, pooled_mean, pooled_stddev, vwap
 from tickloom.operators.metrics import STANDARD, Windowing, priced, sliding_metrics, timed
-from tickloom.operators.ordered import as_of_join, with_running
+from tickloom.operators.ordered import ROWS_PER_BLOCK, as_of_join, with_running
 from tickloom.workspace import materialize
 
 
@@ -79,8 +79,12 @@ def _deepest_blocks(rows: DataFrame, size_ms: int) -> DataFrame:
     """
     siblings = Window.partitionBy("symbol", "parent_ms")
     earlier = siblings.orderBy("block_ms").rowsBetween(Window.unboundedPreceding, -1)
-    at_least = _fall(F.col("low"), F.greatest("earlier_peak.price", "low"))
-    at_most = _fall(F.col("low"), F.greatest("earlier_peak.price", "high.price"))
+
+    def fall_from(price: str) -> Column:
+        """The fall to the block's low from ``price`` or an earlier peak. Of equal ones, the first is greatest."""
+        depth = _fall(F.col("low"), F.greatest("earlier_peak.price", price))
+        return F.struct(depth.alias("depth"), (-F.col("block_ms")).alias("negated_ms"))
+
     return (
         rows.groupBy("symbol", F.col("block_ms").alias("parent_ms"), floor_to("event_time", size_ms).alias("block_ms"))
         .agg(
@@ -90,13 +94,13 @@ def _deepest_blocks(rows: DataFrame, size_ms: int) -> DataFrame:
             F.count("*").alias("trade_rows"),
         )
         .withColumn("earlier_peak", F.greatest("earlier_peak", F.max("high").over(earlier)))
-        .withColumn("certain_fall", F.max(at_least).over(siblings))
-        .where(at_most >= F.col("certain_fall"))
+        .withColumn("certain_fall", F.max(fall_from("low")).over(siblings))
+        .where(fall_from("high.price") >= F.col("certain_fall"))
         .select("symbol", "block_ms", "earlier_peak", "trade_rows")
     )
 
 
-def max_drawdown(trades: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+def max_drawdown(trades: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak; the first one where several are equally deep.
 
     The search is narrowed to the minutes that could hold it and, if one of those has more than

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import DAY_MS, MINUTE_MS, SECOND_MS, floor_to
 from tickloom.operators.clocks import with_fresh_offset, with_offset
-from tickloom.operators.ordered import exact_percentiles, look_up, with_running
+from tickloom.operators.ordered import ROWS_PER_BLOCK, distinct_in_blocks, exact_percentiles, look_up, with_running
 from tickloom.workspace import materialize
 
 # A watch is one observer's view of one symbol.
 WATCH = ("observer_id", "symbol")
 POLL_ORDER = ("poll_ms", "poll_id")
-_BLOCK = (*WATCH, "_block")
+_BLOCK = (*WATCH, "block")
 
 # Latencies from which the display turns yellow and red, and the service's goal.
 YELLOW_FROM_MS = 300
@@ -31,31 +31,42 @@ def _within_block() -> WindowSpec:
     return Window.partitionBy(*_BLOCK).orderBy(*POLL_ORDER)
 
 
-def _with_changes(polls: DataFrame, block_ms: int) -> DataFrame:
-    """Distinct polls in blocks of time. ``_change`` marks those that differ from an earlier one in the block."""
-    seen = F.col("_seen")
-    seen_before = F.last(seen, ignorenulls=True).over(_within_block().rowsBetween(Window.unboundedPreceding, -1))
-    # Filter and partitioning are spelled out so that all who read this agree on them and share a shuffle.
+def _with_changes(polls: DataFrame, block_ms: int, max_rows: int) -> DataFrame:
+    """Distinct polls in blocks. ``_change`` marks those that differ from an earlier one in their block.
+
+    ``_is_telling`` marks the polls that a summary needs: changes, the first sighting and the last poll.
+    """
+    seen, seen_before = F.col("_seen"), F.col("_seen_before")
+    earlier = _within_block().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        polls.withColumn("_block", floor_to("poll_ms", block_ms))
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in _BLOCK))
-        .distinct()
-        .repartition(*_BLOCK)
+        distinct_in_blocks(polls, keys=WATCH, order=POLL_ORDER, block_size=block_ms, max_rows=max_rows)
         .withColumn("_seen", F.expr("IF(latest_event_ms > 0, latest_event_ms, NULL)"))
-        .withColumn("_change", F.when(seen != seen_before, F.struct(*POLL_ORDER)))
+        .withColumns(
+            {
+                "_seen_before": F.last(seen, ignorenulls=True).over(earlier),
+                "_next_id": F.lead("poll_id").over(_within_block()),
+            }
+        )
+        .withColumns(
+            {
+                "_change": F.when(seen != seen_before, F.struct(*POLL_ORDER)),
+                "_is_telling": F.expr("_seen != coalesce(_seen_before, 0) OR _next_id IS NULL"),
+            }
+        )
     )
 
 
 def _block_summaries(changes: DataFrame) -> DataFrame:
     """One row per block: its ``last_poll``, the reading it opens with, and the watch's ``final_reading``."""
     sighting = F.when(F.isnotnull("_seen"), F.struct(F.struct(*POLL_ORDER).alias("place"), "_seen"))
-    blocks = Window.partitionBy(*WATCH).orderBy("_block")
+    blocks = Window.partitionBy(*WATCH).orderBy("block")
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     everywhere = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     continues = F.col("first._seen").eqNullSafe(F.last("last._seen", ignorenulls=True).over(earlier))
     newest = F.max(F.coalesce("last_change", "own_opening"))
     return (
-        changes.groupBy(*_BLOCK)
+        changes.where("_is_telling")
+        .groupBy(*_BLOCK)
         .agg(
             F.min(sighting).alias("first"),
             F.max(sighting).alias("last"),
@@ -72,14 +83,14 @@ def _block_summaries(changes: DataFrame) -> DataFrame:
     )
 
 
-def with_reading(polls: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
+def with_reading(polls: DataFrame, block_ms: int = MINUTE_MS, max_rows: int = ROWS_PER_BLOCK) -> DataFrame:
     """Distinct polls, each with the ``reading`` that it is or repeats; null if it saw no event.
 
     ``reading`` and ``final_reading``, the last one of the observer and symbol, are structs of
     ``poll_ms`` and ``poll_id``. Polls are compared within blocks of time, so a busy observer is spread
     over many tasks. One summary row per block then settles which reading each block opens with.
     """
-    changes = _with_changes(polls, block_ms)
+    changes = _with_changes(polls, block_ms, max_rows)
     last_change = F.max("_change").over(_within_block().rowsBetween(Window.unboundedPreceding, 0))
     reading = F.when(F.isnotnull("_seen"), F.coalesce("_change", "opening"))
     return (
@@ -89,9 +100,9 @@ def with_reading(polls: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
     )
 
 
-def last_polls(polls: DataFrame, block_ms: int = MINUTE_MS) -> DataFrame:
+def last_polls(polls: DataFrame, block_ms: int = MINUTE_MS, max_rows: int = ROWS_PER_BLOCK) -> DataFrame:
     """The last poll of each observer and symbol, with its ``reading`` as in :func:`with_reading`."""
-    summaries = _block_summaries(_with_changes(polls, block_ms))
+    summaries = _block_summaries(_with_changes(polls, block_ms, max_rows))
     return (
         summaries.groupBy(*WATCH)
         .agg(F.max("last_poll").alias("poll"), F.max("final_reading").alias("reading"))

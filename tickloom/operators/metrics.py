@@ -167,11 +167,12 @@ def latest_closed_windows(trades: DataFrame, windowing: Windowing = STANDARD) ->
         .agg(F.max(sliding_end).alias("sliding_end_ms"), F.max(candle_end).alias("candle_end_ms"))
     )
     in_window, in_candle = (time.between(F.col(end) - size, F.col(end) - 1) for end in ends.columns[1:])
+    # Grouped by the join's own key, the aggregate would keep Spark from splitting a hot symbol in the join.
     return (
         trades.join(materialize(ends, "window-ends"), "symbol")
         .where(in_window | in_candle)
-        .groupBy(*ends.columns)
+        .groupBy(F.struct(*ends.columns).alias("ends"))
         .agg(*sliding_aggregates(in_window), *candle_aggregates(in_candle))
-        .withColumn("candle_end_time", utc_text("candle_end_ms"))
-        .select("symbol", "sliding_end_ms", *SLIDING_FIELDS, "candle_end_ms", *CANDLE_FIELDS)
+        .withColumn("candle_end_time", utc_text("ends.candle_end_ms"))
+        .select("ends.symbol", "ends.sliding_end_ms", *SLIDING_FIELDS, "ends.candle_end_ms", *CANDLE_FIELDS)
     )

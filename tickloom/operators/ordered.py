@@ -6,14 +6,40 @@ of one row per block: a two-level prefix scan (Blelloch, 1990).
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import MINUTE_MS, floor_to
+from tickloom.workspace import materialize
 
 # Rows that are unique per key and millisecond make blocks of at most 600,000.
 TIME_BLOCK_MS = 10 * MINUTE_MS
+ROWS_PER_BLOCK = 600_000
+
+
+def distinct_in_blocks(
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], block_size: int, max_rows: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """One of ``rows`` per ``keys`` and ``order``, partitioned by the keys and a ``block`` that rises with it.
+
+    This is for rows of which any number may share a time. Blocks are ranges of ``block_size`` values of
+    the first order column if a count shows that none has over ``max_rows``, and one shuffle then does it
+    all. Otherwise copies are merged first, and Spark cuts the rest into ranges of about equal size.
+    """
+    blocked = rows.withColumn("block", floor_to(order[0], block_size))
+    largest, total = blocked.groupBy(*keys, "block").count().agg(F.max("count"), F.sum("count")).first()
+    if largest and largest > max_rows:
+        ranges = rows.distinct().repartitionByRange(2 * ceil(total / max_rows), *keys, *order)
+        blocked = materialize(ranges.withColumn("block", F.spark_partition_id()), "even-blocks")
+    # A join on these columns would add this filter to only one reader, which then could not share the shuffle.
+    has_keys = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block"))
+    inside = Window.partitionBy(*keys, "block").orderBy(*order)
+    is_copy = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(inside)) for name in order))
+    return blocked.where(has_keys).withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
 
 def with_running(

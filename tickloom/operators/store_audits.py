@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import MINUTE_MS, parse_utc_text
 from tickloom.functions.numbers import parse_long
-from tickloom.operators.ordered import exact_percentiles, with_previous
+from tickloom.operators.ordered import distinct_in_blocks, exact_percentiles, with_previous
 from tickloom.operators.snapshots import field_value, with_parsed_value
 from tickloom.operators.store import WRITE_ORDER, stored_fields
 from tickloom.schemas import METRIC_FIELDS
@@ -47,13 +47,13 @@ def counter_resets(writes: DataFrame) -> DataFrame:
         writes.where("metric_field = 'trade_count'")
         .select("metric_key", *WRITE_ORDER, parse_long(F.col("metric_value")).alias("trades"))
         .where("trades IS NOT NULL")
-        .distinct()
     )
+    blocked = distinct_in_blocks(counts, keys=["metric_key"], order=WRITE_ORDER, block_size=MINUTE_MS)
     is_reset = F.col("trades") < F.col("previous.trades")
     current = F.max(F.struct(*WRITE_ORDER, "trades"))["trades"]
     earlier_runs = F.try_sum(F.when(is_reset, F.col("previous.trades")).otherwise(0))
     return (
-        with_previous(counts, keys=["metric_key"], order=WRITE_ORDER, block_size=MINUTE_MS)
+        with_previous(blocked, keys=["metric_key"], order=["block", *WRITE_ORDER], block_size=1)
         .groupBy("metric_key")
         .agg(
             F.count_if(is_reset).alias("resets"),
