@@ -141,7 +141,8 @@ def test_a_forecast_does_not_see_its_own_minute(table, model):
     history = [trade(n * 20_000, price=rng.uniform(9, 11), is_buyer_maker=rng.random() < 0.5) for n in range(240)]
     changed = [*history, trade(80 * MINUTE_MS - 1, price=0.5, is_buyer_maker=True)]
     before, after = (model(table(rows)) for rows in (history, changed))
-    assert_same(before.select("window_start_ms", before.columns[-1]), after.select("window_start_ms", after.columns[-1]))
+    columns = ("window_start_ms", before.columns[-1])
+    assert_same(before.select(*columns), after.select(*columns))
 
 
 def test_forecasts_fall_back_without_training_data(table):

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import T0, assert_same
 from tickloom.operators import feed, screens, snapshots
-from tickloom.operators.clocks import clock_offsets
+from tickloom.operators.clocks import clock_drift, clock_offsets
 from tickloom.operators.store import stored_fields
 from tickloom.schemas import CLOCK_PROBES, METRIC_WRITES, POLLS
 
@@ -39,6 +39,15 @@ def test_only_the_startup_probe_calibrates(table):
     assert_same(clock_offsets(table(PROBES, CLOCK_PROBES)), expected)
 
 
+def test_there_is_no_drift_between_answers_of_the_same_time(spark):
+    # Each observer has seven probes in one task and eight in another, all with the same answer.
+    probes = spark.range(0, 15, 1, 2).selectExpr(
+        "id AS probe_id", "id AS start_ms", "id AS end_ms", "explode(sequence(0L, 200L)) AS observer_id"
+    )
+    drifts = clock_drift(probes.withColumn("server_ms", probes.observer_id))
+    assert_same(drifts.select("drift_ppm").distinct(), [(None,)])
+
+
 @pytest.mark.parametrize(("block_ms", "max_rows"), [(1, 99), (100, 99), (2_000, 99), (60_000, 99), (60_000, 9)])
 def test_feed_states_do_not_depend_on_the_block_size(table, block_ms, max_rows):
     polls = feed.with_reading(table(POLL_ROWS * 2, POLLS), block_ms, max_rows)

@@ -1,6 +1,7 @@
 """Stateful streams. Each delivery is a full stop and restart from saved progress."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,10 @@ from tickloom.operators.clocks import clock_offsets
 from tickloom.operators.metrics import cumulative_metrics
 from tickloom.operators.records import encode_trades, topic_trades
 from tickloom.plans.catalog import duckdb_sql
+from tickloom.plans.streams.queries import trade_dedup_stream
 from tickloom.schemas import CLOCK_PROBES, LONG, POLLS, STRING, TRADE_RECORDS, TRADE_TOPIC, TRADES, schema_of
 from tickloom.session import disk_state
-from tickloom.sources.tables import stream_parquet
+from tickloom.sources.tables import stream_parquet, table_path
 from tickloom.sources.topics import FileTopics
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import windows
@@ -66,6 +68,14 @@ def test_restarts_with_state_on_disk_do_not_change_the_result(spark, awkward_dir
     assert_same(found, run_sql(duckdb_sql(name), awkward_dir))
 
 
+def test_a_large_table_is_replayed_in_several_deliveries(spark, awkward_dir, monkeypatch):
+    size = Path(table_path(awkward_dir, "trade_records")).stat().st_size
+    monkeypatch.setattr("tickloom.streaming.replay._BYTES_PER_TASK", size / 3 / spark.sparkContext.defaultParallelism)
+    unique = trade_dedup_stream(spark, awkward_dir)
+    assert len(unique.inputFiles()) >= 3
+    assert_same(unique, run_sql(duckdb_sql("trade_dedup_stream"), awkward_dir))
+
+
 def test_a_candle_is_emitted_once_when_the_watermark_reaches_its_end(job, tmp_path):
     candles = job(lambda trades: windows.candles(trades).select("open_1m", "close_1m", "volume_1m_tumble"))
     assert candles.deliver(trade(10_000, price=5), trade(62_999)).isEmpty()

@@ -171,7 +171,8 @@ def test_a_rebuild_beats_newer_writes_and_adds_nothing_the_second_time(spark, ta
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_dir(session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

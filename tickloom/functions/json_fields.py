@@ -5,7 +5,7 @@ and keeps an earlier value of a repeated key when the last one has the wrong typ
 give it no chance to do so, and cost one typed parse. Only the doubtful ones are parsed a second time,
 in a way that keeps the JSON type of every value.
 
-The helpers for that second way take and return SQL expressions.
+The helpers take and return SQL expressions.
 """
 
 from collections.abc import Sequence
@@ -42,28 +42,43 @@ def with_json_fields(rows: DataFrame, column: str, fields: Sequence[JsonField])
 
     A field that is absent, null or of another type is null and leaves the others alone.
     """
+    checks = ["typed IS NOT NULL", "typed._fault IS NULL"] + [
+        f"typed.{field.column} NOT RLIKE r'{_MAY_NOT_BE_STRING}'" for field in fields if field.kind == "string"
+    ]
+    choice = f"IF({' AND '.join(checks)}, typed, {_careful_parse('_text', fields)})"
+    parsed = _let("typed", _quick_parse("_text", fields), choice)
+    return (
+        rows.selectExpr("*", f"try_validate_utf8(string({column})) AS _text")
+        # A generator, for the reason given at ``evaluate_once``.
+        .selectExpr("*", f"inline(array({parsed}))")
+        .selectExpr(*rows.columns, "_fault IS NULL AS is_object", *[field.column for field in fields])
+    )
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. That is computed once, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _quick_parse(text: str, fields: Sequence[JsonField]) -> str:
+    """The fields and a ``_fault`` from one typed parse; null unless ``text`` looks like one flat object."""
     by_key = ", ".join(f"`{field.key}` {field.sql_type}" for field in fields)
     by_column = ", ".join(f"{field.column}: {field.sql_type}" for field in fields)
     # The cast renames by position, as Spark cannot select between keys that differ only in case.
-    typed = f"CAST(from_json(_text, '{by_key}, _fault string', {_STRICT}) AS struct<{by_column}, _fault: string>)"
+    typed = f"CAST(from_json({text}, '{by_key}, _fault string', {_STRICT}) AS struct<{by_column}, _fault: string>)"
     # If no brace closes before the last byte, nothing can follow the object.
-    is_flat = "startswith(_text, '{') AND NOT contains(string(left(binary(_text), octet_length(_text) - 1)), '}')"
-    checks = ["_typed IS NOT NULL", "_typed._fault IS NULL"] + [
-        f"_typed.{field.column} NOT RLIKE r'{_MAY_NOT_BE_STRING}'" for field in fields if field.kind == "string"
-    ]
-    values = ", ".join(member("_members", field.key) for field in fields)
-    columns = [
-        f"IF(_plain, _typed.{field.column}, {member_as(f'_values[{place}]', field.kind)}) AS {field.column}"
-        for place, field in enumerate(fields)
-    ]
-    return (
-        rows.selectExpr("*", f"try_validate_utf8(string({column})) AS _text")
-        .selectExpr("*", f"IF({is_flat}, {typed}, NULL) AS _typed")
-        .selectExpr("*", f"({' AND '.join(checks)}) IS TRUE AS _plain")
-        .selectExpr("*", f"IF(_plain, NULL, {object_members('_text')}) AS _members")
-        .selectExpr("*", f"IF(_members IS NULL, NULL, array({values})) AS _values")
-        .selectExpr(*rows.columns, evaluate_once("_plain OR _values IS NOT NULL AS is_object", *columns))
+    before_end = f"string(left(binary({text}), octet_length({text}) - 1))"
+    return f"IF(startswith({text}, '{{') AND NOT contains({before_end}, '}}'), {typed}, NULL)"
+
+
+def _careful_parse(text: str, fields: Sequence[JsonField]) -> str:
+    """The fields from a parse that keeps JSON types. ``_fault`` is set only if ``text`` is not one object."""
+    values = ", ".join(
+        f"'{field.column}', {_let('found', member('members', field.key), member_as('found', field.kind))}"
+        for field in fields
     )
+    fault = "IF(members IS NULL, 'no object', NULL)"
+    return _let("members", object_members(text), f"named_struct({values}, '_fault', {fault})")
 
 
 def evaluate_once(*columns: str) -> str:
@@ -83,7 +98,7 @@ def object_members(text: str) -> str:
     # No input has an unmarked key, so the second element is this one only if nothing follows the object.
     objects = f"""from_json(concat('[', {marked}, ',{{"end":""}}]'), 'array<map<string, string>>', {_STRICT})"""
     only_object = "IF(map_contains_key(get(objects, 1), 'end'), reverse(map_entries(objects[0])), NULL)"
-    return f"transform(array({objects}), objects -> {only_object})[0]"
+    return _let("objects", objects, only_object)
 
 
 def member(members: str, key: str) -> str:

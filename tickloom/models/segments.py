@@ -17,7 +17,10 @@ _STARTS = 8
 
 
 def symbol_features(trades: DataFrame) -> DataFrame:
-    """Per symbol: the log of its trades, its median relative range per minute, its share of flat minutes."""
+    """Per symbol: the log of its trades, its median relative range per minute, its share of flat minutes.
+
+    The exact median is taken over one value per minute, so a busy symbol costs no more than a steady one.
+    """
     return (
         priced(trades)
         .groupBy("symbol", minute_start())

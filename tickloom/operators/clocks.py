@@ -61,7 +61,9 @@ def clock_drift(probes: DataFrame) -> DataFrame:
     # Times are counted from the first answer, which keeps the regression's digits for the differences.
     elapsed = F.col("server_ms") - answered.agg(F.min("server_ms")).scalar()
     quickest = F.struct((F.col("end_ms") - F.col("start_ms")).alias("trip_ms"), "probe")
-    drift = F.regr_slope("probe.offset_ms", "elapsed_ms") * 1_000_000
+    # Rounding can give equal times a variance, and so a slope, when the tasks' moments are merged.
+    times_differ = F.min("server_ms") < F.max("server_ms")
+    drift = F.when(times_differ, F.regr_slope("probe.offset_ms", "elapsed_ms") * 1_000_000)
     return (
         answered.withColumns({"probe": _probe(), "elapsed_ms": elapsed})
         .groupBy("observer_id")

@@ -29,7 +29,10 @@ def market_prices(trades: DataFrame, markets: DataFrame, period_ms: int) -> Data
 
 
 def volume_profile(trades: DataFrame, markets: DataFrame, ticks_per_level: int = 10) -> DataFrame:
-    """Each symbol's daily volume by price level, with each level's share and the share up to it."""
+    """Each symbol's daily volume by price level, with each level's share and the share up to it.
+
+    Trades are summed per level first, so a day's window holds its range of prices, whatever its traffic.
+    """
     ticks = F.floor(F.col("price") / F.col("tick_size") + 0.5)
     upwards = Window.partitionBy("symbol", "trade_date").orderBy("level_ticks")
     below = F.sum("volume").over(upwards.rowsBetween(Window.unboundedPreceding, 0))

@@ -89,7 +89,7 @@ def with_previous(
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to an aggregated ``table`` of one row per key.
+    """Join ``rows``, in which any key may be hot, to an aggregated ``table`` of one or a few rows per key.
 
     Spark broadcasts ``table`` if it finds it small enough. Otherwise adaptive execution splits the hot
     partitions of ``rows``, which it does only if both sides come straight from a shuffle. An aggregate
@@ -98,7 +98,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def as_of_join(
+def values_as_of(
     requests: DataFrame,
     events: DataFrame,
     values: Mapping[str, Column],
@@ -107,7 +107,7 @@ def as_of_join(
     request_time: str,
     event_time: str,
 ) -> DataFrame:
-    """Add to each request the newest of each of ``values`` among its key's events up to its time.
+    """For each key and time among ``requests``, the newest of each of ``values`` in the events up to then.
 
     A value is a struct that starts with the event's time and any tie-breakers, or null where an event
     has nothing to say about it. Both sides are reduced to one row per key and millisecond and scanned
@@ -124,7 +124,20 @@ def as_of_join(
         .agg(*[F.max(name).alias(name) for name in names])
     )
     known = with_running(timeline, F.max, {n: F.col(n) for n in names}, keys=keys, order=[request_time])
-    answers = known.where(F.col("_asked") == F.col(request_time)).drop("_asked")
+    return known.where(F.col("_asked") == F.col(request_time)).drop("_asked")
+
+
+def as_of_join(
+    requests: DataFrame,
+    events: DataFrame,
+    values: Mapping[str, Column],
+    *,
+    keys: Sequence[str],
+    request_time: str,
+    event_time: str,
+) -> DataFrame:
+    """Every one of ``requests``, repeats included, with its :func:`values_as_of`."""
+    answers = values_as_of(requests, events, values, keys=keys, request_time=request_time, event_time=event_time)
     return look_up(requests, answers, [*keys, request_time])
 
 

@@ -9,7 +9,7 @@ from tickloom.functions.epoch import utc_text
 from tickloom.functions.numbers import fixed_point
 from tickloom.operators.clocks import with_offset
 from tickloom.operators.feed import POLL_ORDER, WATCH, last_polls, with_feed_state
-from tickloom.operators.ordered import as_of_join
+from tickloom.operators.ordered import as_of_join, look_up, values_as_of
 from tickloom.operators.snapshots import SNAPSHOT_COLUMNS, assemble_snapshots, with_metric_labels
 from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, key_of_symbol
 from tickloom.workspace import materialize
@@ -53,18 +53,15 @@ def final_screens(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> Da
     malformed number, and otherwise ``shown``. Only a shown screen has metrics.
     """
     looks = materialize(_with_store_address(with_feed_state(last_polls(polls), offsets)), "last-polls")
-    known_fields = writes.select(*FIELD_KEY).distinct()
-    stored = as_of_join(
-        looks.select(*WATCH, "metric_key", "as_of_ms").join(known_fields, "metric_key"),
-        writes,
-        {"write": _write()},
-        keys=FIELD_KEY,
-        request_time="as_of_ms",
-        event_time="written_ms",
-    ).select(*WATCH, "metric_field", "write.metric_value")
-    snapshots = assemble_snapshots(stored.where("metric_value IS NOT NULL"), WATCH)
+    address = ["metric_key", "as_of_ms"]
+    # One request per field of the key's hash. Observers that looked at the same moment share them.
+    requests = look_up(looks.select(*address), writes.select(*FIELD_KEY).distinct(), ["metric_key"], "inner")
+    stored = values_as_of(
+        requests, writes, {"write": _write()}, keys=FIELD_KEY, request_time="as_of_ms", event_time="written_ms"
+    ).select(*address, "metric_field", "write.metric_value")
+    snapshots = assemble_snapshots(stored.where("metric_value IS NOT NULL"), address)
     is_readable = F.col("is_readable")
-    return looks.join(snapshots, list(WATCH), "left").select(
+    return look_up(looks, snapshots, address).select(
         *_FEED_COLUMNS,
         F.when(is_readable, "shown").when(~is_readable, "unreadable").otherwise("waiting").alias("screen"),
         *[F.when(is_readable, F.col(name)).alias(name) for name in SNAPSHOT_COLUMNS],

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, strftime(make_timestamp(event_time * 1000), '%Y-%m-%d') AS day, unnest(['market', 'day', 'total']) AS grain
+    SELECT *, strftime(make_timestamp(event_time * 1000), '%Y-%m-%d') AS day,
+        unnest(['market', 'day', 'total']) AS grain
     FROM {{timed_trades}} JOIN markets USING (symbol)
 )
 SELECT grain, quote_asset, if(grain = 'total', '*', day) AS trade_date,

@@ -3,7 +3,10 @@ WITH sides AS (
     UNION ALL
     SELECT symbol, trade_id, event_time, price, quantity, false FROM {{valid_records}}
 ), spans AS (
-    SELECT min(event_time) AS first_ms, max(event_time) AS last_ms FROM sides WHERE trade_id IS NOT NULL GROUP BY is_frame
+    SELECT min(event_time) AS first_ms, max(event_time) AS last_ms
+    FROM sides
+    WHERE trade_id IS NOT NULL
+    GROUP BY is_frame
 ), compared AS (
     SELECT symbol, trade_id, count(*) FILTER (is_frame) AS frame_rows, count(*) FILTER (NOT is_frame) AS record_rows,
         list_sort(list(DISTINCT (event_time, price, quantity)) FILTER (is_frame)) AS received,

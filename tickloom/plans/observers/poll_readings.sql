@@ -1,6 +1,7 @@
 -- Every distinct poll with its observer's offset, and the reading that it is or repeats.
 WITH seen AS (
-    SELECT DISTINCT polls.*, coalesce(offset_ms, 0) AS offset_ms, if(latest_event_ms > 0, latest_event_ms, NULL) AS seen_ms
+    SELECT DISTINCT polls.*, coalesce(offset_ms, 0) AS offset_ms,
+        if(latest_event_ms > 0, latest_event_ms, NULL) AS seen_ms
     FROM polls LEFT JOIN {{clock_offsets}} USING (observer_id)
 ), marked AS (
     SELECT *, seen_ms IS NOT NULL AND seen_ms IS DISTINCT FROM

@@ -9,7 +9,6 @@ from itertools import pairwise
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.functions.epoch import MINUTE_MS, floor_to
