@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import T0, assert_same, forget_last_commit, frame_text, frames, land, record, trade
+from tests.support import T0, assert_same, forget_last_commit, frame_text, frames, land, record, trade, write_tables
 from tickloom.operators.records import dead_letters, topic_trades
 from tickloom.operators.snapshots import typed_snapshots
+from tickloom.plans.store.queries import live_market_service
 from tickloom.schemas import METRIC_WRITES, RAW_FRAMES, STRING, TRADE_RECORDS, TRADES, schema_of
 from tickloom.sources.hash_store import HashStore
 from tickloom.sources.landing import stream_frames
@@ -84,6 +85,15 @@ def test_the_live_service_updates_the_board_as_frames_land(spark, table, store,
     assert_same(polls.select("symbol", "latest_event_ms"), [("AAA", T0 + 63_000), ("NONE", None)])
 
 
+def test_a_live_run_times_the_newest_trade_of_each_delivery(spark, tmp_path):
+    sent = [(0, "AAA"), (1_000, "AAA"), (2_000, "BBB"), (100_000, "AAA")]
+    landed = [(n, 1, 1, T0 + ms + 40, frame_text(trade(ms, symbol))) for n, (ms, symbol) in enumerate(sent)]
+    rows = live_market_service(spark, write_tables(tmp_path, raw_frames=landed), deliveries=1).collect()
+    expected = [("AAA", T0 + 1_000, 0, 40), ("BBB", T0 + 2_000, 0, 40), ("AAA", T0 + 100_000, 1, 40)]
+    assert_same([row[:4] for row in rows], expected)
+    assert all(0 < row.landing_to_screen_ms == row.latency_ms - 40 for row in rows)
+
+
 def test_ingest_resumes_after_a_crash_without_losing_or_repeating_a_record(spark, tmp_path):
     topics, trades = FileTopics(str(tmp_path / "topics")), [trade(n, trade_id=n) for n in range(2)]
     for row in trades:

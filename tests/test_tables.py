@@ -155,6 +155,19 @@ def test_a_refresh_rewrites_only_touched_dates_and_can_be_repeated(spark, table,
     assert len(files_before & set(candles.read().inputFiles())) == 1
 
 
+def test_a_time_sent_in_microseconds_stops_neither_a_merge_nor_a_refresh(spark, table, archive, quarantine, tmp_path):
+    right, far_off = trade(0, trade_id=1), trade(T0 * 999, trade_id=2)
+    corrected = (*far_off[:3], 2.0, *far_off[4:])
+    archiving.load_trades(table([right, far_off]), archive, quarantine)
+    archiving.merge_records(table([record(0, corrected)], TRADE_RECORDS), archive, quarantine)
+    assert_same(archive.read().select(*TRADES.names), [right, corrected])
+
+    candles = candle_table.open_candle_table(spark, str(tmp_path / "candles"))
+    candle_table.build_candles(archive.read(), candles)
+    candle_table.refresh_candles(archive.read(), table([trade(T0 * 999, "BBB")]), candles)
+    assert_same(candles.read().select("merge_action"), [("kept",), ("kept",), ("inserted",)])
+
+
 @pytest.mark.parametrize("write_id", [7, 2**63 - 1])
 def test_a_rebuild_beats_newer_writes_and_adds_nothing_the_second_time(spark, table, tmp_path, write_id):
     store = MetricStore(spark, str(tmp_path))

@@ -34,7 +34,8 @@ def _with_hour(trades: DataFrame) -> DataFrame:
 def _hours_of(trades: DataFrame) -> list[Row]:
     """The archive's partitions in which ``trades`` belong: one short row per hour, however many trades."""
     starts = trades.select(floor_to("event_time", HOUR_MS).alias("event_time")).distinct()
-    return _with_hour(starts).select(*HOUR).collect()
+    # Dates come back as text, because a wrong time can lie beyond Python's calendar.
+    return _with_hour(starts).selectExpr("string(trade_date)", "trade_hour").collect()
 
 
 def _laid_out(trades: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ def refresh_candles(archived: DataFrame, recent: DataFrame, table: VersionedTabl
     """
     archived = timed(archived).select(*TRADES.names)
     recent = materialize(timed(recent).select(*TRADES.names), "recent-trades")
-    minute = floor_to("event_time", MINUTE_MS)
-    days = recent.groupBy(utc_date("event_time")).agg(F.min(minute), F.max(minute) + MINUTE_MS).collect()
+    minute, day = floor_to("event_time", MINUTE_MS), utc_date("event_time")
+    days = recent.groupBy(day.cast("string")).agg(F.min(minute), F.max(minute) + MINUTE_MS).collect()
     if not days:
         return
     dates, starts, ends = zip(*days)
@@ -59,7 +59,8 @@ def refresh_candles(archived: DataFrame, recent: DataFrame, table: VersionedTabl
     known_ids = in_ranges(archived, id_ranges(recent)).select("symbol", "trade_id").distinct()
     new = look_up(recent, known_ids, known_ids.columns, "left_anti")
     # The span is pushed down to the archive's files, so that only the minutes in question are read.
-    old = archived.where(F.col("event_time").between(min(starts), max(ends) - 1))
+    in_span = F.col("event_time").between(min(starts), max(ends) - 1)
+    old = archived.where(in_span & day.isin([F.lit(date).cast("date") for date in dates]))
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     touched = materialize(_table_rows(both).where("merge_action != 'kept'"), "touched-candles")
 

@@ -157,14 +157,17 @@ def idle_episodes(polls: DataFrame) -> DataFrame:
 
 
 def landing_latencies(polls: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Latency of recorded frames that were landed on a running service at ``landed_ms`` and then polled."""
+    """Latency of recorded frames, from the ``polls`` that followed each ``delivery`` at ``landed_ms``."""
     latency = F.col("exchange_to_landing_ms") + F.col("landing_to_screen_ms")
     return (
         polls.groupBy("symbol", F.col("latest_event_ms").alias("event_time"))
-        .agg(F.expr("min_by(poll_ms - landed_ms, poll_ms)").alias("landing_to_screen_ms"))
+        .agg(
+            F.min("delivery").alias("delivery"),
+            F.expr("min_by(poll_ms - landed_ms, delivery)").alias("landing_to_screen_ms"),
+        )
         .join(receipts, ["symbol", "event_time"])
         .withColumn("exchange_to_landing_ms", F.expr("greatest(received_ms - event_time, 0)"))
-        .select("symbol", "event_time", "exchange_to_landing_ms", "landing_to_screen_ms")
+        .select("symbol", "event_time", "delivery", "exchange_to_landing_ms", "landing_to_screen_ms")
         .withColumns({"latency_ms": latency, "band": latency_band(latency)})
     )
 

@@ -14,7 +14,7 @@ from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, all_metric_writes,
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import FileTopics, Topics
-from tickloom.streaming.replay import INBOX_OPTIONS, Replay, equal_ranges, span_of
+from tickloom.streaming.replay import INBOX_OPTIONS, Replay, span_of
 from tickloom.streaming.service import STREAM_WRITER, Store, poll_store, start_metrics, start_service, start_upserts
 from tickloom.workspace import materialize, new_work_dir
 
@@ -74,26 +74,31 @@ def live_market_service(
 ) -> DataFrame:
     """Run all stages of the service live, land frames on it, and measure exchange-to-screen latency.
 
-    Pass a broker's ``topics`` and an external ``store`` to measure a real deployment; without them, folders
-    stand in for both. There is a row for each event time that appeared on a symbol's screen. Its latency
-    is the recorded time from the exchange to the collector plus the measured time from there to the screen.
+    The service first works off most of the frames as a backlog. The last hundredths of them then
+    land one by one, as ``deliveries`` to a service that has caught up. Pass a broker's ``topics`` and an
+    external ``store`` to measure a real deployment; without them, folders stand in for both.
+
+    One row per event time that appeared on a symbol's screen, with its ``delivery``, 0 for the backlog. Its
+    latency is the recorded time from the exchange to the collector plus the measured time from there on.
     """
     replay = Replay(spark, data_dir, "raw_frames")
     topics = topics or FileTopics(replay.path("topics"))
     store = store or MetricStore(spark, replay.path("store"))
     receipts = materialize(first_receipts(parse_frames(replay.rows)), "receipts")
     symbols = materialize(receipts.select("symbol").distinct(), "watched-symbols")
-    frames = replay.stage(equal_ranges(replay.rows, "received_ms", deliveries))
+    starts = receipts.approxQuantile("received_ms", [1 - n / 100 for n in range(1, deliveries + 1)], 0.001)
+    frames = replay.stage(sum(((F.col("received_ms") >= start).cast("int") for start in starts), F.lit(0)))
 
     with replay.streams(interval="0 seconds") as streams:
         start_service(streams, frames, topics, store, replay.path("quarantine"))
-        for delivery in range(deliveries):
-            landed_ms = F.lit(time.time_ns() // 1_000_000)
+        for delivery in range(deliveries + 1):
+            landing = {"delivery": F.lit(delivery), "landed_ms": F.lit(time.time_ns() // 1_000_000)}
             replay.deliver(delivery)
             streams.catch_up("ingest", "cumulative")
-            polls = poll_store(store, symbols, observer_id=0).withColumn("landed_ms", landed_ms)
+            polls = poll_store(store, symbols, observer_id=0).withColumns(landing)
             polls.write.mode("append").parquet(replay.path("polls"))
-            streams.catch_up()
+            if delivery in (0, deliveries):
+                streams.catch_up()
         streams.stop()
     return landing_latencies(spark.read.schema(polls.schema).parquet(replay.path("polls")), receipts)
 

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from tickloom.sources.files import Files
 
 _MARKER = "_COMMITTED"
+# How Spark spells null in a folder's name.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Each partition is given by its values in the partition columns: dates, integers or plain words.
 Partitions = Iterable[Sequence[object]]
@@ -91,7 +93,8 @@ class VersionedTable:
         self._own_commits.add(folder)
 
     def _partition_folder(self, values: Sequence[object]) -> str:
-        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
+        texts = (_NULL_PARTITION if value is None else value for value in values)
+        return "/".join(f"{name}={text}" for name, text in zip(self.partition_by, texts, strict=True))
 
     def _commits(self, action: str = "*") -> list[str]:
         markers = self._files.glob(f"{self.path}/commit=*-{action}-*/{_MARKER}")

@@ -16,6 +16,9 @@ from tickloom.workspace import new_work_dir
 _BYTES_PER_TASK = 64 << 20
 _HEAP_BYTES_PER_TASK = 2 << 20
 
+# Counting the rows of state on disk costs a look-up per write, and nobody watches that number in a replay.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # Deliveries arrive in the inbox as folders.
 INBOX_OPTIONS = {"recursiveFileLookup": "true"}
 
@@ -47,7 +50,7 @@ class Replay:
         if self._files.is_local:
             settings |= LOCAL_CHECKPOINTS
         if self._bytes > self._tasks * _HEAP_BYTES_PER_TASK:
-            settings |= disk_state(self.spark)
+            settings |= disk_state(self.spark) | _UNCOUNTED_STATE
         return Streams(self.spark, self.path("progress"), interval, settings)
 
     def at_once(self) -> DataFrame:
