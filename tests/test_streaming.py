@@ -176,6 +176,17 @@ def test_a_silence_is_reported_before_trading_resumes_and_completed_afterwards(j
     assert_same(silences(trade(187_000)), [(T0, T0 + 68_000)])
 
 
+def test_times_that_are_far_off_do_not_stop_the_watch_for_silences(job):
+    reports = job(silence_reports).deliver(trade(-T0 - 5), trade(0), trade(T0 * 999))
+    assert_same(current_silences(reports), [("AAA", -5, T0), ("AAA", T0, T0 * 1_000)])
+
+
+def test_removing_repeats_keeps_trades_whose_times_are_far_off(job):
+    trades = [trade(ms - T0, trade_id=1) for ms in (-5, 0, 2**62)]
+    unique = job(lambda records: windows.without_repeats(topic_trades(records)), TRADE_RECORDS)
+    assert_same(unique.deliver(*(record(offset, row) for offset, row in enumerate(trades * 2))), trades)
+
+
 def test_totals_revise_only_touched_symbols_and_count_any_late_trade(spark, tmp_path):
     totals = cumulative_metrics(stream_parquet(spark, str(tmp_path / "in"), TRADES))
     for delivery in ([trade(10**9, trade_id=1), trade(0, "BBB")], [trade(0, trade_id=2, price=3)]):

@@ -15,7 +15,7 @@ from tickloom.functions.epoch import MINUTE_MS, floor_to
 from tickloom.operators.metrics import STANDARD, timed
 from tickloom.operators.store import newest_rows
 from tickloom.schemas import BOOLEAN, LONG, STRING, schema_of
-from tickloom.streaming.windows import with_watermark
+from tickloom.streaming.windows import with_expiry
 
 SILENCE_REPORTS = schema_of(
     symbol=STRING, last_trade_ms=LONG, resumed_ms=LONG, is_withdrawn=BOOLEAN, revision=LONG
@@ -75,7 +75,7 @@ def silence_reports(trades: DataFrame, gap_ms: int = MINUTE_MS, delay_ms: int =
             yield pd.DataFrame([(*key, *report, revision) for report in reports], columns=names, dtype=object)
 
     return (
-        with_watermark(_activity_spans(trades, gap_ms), delay_ms)
+        with_expiry(_activity_spans(trades, gap_ms), delay_ms)
         .groupBy("symbol")
         .applyInPandasWithState(track, SILENCE_REPORTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )

@@ -14,6 +14,7 @@ from tickloom.operators.records import PLACE
 from tickloom.schemas import TRADES
 
 BURST_GAP_MS = 5_000
+_LAST_PANDAS_MS = 9 * 10**12
 
 # Without this, every trade of a symbol is sent to one task before sessions are formed.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -25,6 +26,15 @@ def with_watermark(trades: DataFrame, delay_ms: int = STANDARD.delay_ms) -> Data
     return stamped.withWatermark("ts", duration(delay_ms))
 
 
+def with_expiry(rows: DataFrame, delay_ms: int) -> DataFrame:
+    """A watermark that only expires state. Its ``ts`` is held to a safe range, so that no odd time is lost.
+
+    Spark takes anything up to the start of 1970 as late, and pandas has no timestamps after 2262.
+    """
+    held = F.least(F.greatest("event_time", F.lit(1)), F.lit(_LAST_PANDAS_MS))
+    return rows.withColumn("ts", F.timestamp_millis(held)).withWatermark("ts", duration(delay_ms))
+
+
 def _windowed(trades: DataFrame, windowing: Windowing, slide_ms: int, aggregates: list[Column]) -> DataFrame:
     window = F.window("ts", duration(windowing.size_ms), duration(slide_ms))
     rows = with_watermark(trades, windowing.delay_ms).groupBy("symbol", window).agg(*aggregates)
@@ -75,4 +85,4 @@ def without_repeats(records: DataFrame, memory_ms: int = HOUR_MS) -> DataFrame:
     # State keys are compared as bytes, and adding zero makes -0.0 the same as 0.0.
     amounts = {name: F.col(name) + 0.0 for name in ("price", "quantity")}
     keyed = records.select(*TRADES.names, place.alias("place")).withColumns(amounts)
-    return with_watermark(keyed, memory_ms).dropDuplicates().select(*TRADES.names)
+    return with_expiry(keyed, memory_ms).dropDuplicates().select(*TRADES.names)
