@@ -82,8 +82,8 @@ def test_archive_commands(run, spark, landed, tmp_path):
     land(tmp_path / "log", [record(0, trade(2, trade_id=3, price=7))], TRADE_RECORDS)
     run("load --trades @old --archive @archive --quarantine @q")
     run("backfill --frames @frames --frame-format text --archive @archive --quarantine @q")
-    run("candles --archive @archive --records @log --candles @candles")
-    run("merge --records @log --archive @archive --quarantine @q")
+    run("candles --archive @archive --topics @log --candles @candles")
+    run("merge --topics @log --archive @archive --quarantine @q")
     run("rebuild --archive @archive --store @store")
     run("republish --archive @archive --topics @topics")
     run("stream candles --topics @topics --start earliest --output @streamed --progress @p")

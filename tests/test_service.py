@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tests.support import T0, assert_same, forget_last_commit, frame_text, frames, land, record, trade, write_tables
+from tickloom.jobs.store_rebuild import rebuild_store
 from tickloom.operators.records import dead_letters, topic_trades
 from tickloom.operators.snapshots import typed_snapshots
 from tickloom.plans.store.queries import live_market_service
@@ -62,6 +63,23 @@ def test_the_newest_write_wins_and_null_clears(store, table):
     assert_same(store.fetch(keys), [("k", "a", "new"), ("k", "c", "")])
 
 
+def test_a_rebuild_replaces_and_clears_fields_in_either_store(store, table):
+    key = "AAA_volume_agg"
+    store.upsert(table([(1, 2 * T0, key, name, "9") for name in ("volume", "global_vwap", "x")], METRIC_WRITES), "w")
+    rebuild_store(table([trade(0, quantity=0)]), store)
+    expected = [("volume", "0.0"), ("trade_count", "0"), ("event_time", str(T0)), ("x", "9")]
+    assert_same(store.fetch(table([(key,)], schema_of(metric_key=STRING))).drop("metric_key"), expected)
+
+
+def test_a_family_needs_a_time_and_a_name_of_its_own(spark, tmp_path):
+    store, topics = MetricStore(spark, str(tmp_path / "store")), FileTopics(str(tmp_path / "topics"))
+    for name, column, complaint in (("top", "top", "needs a symbol"), ("candles", "event_time", "Two queries")):
+        family = {name: f"SELECT symbol, max(event_time) AS {column} FROM {{trades}} GROUP BY symbol"}
+        with pytest.raises(ValueError, match=complaint), Streams(spark, str(tmp_path / name)) as streams:
+            start_metrics(streams, topics, store, str(tmp_path / "bad"), sql_families=family)
+        assert not spark.streams.active
+
+
 def test_the_live_service_updates_the_board_as_frames_land(spark, table, store, tmp_path):
     topics = FileTopics(str(tmp_path / "topics"))
     keys = table([("AAA_volume_agg",)], schema_of(metric_key=STRING))

@@ -11,9 +11,12 @@ from tickloom.jobs import archive as archiving
 from tickloom.jobs import candle_table
 from tickloom.jobs.quarantine import Quarantine
 from tickloom.jobs.store_rebuild import load_store, rebuild_store
+from tickloom.plans.metrics.queries import cumulative_metrics
+from tickloom.plans.streams.queries import minute_candles_stream
 from tickloom.schemas import LONG, METRIC_WRITES, RAW_FRAMES, STRING, TRADE_RECORDS, TRADES, schema_of
 from tickloom.sources.files import Files
 from tickloom.sources.metric_store import MetricStore
+from tickloom.sources.tables import open_archive, table_path
 from tickloom.sources.versioned import VersionedTable
 from tickloom.workspace import shared_dir
 
@@ -22,7 +25,7 @@ SCHEMA = schema_of(value=LONG, part=STRING)
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    return archiving.open_archive(spark, str(tmp_path / "archive"))
+    return open_archive(spark, str(tmp_path / "archive"))
 
 
 @pytest.fixture
@@ -135,6 +138,14 @@ def test_a_merge_removes_the_copies_of_an_id_from_every_hour(table, archive, qua
     assert len(files_before & set(archive.read().inputFiles())) == 1
 
 
+def test_queries_read_a_maintained_archive_without_its_superseded_files(spark, table, quarantine, tmp_path):
+    archive = open_archive(spark, table_path(tmp_path, "trades"))
+    for quantity in (100, 2):
+        archiving.load_trades(table([trade(0, quantity=quantity), trade(63_000)]), archive, quarantine)
+    assert_same(cumulative_metrics(spark, str(tmp_path)).select("volume"), [(3.0,)])
+    assert_same(minute_candles_stream(spark, str(tmp_path)).select("volume_1m_tumble"), [(2.0,)])
+
+
 def test_an_old_id_that_is_sent_again_does_not_draw_in_the_ids_after_it(table):
     archived = table([trade(0, trade_id=n * 10**6) for n in range(-1, 9)] + [trade(0, "BBB", 0), trade(0)])
     incoming = table([trade(0, trade_id=-(10**6)), trade(0, trade_id=8 * 10**6 + 1), trade(1)])

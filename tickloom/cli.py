@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Run ``python -m tickloom --help``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -14,17 +15,17 @@ from tickloom.jobs.screen_table import write_screens
 from tickloom.jobs.store_rebuild import rebuild_store
 from tickloom.operators.clocks import clock_offsets
 from tickloom.operators.metrics import STANDARD, Windowing
-from tickloom.operators.records import decode_records, encode_trades, on_topic, topic_trades, valid_records
+from tickloom.operators.records import decode_records, encode_trades, valid_records
 from tickloom.operators.snapshots import typed_snapshots, with_metric_labels
 from tickloom.operators.store import key_of_symbol
 from tickloom.plans.catalog import all_queries
 from tickloom.schemas import CLOCK_PROBES, METRIC_WRITES, POLLS, TRADE_TOPIC, TRADES
 from tickloom.session import build_session, disk_state
-from tickloom.sources.hash_store import redis_store
+from tickloom.sources.hash_store import HashStore, redis_store
 from tickloom.sources.landing import frames_from_records, read_frames, stream_frames
 from tickloom.sources.metric_store import MetricStore
-from tickloom.sources.tables import read_table, stream_parquet
-from tickloom.sources.topics import FileTopics, Position, Topics, open_topics
+from tickloom.sources.tables import open_archive, read_table, stream_parquet
+from tickloom.sources.topics import Position, Topics, open_topics
 from tickloom.streaming import service, windows
 from tickloom.streaming.alerts import start_price_alerts
 from tickloom.streaming.feed import start_feed_states
@@ -72,14 +73,13 @@ ARGUMENTS: dict[str, dict] = {
     "--topic": {"default": TRADE_TOPIC, "help": "name of the trade topic"},
     "--pattern": {"default": TRADE_TOPIC, "help": "regular expression for whole topic names"},
     "--start": {"type": _position, "default": "latest", "help": "earliest, latest (default) or epoch milliseconds"},
-    "--records": _required("Parquet export of the broker's log"),
     "--trades": _required("Parquet table of trades"),
     "--writes": _required("folder where metric writes land"),
     "--polls": _required("folder of polls"),
     "--probes": _required("Parquet table of clock probes"),
     "--archive": _required("folder of the trade archive"),
     "--candles": _required("folder of the candle table"),
-    "--store": _required("folder of the metric store; streams and readers also take redis://host:port"),
+    "--store": _required("folder of the metric store; all but upsert and compact also take redis://host:port"),
     "--writer": {"default": service.STREAM_WRITER, "help": "the part of the store that this job owns"},
     "--quarantine": _required("folder for input that cannot be used"),
     "--decoded": {"help": "folder to decode the topic into once, which suits a large backlog"},
@@ -123,7 +123,7 @@ def _windowing(args: Namespace) -> Windowing:
     return Windowing(args.size_ms, args.slide_ms, args.delay_ms)
 
 
-def _store(spark: SparkSession, args: Namespace) -> service.Store:
+def _store(spark: SparkSession, args: Namespace) -> MetricStore | HashStore:
     is_redis = args.store.startswith(("redis://", "rediss://"))
     return redis_store(args.store) if is_redis else MetricStore(spark, args.store)
 
@@ -139,7 +139,7 @@ def _trade_stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _archived(spark: SparkSession, args: Namespace) -> DataFrame:
-    table = archive.open_archive(spark, args.archive)
+    table = open_archive(spark, args.archive)
     if not table.exists():
         raise SystemExit(f"There is no archive at {args.archive}; 'backfill' and 'load' make one.")
     return table.read()
@@ -197,7 +197,6 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     rows = STREAM_OUTPUTS[args.table](_trade_stream(spark, args), _windowing(args))
     with _streams(spark, args) as streams:
         streams.append(args.table, rows, args.output, windows.MERGE_SESSIONS_EARLY)
-    print(f"Dropped as late: {streams.dropped_as_late()}")
 
 
 @command("alerts", *SUBSCRIPTION, "--tolerance", "--output", *STREAMING, *WINDOWING)
@@ -258,8 +257,8 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
 
 @command("rebuild", "--archive", "--store", *WINDOWING)
 def run_rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the 14 metrics from the archive into a Parquet store."""
-    rebuild_store(_archived(spark, args), MetricStore(spark, args.store), _windowing(args))
+    """Recompute the 14 metrics from the archive into a store."""
+    rebuild_store(_archived(spark, args), _store(spark, args), _windowing(args))
 
 
 @command("backfill", "--frames", "--frame-format", "--archive", "--quarantine")
@@ -268,21 +267,21 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     if args.frame_format == "topic":
         raise SystemExit("A backfill reads files; use 'ingest' for frames on a topic.")
     frames = read_frames(spark, args.frames, args.frame_format)
-    archive.backfill(frames, archive.open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
+    archive.backfill(frames, open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
 
 
 @command("load", "--trades", "--archive", "--quarantine")
 def run_load(spark: SparkSession, args: Namespace) -> None:
     """Load a table of trades into the archive, replacing the hours it covers."""
     trades = spark.read.schema(TRADES).parquet(args.trades)
-    archive.load_trades(trades, archive.open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
+    archive.load_trades(trades, open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
 
 
-@command("merge", "--records", "--topic", "--archive", "--quarantine")
+@command("merge", *TOPICS, "--pattern", "--archive", "--quarantine")
 def run_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the topic's trades into the archive."""
-    records = on_topic(FileTopics(args.records).read(spark), args.topic)
-    archive.merge_records(records, archive.open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
+    records = _topics(args).read(spark, args.pattern)
+    archive.merge_records(records, open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
 
 
 @command("republish", "--archive", *TOPICS, "--topic")
@@ -291,13 +290,14 @@ def run_republish(spark: SparkSession, args: Namespace) -> None:
     _topics(args).publish(encode_trades(_archived(spark, args), args.topic))
 
 
-@command("candles", "--archive", "--records", "--candles")
+@command("candles", "--archive", *TOPICS, "--pattern", "--candles")
 def run_candles(spark: SparkSession, args: Namespace) -> None:
     """Refresh the candle table with the topic's trades, first building it from the archive if need be."""
     archived, table = _archived(spark, args), candle_table.open_candle_table(spark, args.candles)
     if not table.exists():
         candle_table.build_candles(archived, table)
-    candle_table.refresh_candles(archived, topic_trades(FileTopics(args.records).read(spark)), table)
+    recent = valid_records(decode_records(_topics(args).read(spark, args.pattern)))
+    candle_table.refresh_candles(archived, recent, table)
 
 
 def _summary(function: Callable) -> str:
@@ -323,5 +323,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.command == "describe":
         print(inspect.getdoc(all_queries()[args.name]))
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tickloom").setLevel(logging.INFO)
         handler, _ = COMMANDS[args.command]
         handler(spark or build_session(f"tickloom-{args.command}", dict(args.conf)), args)

@@ -1,21 +1,20 @@
 """The trade archive: trades in folders by the UTC date and hour of their event time."""
 
+import logging
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import HOUR_MS, floor_to, utc_date, utc_hour
 from tickloom.jobs.quarantine import Quarantine
 from tickloom.operators.frames import accepted_trades
-from tickloom.schemas import DATE, INT, STRING, TRADES, schema_of
+from tickloom.schemas import ARCHIVE, ARCHIVE_HOUR, TRADES
 from tickloom.sources.versioned import VersionedTable
 from tickloom.workspace import materialize
 
-HOUR = ("trade_date", "trade_hour")
-# ``merge_action`` says what the merge that wrote a row did. It is null for a row that was loaded.
-ARCHIVE = schema_of(TRADES, merge_action=STRING, trade_date=DATE, trade_hour=INT)
+log = logging.getLogger(__name__)
 
 # Of several rows for one trade, the greatest in this order is the true one.
 VERSION_ORDER = ("event_time", "price", "quantity", "trade_time", "is_buyer_maker")
@@ -23,10 +22,6 @@ _IDENTITY = ("trade_id", "symbol", "content")
 _ID_RANGE_BITS = 16
 
 
-def open_archive(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ARCHIVE, HOUR)
-
-
 def _with_hour(trades: DataFrame) -> DataFrame:
     return trades.withColumns({"trade_date": utc_date("event_time"), "trade_hour": utc_hour("event_time")})
 
@@ -43,7 +38,7 @@ def _laid_out(trades: DataFrame) -> DataFrame:
     if "merge_action" not in trades.columns:
         trades = trades.withColumn("merge_action", F.lit(None).cast("string"))
     quarters = trades.withColumn("quarter_ms", floor_to("event_time", HOUR_MS // 4)).hint("rebalance", "quarter_ms")
-    return _with_hour(quarters).select(*ARCHIVE.names).sortWithinPartitions(*HOUR, "symbol", "event_time")
+    return _with_hour(quarters).select(*ARCHIVE.names).sortWithinPartitions(*ARCHIVE_HOUR, "symbol", "event_time")
 
 
 def _identified(trades: DataFrame, *others: str) -> DataFrame:
@@ -118,6 +113,7 @@ def merge_records(records: DataFrame, archive: VersionedTable, quarantine: Quara
     )
     superseded = _match(rivals, changes.where("archived_rows > 0"), "left_semi")
     hours = _hours_of(changes.select("version.event_time").union(superseded.select("version.event_time")))
+    log.info("The merge changes %d hours of %s.", len(hours), archive.path)
     if not hours:
         return
 
@@ -129,7 +125,7 @@ def merge_records(records: DataFrame, archive: VersionedTable, quarantine: Quara
 
 def hourly_inventory(archived: DataFrame) -> DataFrame:
     """What the archive holds per hour and symbol."""
-    return archived.groupBy(*HOUR, "symbol").agg(
+    return archived.groupBy(*ARCHIVE_HOUR, "symbol").agg(
         F.count("*").alias("trade_rows"),
         F.count("trade_id").alias("trade_count"),
         F.sum("quantity").alias("volume"),

@@ -1,5 +1,7 @@
 """A stored table of one-minute candles, in folders by UTC date, kept up to date with the topic."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tickloom.schemas import DATE, DOUBLE, LONG, STRING, TRADES, schema_of
 from tickloom.sources.versioned import VersionedTable
 from tickloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CANDLE_KEY = ["symbol", "window_end_ms"]
 CANDLE_TABLE = schema_of(
     symbol=STRING,
@@ -52,6 +56,7 @@ def refresh_candles(archived: DataFrame, recent: DataFrame, table: VersionedTabl
     recent = materialize(timed(recent).select(*TRADES.names), "recent-trades")
     minute, day = floor_to("event_time", MINUTE_MS), utc_date("event_time")
     days = recent.groupBy(day.cast("string")).agg(F.min(minute), F.max(minute) + MINUTE_MS).collect()
+    log.info("The refresh covers %d dates of %s.", len(days), table.path)
     if not days:
         return
     dates, starts, ends = zip(*days)

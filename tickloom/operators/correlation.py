@@ -6,6 +6,7 @@ and only sums, one row per pair and span of days, are shuffled.
 """
 
 from math import ceil
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -33,38 +34,44 @@ _PAIR_SUMS = schema_of(
 def _pair_sums(series: DataFrame, tiles: int) -> DataFrame:
     """Sums over the common minutes of each pair and span. ``x_constant`` is x's return if it has only one."""
 
-    def spread(rows: pd.DataFrame, minutes: np.ndarray) -> np.ndarray:
-        """Three matrices of symbols by minutes: presence, return, and the return's rank in its row."""
-        layers = np.zeros((3, len(rows), len(minutes)))
-        for row, (own_minutes, returns) in enumerate(zip(rows["minutes"], rows["returns"])):
-            ranks = np.unique(returns, return_inverse=True)[1]
-            layers[:, row, np.searchsorted(minutes, own_minutes)] = np.ones(len(returns)), returns, ranks
-        return layers
+    def as_tile(rows: pd.DataFrame, minutes: np.ndarray) -> SimpleNamespace:
+        """Matrices with a row per symbol: by minute, and in ``by_rank`` its distinct returns in order."""
+        present, returns, ranks, by_rank = np.zeros((4, len(rows), len(minutes)))
+        for row, (own_minutes, own_returns) in enumerate(zip(rows["minutes"], rows["returns"])):
+            columns = np.searchsorted(minutes, own_minutes)
+            distinct, own_ranks = np.unique(own_returns, return_inverse=True)
+            present[row, columns], returns[row, columns], ranks[row, columns] = 1, own_returns, own_ranks
+            by_rank[row, : len(distinct)] = distinct
+        symbols = rows["symbol"].to_numpy()
+        return SimpleNamespace(symbols=symbols, present=present, returns=returns, ranks=ranks, by_rank=by_rank)
+
+    def side_sums(side: str, own: SimpleNamespace, other: SimpleNamespace, pairs: tuple, n: np.ndarray) -> dict:
+        """The columns for one side of ``pairs``, which have ``n`` minutes in common."""
+
+        def common_sum(matrix: np.ndarray) -> np.ndarray:
+            return (matrix @ other.present.T)[pairs]
+
+        # Ranks are whole numbers, so their variance is exactly zero when the returns are all equal.
+        rank_sum = common_sum(own.ranks)
+        is_constant = n * common_sum(own.ranks**2) == rank_sum**2
+        only_return = own.by_rank[pairs[0], (rank_sum // n).astype("int64")]
+        return {
+            f"{side}_symbol": own.symbols[pairs[0]],
+            f"{side}_constant": np.where(is_constant, only_return, np.nan),
+            side: common_sum(own.returns),
+            side + side: common_sum(own.returns**2),
+        }
 
     def multiply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, x_tile, y_tile = key
         rows = rows.sort_values("symbol")
-        sides = {"x": rows[rows["tile"] == x_tile], "y": rows[rows["tile"] == y_tile]}
         minutes = np.unique(np.concatenate(rows["minutes"].to_list()))
-        x, y = spread(sides["x"], minutes), spread(sides["y"], minutes)
-        common = x[0] @ y[0].T
+        x, y = (as_tile(rows[rows["tile"] == tile], minutes) for tile in (x_tile, y_tile))
+        common = x.present @ y.present.T
         i, j = np.nonzero(np.triu(common, 1) if x_tile == y_tile else common)
         n = common[i, j]
-        sums = {"n": n.astype("int64"), "xy": (x[1] @ y[1].T)[i, j]}
-        for name, (_, returns, ranks), present, pairs in (("x", x, y[0], (i, j)), ("y", y, x[0], (j, i))):
-            total, squares, rank_total, rank_squares = (
-                (layer @ present.T)[pairs] for layer in (returns, returns**2, ranks, ranks**2)
-            )
-            # Ranks are whole numbers, so their variance is exactly zero when the returns are all equal.
-            is_constant = n * rank_squares == rank_total**2
-            by_rank = np.zeros_like(returns)
-            for row, values in enumerate(map(np.unique, sides[name]["returns"])):
-                by_rank[row, : len(values)] = values
-            constant = by_rank[pairs[0], (rank_total // n).astype("int64")]
-            sums[f"{name}_symbol"] = sides[name]["symbol"].to_numpy()[pairs[0]]
-            sums[f"{name}_constant"] = np.where(is_constant, constant, np.nan)
-            sums[name], sums[name * 2] = total, squares
-        return pd.DataFrame(sums)
+        joint = {"n": n.astype("int64"), "xy": (x.returns @ y.returns.T)[i, j]}
+        return pd.DataFrame(joint | side_sums("x", x, y, (i, j), n) | side_sums("y", y, x, (j, i), n))
 
     return (
         series.withColumn("tile", F.pmod(F.hash("symbol"), F.lit(tiles)))

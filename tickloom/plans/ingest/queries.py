@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.archive import backfill, hourly_inventory, load_trades, merge_records, open_archive
+from tickloom.jobs.archive import backfill, hourly_inventory, load_trades, merge_records
 from tickloom.jobs.quarantine import Quarantine
 from tickloom.operators.frames import accepted_trades, parse_frames
 from tickloom.operators.records import dead_letters, decode_records, encode_trades, on_topic, rejected_records
 from tickloom.schemas import TRADES
-from tickloom.sources.tables import read_messages, read_table
+from tickloom.sources.tables import open_archive, read_messages, read_table
 from tickloom.sources.topics import FileTopics
 from tickloom.streaming.replay import Replay
 from tickloom.streaming.service import start_ingest

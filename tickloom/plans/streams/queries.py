@@ -129,7 +129,7 @@ def late_trades_stream(spark: SparkSession, data_dir: str, deliveries: int = 8)
         with replay.streams() as streams:
             streams.append("windows", counts, replay.path("windows"))
         dropped += streams.dropped_as_late()
-    log.log(logging.WARNING if dropped else logging.INFO, "Dropped %d updates to closed windows as late.", dropped)
+    log.log(logging.WARNING if dropped else logging.INFO, "Dropped %d late updates in all.", dropped)
     return spark.read.schema(counts.schema).parquet(replay.path("windows"))
 
 

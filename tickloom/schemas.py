@@ -50,6 +50,10 @@ POLLS = schema_of(poll_id=LONG, observer_id=LONG, symbol=STRING, poll_ms=LONG, l
 CLOCK_PROBES = schema_of(probe_id=LONG, observer_id=LONG, start_ms=LONG, end_ms=LONG, server_ms=LONG)
 MARKETS = schema_of(symbol=STRING, base_asset=STRING, quote_asset=STRING, tick_size=DOUBLE)
 
+# ``merge_action`` says what the merge that wrote a row did. It is null for a row that was loaded.
+ARCHIVE = schema_of(TRADES, merge_action=STRING, trade_date=DATE, trade_hour=INT)
+ARCHIVE_HOUR = ("trade_date", "trade_hour")
+
 REJECTED_FRAMES = schema_of(RAW_FRAMES, reason=STRING)
 REJECTED_RECORDS = schema_of(TRADE_RECORDS, reason=STRING)
 

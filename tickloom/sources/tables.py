@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from tickloom import schemas
 from tickloom.functions.epoch import floor_to
 from tickloom.sources.files import Files
+from tickloom.sources.versioned import VersionedTable
 
 TABLES = {
     "raw_frames": schemas.RAW_FRAMES,
@@ -31,9 +32,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def open_archive(spark: SparkSession, path: str) -> VersionedTable:
+    """The trade archive at ``path``, which the jobs in :mod:`tickloom.jobs.archive` maintain."""
+    return VersionedTable(spark, path, schemas.ARCHIVE, schemas.ARCHIVE_HOUR)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of :data:`TABLES`, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One of :data:`TABLES`, with its declared schema. ``trades`` may be plain Parquet or an archive."""
+    path = table_path(data_dir, name)
+    if name == "trades" and (archive := open_archive(spark, path)).exists():
+        return archive.read().select(*schemas.TRADES.names)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -52,6 +52,10 @@ class KafkaTopics:
     def producer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options}
 
+    def read(self, spark: SparkSession, pattern: str = ".*") -> DataFrame:
+        """All records that the broker still holds of the topics whose whole name matches."""
+        return from_kafka(spark.read.format("kafka").options(**self.consumer_options(pattern, "earliest")).load())
+
     def subscribe(self, spark: SparkSession, pattern: str, start: Position, progress_dir: str) -> DataFrame:
         """A stream of the topics whose whole name matches. Spark saves the start with each query."""
         messages = spark.readStream.format("kafka").options(**self.consumer_options(pattern, start)).load()
@@ -92,14 +96,15 @@ class FileTopics:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records published so far."""
-        return _placed(spark.read.schema(TRADE_RECORDS).options(**self.options).parquet(self.path))
+    def read(self, spark: SparkSession, pattern: str = ".*") -> DataFrame:
+        """All records published so far to the topics whose whole name matches."""
+        records = spark.read.schema(TRADE_RECORDS).options(**self.options).parquet(self.path)
+        return _placed(records).where(_topic_matches(pattern))
 
     def subscribe(self, spark: SparkSession, pattern: str, start: Position, progress_dir: str) -> DataFrame:
         """A stream of the topics whose whole name matches, including partitions that appear later."""
-        records = spread(_placed(stream_parquet(spark, self.path, TRADE_RECORDS, **self.options)), self.path)
-        records = records.where(F.col("topic").rlike(rf"\A(?:{pattern})\z"))
+        records = _placed(stream_parquet(spark, self.path, TRADE_RECORDS, **self.options))
+        records = spread(records, self.path).where(_topic_matches(pattern))
         after_ms = self._end_at_first_start(spark, progress_dir) if start == "latest" else start
         return records.where(F.col("append_ms") > after_ms) if isinstance(after_ms, int) else records
 
@@ -117,6 +122,10 @@ class FileTopics:
         return saved.read().first().after_ms
 
 
+def _topic_matches(pattern: str) -> Column:
+    return F.col("topic").rlike(rf"\A(?s:{pattern})\z")
+
+
 def _placed(records: DataFrame) -> DataFrame:
     """Give records that no broker has numbered a place in the log: their file, and their row in it."""
     return records.withColumns(

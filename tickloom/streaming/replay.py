@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from tickloom.session import LOCAL_CHECKPOINTS, disk_state
 from tickloom.sources.files import Files
-from tickloom.sources.tables import MESSAGE_TABLES, TABLES, read_table, spread, stream_parquet, table_path, tasks_for
+from tickloom.sources.tables import (
+    MESSAGE_TABLES,
+    TABLES,
+    open_archive,
+    read_table,
+    spread,
+    stream_parquet,
+    table_path,
+    tasks_for,
+)
 from tickloom.streaming.runner import Streams
 from tickloom.workspace import new_work_dir
 
@@ -80,7 +89,8 @@ class Replay:
         cluster and not on the length of the history.
         """
         count = max(at_least, ceil(self._bytes / (self._tasks * _BYTES_PER_TASK)))
-        if count == 1:
+        # An archive's folder also holds superseded files, so it cannot be streamed where it is.
+        if count == 1 and not open_archive(self.spark, self.source).exists():
             yield self.at_once()
             return
         rows = self.rows if rows is None else rows

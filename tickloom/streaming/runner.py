@@ -1,5 +1,7 @@
 """Starting, watching and stopping the queries of a streaming job together."""
 
+import logging
+import time
 import uuid
 from collections.abc import Mapping
 from types import TracebackType
@@ -9,6 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.session import using_settings
 
+log = logging.getLogger(__name__)
+
+# Spark remembers only a query's last hundred batches, so their losses must be collected in time.
+_REPORT_EVERY_SEC = 15
+
 
 class Streams:
     """A group of streaming queries, each with its progress and state in a folder below ``progress_dir``.
@@ -30,6 +37,8 @@ class Streams:
         self.interval = interval
         self.settings = dict(settings or {})
         self.queries: dict[str, StreamingQuery] = {}
+        self._reported_batch: dict[str, int] = {}
+        self._dropped = 0
 
     def start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         """Start ``writer``. Settings apply to this query alone, and leave the session as it was."""
@@ -55,19 +64,31 @@ class Streams:
             self.queries[name].processAllAvailable()
 
     def wait(self) -> None:
-        """Block until all queries have ended, and raise as soon as one has failed."""
-        running = list(self.queries.values())
+        """Block until all queries have ended, and raise as soon as one has failed. Losses are logged."""
+        running, report_at = list(self.queries.values()), time.monotonic() + _REPORT_EVERY_SEC
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            if not running or time.monotonic() >= report_at:
+                self._report_losses()
+                report_at = time.monotonic() + _REPORT_EVERY_SEC
 
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()
 
     def dropped_as_late(self) -> int:
-        """How many updates to state the recent batches dropped because the watermark had passed them."""
-        batches = (batch for query in self.queries.values() for batch in query.recentProgress)
-        return sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+        """How many updates to state the queries have dropped because the watermark had passed them."""
+        self._report_losses()
+        return self._dropped
+
+    def _report_losses(self) -> None:
+        for name, query in self.queries.items():
+            for batch in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if dropped and batch.batchId > self._reported_batch.get(name, -1):
+                    log.warning("Batch %d of %s dropped %d updates as late.", batch.batchId, name, dropped)
+                    self._reported_batch[name] = batch.batchId
+                    self._dropped += dropped
 
     def __enter__(self) -> "Streams":
         return self
