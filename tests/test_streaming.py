@@ -15,13 +15,14 @@ from tickloom.plans.catalog import duckdb_sql
 from tickloom.plans.streams.queries import trade_dedup_stream
 from tickloom.schemas import CLOCK_PROBES, LONG, POLLS, STRING, TRADE_RECORDS, TRADE_TOPIC, TRADES, schema_of
 from tickloom.session import disk_state
-from tickloom.sources.tables import stream_parquet, table_path
+from tickloom.sources.files import Files
+from tickloom.sources.tables import read_table, stream_parquet, table_path
 from tickloom.sources.topics import FileTopics
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import windows
 from tickloom.streaming.alerts import start_price_alerts
 from tickloom.streaming.feed import start_feed_states
-from tickloom.streaming.replay import Replay
+from tickloom.streaming.replay import INBOX_OPTIONS, Replay
 from tickloom.streaming.revisions import RevisionTable, start_revisions
 from tickloom.streaming.runner import Streams
 from tickloom.streaming.silences import current_silences, silence_reports
@@ -76,6 +77,28 @@ def test_a_large_table_is_replayed_in_several_deliveries(spark, awkward_dir, mon
     assert_same(unique, run_sql(duckdb_sql("trade_dedup_stream"), awkward_dir))
 
 
+def test_many_deliveries_hold_every_row_once_in_a_file_each(spark, awkward_dir, tmp_path):
+    trades = read_table(spark, awkward_dir, "trades")
+    trades.repartition(4).write.parquet(table_path(tmp_path, "trades"))
+    replay = Replay(spark, str(tmp_path), "trades")
+    assert len(list(replay.in_order_of("event_time", at_least=10))) == 10
+    delivered = spark.read.options(**INBOX_OPTIONS).parquet(replay.inbox)
+    assert len(delivered.inputFiles()) == 10
+    assert_same(delivered, trades)
+
+
+def test_a_table_of_several_files_is_replayed_where_it_is_if_order_does_not_matter(spark, tmp_path):
+    for quantity in (1, 2, 4):
+        land(Path(table_path(tmp_path, "trades")), [trade(-quantity, quantity=quantity)], TRADES)
+    replay = Replay(spark, str(tmp_path), "trades")
+    for trades in replay.in_any_order("event_time"):
+        with replay.streams() as streams:
+            totals = start_revisions(streams, "totals", cumulative_metrics(trades), ["symbol"], replay.path("out"))
+    assert totals.table.read().count() == 2
+    assert_same(totals.read().select("volume"), [(7.0,)])
+    assert not Files(spark, replay.inbox).exists(replay.inbox)
+
+
 def test_a_candle_is_emitted_once_when_the_watermark_reaches_its_end(job, tmp_path):
     candles = job(lambda trades: windows.candles(trades).select("open_1m", "close_1m", "volume_1m_tumble"))
     assert candles.deliver(trade(10_000, price=5), trade(62_999)).isEmpty()

@@ -111,7 +111,7 @@ def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "metric_writes")
     store = MetricStore(spark, replay.path("store"))
-    for writes in replay.in_order_of("write_id", at_least=2):
+    for writes in replay.in_any_order("write_id"):
         with replay.streams() as streams:
             start_upserts(streams, writes, store)
     store.compact(STREAM_WRITER)

@@ -1,6 +1,6 @@
 """Queries that replay a table through a streaming job and return what the job wrote.
 
-Where a table comes in several deliveries, the job is stopped after each and restarted from its saved
+Where a table is cut into deliveries, the job is stopped after each and restarted from its saved
 progress for the next.
 """
 
@@ -48,7 +48,7 @@ def cumulative_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Totals never expire, so a trade counts however late it is, and the result is that of ``cumulative_metrics``.
     """
     replay = Replay(spark, data_dir, "trades")
-    for trades in replay.in_order_of("event_time", at_least=2):
+    for trades in replay.in_any_order("event_time"):
         with replay.streams() as streams:
             totals = start_revisions(streams, "totals", cumulative_metrics(trades), ["symbol"], replay.path("totals"))
     return totals.read()

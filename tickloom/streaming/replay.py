@@ -24,6 +24,8 @@ from tickloom.workspace import new_work_dir
 # Compressed input per task and delivery, and the most for which a task's state is kept on the heap.
 _BYTES_PER_TASK = 64 << 20
 _HEAP_BYTES_PER_TASK = 2 << 20
+# Without a shuffle, every task may write a file for every delivery, which is fine for only so many.
+_FEW_DELIVERIES = 8
 
 # Counting the rows of state on disk costs a look-up per write, and nobody watches that number in a replay.
 _UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
@@ -62,9 +64,9 @@ class Replay:
             settings |= disk_state(self.spark) | _UNCOUNTED_STATE
         return Streams(self.spark, self.path("progress"), interval, settings)
 
-    def at_once(self) -> DataFrame:
+    def at_once(self, **options: str) -> DataFrame:
         """The whole table as a stream, read where it is."""
-        return self._for_parsing(stream_parquet(self.spark, self.source, self.schema))
+        return self._for_parsing(stream_parquet(self.spark, self.source, self.schema, **options))
 
     def stage(self, delivery: Column, rows: DataFrame | None = None) -> DataFrame:
         """Sort the table into numbered deliveries, and return the stream of the inbox they will reach.
@@ -88,17 +90,37 @@ class Replay:
         A large table gets more deliveries, so that the state held at once depends on the size of the
         cluster and not on the length of the history.
         """
-        count = max(at_least, ceil(self._bytes / (self._tasks * _BYTES_PER_TASK)))
-        # An archive's folder also holds superseded files, so it cannot be streamed where it is.
-        if count == 1 and not open_archive(self.spark, self.source).exists():
+        count = self._deliveries(at_least)
+        if count == 1 and self._streams_in_place():
             yield self.at_once()
             return
         rows = self.rows if rows is None else rows
-        stream = self.stage(equal_ranges(rows, time, count), rows)
+        numbered = rows.withColumn("delivery", equal_ranges(rows, time, count))
+        if count > _FEW_DELIVERIES:
+            numbered = numbered.hint("rebalance", "delivery")
+        stream = self.stage(F.col("delivery"), numbered)
         for number in range(count):
             self.deliver(number)
             yield stream
 
+    def in_any_order(self, time: str) -> Iterator[DataFrame]:
+        """Like :meth:`in_order_of` with at least two deliveries, for a job to which order does not matter.
+
+        A table of several files is not copied: one run of the job takes them a share at a time.
+        """
+        files = len(self.rows.inputFiles())
+        if files > 1 and self._streams_in_place():
+            yield self.at_once(maxFilesPerTrigger=str(ceil(files / self._deliveries(at_least=2))))
+        else:
+            yield from self.in_order_of(time, at_least=2)
+
+    def _deliveries(self, at_least: int) -> int:
+        return max(at_least, ceil(self._bytes / (self._tasks * _BYTES_PER_TASK)))
+
+    def _streams_in_place(self) -> bool:
+        """False for an archive, whose folder also holds superseded files."""
+        return not open_archive(self.spark, self.source).exists()
+
     def _for_parsing(self, rows: DataFrame) -> DataFrame:
         return spread(rows, self.source) if self._holds_messages else rows
 

@@ -83,6 +83,9 @@ class Streams:
 
     def _report_losses(self) -> None:
         for name, query in self.queries.items():
+            last = query.lastProgress
+            if last is None or "watermark" not in last.eventTime:
+                continue
             for batch in query.recentProgress:
                 dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
                 if dropped and batch.batchId > self._reported_batch.get(name, -1):
