@@ -70,6 +70,6 @@ def test_a_low_before_a_high_is_no_drawdown(table):
     assert_same(execution.max_drawdown(table(rows)), expected)
 
 
-def test_narrowing_crowded_minutes_to_milliseconds_finds_the_same_drawdown(spark, awkward_dir):
+def test_cutting_crowded_minutes_into_blocks_finds_the_same_drawdown(spark, awkward_dir):
     found = execution.max_drawdown(read_table(spark, awkward_dir, "trades"), rows_per_block=1)
     assert_same(found, run_sql(duckdb_sql("max_drawdown"), awkward_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.epoch import HOUR_MS, MINUTE_MS, floor_to
 from tickloom.functions.prices import TRADE_ORDER, last_trade, notional, pooled_mean, pooled_stddev, vwap
 from tickloom.operators.metrics import STANDARD, Windowing, priced, sliding_metrics, timed
-from tickloom.operators.ordered import ROWS_PER_BLOCK, as_of_join, with_running
+from tickloom.operators.ordered import ROWS_PER_BLOCK, as_of_join, distinct_in_blocks, with_running
 from tickloom.workspace import materialize
 
 
@@ -72,54 +72,43 @@ def _summit() -> Column:
     return F.struct("price", (-F.col("event_time")).alias("negated_ms"))
 
 
-def _deepest_blocks(rows: DataFrame, size_ms: int) -> DataFrame:
-    """Cut each block of ``rows`` into shorter ones, and keep those in which its deepest fall could end.
+def _deepest_minutes(trades: DataFrame) -> DataFrame:
+    """The minutes in which a symbol's deepest fall could end, each with the ``earlier_peak`` before it.
 
-    The high and the low of a block, and the peak before it, bound the deepest fall that ends there.
+    The high and the low of a minute, and that peak, bound the deepest fall that ends there.
     """
-    siblings = Window.partitionBy("symbol", "parent_ms")
-    earlier = siblings.orderBy("block_ms").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = Window.partitionBy("symbol").orderBy("minute_ms")
+    earlier = minutes.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = minutes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def fall_from(price: str) -> Column:
-        """The fall to the block's low from ``price`` or an earlier peak. Of equal ones, the first is greatest."""
+        """The fall to the minute's low from ``price`` or an earlier peak. Of equal ones, the first is greatest."""
         depth = _fall(F.col("low"), F.greatest("earlier_peak.price", price))
-        return F.struct(depth.alias("depth"), (-F.col("block_ms")).alias("negated_ms"))
+        return F.struct(depth.alias("depth"), (-F.col("minute_ms")).alias("negated_ms"))
 
     return (
-        rows.groupBy("symbol", F.col("block_ms").alias("parent_ms"), floor_to("event_time", size_ms).alias("block_ms"))
-        .agg(
-            F.max(_summit()).alias("high"),
-            F.min("price").alias("low"),
-            F.max("earlier_peak").alias("earlier_peak"),
-            F.count("*").alias("trade_rows"),
-        )
-        .withColumn("earlier_peak", F.greatest("earlier_peak", F.max("high").over(earlier)))
-        .withColumn("certain_fall", F.max(fall_from("low")).over(siblings))
+        trades.groupBy("symbol", "minute_ms")
+        .agg(F.max(_summit()).alias("high"), F.min("price").alias("low"))
+        .withColumn("earlier_peak", F.max("high").over(earlier))
+        .withColumn("certain_fall", F.max(fall_from("low")).over(everywhere))
         .where(fall_from("high.price") >= F.col("certain_fall"))
-        .select("symbol", "block_ms", "earlier_peak", "trade_rows")
+        .select("symbol", "minute_ms", "earlier_peak")
     )
 
 
 def max_drawdown(trades: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak; the first one where several are equally deep.
 
-    The search is narrowed to the minutes that could hold it and, if one of those has more than
-    ``rows_per_block`` trades, to milliseconds. Only what remains is shuffled and read trade by trade.
+    Only the minutes that could hold it are shuffled and read trade by trade.
     """
-    no_peak = F.when(F.lit(False), _summit())
-    rows = priced(trades).select("symbol", *TRADE_ORDER, F.lit(0).alias("block_ms"), no_peak.alias("earlier_peak"))
-    for size_ms in (MINUTE_MS, 1):
-        blocks = materialize(_deepest_blocks(rows, size_ms), "drawdown-blocks")
-        in_blocks = rows.select("symbol", *TRADE_ORDER, floor_to("event_time", size_ms).alias("block_ms"))
-        rows = in_blocks.join(blocks, ["symbol", "block_ms"])
-        if blocks.where(F.col("trade_rows") > rows_per_block).isEmpty():
-            break
-
-    so_far = Window.partitionBy("symbol", "block_ms").orderBy(*TRADE_ORDER)
+    rows = priced(trades).select("symbol", *TRADE_ORDER, floor_to("event_time", MINUTE_MS).alias("minute_ms"))
+    minutes = materialize(_deepest_minutes(rows), "drawdown-minutes")
+    rows = materialize(rows.join(minutes, ["symbol", "minute_ms"]), "drawdown-trades")
+    rows = distinct_in_blocks(rows, keys=["symbol"], order=TRADE_ORDER, block_size=MINUTE_MS, max_rows=rows_per_block)
+    peak = {"peak": F.greatest("earlier_peak", _summit())}
     depth = _fall(F.col("price"), F.col("peak.price"))
     return (
-        rows.distinct()
-        .withColumn("peak", F.greatest("earlier_peak", F.max(_summit()).over(so_far)))
+        with_running(rows, F.max, peak, keys=["symbol"], order=["block", *TRADE_ORDER], block_size=1)
         .groupBy("symbol")
         .agg(F.min(F.struct(0 - depth, *TRADE_ORDER, "peak")).alias("trough"))
         .selectExpr(
