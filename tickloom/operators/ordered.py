@@ -29,6 +29,7 @@ def distinct_in_blocks(
     This is for rows of which any number may share a time. Blocks are ranges of ``block_size`` values of
     the first order column if a count shows that none has over ``max_rows``, and one shuffle then does it
     all. Otherwise copies are merged first, and Spark cuts the rest into ranges of about equal size.
+    The keys and the first order column must not be null.
     """
     blocked = rows.withColumn("block", floor_to(order[0], block_size))
     largest, total = blocked.groupBy(*keys, "block").count().agg(F.max("count"), F.sum("count")).first()
