@@ -14,6 +14,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -76,7 +77,8 @@ def _join_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """Single precision settles the pairs that are clear of the threshold, and double precision the others."""
     rows, lengths = _scaled(tile["embedding"], width)
     rough, error = (rows / lengths[:, None]).astype(np.float32), (width + 4) * float(np.finfo(np.float32).eps)
-    roles, points, copies = (tile[name].to_numpy() for name in ("role", "point", "copies"))
+    roles, copies, nodes = tile["role"].to_numpy(), tile["copies"].to_numpy(), tile["node"]
+    points = pc.struct_field(nodes, "point").to_numpy()
     hosts, all_probes = np.flatnonzero(roles == _HOST), np.flatnonzero(roles != _HOST)
     host_columns, links, forest = rough[hosts].T, np.zeros(len(tile), np.int64), Forest(len(tile))
 
@@ -98,8 +100,7 @@ def _join_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
         _connect(forest, probes, partners, linked)
 
     found = np.flatnonzero(links)
-    columns = {name: tile[name].take(found) for name in ("point", "node")}
-    return pa.table({**columns, "neighbour": tile["node"].take(forest.roots[found]), "links": links[found]})
+    return pa.table({"node": nodes.take(found), "neighbour": nodes.take(forest.roots[found]), "links": links[found]})
 
 
 def _connect(forest: Forest, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
@@ -121,18 +122,18 @@ def _tiles(placed: DataFrame, cell_rows: int) -> GroupedData:
         F.ceil(F.count("*") / (4 * cell_rows)).alias("chunks"),
     )
     members = members.join(F.broadcast(layout.where("blocks > 0")), "cell")
-    shared = ["embedding", "point", "node", "copies", "cell"]
+    shared = ["embedding", "node", "copies", "cell"]
     hosts = members.where(is_home).select(
         *shared,
         F.lit(_HOST).alias("role"),
-        hash_bucket(F.col("blocks"), "point").alias("block"),
+        hash_bucket(F.col("blocks"), "node").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
     )
     probes = members.select(
         *shared,
         F.when(is_home, _RESIDENT).otherwise(_VISITOR).alias("role"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        hash_bucket(F.col("chunks"), "point").alias("chunk"),
+        hash_bucket(F.col("chunks"), "node").alias("chunk"),
     )
     return hosts.unionByName(probes).groupBy("cell", "block", "chunk")
 
@@ -144,8 +145,8 @@ def cosine_classes(
     least ``threshold``; component_id, the least id that links reach; and kept, whether that is its own.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing; nor does a row
-    with a null id, which is not kept. A repeated row links with its copies, and rows that share an id share a
-    component. Short vectors are padded with zeros. Other columns are ignored, and no rows give no rows.
+    with a null id, which is not kept. A repeated row links with its copies, and rows that share only an id are
+    judged apart. Short vectors are padded with zeros. Other columns are ignored, and no rows give no rows.
 
     There is a pivot for every ``cell_rows`` vectors, up to ``max_pivots``. Neither changes the result.
     """
@@ -154,8 +155,9 @@ def cosine_classes(
     can_link = F.col("vec_id").isNotNull() & is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding", F.coalesce(can_link, F.lit(False)).alias("can_link"))
     usable = rows.where("can_link")
-    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()), "points")
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    node = F.struct("id", F.monotonically_increasing_id().alias("point"))
+    points = materialize(distinct.select("embedding", node.alias("node"), "copies"), "points")
 
     n_points, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     n_pivots = min(max_pivots, max(_LEAST_PIVOTS, ceil(n_points / cell_rows)))
@@ -163,16 +165,16 @@ def cosine_classes(
     cells = piecewise(partial(_cells, pivots=pivots, radius=sqrt(2 - 2 * threshold)), "array<int>")
     tiles = _tiles(materialize(points.withColumn("cells", cells("embedding")), "cells"), cell_rows)
 
-    schema = points.select("point", "node", F.col("node").alias("neighbour"), F.col("copies").alias("links")).schema
+    schema = points.select("node", F.col("node").alias("neighbour"), F.col("copies").alias("links")).schema
     found = materialize(tiles.applyInArrow(lambda tile: _join_tile(tile, width, threshold), schema), "partners")
-    degrees = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    classes = (
+        points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(found), "node", "left")
+        .selectExpr("embedding", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node).id AS component_id")
     )
-    counted = usable.join(degrees, "embedding").select("vec_id", "n_links")
-    counted = counted.union(rows.where("NOT can_link").select("vec_id", F.lit(0)))
-    return counted.join(connected_components(found).toDF("vec_id", "root"), "vec_id", "left").select(
-        "vec_id",
-        "n_links",
-        F.coalesce("root", "vec_id").alias("component_id"),
-        (F.col("root").isNull() & F.col("vec_id").isNotNull()).alias("kept"),
+    return (
+        usable.join(classes, "embedding")
+        .select("vec_id", "n_links", "component_id")
+        .union(rows.where("NOT can_link").select("vec_id", F.lit(0), "vec_id"))
+        .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
     )
