@@ -154,18 +154,18 @@ def simhash_classes(docs: DataFrame, shingle_words: int = 3, radius: int = 2, ce
     """For each row of ``docs`` (doc_id, text): doc_id, fingerprint and component_id, the least id that it reaches
     through fingerprints at most ``radius`` bits apart.
 
-    Null and wordless texts have fingerprint zero and link like any other. Rows that share an id are one document,
-    so they share a class. A row with a null id joins the class of an equal fingerprint, or else has a null one.
+    Null and wordless texts have fingerprint zero and link like any other. So do repeated rows and those with a
+    null id; a class has a null component_id only if all its ids are null. Rows that share just an id are judged apart.
     Other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not 0 <= radius < BITS:
         raise ValueError(f"Shingles need a word at least, and the radius must be from 0 to {BITS - 1}.")
     rows = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
-    firsts = rows.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    prints = materialize(firsts, "distinct-fingerprints")
+    node = F.struct(F.min("doc_id").isNull().alias("is_unnamed"), F.min("doc_id").alias("id"), "fingerprint")
+    prints = materialize(rows.groupBy("fingerprint").agg(node.alias("node")), "distinct-fingerprints")
     classes = prints.join(connected_components(_links(prints, radius, cell_rows)), "node", "left")
     return rows.join(classes, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce("root", "node").alias("component_id")
+        "doc_id", "fingerprint", F.coalesce("root", "node")["id"].alias("component_id")
     )
 
 
