@@ -20,9 +20,9 @@ class Training:
     steps: int = 300
     batch_size: int = 512
     learning_rate: float = 1.0
-    factor_learning_rate: float = 0.1
+    factor_learning_rate: float = 0.2
     weight_penalty: float = 0.03
-    factor_penalty: float = 2.0
+    factor_penalty: float = 0.5
     dropout: float = 0.7
     seed: int = 0
 
@@ -56,10 +56,11 @@ def fit_machine(
     """
     random = np.random.default_rng(training.seed)
     n, positives = len(labels), labels.sum()
+    nudges = random.normal(0, 0.03, (training.rank, n_features))
     machine = FactorizationMachine(
         bias=float(np.log((positives + 1) / (n - positives + 2))),
         weights=np.zeros(n_features),
-        factors=random.normal(0, 0.03, (training.rank, n_features)),
+        factors=np.zeros_like(nudges),
     )
     if not n_features:
         return machine
@@ -68,6 +69,10 @@ def fit_machine(
     share = batch_size / n
     bias_energy, weight_energy, factor_energy = 1.0, np.ones(n_features), np.ones(n_features)
     for dropout in np.linspace(training.dropout, -training.dropout / 2, training.steps):
+        if dropout > 0:
+            # Factors that are all zero have no slope, so they are nudged until the data has had its say.
+            is_idle = ~machine.factors.any(axis=0)
+            machine.factors[:, is_idle] = nudges[:, is_idle]
         batch = random.choice(n, batch_size, replace=False)
         rows, at = ranges(offsets[batch], offsets[batch + 1])
         shown = random.random(len(at), np.float32) >= dropout

@@ -101,7 +101,7 @@ def _informative_terms(examples: DataFrame, max_terms: int, min_evidence: float)
         .groupBy("term")
         .agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
         .select("term", (2 * (with_term + without - likelihood(F.lit(toxic), F.lit(total)))).alias("evidence"))
-        .where(F.col("evidence") >= min_evidence)
+        .where(F.greatest("evidence", F.lit(0.0)) >= min_evidence)
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
@@ -143,7 +143,8 @@ def fit_toxicity(
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id and ``label``, which is 0 or 1).
 
     The fit sees a repeatable sample of at most ``max_examples`` labelled documents, each as the set of its
-    terms among the at most ``max_terms`` whose G statistic reaches ``min_evidence``.
+    terms among the at most ``max_terms`` whose G statistic reaches ``min_evidence``. A term that matters only in
+    pairs, and is exactly as common in both classes, is seen only with a ``min_evidence`` of 0.
 
     Rows with a null id or label teach nothing, and a null text is an empty one. An id labelled both ways is
     toxic. Without examples every text scores a third; with one class, every text falls on that side of 0.5.
