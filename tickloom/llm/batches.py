@@ -28,7 +28,7 @@ def piecewise(compute: Callable[..., pa.Array], returns: str) -> Callable[..., C
             for piece in portions(measure(columns[0]).fill_null(0).to_numpy(), PIECE_SIZE):
                 yield compute(*(column[piece] for column in columns))
 
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(run, returns)
 
 
 def stretches(text: str) -> Iterator[tuple[int, str]]:

@@ -30,6 +30,7 @@ _DIGIT_NAMES = (
 _DIGITS = {"oh": "0"} | {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _TIMES = {None: 1, "double": 2, "triple": 3}
 
+_DIGIT_WORD = "|".join(_DIGITS)
 _AT_WORD = "(?i:at|arroba|arobase)"
 _DOT_WORD = "(?i:dot|punkt|point|punto)"
 _BRACKETED_DOT = rf"[\[({{<] ?(?:{_DOT_WORD}|\.) ?[\])}}>]"
@@ -48,7 +49,7 @@ _LOOSE_AT = re.compile(
 _DOT = re.compile(_BRACKETED_DOT)
 _LOOSE_DOT = re.compile(rf"[ _](?<=\w.)(?:{_DOT_WORD}|\.)[ _](?=\w)")
 _MAILBOX_ENDING = re.compile(r"[A-Za-z](?:[._][A-Za-z0-9]+|[0-9]+)\Z")
-_SPELLED_DIGIT = re.compile(rf"\W(?P<plus>plus |más )?(?:(?P<times>double|triple)[ -])?(?P<name>{'|'.join(_DIGITS)})\b")
+_SPELLED_DIGIT = re.compile(rf"\W(?P<plus>plus |más )?(?:(?P<times>double|triple)[ -])?(?P<name>{_DIGIT_WORD})\b")
 _SPACING = re.compile(r"[\s,-]{1,3}")
 _WITHIN_NUMBER = re.compile(r"[\s,().0-9-]{1,24}")
 _DIGIT_BEFORE, _DIGIT_AFTER = re.compile(r"[0-9)][ .-]\Z"), re.compile(r"[ .-]\(?[0-9]")

@@ -113,5 +113,5 @@ def _span_report(found: DataFrame, ruled: list[str], other_kinds: list[str], ord
         return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     by_rule = F.filter("spans", lambda span: span["by_rule"])
-    digest = F.sha2(listed(by_rule), 256)
-    return found.select("doc_id", *map(count, ruled), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, ruled), digest, listed(F.col("spans")).alias("spans"))

@@ -50,7 +50,7 @@ class SecretTagger:
     crf: ChainCrf
 
     def tag(self, texts: Sequence[str], paths: Sequence[str | None]) -> list[list[Span]]:
-        """The secrets that the field sees in each text, each within one line. A very long text is tagged a stretch at a time."""
+        """The secrets that the field sees in each text, each within one line. Long texts go a stretch at a time."""
         found: list[list[Span]] = [[] for _ in texts]
         parts = [(row, *stretch) for row, text in enumerate(texts) for stretch in stretches(text)]
         for portion in portions(np.array([len(part) for _, _, part in parts], np.int64), PIECE_SIZE):
@@ -100,7 +100,7 @@ def _gold_tags(tokens: Tokens, spans: Sequence[Sequence[dict] | None]) -> np.nda
 def fit_secret_tagger(
     examples: DataFrame, max_examples: int = 4_000, max_chars: int = 2_000, n_words: int = 300
 ) -> SecretTagger:
-    """Learn from ``examples`` (text, path, and spans with a start and an end), knowing their ``n_words`` commonest words.
+    """Learn from ``examples`` (text, path, and spans of start and end), knowing their ``n_words`` commonest words.
 
     The fit sees a repeatable sample of at most ``max_examples`` of those with up to ``max_chars`` characters, so cut
     labelled files into passages. Null texts teach nothing, and null spans are none. Without examples the tagger

@@ -6,7 +6,8 @@ WITH payloads AS (
     FROM pages
 ), digests AS (
     -- Five hexadecimal digits are four of base 32.
-    SELECT *, [('0x' || substr(sha1(payload), 1 + 5 * (i // 4), 5))::INT >> (15 - 5 * (i % 4)) FOR i IN range(32)] AS bits
+    SELECT *,
+        [('0x' || substr(sha1(payload), 1 + 5 * (i // 4), 5))::INT >> (15 - 5 * (i % 4)) FOR i IN range(32)] AS bits
     FROM payloads
 )
 SELECT page_id,
