@@ -62,8 +62,12 @@ def test_number_grammar(apply):
     assert apply(numbers.parse_long, integers, STRING) == list(integers.values())
 
 
+NEAR_TIES = st.integers(0, 10**7).map(lambda n: n / 200_000)
+
+
 @pytest.mark.parametrize("places", [1, 2, 4])
-@given(st.lists(st.floats(-9e18, 9e18) | st.integers(0, 10**7).map(lambda n: n / 200_000), min_size=100))
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False) | NEAR_TIES, min_size=100))
+@example([2.0**63, -(2.0**63) + 1024, 1.2345678901234567e19, -1e23, 1.7976931348623157e308])
 @example([0.125, 0.375, 2.675, 0.05, 0.005, 0.00005, 0.995, 999.99995, -0.0, -0.001, 12345678901234.56, 1e22])
 def test_fixed_point_rounds_the_exact_value(apply, places, values):
     assert apply(lambda x: numbers.fixed_point(x, places), values, DOUBLE) == [f"{x:,.{places}f}" for x in values]

@@ -28,20 +28,34 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def _grouped_digits(huge: Column) -> Column:
+    """The exact digits, with commas, of a double too large for a long: a long that is doubled in base 1,000."""
+    doublings = F.floor(F.log2(huge)) - 60
+    start = F.split(F.format_number((huge / F.pow(2, doublings)).cast("bigint"), 0), ",").cast("array<int>")
+
+    def doubled(groups: Column, _: Column) -> Column:
+        carries = F.concat(F.slice(groups, 2, F.size(groups) - 1), F.array(F.lit(0)))
+        return F.zip_with(groups, carries, lambda group, lower: group * 2 % 1_000 + (lower >= 500).cast("int"))
+
+    room = F.array_repeat(F.lit(0), (doublings / 9).cast("int") + 1)
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), F.concat(room, start), doubled)
+    return F.ltrim(F.array_join(F.transform(groups, lambda group: F.lpad(group, 3, "0")), ","), F.lit("0,"))
+
+
 def fixed_point(number: Column, decimals: int) -> Column:
     """A double with commas between thousands and ``decimals`` (at least 1) places, ties to even.
 
     ``format_number`` alone stops at 17 significant digits and pads with zeros. The whole part and the
-    fraction of a double are both exact, so formatting them apart is exact up to 2 ** 63.
+    fraction of a double are both exact, so formatting them apart is exact at every size.
     """
-    size = F.abs(number)
-    whole = size.try_cast("bigint")
+    size = F.abs(finite(number))
     # Java takes the double nearest to half of the last place for an exact tie, so that one is rounded here.
     half = float(f"5e-{decimals + 1}")
-    fraction = F.format_number(F.when(size == half, round(half, decimals)).otherwise(size - whole), decimals)
+    fraction = F.format_number(F.when(size == half, round(half, decimals)).otherwise(size % 1), decimals)
+    whole = F.format_number(size.try_cast("bigint") + fraction.startswith("1").cast("bigint"), 0)
     exact = F.concat(
         F.when(number.cast("string").startswith("-"), "-").otherwise(""),
-        F.format_number(whole + fraction.startswith("1").cast("bigint"), 0),
+        F.when(size >= 2.0**63, _grouped_digits(size)).otherwise(whole),
         F.substring(fraction, 2, decimals + 1),
     )
     return F.coalesce(exact, F.format_number(number, decimals))
