@@ -2,15 +2,18 @@
 
 Joining the returns of each minute to each other would make a row per pair of symbols and minute. Here
 the returns form a matrix of symbols by minutes, which is cut into tiles. A task multiplies two tiles,
-and only sums, one row per pair and span of days, are shuffled.
+a span of days at a time, and adds up the spans itself, so no pair of symbols is ever shuffled.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
+from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import MINUTE_MS, floor_to
@@ -23,16 +26,14 @@ from tickloom.workspace import materialize
 # Sums of squared ranks over a span must be exact in a double, which they are up to 9,700 minutes.
 _MINUTES_PER_SPAN = 4 * 1_440
 _NEGLIGIBLE = 1e-6
-_PAIR_SUMS = schema_of(
-    x_symbol=STRING,
-    y_symbol=STRING,
-    n=LONG,
-    **dict.fromkeys(("xy", "x", "xx", "x_constant", "y", "yy", "y_constant"), DOUBLE),
-)
+_CORRELATIONS = schema_of(x_symbol=STRING, y_symbol=STRING, n=LONG, correlation=DOUBLE)
 
 
-def _pair_sums(series: DataFrame, tiles: int) -> DataFrame:
-    """Sums over the common minutes of each pair and span. ``x_constant`` is x's return if it has only one."""
+def _correlate(series: DataFrame, tiles: int, min_minutes: int, min_correlation: float) -> DataFrame:
+    """The correlation of each pair over its common minutes. A task holds one span of two tiles at a time."""
+    totals = dict.fromkeys(("n", "xy", "x", "xx", "y", "yy"), "sum")
+    totals |= {f"{side}_{end}": end for side in "xy" for end in ("min", "max")}
+    negligible = _NEGLIGIBLE
 
     def as_tile(rows: pd.DataFrame, minutes: np.ndarray) -> SimpleNamespace:
         """Matrices with a row per symbol: by minute, and in ``by_rank`` its distinct returns in order."""
@@ -57,13 +58,13 @@ def _pair_sums(series: DataFrame, tiles: int) -> DataFrame:
         only_return = own.by_rank[pairs[0], (rank_sum // n).astype("int64")]
         return {
             f"{side}_symbol": own.symbols[pairs[0]],
-            f"{side}_constant": np.where(is_constant, only_return, np.nan),
+            f"{side}_min": np.where(is_constant, only_return, -np.inf),
+            f"{side}_max": np.where(is_constant, only_return, np.inf),
             side: common_sum(own.returns),
             side + side: common_sum(own.returns**2),
         }
 
-    def multiply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, x_tile, y_tile = key
+    def multiply(x_tile: int, y_tile: int, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("symbol")
         minutes = np.unique(np.concatenate(rows["minutes"].to_list()))
         x, y = (as_tile(rows[rows["tile"] == tile], minutes) for tile in (x_tile, y_tile))
@@ -73,17 +74,39 @@ def _pair_sums(series: DataFrame, tiles: int) -> DataFrame:
         joint = {"n": n.astype("int64"), "xy": (x.returns @ y.returns.T)[i, j]}
         return pd.DataFrame(joint | side_sums("x", x, y, (i, j), n) | side_sums("y", y, x, (j, i), n))
 
+    def pearson(sums: pd.DataFrame) -> pd.DataFrame:
+        sums = sums[(sums.n >= min_minutes) & (sums.x_min < sums.x_max) & (sums.y_min < sums.y_max)]
+        xy, xx, yy = (sums[a + b] - sums[a] * sums[b] / sums.n for a, b in ("xy", "xx", "yy"))
+        bounded = (xy / np.sqrt(abs(xx * yy)).replace(0, np.nan)).clip(-1, 1)
+        pairs = sums[["x_symbol", "y_symbol", "n"]].assign(correlation=bounded.where(abs(bounded) >= negligible, 0.0))
+        return pairs[pairs.correlation >= min_correlation]
+
+    def add_up_spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for frame in frames for row in frame.itertuples(index=False))
+        for pair_of_tiles, own in groupby(rows, attrgetter("x_tile", "y_tile")):
+            sums = None
+            for _, span in groupby(own, attrgetter("span_ms")):
+                both = pd.concat([sums, multiply(*pair_of_tiles, pd.DataFrame(span))])
+                sums = both.groupby(["x_symbol", "y_symbol"], as_index=False, sort=False).agg(totals)
+            yield pearson(sums)
+
     return (
         series.withColumn("tile", F.pmod(F.hash("symbol"), F.lit(tiles)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"x_tile": F.least("tile", "other"), "y_tile": F.greatest("tile", "other")})
-        .groupBy("span_ms", "x_tile", "y_tile")
-        .applyInPandas(multiply, _PAIR_SUMS)
+        .repartition(tiles * tiles, "x_tile", "y_tile")
+        .sortWithinPartitions("x_tile", "y_tile", "span_ms")
+        .mapInPandas(add_up_spans, _CORRELATIONS)
     )
 
 
-def return_correlations(trades: DataFrame, min_minutes: int = 10, symbols_per_tile: int = 256) -> DataFrame:
-    """The Pearson correlation of minute returns for each pair of symbols, over the minutes both have."""
+def return_correlations(
+    trades: DataFrame, min_minutes: int = 10, symbols_per_tile: int = 256, min_correlation: float = -1.0
+) -> DataFrame:
+    """The Pearson correlation of minute returns for each pair of symbols, over the minutes both have.
+
+    A pair below ``min_correlation`` never leaves the task that computed it.
+    """
     span_ms = floor_to("window_start_ms", _MINUTES_PER_SPAN * MINUTE_MS)
     series = materialize(
         minute_returns(trades)
@@ -93,26 +116,11 @@ def return_correlations(trades: DataFrame, min_minutes: int = 10, symbols_per_ti
         "return-series",
     )
     symbols = series.agg(F.approx_count_distinct("symbol")).first()[0]
-
-    def varies(side: str) -> Column:
-        return F.expr(f"count({side}_constant) < count(*) OR min({side}_constant) < max({side}_constant)")
-
-    def co_moment(a: str, b: str) -> Column:
-        return F.expr(f"sum({a}{b}) - sum({a}) * sum({b}) / sum(n)")
-
-    pearson = F.try_divide(co_moment("x", "y"), F.sqrt(F.abs(co_moment("x", "x") * co_moment("y", "y"))))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "pearson"))
-    return (
-        _pair_sums(series, max(1, ceil(symbols / symbols_per_tile)))
-        .groupBy("x_symbol", "y_symbol")
-        .agg(F.sum("n").alias("common_minutes"), pearson.alias("pearson"), (varies("x") & varies("y")).alias("vary"))
-        .where(F.col("vary") & (F.col("common_minutes") >= min_minutes))
-        .select(
-            F.least("x_symbol", "y_symbol").alias("symbol_a"),
-            F.greatest("x_symbol", "y_symbol").alias("symbol_b"),
-            "common_minutes",
-            F.when(F.abs("pearson") >= _NEGLIGIBLE, bounded).otherwise(0.0).alias("correlation"),
-        )
+    return _correlate(series, max(1, ceil(symbols / symbols_per_tile)), min_minutes, min_correlation).select(
+        F.least("x_symbol", "y_symbol").alias("symbol_a"),
+        F.greatest("x_symbol", "y_symbol").alias("symbol_b"),
+        F.col("n").alias("common_minutes"),
+        "correlation",
     )
 
 
@@ -143,7 +151,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def comovement_groups(trades: DataFrame, min_minutes: int = 20, min_correlation: float = 0.7) -> DataFrame:
     """Groups of symbols that are correlated directly or through others. A loner is a group of one."""
-    linked = return_correlations(trades, min_minutes).where(F.col("correlation") >= min_correlation)
+    linked = return_correlations(trades, min_minutes, min_correlation=min_correlation)
     edges = materialize(_both_ways(linked, "symbol_a", "symbol_b"), "symbol-links")
     components = connected_components(edges)
     sizes = components.groupBy("component").agg(F.count("*").alias("group_size"))
