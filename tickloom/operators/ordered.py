@@ -27,15 +27,22 @@ def distinct_in_blocks(
     """One of ``rows`` per ``keys`` and ``order``, partitioned by the keys and a ``block`` that rises with it.
 
     This is for rows of which any number may share a time. Blocks are ranges of ``block_size`` values of
-    the first order column if a count shows that none has over ``max_rows``, and one shuffle then does it
-    all. Otherwise copies are merged first, and Spark cuts the rest into ranges of about equal size.
+    the first order column. A count over the keys and that column finds those with over ``max_rows``. Only
+    their rows are written out again, without copies, and cut by Spark into ranges of about equal size.
     The keys and the first order column must not be null.
     """
-    blocked = rows.withColumn("block", floor_to(order[0], block_size))
-    largest, total = blocked.groupBy(*keys, "block").count().agg(F.max("count"), F.sum("count")).first()
-    if largest and largest > max_rows:
-        ranges = rows.distinct().repartitionByRange(2 * ceil(total / max_rows), *keys, *order)
-        blocked = materialize(ranges.withColumn("block", F.spark_partition_id()), "even-blocks")
+    ranged, place = rows.withColumn("_range", floor_to(order[0], block_size)), [*keys, "_range"]
+    crowded = ranged.groupBy(*place).count().where(F.col("count") > max_rows)
+    blocked = ranged.withColumnRenamed("_range", "block")
+    if crowded_rows := crowded.agg(F.sum("count")).first()[0]:
+        crowded = materialize(crowded.select(*place), "crowded-blocks")
+        parts = ranged.join(crowded, place, "semi").distinct()
+        parts = parts.repartitionByRange(2 * ceil(crowded_rows / max_rows), *keys, *order)
+        blocked = (
+            materialize(parts.withColumn("_part", F.spark_partition_id()), "even-blocks")
+            .unionByName(ranged.join(crowded, place, "anti").withColumn("_part", F.lit(0)))
+            .select(*rows.columns, F.struct("_range", "_part").alias("block"))
+        )
     # A join on these columns would add this filter to only one reader, which then could not share the shuffle.
     has_keys = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block"))
     inside = Window.partitionBy(*keys, "block").orderBy(*order)
