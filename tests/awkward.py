@@ -90,7 +90,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         end, answer = start + rng.choice((0, 1, 101)), start + rng.choice((-700, 0, 50))
         probes.append((probe_id, rng.randrange(1, 8), start, maybe(end, 0.2), maybe(answer, 0.2)))
 
+    # Run 0 has no dump and run 3 no trades.
+    run_trades = [(rng.randrange(3), *row) for row in trades]
+    run_stores = {(1 + write_id % 3, key, field): value for write_id, _, key, field, value in writes if value}
+
     return {
+        "run_trades": run_trades,
+        "run_stores": [(*place, value) for place, value in run_stores.items()],
         "trades": trades,
         "trade_records": records,
         "raw_frames": landed,

@@ -7,10 +7,10 @@ from tickloom.operators.snapshots import typed_snapshots
 from tickloom.operators.store import symbol_of_key
 from tickloom.plans.catalog import all_queries
 from tickloom.schemas import CLOCK_PROBES, METRIC_WRITES, POLLS, TRADE_RECORDS, TRADES
+from tickloom.sources.batches import ScreenedTable
 from tickloom.sources.metric_store import MetricStore
-from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.alerts import PRICE_ALERTS
-from tickloom.streaming.feed import FEED_STATES
+from tickloom.streaming.feed import FEED_STATES, SCREENS
 
 
 @pytest.fixture
@@ -40,11 +40,22 @@ def test_list_and_query(run, spark, awkward_dir, tmp_path):
 
 
 def test_service_board_and_watch(run, spark, landed, tmp_path):
-    run("service --frames @frames --frame-format text --topics @topics --store @store --quarantine @q --progress @p")
+    options = "--store @store --log @metric_writes.parquet --quarantine @q --progress @p"
+    run(f"service --frames @frames --frame-format text --topics @topics --start latest {options}")
     board = run("board --store @store --symbols AAA")
     assert "2,000.00" in board and "Bullish" in board and "BBB" not in board
-    run("watch --store @store --symbols AAA --observer 4 --polls @polls --progress @w")
-    assert_same(spark.read.parquet(str(tmp_path / "polls")).select("observer_id", "latest_event_ms"), [(4, T0 + 1)])
+    for _ in range(2):
+        run("watch --store @store --symbols AAA NONE --observer 4 --polls @polls --output @screens --progress @w")
+    polls = spark.read.parquet(str(tmp_path / "polls"))
+    assert_same(polls.select("observer_id", "latest_event_ms"), 2 * [(4, T0 + 1), (4, None)])
+    screens = ScreenedTable(spark, str(tmp_path / "screens"), SCREENS).results()
+    shown = [("shown", state, "Bullish", 2000.0) for state in ("Active", "Idle")]
+    assert_same(screens.select("screen", "state", "trend", "global_vwap"), shown + 2 * [("waiting", None, None, None)])
+
+    # The service's own log gives the same screens, and the delay with which its one candle was published.
+    run("live-screens --polls @polls --writes @metric_writes.parquet --output @replayed --progress @w")
+    assert_same(ScreenedTable(spark, str(tmp_path / "replayed"), SCREENS).results(), screens)
+    assert all_queries()["candle_publish_delay"](spark, str(tmp_path)).count() == 1
 
 
 def test_metrics_written_in_sql_reach_the_store(run, spark, landed, tmp_path):
@@ -67,12 +78,12 @@ def test_alerts_and_feed_states(run, spark, tmp_path):
     trades = (trade(0, price=100), trade(63_000, price=104), trade(63_001, price=106))
     land(tmp_path / "log", [record(offset, row) for offset, row in enumerate(trades)], TRADE_RECORDS)
     run("alerts --topics @log --start earliest --tolerance 0.05 --output @alerts --progress @p")
-    assert_same(VersionedTable(spark, str(tmp_path / "alerts"), PRICE_ALERTS).read().select("price"), [(106.0,)])
+    assert_same(ScreenedTable(spark, str(tmp_path / "alerts"), PRICE_ALERTS).results().select("price"), [(106.0,)])
 
     land(tmp_path / "polls", [(1, 1, "AAA", T0 + 500, T0)], POLLS)
     land(tmp_path / "probes", [(1, 1, T0, T0, T0 - 100)], CLOCK_PROBES)
     run("feed-states --polls @polls --probes @probes --output @states --progress @p")
-    assert_same(VersionedTable(spark, str(tmp_path / "states"), FEED_STATES).read().select("latency_ms"), [(400,)])
+    assert_same(ScreenedTable(spark, str(tmp_path / "states"), FEED_STATES).results().select("latency_ms"), [(400,)])
 
 
 def test_archive_commands(run, spark, landed, tmp_path):

@@ -6,11 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import T0
-from tickloom.functions.epoch import DAY_MS
+from tests.support import T0, assert_same, trade
+from tickloom.functions.epoch import DAY_MS, HOUR_MS
+from tickloom.jobs.archive import load_trades
+from tickloom.jobs.quarantine import Quarantine
 from tickloom.operators import ordered
+from tickloom.operators.screens import relevant_writes, snapshots_as_of
 from tickloom.plans.catalog import all_queries
+from tickloom.schemas import METRIC_WRITES
 from tickloom.session import using_settings
+from tickloom.sources.tables import open_archive, table_path
 
 QUERIES = all_queries()
 # Queries whose whole work is in the plan that they return, with the shuffles that it may have.
@@ -76,6 +81,26 @@ def test_filters_on_parsed_fields_do_not_parse_a_message_again(plan):
     assert plan("record_key_audit").count("from_json(StructField") == 1
 
 
+def test_the_latest_windows_read_only_their_own_hours_of_an_archive(spark, table, plan_of, tmp_path):
+    trades = [*(trade(hours * HOUR_MS + 90_000) for hours in range(8)), trade(90_000, "QUIET"), trade(8 * HOUR_MS - 1)]
+    archive = open_archive(spark, table_path(tmp_path, "trades"))
+    load_trades(table(trades), archive, Quarantine(spark, str(tmp_path / "quarantine")))
+    latest = QUERIES["latest_closed_windows"](spark, str(tmp_path))
+    ends = [("QUIET", T0 + 150_000), ("AAA", T0 + 7 * HOUR_MS + 150_000)]
+    assert_same(latest.select("symbol", "sliding_end_ms"), ends)
+    for kind in ("PartitionFilters", "PushedFilters"):
+        bounds = set(map(int, re.findall(r"\b\d{13}\b", re.search(f"{kind}: .*", plan_of(latest))[0])))
+        assert bounds == {T0, T0 + HOUR_MS - 1, T0 + 7 * HOUR_MS, T0 + 8 * HOUR_MS - 1}
+
+
+def test_unknown_fields_are_not_multiplied_by_the_looks_at_their_key(spark, table):
+    looks = spark.range(3_000).selectExpr("'key' AS metric_key", "id AS as_of_ms")
+    rows = [(n, ms, "key", f"unknown {n}", value) for n in range(10_000) for ms, value in ((1_000, "x"), (2_000, None))]
+    writes = table([*rows, (0, 0, "unwatched", "volume", "1"), (0, 3_000, "key", "volume", "1")], METRIC_WRITES)
+    assert relevant_writes(looks, writes).count() == len(rows)
+    assert_same(snapshots_as_of(looks, writes).select("as_of_ms"), [(ms,) for ms in range(1_000, 2_000)])
+
+
 def test_a_top_ten_is_cut_before_it_is_shuffled(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("top_movers"))
 

@@ -16,6 +16,9 @@ DATA_DEPENDENT = (
     "clipped_vwap",
     "comovement_groups",
     "cumulative_metrics_stream",
+    "latest_closed_windows",
+    "live_screens_stream",
+    "metric_store_from_latest",
     "metric_store_stream",
     "trade_archive_merge",
     "watermark_delay_tradeoff",

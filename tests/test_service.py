@@ -16,7 +16,8 @@ from tickloom.sources.landing import stream_frames
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.topics import FileTopics, KafkaTopics, from_kafka, open_topics, to_kafka
 from tickloom.streaming.runner import Streams
-from tickloom.streaming.service import poll_store, start_ingest, start_metrics, start_service
+from tickloom.streaming.service import start_ingest, start_metrics, start_service
+from tickloom.streaming.watch import poll_store
 
 
 def hash_store(path) -> HashStore:
@@ -31,11 +32,11 @@ def hash_store(path) -> HashStore:
             self.queued = []
             return self
 
-        def hset(self, *values):
-            self.queued.append(("REPLACE INTO hashes VALUES (?, ?, ?)", values))
+        def hset(self, key, mapping):
+            self.queued += [("REPLACE INTO hashes VALUES (?, ?, ?)", (key, *entry)) for entry in mapping.items()]
 
-        def hdel(self, *values):
-            self.queued.append(("DELETE FROM hashes WHERE key = ? AND field = ?", values))
+        def hdel(self, key, *fields):
+            self.queued += [("DELETE FROM hashes WHERE key = ? AND field = ?", (key, field)) for field in fields]
 
         def hgetall(self, *values):
             self.queued.append(("SELECT field, value FROM hashes WHERE key = ?", values))
@@ -103,13 +104,29 @@ def test_the_live_service_updates_the_board_as_frames_land(spark, table, store,
     assert_same(polls.select("symbol", "latest_event_ms"), [("AAA", T0 + 63_000), ("NONE", None)])
 
 
-def test_a_live_run_times_the_newest_trade_of_each_delivery(spark, tmp_path):
-    sent = [(0, "AAA"), (1_000, "AAA"), (2_000, "BBB"), (100_000, "AAA")]
-    landed = [(n, 1, 1, T0 + ms + 40, frame_text(trade(ms, symbol))) for n, (ms, symbol) in enumerate(sent)]
-    rows = live_market_service(spark, write_tables(tmp_path, raw_frames=landed), deliveries=1).collect()
-    expected = [("AAA", T0 + 1_000, 0, 40), ("BBB", T0 + 2_000, 0, 40), ("AAA", T0 + 100_000, 1, 40)]
-    assert_same([row[:4] for row in rows], expected)
-    assert all(0 < row.landing_to_screen_ms == row.latency_ms - 40 for row in rows)
+def test_a_live_run_times_the_newest_trades_of_both_tables_through_a_hash_store(spark, tmp_path):
+    logged = [record(n, trade(ms, symbol), appended=ms + 30) for n, (ms, symbol) in enumerate([(0, "A"), (9, "A")])]
+    landed = [(n, 1, 1, T0 + ms + 40, frame_text(trade(ms, "B"))) for n, ms in enumerate([2_000, 100_000])]
+    folder = write_tables(tmp_path, raw_frames=landed, trade_records=logged)
+    rows = live_market_service(spark, folder, store=hash_store(tmp_path / "hashes"), deliveries=2).collect()
+    assert_same([row[:4] for row in rows], [("A", T0 + 9, 0, 30), ("B", T0 + 100_000, 1, 40)])
+    assert all(0 < row.landing_to_screen_ms == row.latency_ms - row.exchange_to_landing_ms for row in rows)
+
+
+def test_a_fresh_run_overwrites_what_a_far_off_time_or_a_rebuild_left(spark, table, tmp_path):
+    store = MetricStore(spark, str(tmp_path / "store"))
+
+    def volume_after(run: str, row: tuple):
+        land(tmp_path / run / "log", [record(0, row)], TRADE_RECORDS)
+        with Streams(spark, str(tmp_path / run / "progress")) as streams:
+            start_metrics(streams, FileTopics(str(tmp_path / run / "log")), store, str(tmp_path / run / "bad"))
+        return typed_snapshots(store.read()).first().volume
+
+    assert volume_after("poisoned", trade(2**63 - 1 - T0)) == 1
+    assert spark.read.parquet(str(tmp_path / "poisoned/bad")).first().reason == "event_time_out_of_range"
+    assert volume_after("fresh", trade(0, quantity=50)) == 50
+    rebuild_store(table([trade(10**9, quantity=7)]), store)
+    assert volume_after("fresh", trade(1)) == 51
 
 
 def test_ingest_resumes_after_a_crash_without_losing_or_repeating_a_record(spark, tmp_path):

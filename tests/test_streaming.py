@@ -1,31 +1,32 @@
 """Stateful streams. Each delivery is a full stop and restart from saved progress."""
 
-from itertools import count
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import T0, assert_same, forget_last_commit, land, record, run_sql, trade
+from tests.support import T0, assert_same, forget_last_commit, land, run_sql, trade, write_tables
 from tests.test_observers import POLL_ROWS, PROBES, STATES
+from tickloom.operators import metrics
 from tickloom.operators.clocks import clock_offsets
 from tickloom.operators.metrics import cumulative_metrics
 from tickloom.operators.records import encode_trades, topic_trades
 from tickloom.plans.catalog import duckdb_sql
 from tickloom.plans.streams.queries import trade_dedup_stream
-from tickloom.schemas import CLOCK_PROBES, LONG, POLLS, STRING, TRADE_RECORDS, TRADE_TOPIC, TRADES, schema_of
+from tickloom.schemas import CLOCK_PROBES, LONG, METRIC_WRITES, POLLS, STRING, TRADE_TOPIC, TRADES, schema_of
 from tickloom.session import disk_state
-from tickloom.sources.files import Files
+from tickloom.sources.batches import BatchTable
 from tickloom.sources.tables import read_table, stream_parquet, table_path
 from tickloom.sources.topics import FileTopics
-from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import windows
 from tickloom.streaming.alerts import start_price_alerts
-from tickloom.streaming.feed import start_feed_states
-from tickloom.streaming.replay import INBOX_OPTIONS, Replay
+from tickloom.streaming.feed import start_feed_states, start_screens
+from tickloom.streaming.repeats import REMEMBERED, start_unique_trades
+from tickloom.streaming.replay import INBOX_OPTIONS, Replay, cuts_below
 from tickloom.streaming.revisions import RevisionTable, start_revisions
 from tickloom.streaming.runner import Streams
-from tickloom.streaming.silences import current_silences, silence_reports
+from tickloom.streaming.silences import STRETCHES, current_silences, start_silences
 
 
 class Job:
@@ -50,13 +51,25 @@ def job(spark, tmp_path):
     return lambda transform, schema=TRADES: Job(spark, tmp_path, transform, schema)
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Delivers rows to the job that ``start`` begins, restarting it, and returns the job's table."""
+
+    def run(start, *rows, schema=TRADES, **options):
+        land(tmp_path / "in", rows, schema)
+        with Streams(spark, str(tmp_path / "progress")) as streams:
+            stream = stream_parquet(spark, str(tmp_path / "in"), schema)
+            return start(streams, stream, path=str(tmp_path / "out"), **options)
+
+    return run
+
+
 @pytest.mark.parametrize(
     ("name", "transform"),
     [
         ("sliding_metrics_stream", windows.sliding_metrics),
         ("minute_candles_stream", windows.candles),
         ("trading_bursts_stream", windows.trading_bursts),
-        ("quiet_symbols_stream", silence_reports),
     ],
 )
 def test_restarts_with_state_on_disk_do_not_change_the_result(spark, awkward_dir, name, transform):
@@ -64,9 +77,7 @@ def test_restarts_with_state_on_disk_do_not_change_the_result(spark, awkward_dir
     for trades in replay.in_order_of("event_time", at_least=3):
         with replay.streams() as streams:
             streams.append("job", transform(trades), replay.path("out"), disk_state(spark))
-    written = spark.read.parquet(replay.path("out"))
-    found = current_silences(written) if transform is silence_reports else written
-    assert_same(found, run_sql(duckdb_sql(name), awkward_dir))
+    assert_same(spark.read.parquet(replay.path("out")), run_sql(duckdb_sql(name), awkward_dir))
 
 
 def test_a_large_table_is_replayed_in_several_deliveries(spark, awkward_dir, monkeypatch):
@@ -87,16 +98,30 @@ def test_many_deliveries_hold_every_row_once_in_a_file_each(spark, awkward_dir,
     assert_same(delivered, trades)
 
 
-def test_a_table_of_several_files_is_replayed_where_it_is_if_order_does_not_matter(spark, tmp_path):
-    for quantity in (1, 2, 4):
-        land(Path(table_path(tmp_path, "trades")), [trade(-quantity, quantity=quantity)], TRADES)
-    replay = Replay(spark, str(tmp_path), "trades")
-    for trades in replay.in_any_order("event_time"):
-        with replay.streams() as streams:
-            totals = start_revisions(streams, "totals", cumulative_metrics(trades), ["symbol"], replay.path("out"))
-    assert totals.table.read().count() == 2
-    assert_same(totals.read().select("volume"), [(7.0,)])
-    assert not Files(spark, replay.inbox).exists(replay.inbox)
+def test_a_far_off_time_leaves_deliveries_balanced_and_a_tiny_table_has_two(spark, tmp_path):
+    replay = Replay(spark, write_tables(tmp_path, trades=[*map(trade, range(999)), trade(T0 * 999)]), "trades")
+    sizes = replay.rows.groupBy(cuts_below("event_time", replay.cuts(replay.rows, "event_time", 10))).count()
+    assert [size for _, size in sizes.collect()] == pytest.approx([100] * 10, abs=3)
+    assert len(list(replay.in_order_of("event_time"))) == 2
+
+
+@pytest.mark.parametrize("name", ["sliding_metrics", "candles"])
+def test_windows_before_1970_equal_the_batch_and_unusable_times_are_set_aside(spark, table, deliver, tmp_path, name):
+    def start(streams, trades, path):
+        windows.start_windows(streams, name, trades, getattr(windows, name), path)
+
+    early, unusable = [trade(ms - T0) for ms in (-(2**52), -90_001, -1)], [trade(2**63 - 1 - T0), trade(None)]
+    deliver(start, *early[:2], *unusable)
+    deliver(start, early[2], trade(0))
+    streamed = spark.read.parquet(str(tmp_path / "out"))
+    assert_same(streamed, getattr(metrics, name)(table(early + unusable)).select(*streamed.columns))
+    reasons = [(*unusable[0], "event_time_out_of_range"), (*unusable[1], "no_event_time")]
+    assert_same(spark.read.parquet(str(tmp_path / "out-set-aside")), reasons)
+
+
+def test_a_burst_before_1970_is_emitted(job):
+    bursts = job(windows.trading_bursts).deliver(trade(-T0 - 90_000), trade(-T0 - 89_000), trade(0))
+    assert_same(bursts.select("first_ms", "last_ms"), [(-90_000, -89_000)])
 
 
 def test_a_candle_is_emitted_once_when_the_watermark_reaches_its_end(job, tmp_path):
@@ -119,18 +144,25 @@ def test_a_late_trade_counts_only_in_the_windows_that_are_still_open(job):
     assert counts.state_rows() == 12
 
 
-def test_repeats_are_recognised_after_a_restart_and_later_forgotten(job):
-    unique = job(lambda records: windows.without_repeats(topic_trades(records), memory_ms=10_000), TRADE_RECORDS)
-    offsets = count()
-
-    def deliver(*trades):
-        return unique.deliver(*(record(next(offsets), row) for row in trades))
-
+def test_repeats_are_recognised_after_a_restart_and_later_forgotten(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.batches._FAN_IN", 2)
+    monkeypatch.setattr("tickloom.sources.batches._SPANS", [1, 2])
     first, changed, nameless = trade(0, trade_id=1), trade(0, trade_id=1, quantity=2), trade(0)
-    deliver(first, first, nameless, nameless)
+    deliver(start_unique_trades, first, first, nameless, nameless, memory_ms=10_000)
+    forget_last_commit(tmp_path / "progress/unique-trades")
     later = trade(60_000, trade_id=2)
-    assert_same(deliver(first, changed, nameless, later), [first, changed, later, *[nameless] * 3])
-    assert unique.state_rows() == 1
+    unique = deliver(start_unique_trades, first, changed, nameless, *[later] * 4, memory_ms=10_000)
+    assert_same(unique.read(), [first, changed, later, *[nameless] * 3])
+    # The changed trade came late, so it is remembered from its arrival.
+    memory = BatchTable(spark, str(tmp_path / "progress/recent-trades"), REMEMBERED)
+    assert_same(memory.read().drop("seen_ms"), [changed, later])
+
+
+def test_no_new_trade_is_lost_however_late_or_after_a_time_in_microseconds(deliver):
+    times = ([0], [T0 * 999], [1, 2, -2 * 3_600_000])
+    for delivery in times:
+        unique = deliver(start_unique_trades, *(trade(ms, trade_id=1) for ms in 2 * delivery))
+    assert_same(unique.read(), [trade(ms, trade_id=1) for delivery in times for ms in delivery])
 
 
 def test_trades_without_an_id_stay_apart_on_a_topic_that_no_broker_numbered(spark, table, tmp_path):
@@ -139,22 +171,20 @@ def test_trades_without_an_id_stay_apart_on_a_topic_that_no_broker_numbered(spar
         topics.publish(encode_trades(table([trade(0), trade(0), trade(0, trade_id=1)]).coalesce(1)))
     with Streams(spark, str(tmp_path / "progress")) as streams:
         records = topics.subscribe(spark, TRADE_TOPIC, "earliest", streams.progress_dir)
-        streams.append("unique", windows.without_repeats(topic_trades(records)), str(tmp_path / "out"))
-    assert_same(spark.read.parquet(str(tmp_path / "out")), [trade(0, trade_id=1), *[trade(0)] * 4])
+        unique = start_unique_trades(streams, topic_trades(records), str(tmp_path / "out"))
+    assert_same(unique.read(), [trade(0, trade_id=1), *[trade(0)] * 4])
 
 
 @pytest.fixture
-def alerts_after(spark, tmp_path):
+def alerts_after(deliver):
     """Delivers trades to the alert job, restarts it, and returns the prices of all alerts so far."""
+    return lambda *trades: deliver(start_price_alerts, *trades).results().select("price", "reference_vwap")
 
-    def deliver(*trades):
-        land(tmp_path / "in", trades, TRADES)
-        with Streams(spark, str(tmp_path / "progress")) as streams:
-            stream = stream_parquet(spark, str(tmp_path / "in"), TRADES)
-            alerts = start_price_alerts(streams, stream, str(tmp_path / "out"))
-        return alerts.read().select("price", "reference_vwap")
 
-    return deliver
+def test_trades_that_cannot_be_judged_are_set_aside_with_the_reason(deliver):
+    deliver(start_price_alerts, trade(600_000), trade(2**63 - 1 - T0))
+    set_aside = deliver(start_price_alerts, trade(0), trade(600_001)).set_aside()
+    assert_same(set_aside.select("event_time", "reason"), [(T0, "late"), (2**63 - 1, "event_time_out_of_range")])
 
 
 def test_an_alert_waits_for_the_previous_minute_to_close_and_state_expires(spark, alerts_after, tmp_path):
@@ -172,7 +202,7 @@ def test_a_crash_before_the_alerts_are_written_counts_no_trade_twice(alerts_afte
 
     alerts_after(trade(0, price=90))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(VersionedTable, "append", crash)
+        patch.setattr(BatchTable, "append", crash)
         alerts_after(trade(1, price=110), trade(60_000, price=98))
     assert_same(alerts_after(trade(63_000, price=99)), [(98.0, 100.0)])
 
@@ -182,14 +212,12 @@ def test_restarts_do_not_change_the_alerts(spark, awkward_dir):
     for trades in replay.in_order_of("event_time", at_least=3):
         with replay.streams() as streams:
             alerts = start_price_alerts(streams, trades, replay.path("out"))
-    assert_same(alerts.read(), run_sql(duckdb_sql("price_alerts_stream"), awkward_dir))
-
+    assert_same(alerts.results(), run_sql(duckdb_sql("price_alerts_stream"), awkward_dir))
 
-def test_a_silence_is_reported_before_trading_resumes_and_completed_afterwards(job):
-    reports = job(silence_reports)
 
+def test_a_silence_is_reported_before_trading_resumes_and_completed_afterwards(deliver):
     def silences(*trades):
-        return current_silences(reports.deliver(*trades)).where("symbol = 'AAA'").drop("symbol")
+        return current_silences(deliver(start_silences, *trades)).where("symbol = 'AAA'").drop("symbol")
 
     assert silences(trade(0), trade(63_000, "OTHER")).isEmpty()
     assert_same(silences(trade(63_001, "OTHER")), [(T0, None)])
@@ -199,15 +227,21 @@ def test_a_silence_is_reported_before_trading_resumes_and_completed_afterwards(j
     assert_same(silences(trade(187_000)), [(T0, T0 + 68_000)])
 
 
-def test_times_that_are_far_off_do_not_stop_the_watch_for_silences(job):
-    reports = job(silence_reports).deliver(trade(-T0 - 5), trade(0), trade(T0 * 999))
-    assert_same(current_silences(reports), [("AAA", -5, T0), ("AAA", T0, T0 * 1_000)])
+def test_times_that_are_far_off_do_not_stop_the_watch_for_silences(deliver):
+    deliver(start_silences, trade(-T0 - 5), trade(0), trade(T0 * 999))
+    reports = deliver(start_silences, trade(-1), trade(1))
+    assert_same(current_silences(reports), [("AAA", -5, T0), ("AAA", T0 + 1, T0 * 1_000)])
+    assert_same(reports.set_aside().select("event_time", "reason"), [(T0 - 1, "late")])
+
+
+def test_a_hot_symbol_in_random_order_is_reduced_to_a_row_per_minute(spark, deliver, tmp_path):
+    deliver(start_silences, *map(trade, Random(1).sample(range(600_000), 30_000)))
+    assert BatchTable(spark, str(tmp_path / "progress/stretches"), STRETCHES).read_batch(0).count() == 10
 
 
-def test_removing_repeats_keeps_trades_whose_times_are_far_off(job):
+def test_removing_repeats_keeps_trades_whose_times_are_far_off(deliver):
     trades = [trade(ms - T0, trade_id=1) for ms in (-5, 0, 2**62)]
-    unique = job(lambda records: windows.without_repeats(topic_trades(records)), TRADE_RECORDS)
-    assert_same(unique.deliver(*(record(offset, row) for offset, row in enumerate(trades * 2))), trades)
+    assert_same(deliver(start_unique_trades, *trades * 2).read(), trades)
 
 
 def test_totals_revise_only_touched_symbols_and_count_any_late_trade(spark, tmp_path):
@@ -237,7 +271,37 @@ def test_feed_states_carry_readings_and_survive_a_repeated_batch(spark, table, t
         with Streams(spark, str(tmp_path / "progress")) as streams:
             states = start_feed_states(streams, polls, lambda: offsets, str(tmp_path / "out"))
         forget_last_commit(tmp_path / "progress/feed-states")
-    assert_same(states.read().select("poll_id", "state", "latency_ms", "idle_sec", "band"), STATES)
+    assert_same(states.results().select("poll_id", "state", "latency_ms", "idle_sec", "band"), STATES)
+
+
+def test_a_repeated_or_late_poll_adds_no_row_and_moves_no_state(table, deliver):
+    options = {"schema": POLLS, "read_offsets": lambda: clock_offsets(table([], CLOCK_PROBES))}
+    old, reading, late, idle = ((n, 1, "AAA", *times) for n, times in enumerate([(9, 1), (20, 2), (15, 3), (30, 2)]))
+    deliver(start_feed_states, old, reading, **options)
+    deliver(start_feed_states, old, late, **options)
+    states = deliver(start_feed_states, reading, idle, **options)
+    expected = [(0, "Active", 8), (1, "Active", 18), (3, "Idle", 18)]
+    assert_same(states.results().select("poll_id", "state", "latency_ms"), expected)
+    assert_same(states.set_aside().select(*POLLS.names), [old, late, reading])
+
+
+def test_screens_follow_the_store_and_pass_over_those_that_are_not_shown(table, deliver):
+    changes = [(10, "event_time", "4"), (20, "volume", "1,5"), (30, "volume", "2.5")]
+    writes = table([(ms, ms, "AAA_volume_agg", field, value) for ms, field, value in changes], METRIC_WRITES)
+    offsets = clock_offsets(table([], CLOCK_PROBES))
+    options = {"schema": POLLS, "read_offsets": lambda: offsets, "read_writes": lambda: writes}
+    polls = [(ms, 1, "AAA", ms, 999) for ms in (9, 10, 25, 1_010)]
+    deliver(start_screens, *polls[:3], **options)
+    screens = deliver(start_screens, *polls[1:], **options).results()
+    assert_same(
+        screens.select("poll_ms", "screen", "state", "latency_ms", "idle_sec", "volume"),
+        [
+            (9, "waiting", None, None, None, None),
+            (10, "shown", "Active", 6, 0.0, 0.0),
+            (25, "unreadable", None, None, None, None),
+            (1_010, "shown", "Idle", 6, 1.0, 2.5),
+        ],
+    )
 
 
 def test_one_failing_query_stops_the_others_and_settings_are_restored(spark, tmp_path):

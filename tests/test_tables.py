@@ -14,6 +14,7 @@ from tickloom.jobs.store_rebuild import load_store, rebuild_store
 from tickloom.plans.metrics.queries import cumulative_metrics
 from tickloom.plans.streams.queries import minute_candles_stream
 from tickloom.schemas import LONG, METRIC_WRITES, RAW_FRAMES, STRING, TRADE_RECORDS, TRADES, schema_of
+from tickloom.sources.batches import BatchTable
 from tickloom.sources.files import Files
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.tables import open_archive, table_path
@@ -83,12 +84,45 @@ def test_one_writer_compacting_does_not_take_files_from_readers_of_another(spark
     assert_same(under_way, [("1",)])
 
 
-def test_a_change_that_names_its_batch_is_made_once(spark, table, tmp_path):
-    versioned = VersionedTable(spark, str(tmp_path), SCHEMA)
-    for batch_id, value in ((1, 1), (1, 2), (11, 3)):
-        versioned.append(table([(value, "a")], SCHEMA), batch_id)
-    assert_same(versioned.read(), [(1, "a"), (3, "a")])
-    assert_same(versioned.read_batch(1), [(1, "a")])
+def test_a_store_is_compacted_by_a_job_that_runs_one_batch_per_start(spark, table, tmp_path):
+    for value in "123":
+        store = MetricStore(spark, str(tmp_path), compact_every=3)
+        store.put(table([(1, 1, "k", "a", value)], METRIC_WRITES), "w")
+    assert_same(store.table.read().select("metric_value"), [("3",)])
+
+
+def test_batches_are_written_once_and_merged_across_restarts_without_listing(spark, table, tmp_path, monkeypatch):
+    patterns, glob = [], Files.glob
+    monkeypatch.setattr(Files, "glob", lambda self, pattern: patterns.append(pattern) or glob(self, pattern))
+    for batch_id in range(12):
+        for part in ("first", "again"):
+            batches = BatchTable(spark, str(tmp_path), SCHEMA)
+            batches.append(table([(batch_id, part)], SCHEMA), batch_id)
+    assert_same(batches.read(), [(batch_id, "first") for batch_id in range(12)])
+    assert_same(batches.read_batch(11), [(11, "first")])
+    assert len(batches.read().inputFiles()) == 3
+    assert not [pattern for pattern in patterns if "batches=*" in pattern]
+    assert len(batches.superseded()) == 10
+    for foreign in (0, 13):
+        with pytest.raises(ValueError, match="saved progress"):
+            batches.append(table([], SCHEMA), foreign)
+
+
+def test_a_run_removes_its_own_merged_batches_one_merge_later(spark, table, tmp_path):
+    BatchTable(spark, str(tmp_path), SCHEMA).append(table([(0, "earlier run")], SCHEMA), 0)
+    batches = BatchTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(1, 20):
+        batches.append(table([(batch_id, "this run")], SCHEMA), batch_id)
+    assert_same(spark.read.parquet(*batches.superseded()).select("value"), [(n,) for n in (0, *range(10, 20))])
+    assert batches.read().count() == 20
+
+
+def test_a_new_landing_with_a_late_trade_keeps_the_hour_before(table, archive, quarantine):
+    loaded, landed = [trade(0, trade_id=1), trade(1, trade_id=2)], [trade(2, trade_id=3), trade(HOUR_MS, trade_id=4)]
+    archiving.backfill(table(frames(map(frame_text, loaded)), RAW_FRAMES), archive, quarantine)
+    for _ in range(2):
+        archiving.add_frames(table(frames(map(frame_text, landed)), RAW_FRAMES), archive, quarantine)
+    assert_same(archive.read().select(*TRADES.names), loaded + landed)
 
 
 def test_a_backfill_replaces_its_hours_and_leaves_the_others(table, archive, quarantine):

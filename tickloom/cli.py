@@ -4,11 +4,13 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.epoch import HOUR_MS
 from tickloom.jobs import archive, candle_table
 from tickloom.jobs.quarantine import Quarantine
 from tickloom.jobs.screen_table import write_screens
@@ -21,26 +23,27 @@ from tickloom.operators.store import key_of_symbol
 from tickloom.plans.catalog import all_queries
 from tickloom.schemas import CLOCK_PROBES, METRIC_WRITES, POLLS, TRADE_TOPIC, TRADES
 from tickloom.session import build_session, disk_state
-from tickloom.sources.hash_store import HashStore, redis_store
+from tickloom.sources.hash_store import redis_store
 from tickloom.sources.landing import frames_from_records, read_frames, stream_frames
-from tickloom.sources.metric_store import MetricStore
+from tickloom.sources.metric_store import LoggedStore, MetricStore, Store
 from tickloom.sources.tables import open_archive, read_table, stream_parquet
 from tickloom.sources.topics import Position, Topics, open_topics
+from tickloom.sources.versioned import no_rows
 from tickloom.streaming import service, windows
 from tickloom.streaming.alerts import start_price_alerts
-from tickloom.streaming.feed import start_feed_states
+from tickloom.streaming.feed import start_feed_states, start_screens
+from tickloom.streaming.repeats import start_unique_trades
 from tickloom.streaming.runner import Streams
-from tickloom.streaming.silences import silence_reports
+from tickloom.streaming.silences import start_silences
+from tickloom.streaming.watch import start_watch
 
 Handler = Callable[[SparkSession, Namespace], None]
 
-# The tables that the ``stream`` command can keep, each from a stream of valid records.
-STREAM_OUTPUTS: dict[str, Callable[[DataFrame, Windowing], DataFrame]] = {
+# The windows that the ``stream`` command can keep, each from a stream of valid records.
+STREAM_WINDOWS: dict[str, Callable[[DataFrame, Windowing], DataFrame]] = {
     "sliding": windows.sliding_metrics,
     "candles": windows.candles,
     "bursts": lambda trades, windowing: windows.trading_bursts(trades, delay_ms=windowing.delay_ms),
-    "silences": lambda trades, windowing: silence_reports(trades, windowing.size_ms, windowing.delay_ms),
-    "unique-trades": lambda trades, _: windows.without_repeats(trades),
 }
 
 
@@ -63,7 +66,7 @@ def _repeatable(kind: Callable[[str], object], metavar: str, help_text: str) ->
 
 ARGUMENTS: dict[str, dict] = {
     "name": {"metavar": "NAME", "choices": sorted(all_queries()), "help": "a query, as shown by 'list'"},
-    "table": {"choices": list(STREAM_OUTPUTS), "help": "what to compute"},
+    "table": {"choices": [*STREAM_WINDOWS, "silences", "unique-trades"], "help": "what to compute"},
     "--conf": _repeatable(_key_and_value, "KEY=VALUE", "a Spark setting"),
     "--data": _required("folder with the input tables"),
     "--frames": _required("folder where frames land, or the name of the topic that carries them"),
@@ -76,13 +79,16 @@ ARGUMENTS: dict[str, dict] = {
     "--trades": _required("Parquet table of trades"),
     "--writes": _required("folder where metric writes land"),
     "--polls": _required("folder of polls"),
-    "--probes": _required("Parquet table of clock probes"),
+    "--probes": {"help": "Parquet table of clock probes; without it, all clocks are taken to be right"},
     "--archive": _required("folder of the trade archive"),
     "--candles": _required("folder of the candle table"),
     "--store": _required("folder of the metric store; all but upsert and compact also take redis://host:port"),
     "--writer": {"default": service.STREAM_WRITER, "help": "the part of the store that this job owns"},
     "--quarantine": _required("folder for input that cannot be used"),
-    "--decoded": {"help": "folder to decode the topic into once, which suits a large backlog"},
+    "--decoded": {"help": "folder for the decoded topic; by default it is kept with the saved progress"},
+    "--log": {"help": "folder in which to log each write to the store, as a metric_writes table"},
+    "--add": {"action": "store_true", "help": "add to the hours instead of replacing them, as for a new landing"},
+    "--memory-ms": {"type": int, "default": HOUR_MS, "help": "how long unique-trades remembers a trade"},
     "--family": _repeatable(Path, "FILE.sql", "further metrics: an aggregate by symbol over {trades}"),
     "--output": _required("folder for the result"),
     "--save": {"help": "write the result to this new folder instead of showing its first rows"},
@@ -91,6 +97,7 @@ ARGUMENTS: dict[str, dict] = {
     "--observer": {"type": int, "required": True, "help": "id under which the polls are recorded"},
     "--progress": _required("folder for saved progress and state"),
     "--interval": {"help": "run without end, with a batch every INTERVAL, such as '1 second'"},
+    "--window-interval": {"default": service.WINDOW_INTERVAL, "help": "the interval for all but ingest and totals"},
     "--size-ms": {"type": int, "default": STANDARD.size_ms, "help": "length of windows and candles"},
     "--slide-ms": {"type": int, "default": STANDARD.slide_ms, "help": "time between sliding windows"},
     "--delay-ms": {"type": int, "default": STANDARD.delay_ms, "help": "disorder to tolerate"},
@@ -99,6 +106,7 @@ TOPICS = ("--topics", "--topic-option")
 SUBSCRIPTION = (*TOPICS, "--pattern", "--start")
 STREAMING = ("--progress", "--interval")
 WINDOWING = ("--size-ms", "--slide-ms", "--delay-ms")
+SERVICE = ("--store", "--log", "--quarantine", *STREAMING, "--window-interval", *WINDOWING)
 
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -112,7 +120,7 @@ def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 
 
 def _streams(spark: SparkSession, args: Namespace) -> Streams:
-    return Streams(spark, args.progress, args.interval, disk_state(spark))
+    return Streams(spark, args.progress, args.interval, disk_state(spark), getattr(args, "window_interval", None))
 
 
 def _topics(args: Namespace) -> Topics:
@@ -123,11 +131,20 @@ def _windowing(args: Namespace) -> Windowing:
     return Windowing(args.size_ms, args.slide_ms, args.delay_ms)
 
 
-def _store(spark: SparkSession, args: Namespace) -> MetricStore | HashStore:
+def _store(spark: SparkSession, args: Namespace) -> Store:
     is_redis = args.store.startswith(("redis://", "rediss://"))
     return redis_store(args.store) if is_redis else MetricStore(spark, args.store)
 
 
+def _logged_store(spark: SparkSession, args: Namespace) -> Store:
+    return LoggedStore(_store(spark, args), args.log) if args.log else _store(spark, args)
+
+
+def _offsets(spark: SparkSession, args: Namespace) -> DataFrame:
+    probes = spark.read.schema(CLOCK_PROBES).parquet(args.probes) if args.probes else no_rows(spark, CLOCK_PROBES)
+    return clock_offsets(probes)
+
+
 def _frame_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.frame_format == "topic":
         return frames_from_records(_topics(args).subscribe(spark, args.frames, "earliest", args.progress))
@@ -166,14 +183,14 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
         service.start_ingest(streams, _frame_stream(spark, args), _topics(args), args.topic)
 
 
-@command("metrics", *SUBSCRIPTION, "--store", "--quarantine", "--decoded", "--family", *STREAMING, *WINDOWING)
+@command("metrics", *SUBSCRIPTION, "--decoded", "--family", *SERVICE)
 def run_metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep the 14 metrics of the trade topic in a store."""
     with _streams(spark, args) as streams:
         service.start_metrics(
             streams,
             _topics(args),
-            _store(spark, args),
+            _logged_store(spark, args),
             args.quarantine,
             pattern=args.pattern,
             start=args.start,
@@ -183,20 +200,27 @@ def run_metrics(spark: SparkSession, args: Namespace) -> None:
         )
 
 
-@command("service", "--frames", "--frame-format", *TOPICS, "--store", "--quarantine", *STREAMING, *WINDOWING)
+@command("service", "--frames", "--frame-format", *TOPICS, "--start", *SERVICE)
 def run_service(spark: SparkSession, args: Namespace) -> None:
     """Run ingest and metrics together."""
     with _streams(spark, args) as streams:
-        frames, store = _frame_stream(spark, args), _store(spark, args)
-        service.start_service(streams, frames, _topics(args), store, args.quarantine, windowing=_windowing(args))
+        frames, topics, store = _frame_stream(spark, args), _topics(args), _logged_store(spark, args)
+        options = {"start": args.start, "windowing": _windowing(args)}
+        service.start_service(streams, frames, topics, store, args.quarantine, **options)
 
 
-@command("stream", "table", *SUBSCRIPTION, "--output", *STREAMING, *WINDOWING)
+@command("stream", "table", *SUBSCRIPTION, "--output", "--memory-ms", *STREAMING, *WINDOWING)
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Append windows, bursts, silences or unique trades from the trade topic to a table."""
-    rows = STREAM_OUTPUTS[args.table](_trade_stream(spark, args), _windowing(args))
+    trades, windowing = _trade_stream(spark, args), _windowing(args)
     with _streams(spark, args) as streams:
-        streams.append(args.table, rows, args.output, windows.MERGE_SESSIONS_EARLY)
+        if args.table == "silences":
+            start_silences(streams, trades, args.output, windowing.size_ms, windowing.delay_ms)
+        elif args.table == "unique-trades":
+            start_unique_trades(streams, trades, args.output, args.memory_ms)
+        else:
+            transform = partial(STREAM_WINDOWS[args.table], windowing=windowing)
+            windows.start_windows(streams, args.table, trades, transform, args.output)
 
 
 @command("alerts", *SUBSCRIPTION, "--tolerance", "--output", *STREAMING, *WINDOWING)
@@ -214,22 +238,29 @@ def show_board(spark: SparkSession, args: Namespace) -> None:
     board.orderBy("symbol").show(len(args.symbols), truncate=False, vertical=True)
 
 
-@command("watch", "--store", "--symbols", "--observer", "--polls", *STREAMING)
+@command("watch", "--store", "--symbols", "--observer", "--polls", "--probes", "--output", *STREAMING)
 def run_watch(spark: SparkSession, args: Namespace) -> None:
-    """Poll the store and record the polls, from which latency is measured."""
+    """Poll the store, and record each poll and its whole screen: metrics, trend, latency and state."""
+    store, symbols, offsets = _store(spark, args), _symbols(spark, args), partial(_offsets, spark, args)
     with _streams(spark, args) as streams:
-        service.start_watch(streams, _store(spark, args), _symbols(spark, args), args.observer, args.polls)
+        start_watch(streams, store, symbols, args.observer, args.polls, args.output, offsets)
 
 
 @command("feed-states", "--polls", "--probes", "--output", *STREAMING)
 def run_feed_states(spark: SparkSession, args: Namespace) -> None:
     """Track latency and Active or Idle state on a stream of polls."""
+    polls = stream_parquet(spark, args.polls, POLLS)
+    with _streams(spark, args) as streams:
+        start_feed_states(streams, polls, partial(_offsets, spark, args), args.output)
 
-    def read_offsets() -> DataFrame:
-        return clock_offsets(spark.read.schema(CLOCK_PROBES).parquet(args.probes))
 
+@command("live-screens", "--polls", "--probes", "--writes", "--output", *STREAMING)
+def run_live_screens(spark: SparkSession, args: Namespace) -> None:
+    """Append the whole screen of every poll in a stream, from the store's log of writes."""
+    polls = stream_parquet(spark, args.polls, POLLS)
+    read_writes = partial(spark.read.schema(METRIC_WRITES).parquet, args.writes)
     with _streams(spark, args) as streams:
-        start_feed_states(streams, stream_parquet(spark, args.polls, POLLS), read_offsets, args.output)
+        start_screens(streams, polls, partial(_offsets, spark, args), read_writes, args.output)
 
 
 @command("screens", "--data", "--output")
@@ -261,13 +292,14 @@ def run_rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild_store(_archived(spark, args), _store(spark, args), _windowing(args))
 
 
-@command("backfill", "--frames", "--frame-format", "--archive", "--quarantine")
+@command("backfill", "--frames", "--frame-format", "--archive", "--quarantine", "--add")
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
-    """Load landed frame files into the archive, replacing the hours they cover."""
+    """Load landed frame files into the archive, replacing the hours they cover or adding to them."""
     if args.frame_format == "topic":
         raise SystemExit("A backfill reads files; use 'ingest' for frames on a topic.")
     frames = read_frames(spark, args.frames, args.frame_format)
-    archive.backfill(frames, open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
+    load = archive.add_frames if args.add else archive.backfill
+    load(frames, open_archive(spark, args.archive), Quarantine(spark, args.quarantine))
 
 
 @command("load", "--trades", "--archive", "--quarantine")

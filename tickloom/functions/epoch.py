@@ -8,6 +8,9 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# Windows hold event times within 142,000 years of 1970, a range that still fits a timestamp when made positive.
+LAST_EVENT_MS = 2**52
+
 # A Spark timestamp is a 64-bit count of microseconds.
 _LAST_INSTANT_MS = (2**63 - 1) // 1_000
 _TEXT_FORM = "yyyy-MM-dd HH:mm:ss.SSS"

@@ -83,6 +83,15 @@ def backfill(frames: DataFrame, archive: VersionedTable, quarantine: Quarantine)
     archive.replace(_laid_out(accepted_trades(quarantine.screen_frames(frames))))
 
 
+def add_frames(frames: DataFrame, archive: VersionedTable, quarantine: Quarantine) -> None:
+    """Add the trades of a new landing to what their hours already hold. Adding it again changes nothing.
+
+    A row that is both archived and among ``frames`` ends up as often as the one of the two that has more of it.
+    """
+    landed = accepted_trades(quarantine.screen_frames(frames))
+    archive.append(_laid_out(landed.exceptAll(archive.read(_hours_of(landed)).select(*TRADES.names))))
+
+
 def load_trades(trades: DataFrame, archive: VersionedTable, quarantine: Quarantine) -> None:
     """Load older trades, one row for each. The hours they fall in are replaced."""
     archive.replace(_laid_out(one_row_per_trade(quarantine.screen_trades(trades))))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.metrics import STANDARD, Windowing
-from tickloom.operators.store import FIELD_KEY, all_metric_writes, newest_writes
-from tickloom.sources.hash_store import HashStore
-from tickloom.sources.metric_store import MetricStore
+from tickloom.operators.store import FIELD_KEY, all_metric_writes
+from tickloom.sources.metric_store import MetricStore, Store
 
 LOG_WRITER = "log"
 REBUILD_WRITER = "rebuild"
@@ -17,25 +16,14 @@ def load_store(writes: DataFrame, store: MetricStore) -> None:
     store.upsert(writes, LOG_WRITER)
 
 
-def rebuild_store(trades: DataFrame, store: MetricStore | HashStore, windowing: Windowing = STANDARD) -> None:
+def rebuild_store(trades: DataFrame, store: Store, windowing: Windowing = STANDARD) -> None:
     """Recompute all 14 metrics from ``trades`` and put them in place of what is stored."""
     writes = all_metric_writes(trades, windowing)
-    # A hash has no versions to outrank: what is written last is what it holds.
-    store.put(_outranking(writes, store) if isinstance(store, MetricStore) else writes, REBUILD_WRITER)
-
-
-def _outranking(writes: DataFrame, store: MetricStore) -> DataFrame:
-    """``writes``, each versioned just above the stored one, less those that an earlier rebuild has made.
-
-    They thus win even over a value that was stored later than the archive ends.
-    """
-    stored = newest_writes(store.table.read()).select(
-        *FIELD_KEY, F.struct("written_ms", "write_id", "metric_value", "writer").alias("stored")
-    )
-    next_id = F.try_add("stored.write_id", F.lit(1))
-    next_ms = F.col("stored.written_ms") + next_id.isNull().cast("int")
-    return (
-        writes.join(stored, list(FIELD_KEY), "left")
-        .where(f"NOT (stored.writer <=> '{REBUILD_WRITER}' AND stored.metric_value <=> metric_value)")
-        .withColumns({"written_ms": F.greatest("written_ms", next_ms), "write_id": F.coalesce(next_id, "write_id")})
-    )
+    store.put(_not_yet_made(writes, store) if isinstance(store, MetricStore) else writes, REBUILD_WRITER)
+
+
+def _not_yet_made(writes: DataFrame, store: MetricStore) -> DataFrame:
+    """``writes``, less those of which an earlier rebuild's result still stands."""
+    stored = store.read().select(*FIELD_KEY, "writer", F.col("metric_value").alias("stored_value"))
+    stands = f"stored_value <=> metric_value AND (writer IS NULL OR writer = '{REBUILD_WRITER}')"
+    return writes.join(stored, list(FIELD_KEY), "left").where(f"NOT ({stands})")

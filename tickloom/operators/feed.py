@@ -157,15 +157,14 @@ def idle_episodes(polls: DataFrame) -> DataFrame:
 
 
 def landing_latencies(polls: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Latency of recorded frames, from the ``polls`` that followed each ``delivery`` at ``landed_ms``."""
+    """Latency of each event time that ``polls`` showed. ``receipts`` has its ``received_ms`` on the day, and the
+    ``delivery`` in which it was played back at ``landed_ms``."""
     latency = F.col("exchange_to_landing_ms") + F.col("landing_to_screen_ms")
     return (
         polls.groupBy("symbol", F.col("latest_event_ms").alias("event_time"))
-        .agg(
-            F.min("delivery").alias("delivery"),
-            F.expr("min_by(poll_ms - landed_ms, delivery)").alias("landing_to_screen_ms"),
-        )
+        .agg(F.min("poll_ms").alias("poll_ms"))
         .join(receipts, ["symbol", "event_time"])
+        .withColumn("landing_to_screen_ms", F.expr("greatest(poll_ms - landed_ms, 0)"))
         .withColumn("exchange_to_landing_ms", F.expr("greatest(received_ms - event_time, 0)"))
         .select("symbol", "event_time", "delivery", "exchange_to_landing_ms", "landing_to_screen_ms")
         .withColumns({"latency_ms": latency, "band": latency_band(latency)})

@@ -4,18 +4,26 @@ Each family is an aggregate that combines rows before they are shuffled, so a sy
 all trades sends no more across the network than any other symbol that trades all the time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import MINUTE_MS, floor_to, utc_text
+from tickloom.functions.epoch import HOUR_MS, LAST_EVENT_MS, MINUTE_MS, floor_to, utc_text
 from tickloom.functions.prices import candle_trend, notional, ohlcv, only_if, pooled_stddev, vwap
-from tickloom.schemas import CANDLE_FIELDS, SLIDING_FIELDS
+from tickloom.operators.ordered import look_up
+from tickloom.schemas import ARCHIVE_HOUR, CANDLE_FIELDS, SLIDING_FIELDS
 from tickloom.workspace import materialize
 
 # Panes are merged in blocks of this many window lengths; only a block's last length is shuffled twice.
 _LENGTHS_PER_BLOCK = 30
+# A summary marks the panes that have trades as the bits of one integer.
+_PANES_PER_SUMMARY = 60
+_MOST_TIME_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -34,30 +42,40 @@ class Windowing:
 STANDARD = Windowing()
 
 
+def has_usable_time() -> Column:
+    return F.col("event_time").between(-LAST_EVENT_MS, LAST_EVENT_MS)
+
+
 def timed(trades: DataFrame) -> DataFrame:
-    """The trades that have an event time. Repeats and prices that defaulted to 0.0 stay."""
-    return trades.where("event_time IS NOT NULL")
+    """The trades that have an event time which a window can hold. Repeats and prices that defaulted to 0.0 stay."""
+    return trades.where(has_usable_time())
+
+
+def untimed(trades: DataFrame) -> DataFrame:
+    """The trades that :func:`timed` leaves out, with the ``reason``."""
+    reason = F.when(F.isnull("event_time"), "no_event_time").otherwise("event_time_out_of_range")
+    return trades.where(F.isnull("event_time") | ~has_usable_time()).withColumn("reason", reason)
 
 
 def priced(trades: DataFrame) -> DataFrame:
     """The timed trades that have a real price."""
-    return trades.where("event_time IS NOT NULL AND price > 0")
+    return timed(trades).where("price > 0")
 
 
 def funded(trades: DataFrame) -> DataFrame:
     """The timed trades that have a real price and a real quantity."""
-    return trades.where("event_time IS NOT NULL AND price > 0 AND quantity > 0")
+    return priced(trades).where("quantity > 0")
 
 
 def final_watermark(trades: DataFrame, windowing: Windowing = STANDARD) -> Column:
     """Scalar subquery: the time up to which windows are closed. One watermark serves all symbols."""
-    return trades.agg(F.max("event_time") - windowing.delay_ms).scalar()
+    return timed(trades).agg(F.max("event_time") - windowing.delay_ms).scalar()
 
 
 def cumulative_metrics(trades: DataFrame) -> DataFrame:
     """Volume, trade count, VWAP and newest event time per symbol, of a batch or a stream."""
     return (
-        timed(trades)
+        trades.where("event_time IS NOT NULL")
         .groupBy("symbol")
         .agg(
             F.sum("quantity").alias("volume"),
@@ -152,27 +170,88 @@ def candle_history(trades: DataFrame, windowing: Windowing = STANDARD) -> DataFr
 def latest_closed_windows(trades: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
     """Each symbol's newest closed sliding window and, if it has one, its newest closed candle.
 
-    One pass over two columns finds where those windows end. A second aggregates only the trades inside
+    One pass over two columns finds where those windows end. A second reads only the hours that hold
     them, so the rest of the history is never windowed.
     """
-    size, slide = windowing.size_ms, windowing.slide_ms
-    time, watermark = F.col("event_time"), F.col("watermark_ms")
-    last_slide, last_candle = floor_to(watermark, slide), floor_to(watermark, size)
-    sliding_end = F.when(time < last_slide, F.least(floor_to(time, slide) + size, last_slide))
-    candle_end = F.when(time < last_candle, floor_to(time, size) + size)
-    ends = (
-        timed(trades)
-        .withColumn("watermark_ms", final_watermark(trades, windowing))
-        .groupBy("symbol")
-        .agg(F.max(sliding_end).alias("sliding_end_ms"), F.max(candle_end).alias("candle_end_ms"))
+    return _latest_windows(trades, _summaries(trades, windowing, ()), windowing, ())
+
+
+def final_metrics(trades: DataFrame, windowing: Windowing = STANDARD, by: Sequence[str] = ()) -> DataFrame:
+    """The totals beside :func:`latest_closed_windows`, from the same first pass.
+
+    Each group of the columns ``by``, which must not be null, has totals, windows and a watermark of its own.
+    """
+    sums = {"volume": F.sum("quantity"), "trade_count": F.count("trade_id"), "notional": notional()}
+    parts = {**sums, "newest_ms": F.max("event_time")}
+    summaries = _summaries(trades, windowing, by, *(part.alias(name) for name, part in parts.items()))
+    totals = summaries.groupBy(*by, "symbol").agg(
+        F.sum("volume").alias("volume"),
+        F.sum("trade_count").alias("trade_count"),
+        F.try_divide(F.sum("notional"), F.sum("volume")).alias("global_vwap"),
+        F.max("newest_ms").alias("event_time"),
     )
-    in_window, in_candle = (time.between(F.col(end) - size, F.col(end) - 1) for end in ends.columns[1:])
+    return totals.join(_latest_windows(trades, summaries, windowing, by), [*by, "symbol"], "left")
+
+
+def _summaries(trades: DataFrame, windowing: Windowing, by: Sequence[str], *others: Column) -> DataFrame:
+    """Per symbol and run of panes: which of its ``panes`` have trades, the newest usable time, and ``others``."""
+    time, span = F.when(has_usable_time(), F.col("event_time")), _PANES_PER_SUMMARY * windowing.slide_ms
+    pane = _bit(F.pmod(time, F.lit(span)) / windowing.slide_ms)
+    groups = trades.where("event_time IS NOT NULL").groupBy(*by, "symbol", floor_to(time, span).alias("start_ms"))
+    return materialize(groups.agg(F.bit_or(pane).alias("panes"), F.max(time).alias("event_time"), *others), "panes")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
+def _latest_windows(trades: DataFrame, summaries: DataFrame, windowing: Windowing, by: Sequence[str]) -> DataFrame:
+    size, slide, time = windowing.size_ms, windowing.slide_ms, F.col("event_time")
+
+    def last_pane_before(limit: Column) -> Column:
+        count = F.least(F.greatest((limit - F.col("start_ms")) / slide, F.lit(0)), F.lit(_PANES_PER_SUMMARY))
+        panes = F.col("panes").bitwiseAND(_bit(count) - 1)
+        return F.when(panes > 0, F.col("start_ms") + (F.length(F.bin(panes)) - 1).cast("bigint") * slide)
+
+    watermarks = summaries.groupBy(*by).agg((F.max(time) - windowing.delay_ms).alias("watermark_ms"))
+    marked = look_up(summaries, watermarks, by) if by else summaries.withColumn("watermark_ms", watermarks.scalar())
+    last_slide, last_candle = floor_to("watermark_ms", slide), floor_to("watermark_ms", size)
+    last_pane = last_pane_before(last_slide)
+    ends = marked.groupBy(*by, "symbol").agg(
+        F.max(F.when(last_pane.isNotNull(), F.least(last_pane + size, last_slide))).alias("sliding_end_ms"),
+        F.max(floor_to(last_pane_before(last_candle), size) + size).alias("candle_end_ms"),
+    )
+    ends = materialize(ends, "window-ends")
+    edges = [(F.col(end) - size, F.col(end) - 1) for end in ("sliding_end_ms", "candle_end_ms")]
+    in_window, in_candle = (time.between(*pair) for pair in edges)
+    needed = ends.select(F.explode(F.array(*edges[0], *edges[1])).alias("event_time"))
     # Grouped by the join's own key, the aggregate would keep Spark from splitting a hot symbol in the join.
     return (
-        trades.join(materialize(ends, "window-ends"), "symbol")
+        _in_hours_of(trades, needed, HOUR_MS * -(-size // HOUR_MS))
+        .join(ends, [*by, "symbol"])
         .where(in_window | in_candle)
         .groupBy(F.struct(*ends.columns).alias("ends"))
         .agg(*sliding_aggregates(in_window), *candle_aggregates(in_candle))
-        .withColumn("candle_end_time", utc_text("ends.candle_end_ms"))
-        .select("ends.symbol", "ends.sliding_end_ms", *SLIDING_FIELDS, "ends.candle_end_ms", *CANDLE_FIELDS)
+        .select("*", "ends.*", utc_text("ends.candle_end_ms").alias("candle_end_time"))
+        .select(*by, "symbol", "sliding_end_ms", *SLIDING_FIELDS, "candle_end_ms", *CANDLE_FIELDS)
     )
+
+
+def _in_hours_of(trades: DataFrame, needed: DataFrame, step_ms: int) -> DataFrame:
+    """The trades in at least those steps of time that hold a ``needed`` event time, by filters that reach the files.
+
+    One number per step comes to the driver. Steps are joined into ranges, with the widest gaps left out.
+    """
+    starts = sorted(row[0] for row in needed.dropna().select(floor_to("event_time", step_ms)).distinct().collect())
+    if not starts:
+        return trades.limit(0)
+    gaps = [(before + step_ms, after) for before, after in pairwise(starts) if before + step_ms < after]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_TIME_RANGES - 1]
+    edges = sorted([starts[0], *(edge for gap in widest for edge in gap), starts[-1] + step_ms])
+
+    def is_needed(time: Column) -> Column:
+        return reduce(or_, (time.between(start, end - 1) for start, end in zip(edges[::2], edges[1::2])))
+
+    if set(ARCHIVE_HOUR) <= set(trades.columns):
+        trades = trades.where(is_needed(F.expr(f"(unix_date(trade_date) * 24L + trade_hour) * {HOUR_MS}")))
+    return trades.where(is_needed(F.col("event_time")))

@@ -7,6 +7,7 @@ from tickloom.functions.epoch import to_instant
 from tickloom.functions.json_fields import JsonField, with_json_fields
 from tickloom.functions.numbers import finite
 from tickloom.operators.frames import ACCEPTED, SKIPPED
+from tickloom.operators.metrics import has_usable_time
 from tickloom.schemas import RAW_FRAMES, REJECT_TOPIC, REJECTED_FRAMES, TRADE_RECORDS, TRADE_TOPIC, TRADES
 
 RECORD_FIELDS = tuple(JsonField(field.name, field.name, field.dataType.simpleString()) for field in TRADES)
@@ -68,8 +69,9 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def without_valid_payloads(decoded: DataFrame) -> DataFrame:
-    """Decoded records made small for storing: only those that are not valid keep their key and value."""
-    payloads = {name: F.expr(f"IF(is_valid, NULL, {name})") for name in ("record_key", "record_value")}
+    """Decoded records made small for storing: only those that may be set aside keep their key and value."""
+    is_suspect = ~F.col("is_valid") | ~has_usable_time()
+    payloads = {name: F.when(is_suspect, F.col(name)) for name in ("record_key", "record_value")}
     return decoded.withColumns(payloads).drop("ts")
 
 

@@ -9,13 +9,16 @@ from tickloom.functions.epoch import utc_text
 from tickloom.functions.numbers import fixed_point
 from tickloom.operators.clocks import with_offset
 from tickloom.operators.feed import POLL_ORDER, WATCH, last_polls, with_feed_state
-from tickloom.operators.ordered import as_of_join, look_up, values_as_of
-from tickloom.operators.snapshots import SNAPSHOT_COLUMNS, assemble_snapshots, with_metric_labels
+from tickloom.operators.ordered import as_of_join, look_up, values_as_of, with_running
+from tickloom.operators.snapshots import SNAPSHOT_COLUMNS, parse_snapshots, with_metric_labels
 from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, key_of_symbol
+from tickloom.schemas import METRIC_FIELDS
 from tickloom.workspace import materialize
 
 PRICE_FIELDS = ("global_vwap", "vwap_1m", "close_1m")
 _FEED_COLUMNS = (*WATCH, "poll_ms", "offset_ms", "state", "latency_ms", "idle_sec", "band")
+_ADDRESS = ("metric_key", "as_of_ms")
+_NEVER = 2**63 - 1
 
 
 def _with_store_address(polls: DataFrame) -> DataFrame:
@@ -46,28 +49,71 @@ def store_as_of_polls(
     return found.select("poll_id", "as_of_ms", *columns)
 
 
-def final_screens(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> DataFrame:
-    """The screen of each observer and symbol at its last poll.
+def relevant_writes(looks: DataFrame, writes: DataFrame) -> DataFrame:
+    """The newest ``write`` of each watched key's fields at each moment, ``at_ms``, up to that key's last look.
+
+    Writes before its first look all count as made then, so they are reduced to one per field before the shuffle.
+    """
+    spans = looks.groupBy("metric_key").agg(F.min("as_of_ms").alias("from_ms"), F.max("as_of_ms").alias("until_ms"))
+    return (
+        look_up(writes, spans, ["metric_key"], "inner")
+        .where("written_ms <= until_ms")
+        .groupBy(*FIELD_KEY, F.greatest("written_ms", "from_ms").alias("at_ms"))
+        .agg(F.max(_write()).alias("write"))
+    )
+
+
+def snapshots_as_of(looks: DataFrame, writes: DataFrame) -> DataFrame:
+    """The typed snapshot for each ``metric_key`` and ``as_of_ms`` of ``looks`` at which the key had a field.
+
+    The 14 fields are 14 columns of one timeline per key. Unknown fields matter only in that there are some, so
+    however many they are they share one more column: the time until which any of them has a value.
+    """
+    changes, is_known = relevant_writes(looks, writes), F.col("metric_field").isin(*METRIC_FIELDS)
+    backwards, next_write = changes.where(~is_known).withColumn("ago_ms", -F.col("at_ms")), {"next_ms": F.col("at_ms")}
+    unknown = with_running(backwards, F.min, next_write, keys=FIELD_KEY, order=["ago_ms"], inclusive=False)
+    values = {name: F.when(F.col("metric_field") == name, F.col("write")) for name in METRIC_FIELDS}
+    values["others_until_ms"] = F.when(~is_known & F.isnotnull("write.metric_value"), F.nvl("next_ms", F.lit(_NEVER)))
+    events = changes.where(is_known).unionByName(unknown, allowMissingColumns=True)
+    stored = values_as_of(looks, events, values, keys=["metric_key"], request_time="as_of_ms", event_time="at_ms")
+    texts = {name: F.col(name)["metric_value"] for name in METRIC_FIELDS}
+    has_field = F.coalesce(*texts.values()).isNotNull() | (F.col("others_until_ms") > F.col("as_of_ms"))
+    return parse_snapshots(stored.where(has_field).drop("others_until_ms").withColumns(texts))
+
+
+def with_screen(looks: DataFrame, snapshots: DataFrame, address: Sequence[str]) -> DataFrame:
+    """Replace the ``address`` of each look by its ``screen``, metrics and trend.
 
     ``screen`` is ``waiting`` if the store had nothing for the symbol then, ``unreadable`` if it had a
     malformed number, and otherwise ``shown``. Only a shown screen has metrics.
     """
-    looks = materialize(_with_store_address(with_feed_state(last_polls(polls), offsets)), "last-polls")
-    address = ["metric_key", "as_of_ms"]
-    # One request per field of the key's hash. Observers that looked at the same moment share them.
-    requests = look_up(looks.select(*address), writes.select(*FIELD_KEY).distinct(), ["metric_key"], "inner")
-    stored = values_as_of(
-        requests, writes, {"write": _write()}, keys=FIELD_KEY, request_time="as_of_ms", event_time="written_ms"
-    ).select(*address, "metric_field", "write.metric_value")
-    snapshots = assemble_snapshots(stored.where("metric_value IS NOT NULL"), address)
     is_readable = F.col("is_readable")
     return look_up(looks, snapshots, address).select(
-        *_FEED_COLUMNS,
+        *[name for name in looks.columns if name not in address],
         F.when(is_readable, "shown").when(~is_readable, "unreadable").otherwise("waiting").alias("screen"),
         *[F.when(is_readable, F.col(name)).alias(name) for name in SNAPSHOT_COLUMNS],
     )
 
 
+def with_logged_screen(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add each poll's ``offset_ms``, and the screen that the store's log of ``writes`` gives for that moment."""
+    looks = _with_store_address(with_offset(polls, offsets))
+    return with_screen(looks, snapshots_as_of(looks, writes), _ADDRESS)
+
+
+def with_shown_feed_state(screens_with_reading: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add the feed state to the screens that are shown. The others have none."""
+    is_shown, names = F.col("screen") == "shown", ("state", "latency_ms", "idle_sec", "band")
+    return with_feed_state(screens_with_reading, offsets).withColumns({n: F.when(is_shown, F.col(n)) for n in names})
+
+
+def final_screens(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> DataFrame:
+    """The screen of each observer and symbol at its last poll, as in :func:`with_screen`."""
+    looks = materialize(_with_store_address(with_feed_state(last_polls(polls), offsets)), "last-polls")
+    screens = with_screen(looks, snapshots_as_of(looks, writes), _ADDRESS)
+    return screens.select(*_FEED_COLUMNS, "screen", *SNAPSHOT_COLUMNS)
+
+
 def screen_labels(screens: DataFrame) -> DataFrame:
     """:func:`final_screens` as display text, with a status line like ``1,204 ms``, ``Idle: 1.5s``."""
     offset = F.col("offset_ms")

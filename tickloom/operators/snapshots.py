@@ -79,6 +79,17 @@ def assemble_snapshots(stored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def parse_snapshots(texts: DataFrame) -> DataFrame:
+    """Like :func:`assemble_snapshots`, for rows that already hold the text of each field in a column of its name."""
+    numbers = {name: parse_double(F.col(name)) for name in DECIMAL_FIELDS}
+    numbers |= {name: parse_long(F.col(name)) for name in INTEGER_FIELDS}
+    # Only a malformed number is still null after this.
+    values = {n: F.when(F.isnull(n), _default(n)).otherwise(numbers.get(n, F.col(n))) for n in METRIC_FIELDS}
+    is_readable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in numbers))
+    trend = candle_trend(F.col("open_1m"), F.col("close_1m"))
+    return texts.withColumns(values).withColumns({"is_readable": is_readable, "trend": trend})
+
+
 def typed_snapshots(stored: DataFrame) -> DataFrame:
     """The market board: one typed row per symbol. One malformed number withholds the symbol's row."""
     fields = stored.withColumn("symbol", symbol_of_key()).where("symbol IS NOT NULL")

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.metrics import STANDARD, Windowing, cumulative_metrics, latest_closed_windows
-from tickloom.schemas import CANDLE_FIELDS, CUMULATIVE_FIELDS, DECIMAL_FIELDS, KEY_SUFFIX, SLIDING_FIELDS
+from tickloom.operators.metrics import STANDARD, Windowing, final_metrics
+from tickloom.schemas import CANDLE_FIELDS, CUMULATIVE_FIELDS, DECIMAL_FIELDS, KEY_SUFFIX, METRIC_WRITES, SLIDING_FIELDS
 
 FIELD_KEY = ("metric_key", "metric_field")
 WRITE_ORDER = ("written_ms", "write_id")
@@ -40,25 +40,33 @@ def stored_fields(writes: DataFrame) -> DataFrame:
     return newest_writes(writes).where("metric_value IS NOT NULL")
 
 
-def as_writes(metrics: DataFrame, fields_as_of: Mapping[str, Sequence[str]], write_id: int = 0) -> DataFrame:
-    """One write per field and row of ``metrics``. ``fields_as_of`` lists the fields under their time column.
+def as_writes(metrics: DataFrame, fields_as_of: Mapping[str, Sequence[str]], by: Sequence[str] = ()) -> DataFrame:
+    """One key, field and text per field and row of ``metrics``, after the columns ``by``.
 
-    Writes are versioned by that event time, not by the clock. A newer window thus always wins, and a
-    write that is repeated after a restart is identical to the first. Fields without a time are not written.
+    ``fields_as_of`` lists the fields under their time column. Fields without a time are not written.
     """
     cells = [f"{time}, '{name}', string(`{name}`)" for time, fields in fields_as_of.items() for name in fields]
-    return metrics.selectExpr(
-        f"{write_id}L AS write_id",
-        f"symbol || '{KEY_SUFFIX}' AS metric_key",
-        f"stack({len(cells)}, {', '.join(cells)}) AS (written_ms, metric_field, metric_value)",
-    ).where("written_ms IS NOT NULL")
-
-
-def all_metric_writes(trades: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
-    """The final writes of all three families, computed in batch."""
-    totals = as_writes(cumulative_metrics(trades), {"event_time": CUMULATIVE_FIELDS})
-    windows = latest_closed_windows(trades, windowing)
-    return totals.unionByName(as_writes(windows, {"sliding_end_ms": SLIDING_FIELDS, "candle_end_ms": CANDLE_FIELDS}))
+    return (
+        metrics.selectExpr(
+            *by,
+            f"symbol || '{KEY_SUFFIX}' AS metric_key",
+            f"stack({len(cells)}, {', '.join(cells)}) AS (as_of_ms, metric_field, metric_value)",
+        )
+        .where("as_of_ms IS NOT NULL")
+        .drop("as_of_ms")
+    )
+
+
+def stamped(writes: DataFrame) -> DataFrame:
+    """``writes``, of which no two share a key and field, with the time of writing and an id each."""
+    now = F.unix_millis(F.current_timestamp())
+    return writes.withColumns({"written_ms": now, "write_id": F.xxhash64(*FIELD_KEY, now)}).select(*METRIC_WRITES.names)
+
+
+def all_metric_writes(trades: DataFrame, windowing: Windowing = STANDARD, by: Sequence[str] = ()) -> DataFrame:
+    """The final writes of all three families, computed in batch, for each group of the columns ``by`` alone."""
+    families = {"event_time": CUMULATIVE_FIELDS, "sliding_end_ms": SLIDING_FIELDS, "candle_end_ms": CANDLE_FIELDS}
+    return as_writes(final_metrics(trades, windowing, by), families, by)
 
 
 def with_split_value(stored: DataFrame, is_computed: Column | None = None) -> DataFrame:

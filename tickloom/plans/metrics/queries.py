@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs.candle_table import build_candles, open_candle_table, refresh_candles
 from tickloom.operators import metrics
 from tickloom.operators.records import topic_trades
-from tickloom.sources.tables import read_messages, read_table
+from tickloom.sources.tables import read_messages, read_table, read_with_partitions
 from tickloom.workspace import new_work_dir
 
 
@@ -41,7 +41,7 @@ def latest_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol: what a screen would show at the end of the archive. A symbol that has gone quiet keeps
     its last values, and one without a completed candle has nulls there.
     """
-    return metrics.latest_closed_windows(read_table(spark, data_dir, "trades")).drop("candle_end_ms")
+    return metrics.latest_closed_windows(read_with_partitions(spark, data_dir, "trades")).drop("candle_end_ms")
 
 
 def candle_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

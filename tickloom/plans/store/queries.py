@@ -5,25 +5,32 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.store_rebuild import REBUILD_WRITER, load_store, rebuild_store
+from tickloom.jobs.store_rebuild import LOG_WRITER, REBUILD_WRITER, load_store, rebuild_store
 from tickloom.operators import snapshots
 from tickloom.operators.feed import landing_latencies
 from tickloom.operators.frames import first_receipts, parse_frames
 from tickloom.operators.records import decode_records, topic_trades
 from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, all_metric_writes, stored_fields, with_split_value
-from tickloom.sources.metric_store import MetricStore
-from tickloom.sources.tables import read_table
-from tickloom.sources.topics import FileTopics, Topics
-from tickloom.streaming.replay import INBOX_OPTIONS, Replay, span_of
-from tickloom.streaming.service import STREAM_WRITER, Store, poll_store, start_metrics, start_service, start_upserts
+from tickloom.schemas import POLLS
+from tickloom.sources.metric_store import LoggedStore, MetricStore, Store
+from tickloom.sources.tables import read_table, read_with_partitions
+from tickloom.sources.topics import FileTopics, Position, Topics
+from tickloom.streaming.replay import INBOX_OPTIONS, Replay, cuts_below, span_of
+from tickloom.streaming.service import STREAM_WRITER, WINDOW_INTERVAL, start_metrics, start_service, start_upserts
+from tickloom.streaming.watch import poll_store, start_watch
 from tickloom.workspace import materialize, new_work_dir
 
 
-def _run_metric_job(replay: Replay, topics: FileTopics) -> DataFrame:
-    """Run the metric job until it has caught up with ``topics``, stop it, and read the store."""
-    store = MetricStore(replay.spark, replay.path("store"))
-    with replay.streams() as streams:
-        start_metrics(streams, topics, store, replay.path("quarantine"), decoded_dir=replay.path("decoded"))
+def _run_metric_job(replay: Replay, store: Store, deliveries: range, start: Position = "earliest") -> None:
+    """Put each of the staged ``deliveries`` on the topic, and restart the metric job to work it off."""
+    for number in deliveries:
+        replay.deliver(number)
+        with replay.streams() as streams:
+            topics = FileTopics(replay.inbox, INBOX_OPTIONS)
+            start_metrics(streams, topics, store, replay.path("quarantine"), start=start)
+
+
+def _stored_values(store: MetricStore) -> DataFrame:
     return with_split_value(store.read()).select(*FIELD_KEY, "text_value", "number_value")
 
 
@@ -35,7 +42,29 @@ def metric_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined.
     """
     replay = Replay(spark, data_dir, "trade_records")
-    return _run_metric_job(replay, FileTopics(replay.source))
+    records, store = replay.with_event_time(decode_records(replay.rows)), MetricStore(spark, replay.path("store"))
+    cuts = replay.cuts(records, "event_time")
+    replay.stage(cuts_below("event_time", cuts), records)
+    _run_metric_job(replay, store, range(len(cuts) + 1))
+    return _stored_values(store)
+
+
+def metric_store_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the metric job afresh at the latest offset, halfway through the log, over an earlier run's store.
+
+    One row per key and field. ``origin`` is ``live`` where this run wrote, with totals that start from zero,
+    and ``kept`` where the old text still stands. Each write is also logged with its time of writing.
+    """
+    replay = Replay(spark, data_dir, "trade_records")
+    records, store = replay.with_event_time(decode_records(replay.rows)), MetricStore(spark, replay.path("store"))
+    load_store(read_table(spark, data_dir, "metric_writes"), store)
+    is_later = F.col("append_ms") > sum(span_of(records, "append_ms")) // 2
+    cuts = replay.cuts(records.where(is_later), "event_time")
+    replay.stage(F.when(is_later, 1 + cuts_below("event_time", cuts)).otherwise(0), records)
+    _run_metric_job(replay, LoggedStore(store, replay.path("log")), range(len(cuts) + 2), start="latest")
+    is_live = F.col("writer") != LOG_WRITER
+    origin = F.when(is_live, "live").otherwise("kept").alias("origin")
+    return with_split_value(store.read(), is_live).select(*FIELD_KEY, origin, "text_value", "number_value")
 
 
 def metric_store_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +75,14 @@ def metric_store_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "trade_records")
     halfway = sum(span_of(topic_trades(replay.rows), "event_time")) // 2
-    replay.stage(F.when(F.col("event_time") > halfway, 1).otherwise(0), decode_records(replay.rows))
-    stores = []
-    for delivery, phase in enumerate(("stopped", "resumed")):
-        replay.deliver(delivery)
-        stored = _run_metric_job(replay, FileTopics(replay.inbox, INBOX_OPTIONS))
-        stores.append(stored.select(F.lit(phase).alias("phase"), "*"))
-    return stores[0].unionByName(stores[1])
+    records, store = replay.with_event_time(decode_records(replay.rows)), MetricStore(spark, replay.path("store"))
+    cuts = sorted([halfway, *replay.cuts(records, "event_time")])
+    replay.stage(cuts_below("event_time", cuts), records)
+    first_run = range(cuts.index(halfway) + 1)
+    _run_metric_job(replay, store, first_run)
+    stopped = materialize(_stored_values(store).select(F.lit("stopped").alias("phase"), "*"), "stopped-store")
+    _run_metric_job(replay, store, range(first_run.stop, len(cuts) + 1))
+    return stopped.unionByName(_stored_values(store).withColumn("phase", F.lit("resumed")))
 
 
 def frames_to_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,44 +93,50 @@ def frames_to_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "raw_frames")
     topics, store = FileTopics(replay.path("topics")), MetricStore(spark, replay.path("store"))
-    with replay.streams() as streams:
-        frames = replay.at_once()
-        start_service(streams, frames, topics, store, replay.path("quarantine"), decoded_dir=replay.path("decoded"))
+    for frames in replay.in_order_of("event_time", rows=replay.with_event_time(parse_frames(replay.rows))):
+        with replay.streams() as streams:
+            start_service(streams, frames, topics, store, replay.path("quarantine"))
     return snapshots.typed_snapshots(store.read())
 
 
 def live_market_service(
-    spark: SparkSession, data_dir: str, topics: Topics | None = None, store: Store | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, topics: Topics | None = None, store: Store | None = None, deliveries: int = 4
 ) -> DataFrame:
-    """Run all stages of the service live, land frames on it, and measure exchange-to-screen latency.
+    """Load-test the live service with recorded traffic, while an observer polls it, and measure the latency.
 
-    The service first works off most of the frames as a backlog. The last hundredths of them then
-    land one by one, as ``deliveries`` to a service that has caught up. Pass a broker's ``topics`` and an
-    external ``store`` to measure a real deployment; without them, folders stand in for both.
+    The service runs as it does without end. All frames and all of the broker's log are played back to it in order
+    of arrival, in at least ``deliveries`` equal bursts, and it is stopped once they are through. Pass a broker's
+    ``topics`` and an external ``store`` to measure a real deployment; without them, folders stand in for both.
 
-    One row per event time that appeared on a symbol's screen, with its ``delivery``, 0 for the backlog. Its
-    latency is the recorded time from the exchange to the collector plus the measured time from there on.
+    One row per event time that appeared on a symbol's screen, with its ``delivery``. Its latency is the recorded
+    time from the exchange to its arrival plus the measured time from there on.
     """
-    replay = Replay(spark, data_dir, "raw_frames")
-    topics = topics or FileTopics(replay.path("topics"))
-    store = store or MetricStore(spark, replay.path("store"))
-    receipts = materialize(first_receipts(parse_frames(replay.rows)), "receipts")
+    frames, records = Replay(spark, data_dir, "raw_frames"), Replay(spark, data_dir, "trade_records")
+    topics = topics or FileTopics(frames.path("topics"))
+    store = store or MetricStore(spark, frames.path("store"))
+    appended = topic_trades(records.rows).select("symbol", "event_time", F.col("append_ms").alias("received_ms"))
+    arrivals = first_receipts(parse_frames(frames.rows)).unionByName(appended).groupBy("symbol", "event_time")
+    receipts = materialize(arrivals.agg(F.min("received_ms").alias("received_ms")), "receipts")
     symbols = materialize(receipts.select("symbol").distinct(), "watched-symbols")
-    starts = receipts.approxQuantile("received_ms", [1 - n / 100 for n in range(1, deliveries + 1)], 0.001)
-    frames = replay.stage(sum(((F.col("received_ms") >= start).cast("int") for start in starts), F.lit(0)))
-
-    with replay.streams(interval="0 seconds") as streams:
-        start_service(streams, frames, topics, store, replay.path("quarantine"))
-        for delivery in range(deliveries + 1):
-            landing = {"delivery": F.lit(delivery), "landed_ms": F.lit(time.time_ns() // 1_000_000)}
-            replay.deliver(delivery)
-            streams.catch_up("ingest", "cumulative")
-            polls = poll_store(store, symbols, observer_id=0).withColumns(landing)
-            polls.write.mode("append").parquet(replay.path("polls"))
-            if delivery in (0, deliveries):
-                streams.catch_up()
-        streams.stop()
-    return landing_latencies(spark.read.schema(polls.schema).parquet(replay.path("polls")), receipts)
+    cuts, polls_dir, landed_ms = frames.cuts(receipts, "received_ms", deliveries), frames.path("polls"), []
+    landing, relayed = frames.stage(cuts_below("received_ms", cuts)), records.stage(cuts_below("append_ms", cuts))
+
+    with frames.streams("0 seconds", WINDOW_INTERVAL) as service:
+        start_service(service, landing, topics, store, frames.path("quarantine"), relayed=relayed)
+        with records.streams("0 seconds") as observer:
+            start_watch(observer, store, symbols, 0, polls_dir)
+            for delivery in range(len(cuts) + 1):
+                landed_ms.append(time.time_ns() // 1_000_000)
+                frames.deliver(delivery)
+                records.deliver(delivery)
+                service.catch_up("ingest", "cumulative")
+            last_polls = materialize(poll_store(store, symbols, 0).select(*POLLS.names), "last-polls")
+            observer.stop()
+        service.catch_up()
+        service.stop()
+    delivered = receipts.withColumn("delivery", cuts_below("received_ms", cuts))
+    polls = spark.read.schema(POLLS).parquet(polls_dir).unionByName(last_polls)
+    return landing_latencies(polls, delivered.withColumn("landed_ms", F.lit(landed_ms)[F.col("delivery")]))
 
 
 def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +147,7 @@ def metric_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "metric_writes")
     store = MetricStore(spark, replay.path("store"))
-    for writes in replay.in_any_order("write_id"):
+    for writes in replay.in_order_of("write_id"):
         with replay.streams() as streams:
             start_upserts(streams, writes, store)
     store.compact(STREAM_WRITER)
@@ -124,7 +160,7 @@ def all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per key and field, in the columns of ``metric_store_stream``. Compare the two to check a live store.
     """
-    writes = all_metric_writes(read_table(spark, data_dir, "trades")).where("metric_value IS NOT NULL")
+    writes = all_metric_writes(read_with_partitions(spark, data_dir, "trades")).where("metric_value IS NOT NULL")
     return with_split_value(writes).select(*FIELD_KEY, "text_value", "number_value")
 
 
@@ -136,7 +172,7 @@ def metric_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = MetricStore(spark, new_work_dir(spark, "store"))
     load_store(read_table(spark, data_dir, "metric_writes"), store)
-    rebuild_store(read_table(spark, data_dir, "trades"), store)
+    rebuild_store(read_with_partitions(spark, data_dir, "trades"), store)
     is_rebuilt = F.col("writer") == REBUILD_WRITER
     origin = F.when(is_rebuilt, "rebuilt").otherwise("kept").alias("origin")
     return with_split_value(store.read(), is_rebuilt).select(*FIELD_KEY, origin, "text_value", "number_value")

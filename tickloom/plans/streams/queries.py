@@ -1,11 +1,11 @@
 """Queries that replay a table through a streaming job and return what the job wrote.
 
-Where a table is cut into deliveries, the job is stopped after each and restarted from its saved
-progress for the next.
+A table of any size is cut into at least two deliveries. The job is stopped after each and restarted
+from its saved progress for the next.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,33 +13,30 @@ from pyspark.sql import functions as F
 from tickloom.operators.clocks import clock_offsets
 from tickloom.operators.metrics import cumulative_metrics
 from tickloom.operators.records import decode_records, topic_trades
+from tickloom.operators.snapshots import SNAPSHOT_COLUMNS
 from tickloom.operators.topic_load import PARTITION, consumed_offsets
 from tickloom.schemas import TRADE_TOPIC
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import FileTopics
 from tickloom.streaming import windows
 from tickloom.streaming.alerts import start_price_alerts
-from tickloom.streaming.feed import start_feed_states
+from tickloom.streaming.feed import start_feed_states, start_screens
+from tickloom.streaming.repeats import start_unique_trades
 from tickloom.streaming.replay import INBOX_OPTIONS, Replay, equal_ranges, span_of
 from tickloom.streaming.revisions import start_revisions
-from tickloom.streaming.silences import current_silences, silence_reports
+from tickloom.streaming.silences import current_silences, start_silences
+from tickloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def _appended(
-    replay: Replay,
-    transform: Callable[[DataFrame], DataFrame],
-    settings: Mapping[str, str] | None = None,
-    timed_rows: DataFrame | None = None,
-) -> DataFrame:
-    """Replay in order of event time, append the output of ``transform`` to a table, and read that."""
-    path = replay.path("output")
-    for stream in replay.in_order_of("event_time", rows=timed_rows):
-        output = transform(stream)
+def _closed_windows(spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replay the trades in order of event time, append the windows of ``transform`` to a table, and read that."""
+    replay = Replay(spark, data_dir, "trades")
+    for trades in replay.in_order_of("event_time"):
         with replay.streams() as streams:
-            streams.append("output", output, path, settings)
-    return replay.spark.read.schema(output.schema).parquet(path)
+            windows.start_windows(streams, "windows", trades, transform, replay.path("windows"))
+    return spark.read.schema(transform(trades).schema).parquet(replay.path("windows"))
 
 
 def cumulative_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def cumulative_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Totals never expire, so a trade counts however late it is, and the result is that of ``cumulative_metrics``.
     """
     replay = Replay(spark, data_dir, "trades")
-    for trades in replay.in_any_order("event_time"):
+    for trades in replay.in_order_of("event_time"):
         with replay.streams() as streams:
             totals = start_revisions(streams, "totals", cumulative_metrics(trades), ["symbol"], replay.path("totals"))
     return totals.read()
@@ -60,7 +57,7 @@ def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and window that the watermark, 3 seconds behind the newest trade, has passed. The state
     of a window is freed as it is written.
     """
-    return _appended(Replay(spark, data_dir, "trades"), windows.sliding_metrics)
+    return _closed_windows(spark, data_dir, windows.sliding_metrics)
 
 
 def minute_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +66,7 @@ def minute_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and minute that the watermark, 3 seconds behind the newest trade, has passed. A candle is
     never revised, so readers can act on it at once.
     """
-    return _appended(Replay(spark, data_dir, "trades"), windows.candles)
+    return _closed_windows(spark, data_dir, windows.candles)
 
 
 def trading_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +75,7 @@ def trading_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A pause of more than 5 seconds ends a burst. One row per finished burst, with its first and last time,
     trades, volume and VWAP.
     """
-    return _appended(Replay(spark, data_dir, "trades"), windows.trading_bursts, windows.MERGE_SESSIONS_EARLY)
+    return _closed_windows(spark, data_dir, windows.trading_bursts)
 
 
 def price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +88,7 @@ def price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for trades in replay.in_order_of("event_time"):
         with replay.streams() as streams:
             alerts = start_price_alerts(streams, trades, replay.path("alerts"))
-    return alerts.read()
+    return alerts.results()
 
 
 def quiet_symbols_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +97,11 @@ def quiet_symbols_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per silence. It is reported when the watermark shows it, with a null ``resumed_ms``, and completed
     by the symbol's next trade.
     """
-    return current_silences(_appended(Replay(spark, data_dir, "trades"), silence_reports))
+    replay = Replay(spark, data_dir, "trades")
+    for trades in replay.in_order_of("event_time"):
+        with replay.streams() as streams:
+            reports = start_silences(streams, trades, replay.path("reports"))
+    return current_silences(reports)
 
 
 def trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +111,10 @@ def trade_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     seven fields. Trades without an id all stay, as nothing shows them to be repeats.
     """
     replay = Replay(spark, data_dir, "trade_records")
-    return _appended(
-        replay, lambda records: windows.without_repeats(topic_trades(records)), timed_rows=decode_records(replay.rows)
-    )
+    for records in replay.in_order_of("event_time", rows=replay.with_event_time(decode_records(replay.rows))):
+        with replay.streams() as streams:
+            unique = start_unique_trades(streams, topic_trades(records), replay.path("unique"))
+    return unique.read()
 
 
 def late_trades_stream(spark: SparkSession, data_dir: str, deliveries: int = 8) -> DataFrame:
@@ -140,10 +142,25 @@ def feed_states_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir, "polls")
     offsets = clock_offsets(read_table(spark, data_dir, "clock_probes"))
-    for polls in replay.in_order_of("poll_ms", at_least=2):
+    for polls in replay.in_order_of("poll_ms"):
         with replay.streams() as streams:
             states = start_feed_states(streams, polls, lambda: offsets, replay.path("states"))
-    return states.read().drop("latest_event_ms")
+    return states.results().drop("latest_event_ms")
+
+
+def live_screens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every observer's whole screen on each poll: metrics, trend, latency and feed state.
+
+    One row per poll, from the store as it was at that moment by the exchange's clock. Only a screen that is
+    ``shown``, not ``waiting`` or ``unreadable``, has metrics and a state, which follows the event time on it.
+    """
+    replay, writes = Replay(spark, data_dir, "polls"), read_table(spark, data_dir, "metric_writes")
+    offsets = materialize(clock_offsets(read_table(spark, data_dir, "clock_probes")), "offsets")
+    for polls in replay.in_order_of("poll_ms"):
+        with replay.streams() as streams:
+            screens = start_screens(streams, polls, lambda: offsets, lambda: writes, replay.path("screens"))
+    status = ("offset_ms", "screen", "state", "latency_ms", "idle_sec", "band")
+    return screens.results().select("poll_id", "observer_id", "symbol", "poll_ms", *status, *SNAPSHOT_COLUMNS)
 
 
 def topic_tail_stream(spark: SparkSession, data_dir: str, pattern: str = TRADE_TOPIC) -> DataFrame:

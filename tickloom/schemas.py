@@ -49,6 +49,8 @@ METRIC_WRITES = schema_of(
 POLLS = schema_of(poll_id=LONG, observer_id=LONG, symbol=STRING, poll_ms=LONG, latest_event_ms=LONG)
 CLOCK_PROBES = schema_of(probe_id=LONG, observer_id=LONG, start_ms=LONG, end_ms=LONG, server_ms=LONG)
 MARKETS = schema_of(symbol=STRING, base_asset=STRING, quote_asset=STRING, tick_size=DOUBLE)
+RUN_TRADES = schema_of(schema_of(run_id=LONG), TRADES)
+RUN_STORES = schema_of(run_id=LONG, metric_key=STRING, metric_field=STRING, metric_value=STRING)
 
 # ``merge_action`` says what the merge that wrote a row did. It is null for a row that was loaded.
 ARCHIVE = schema_of(TRADES, merge_action=STRING, trade_date=DATE, trade_hour=INT)
@@ -74,3 +76,6 @@ METRIC_FIELDS = CUMULATIVE_FIELDS + SLIDING_FIELDS + CANDLE_FIELDS
 INTEGER_FIELDS = ("trade_count", "event_time")
 TEXT_FIELDS = ("candle_end_time",)
 DECIMAL_FIELDS = tuple(name for name in METRIC_FIELDS if name not in INTEGER_FIELDS + TEXT_FIELDS)
+METRICS = schema_of(
+    **{name: DOUBLE if name in DECIMAL_FIELDS else LONG if name in INTEGER_FIELDS else STRING for name in METRIC_FIELDS}
+)

@@ -53,6 +53,14 @@ def disk_state(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def heap_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state of one row per symbol, which commits faster from memory, unless the session names a store."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None):
+        return {}
+    provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    return {f"{_STATE_STORE}.providerClass": provider}
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the caller's own back afterwards. Threads take turns."""

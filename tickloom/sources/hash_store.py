@@ -3,15 +3,17 @@
 Executors talk to the store themselves, over one connection per task and with pipelined commands.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tickloom.operators.store import newest_writes
 from tickloom.schemas import STRING, schema_of
@@ -32,24 +34,30 @@ class HashStore:
 
     def upsert(self, writes: DataFrame, writer: str) -> None:
         """Set each field to its newest value in ``writes``, or delete it if that is null."""
-        self.put(newest_writes(writes), writer)
+        self.put(newest_writes(writes).repartition("metric_key").sortWithinPartitions("metric_key"), writer)
 
     def put(self, writes: DataFrame, writer: str) -> None:
-        """Like :meth:`upsert`, but without its shuffle, for at most one write per key and field."""
+        """Like :meth:`upsert`, but without a shuffle, for at most one write per key and field.
+
+        Neighbouring writes to one key make one command, so a reader never sees half of a candle.
+        """
         connect, size = self.connect, self.commands_per_call
 
-        def send(rows: Iterable[Row]) -> None:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            hashes = ((key, {field: value for _, field, value in own}) for key, own in groupby(rows, itemgetter(0)))
             with closing(connect()) as client:
-                for chunk in batched(rows, size):
+                for chunk in batched(hashes, size):
                     commands = client.pipeline(transaction=True)
-                    for key, field, value in chunk:
-                        if value is None:
-                            commands.hdel(key, field)
-                        else:
-                            commands.hset(key, field, value)
+                    for key, fields in chunk:
+                        if values := {field: value for field, value in fields.items() if value is not None}:
+                            commands.hset(key, mapping=values)
+                        if cleared := fields.keys() - values.keys():
+                            commands.hdel(key, *cleared)
                     commands.execute()
+            return iter(())
 
-        writes.selectExpr(*_FIELDS.names).foreachPartition(send)
+        writes.select(*_FIELDS.names).mapInArrow(send, _FIELDS).write.format("noop").mode("append").save()
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The fields of the keys in the ``metric_key`` column of ``keys``."""

@@ -1,40 +1,92 @@
 """The latest value of every metric, as a Parquet table.
 
-An upsert appends its writes, and a read keeps the newest write of each key and field. Every write
-carries its own version, so repeats, restarts and the order of arrival cannot change the outcome.
+Every change appends its writes, and a read picks the winner of each key and field. A job's own writes are *direct*: as
+in a hash, the last one applied wins, so no stored time, however wrong, can keep a field from being written again.
+Writes from a log win by the time and id that they carry, so repeats and their order of arrival change nothing.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.store import newest_writes, stored_fields
-from tickloom.schemas import METRIC_WRITES, STRING, schema_of
+from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, newest_writes, stamped
+from tickloom.schemas import BOOLEAN, LONG, METRIC_WRITES, STRING, schema_of
 from tickloom.sources.versioned import VersionedTable
+from tickloom.workspace import cached
+
+_STORED = schema_of(METRIC_WRITES, commit_no=LONG, is_direct=BOOLEAN, writer=STRING)
+
+
+class Store(Protocol):
+    """What the service needs of a metric store; both the Parquet store and the hash store provide it."""
+
+    def put(self, writes: DataFrame, writer: str) -> None: ...
+
+    def fetch(self, keys: DataFrame) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class LoggedStore:
+    """A store that also appends each write, with its time of writing, to the ``metric_writes`` table at ``log_dir``."""
+
+    store: Store
+    log_dir: str
+
+    def put(self, writes: DataFrame, writer: str) -> None:
+        with cached(writes):
+            self.store.put(writes, writer)
+            stamped(writes).write.mode("append").parquet(f"{self.log_dir}/writer={writer}")
+
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        return self.store.fetch(keys)
+
+
+def _winners(stored: DataFrame) -> DataFrame:
+    """The last direct write of each field, unless a logged one was both written and applied after it."""
+    is_direct = F.col("is_direct").eqNullSafe(True)
+    version = F.when(is_direct, F.col("commit_no")).alias("version")
+    write = F.struct(version, *WRITE_ORDER, "commit_no", "metric_value", "is_direct", "writer")
+    logged_wins = "direct IS NULL OR logged.commit_no > direct.commit_no AND logged.written_ms > direct.written_ms"
+    return (
+        stored.groupBy(*FIELD_KEY)
+        .agg(F.max(F.when(is_direct, write)).alias("direct"), F.max(F.when(~is_direct, write)).alias("logged"))
+        .withColumn("winner", F.expr(f"IF({logged_wins}, logged, direct)"))
+        .select(*FIELD_KEY, "winner.*")
+        .drop("version")
+    )
 
 
 class MetricStore:
     """The store at ``path``. Jobs that write at the same time must use different ``writer`` names."""
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
-        open_table = partial(VersionedTable, spark, path, schema_of(METRIC_WRITES, writer=STRING), ["writer"])
+        open_table = partial(VersionedTable, spark, path, _STORED, ["writer"])
         self.table = open_table()
         self.compact_every = compact_every
         # Each writer has a handle of its own, so that it clears away only its own files.
         self._handles: defaultdict[str, VersionedTable] = defaultdict(open_table)
-        self._changes: Counter[str] = Counter()
+        self._changes: dict[str, int] = {}
 
     def upsert(self, writes: DataFrame, writer: str) -> None:
-        """Apply rows of :data:`tickloom.schemas.METRIC_WRITES`. A null value clears its field."""
-        self.put(newest_writes(writes), writer)
+        """Apply a log's rows of :data:`tickloom.schemas.METRIC_WRITES`. A null value clears its field."""
+        self._append(newest_writes(writes), writer, is_direct=False)
 
     def put(self, writes: DataFrame, writer: str) -> None:
-        """Like :meth:`upsert`, but without its shuffle, for at most one write per key and field."""
-        self._handles[writer].append(writes.withColumn("writer", F.lit(writer)))
+        """Set each ``metric_key`` and ``metric_field`` to its one ``metric_value``, whatever is stored."""
+        self._append(stamped(writes), writer, is_direct=True)
+
+    def _append(self, writes: DataFrame, writer: str, is_direct: bool) -> None:
+        if writer not in self._changes:
+            # What earlier runs left counts too, so that a job of many short runs is compacted as well.
+            self._changes[writer] = self.table.appends_to([writer])
+        origin = {"commit_no": F.lit(self.table.next_commit()).cast("bigint"), "is_direct": F.lit(is_direct)}
+        self._handles[writer].append(writes.withColumns({**origin, "writer": F.lit(writer)}))
         self._changes[writer] += 1
-        if self._changes[writer] % self.compact_every == 0:
+        if self._changes[writer] >= self.compact_every:
             self.compact(writer)
 
     def compact(self, writer: str) -> None:
@@ -44,7 +96,8 @@ class MetricStore:
         The files that this compaction supersedes stay until the next, for readers that are under way.
         """
         self.vacuum(writer)
-        self._handles[writer].replace(newest_writes(self.table.read([(writer,)])))
+        self._handles[writer].replace(_winners(self.table.read([(writer,)])))
+        self._changes[writer] = 0
 
     def vacuum(self, writer: str) -> None:
         """Remove the files that ``writer`` wrote through this object and a compaction has superseded."""
@@ -52,9 +105,9 @@ class MetricStore:
 
     def read(self) -> DataFrame:
         """One row per key and field that has a value."""
-        return stored_fields(self.table.read())
+        return _winners(self.table.read()).where("metric_value IS NOT NULL")
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """The fields of the keys in the ``metric_key`` column of ``keys``."""
         wanted = self.table.read().join(keys, "metric_key", "left_semi")
-        return stored_fields(wanted).select("metric_key", "metric_field", "metric_value")
+        return _winners(wanted).where("metric_value IS NOT NULL").select(*FIELD_KEY, "metric_value")

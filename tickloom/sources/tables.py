@@ -18,6 +18,8 @@ TABLES = {
     "polls": schemas.POLLS,
     "clock_probes": schemas.CLOCK_PROBES,
     "markets": schemas.MARKETS,
+    "run_trades": schemas.RUN_TRADES,
+    "run_stores": schemas.RUN_STORES,
 }
 
 MESSAGE_TABLES = ("raw_frames", "trade_records")
@@ -37,14 +39,19 @@ def open_archive(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schemas.ARCHIVE, schemas.ARCHIVE_HOUR)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of :data:`TABLES`, with its declared schema. ``trades`` may be plain Parquet or an archive."""
+def read_with_partitions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but with the columns that its folders are named after, by which a scan is pruned."""
     path = table_path(data_dir, name)
     if name == "trades" and (archive := open_archive(spark, path)).exists():
-        return archive.read().select(*schemas.TRADES.names)
+        return archive.read()
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`TABLES`, with its declared schema. ``trades`` may be plain Parquet or an archive."""
+    return read_with_partitions(spark, data_dir, name).select(*TABLES[name].names)
+
+
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of JSON messages, partitioned for parsing."""
     return spread(read_table(spark, data_dir, name), table_path(data_dir, name))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import LONG, TRADE_RECORDS, schema_of
+from tickloom.sources.files import Files
 from tickloom.sources.tables import spread, stream_parquet
 from tickloom.sources.versioned import VersionedTable
 
@@ -57,9 +58,14 @@ class KafkaTopics:
         return from_kafka(spark.read.format("kafka").options(**self.consumer_options(pattern, "earliest")).load())
 
     def subscribe(self, spark: SparkSession, pattern: str, start: Position, progress_dir: str) -> DataFrame:
-        """A stream of the topics whose whole name matches. Spark saves the start with each query."""
-        messages = spark.readStream.format("kafka").options(**self.consumer_options(pattern, start)).load()
-        return from_kafka(messages)
+        """A stream of the topics whose whole name matches."""
+        options = self.consumer_options(pattern, self.pin(spark, start, progress_dir))
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+    def pin(self, spark: SparkSession, start: Position, progress_dir: str) -> Position:
+        """``start``, with ``latest`` fixed at the time of the job's first run, for all its queries alike."""
+        now = spark.range(1).select(F.unix_millis(F.current_timestamp()))
+        return _saved_start(now, progress_dir) if start == "latest" else start
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         return to_kafka(records).writeStream.format("kafka").options(**self.producer_options())
@@ -105,7 +111,7 @@ class FileTopics:
         """A stream of the topics whose whole name matches, including partitions that appear later."""
         records = _placed(stream_parquet(spark, self.path, TRADE_RECORDS, **self.options))
         records = spread(records, self.path).where(_topic_matches(pattern))
-        after_ms = self._end_at_first_start(spark, progress_dir) if start == "latest" else start
+        after_ms = self.pin(spark, start, progress_dir)
         return records.where(F.col("append_ms") > after_ms) if isinstance(after_ms, int) else records
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
@@ -114,12 +120,22 @@ class FileTopics:
     def publish(self, records: DataFrame) -> None:
         _stamped(records).write.mode("append").parquet(self.path)
 
-    def _end_at_first_start(self, spark: SparkSession, progress_dir: str) -> int | None:
-        """Where the log ended when the consumer first ran. It is saved, so a restart skips nothing."""
-        saved = VersionedTable(spark, f"{progress_dir}/start", schema_of(after_ms=LONG))
-        if not saved.exists():
-            saved.replace(self.read(spark).agg(F.max("append_ms").alias("after_ms")))
-        return saved.read().first().after_ms
+    def pin(self, spark: SparkSession, start: Position, progress_dir: str) -> Position:
+        """``start``, with ``latest`` fixed at where the log ended on the job's first run, for all its queries alike."""
+        if start != "latest":
+            return start
+        if not (files := Files(spark, self.path)).exists(self.path):
+            files.make_folder(self.path)
+        return _saved_start(self.read(spark).agg(F.max("append_ms")), progress_dir)
+
+
+def _saved_start(after_ms: DataFrame, progress_dir: str) -> Position:
+    """The one value of ``after_ms`` as it was when first asked for. It is saved, so a restart skips nothing."""
+    saved = VersionedTable(after_ms.sparkSession, f"{progress_dir}/start", schema_of(after_ms=LONG))
+    if not saved.exists():
+        saved.replace(after_ms.toDF("after_ms"))
+    position = saved.read().first().after_ms
+    return "earliest" if position is None else position
 
 
 def _topic_matches(pattern: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Files
 
-_MARKER = "_COMMITTED"
+MARKER = "_COMMITTED"
 # How Spark spells null in a folder's name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -21,6 +21,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partitions = Iterable[Sequence[object]]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the planner knows to be empty."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 class VersionedTable:
     """Rows at ``path``, in folders by ``partition_by``. Each partition has one writer at a time."""
 
@@ -43,20 +48,22 @@ class VersionedTable:
             live = [folder for folder in live if folder.partition("/")[2] in wanted]
         return self._read(live)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``. A change that names its micro-batch is made once, however often that batch is run."""
-        self._commit("append", rows, (), batch_id)
+    def append(self, rows: DataFrame) -> None:
+        self._commit("append", rows, ())
 
-    def replace(self, rows: DataFrame, partitions: Partitions = (), batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace every partition that ``rows`` holds, and also ``partitions``, which may end up empty."""
-        self._commit("replace", rows, partitions, batch_id)
+        self._commit("replace", rows, partitions)
 
-    def has_batch(self, batch_id: int) -> bool:
-        return bool(self._commits(f"batch{batch_id}"))
+    def next_commit(self) -> int:
+        """A number above that of every commit so far."""
+        attempts = self._files.glob(f"{self.path}/commit=*")
+        return int(attempts[-1].rpartition("commit=")[2].partition("-")[0]) + 1 if attempts else 1
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one micro-batch wrote; none if it has written nothing."""
-        return self._read(self._commits(f"batch{batch_id}"))
+    def appends_to(self, partition: Sequence[object]) -> int:
+        """How many commits have added to a partition since it was last replaced."""
+        ending = f"/{self._partition_folder(partition)}"
+        return sum("-append-" in folder and folder.endswith(ending) for folder in self._live_folders())
 
     def superseded(self) -> list[str]:
         """Commit folders that no new reader will open, for a retention policy to expire."""
@@ -73,31 +80,24 @@ class VersionedTable:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*columns).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
 
-    def _commit(self, action: str, rows: DataFrame, partitions: Partitions, batch_id: int | None) -> None:
-        if batch_id is not None:
-            if self.has_batch(batch_id):
-                return
-            action = f"{action}-batch{batch_id}"
-        attempts = self._files.glob(f"{self.path}/commit=*")
-        number = int(attempts[-1].rpartition("commit=")[2].partition("-")[0]) + 1 if attempts else 1
-        folder = f"{self.path}/commit={number:012d}-{action}-{uuid.uuid4().hex[:12]}"
+    def _commit(self, action: str, rows: DataFrame, partitions: Partitions) -> None:
+        folder = f"{self.path}/commit={self.next_commit():012d}-{action}-{uuid.uuid4().hex[:12]}"
         rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
         for values in partitions:
             self._files.make_folder(f"{folder}/{self._partition_folder(values)}")
-        self._files.touch(f"{folder}/{_MARKER}")
+        self._files.touch(f"{folder}/{MARKER}")
         self._own_commits.add(folder)
 
     def _partition_folder(self, values: Sequence[object]) -> str:
         texts = (_NULL_PARTITION if value is None else value for value in values)
         return "/".join(f"{name}={text}" for name, text in zip(self.partition_by, texts, strict=True))
 
-    def _commits(self, action: str = "*") -> list[str]:
-        markers = self._files.glob(f"{self.path}/commit=*-{action}-*/{_MARKER}")
+    def _commits(self) -> list[str]:
+        markers = self._files.glob(f"{self.path}/commit=*/{MARKER}")
         return [marker.split("/")[-2] for marker in markers]
 
     def _live_folders(self) -> list[str]:

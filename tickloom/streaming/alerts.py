@@ -10,55 +10,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import floor_to
-from tickloom.operators.metrics import STANDARD, Windowing, funded
+from tickloom.operators.metrics import STANDARD, Windowing, funded, untimed
 from tickloom.schemas import DOUBLE, LONG, STRING, schema_of
-from tickloom.sources.versioned import VersionedTable
+from tickloom.sources.batches import BatchTable, ScreenedTable
 from tickloom.streaming.runner import Streams
+from tickloom.streaming.windows import watermark_of
+from tickloom.workspace import cached
 
 _TRADE = schema_of(symbol=STRING, trade_id=LONG, event_time=LONG, price=DOUBLE)
 _WAITING = schema_of(_TRADE, minute_ms=LONG)
 _SUMS = schema_of(symbol=STRING, minute_ms=LONG, event_time=LONG, quantity=DOUBLE, notional=DOUBLE)
 PRICE_ALERTS = schema_of(_TRADE, reference_vwap=DOUBLE, price_ratio=DOUBLE)
 
-_NO_WATERMARK = -(2**63)
-
 
 def start_price_alerts(
     streams: Streams, trades: DataFrame, path: str, tolerance: float = 0.01, windowing: Windowing = STANDARD
-) -> VersionedTable:
+) -> ScreenedTable:
     """Start appending, to the table at ``path``, the trades that deviate by more than ``tolerance``.
 
-    Each alert is written exactly once. A trade that comes after its own minute has closed is ignored.
+    Each alert is written exactly once. A trade that comes after its own minute has closed, or has no usable
+    time, cannot be judged and is set aside.
     """
-    alerts = VersionedTable(streams.spark, path, PRICE_ALERTS)
-    sums = VersionedTable(streams.spark, f"{streams.progress_dir}/alert-sums", _SUMS)
-    waiting = VersionedTable(streams.spark, f"{streams.progress_dir}/alert-waiting", _WAITING)
+    alerts = ScreenedTable(streams.spark, path, PRICE_ALERTS)
+    sums = BatchTable(streams.spark, f"{streams.progress_dir}/alert-sums", _SUMS)
+    waiting = BatchTable(streams.spark, f"{streams.progress_dir}/alert-waiting", _WAITING)
     size, minute = windowing.size_ms, F.col("minute_ms")
 
-    def watermark_after(batch_id: int) -> int:
-        newest = sums.read_batch(batch_id).agg(F.max("event_time")).first()[0]
-        return _NO_WATERMARK if newest is None else newest - windowing.delay_ms
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Alerts are committed last, so a batch that has them is complete, and any other can be run again.
-        if alerts.has_batch(batch_id):
-            return
-        closed_by = watermark_after(batch_id - 1)
-        on_time = batch.where(minute + size > closed_by).persist()
-        try:
-            still_needed = sums.read_batch(batch_id - 1).where(minute + 2 * size > closed_by)
-            sums.replace(_add_up(on_time, still_needed), batch_id=batch_id)
+        earlier_sums = sums.read_batch(batch_id - 1)
+        closed_by = watermark_of(earlier_sums, windowing.delay_ms)
+        counted = funded(batch).withColumn("minute_ms", floor_to("event_time", size))
+        on_time = counted.where(minute + size > closed_by)
+        late = counted.where(minute + size <= closed_by).select(*batch.columns, F.lit("late").alias("reason"))
+        with cached(batch):
+            sums.hand_on(_add_up(on_time, earlier_sums.where(minute + 2 * size > closed_by)), batch_id)
+            new_sums = sums.read_batch(batch_id)
             unjudged = on_time.select(*_WAITING.names).unionByName(waiting.read_batch(batch_id - 1))
-            is_due = minute <= watermark_after(batch_id)
-            waiting.replace(unjudged.where(~is_due), batch_id=batch_id)
-            alerts.append(_deviations(unjudged.where(is_due), sums.read_batch(batch_id), tolerance, size), batch_id)
-        finally:
-            on_time.unpersist()
-        sums.vacuum()
-        waiting.vacuum()
+            is_due = minute <= watermark_of(new_sums, windowing.delay_ms)
+            waiting.hand_on(unjudged.where(~is_due), batch_id)
+            found = _deviations(unjudged.where(is_due), new_sums, tolerance, size)
+            alerts.record(found, untimed(batch).unionByName(late), batch_id)
 
-    counted = funded(trades).select(*_TRADE.names, "quantity", floor_to("event_time", size).alias("minute_ms"))
-    streams.start("alerts", counted.writeStream.foreachBatch(process))
+    streams.start("alerts", trades.select(*_TRADE.names, "quantity").writeStream.foreachBatch(process))
     return alerts
 
 

@@ -1,41 +1,92 @@
-"""Feed states on a stream of polls."""
+"""Feed states, and whole screens, on a stream of polls."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.operators.feed import POLL_ORDER, WATCH, with_feed_state, with_reading
+from tickloom.operators.ordered import look_up
+from tickloom.operators.screens import with_logged_screen, with_shown_feed_state
 from tickloom.operators.store import newest_rows
-from tickloom.schemas import DOUBLE, LONG, POLLS, STRING, schema_of
-from tickloom.sources.versioned import VersionedTable
-from tickloom.streaming.revisions import RevisionTable
+from tickloom.schemas import BOOLEAN, DOUBLE, LONG, METRICS, POLLS, STRING, schema_of
+from tickloom.sources.batches import BatchTable, ScreenedTable
 from tickloom.streaming.runner import Streams
+from tickloom.workspace import cached
 
 FEED_STATES = schema_of(POLLS, state=STRING, latency_ms=LONG, idle_sec=DOUBLE, band=STRING)
+SCREENS = schema_of(FEED_STATES, METRICS, trend=STRING, offset_ms=LONG, screen=STRING)
 
+Table = Callable[[], DataFrame]
 
-def start_feed_states(
-    streams: Streams, polls: DataFrame, read_offsets: Callable[[], DataFrame], path: str
-) -> VersionedTable:
+
+class FeedTracker:
+    """Appends polls with their feed state to ``table``, and remembers each watch's last poll and last reading.
+
+    Polls may be in any order within a batch. One that is not after its watch's last poll of an earlier batch is a
+    repeat or late, and is set aside, so it adds no result and moves no state.
+
+    Keyed state would gather and sort all of a busy observer's polls in one task. Each batch runs the block-parallel
+    batch operator instead, headed by the last readings of just the watches that it holds.
+    """
+
+    def __init__(
+        self,
+        streams: Streams,
+        name: str,
+        path: str,
+        schema: StructType,
+        with_state: Callable[[DataFrame, DataFrame], DataFrame],
+    ):
+        self.table = ScreenedTable(streams.spark, path, schema)
+        remembered = schema_of(POLLS, is_reading=BOOLEAN)
+        self._memory = BatchTable(streams.spark, f"{streams.progress_dir}/{name}-memory", remembered)
+        self._with_state = with_state
+
+    def track(self, polls: DataFrame, offsets: DataFrame, batch_id: int) -> None:
+        with cached(polls), cached(self._carried(polls)) as carried:
+            place = F.struct(*POLL_ORDER)
+            placed = look_up(polls, carried.where("NOT is_reading").select(*WATCH, place.alias("last_poll")), WATCH)
+            is_new = F.coalesce(place > F.col("last_poll"), F.lit(True))
+            new = placed.where(is_new).drop("last_poll")
+            read = with_reading(new.unionByName(carried.where("is_reading"), allowMissingColumns=True))
+            stale = placed.where(~is_new).select(*POLLS.names, F.lit("repeated_or_late").alias("reason"))
+            self.table.record(self._with_state(read.where("is_reading IS NULL"), offsets), stale, batch_id)
+
+        roles = F.expr("explode(IF(state = 'Active' AND latest_event_ms > 0, array(false, true), array(false)))")
+        written = self.table.read_batch(batch_id).where("reason IS NULL")
+        self._memory.append(_newest(written.select(*POLLS.names, roles.alias("is_reading"))), batch_id, _newest)
+
+    def _carried(self, polls: DataFrame) -> DataFrame:
+        return _newest(self._memory.read().join(polls.select(*WATCH).distinct(), list(WATCH), "semi"))
+
+
+def _newest(remembered: DataFrame) -> DataFrame:
+    return newest_rows(remembered, [*WATCH, "is_reading"], POLL_ORDER)
+
+
+def start_feed_states(streams: Streams, polls: DataFrame, read_offsets: Table, path: str) -> ScreenedTable:
     """Start appending each poll's feed state to the table at ``path``, exactly once.
 
-    Polls may be in any order within a batch, but an observer's batches must follow each other in time.
     Clock offsets are read for each batch, so observers that start later are calibrated too.
-
-    Keyed state would gather and sort all of a busy observer's polls in one task. Each batch runs the
-    block-parallel batch operator instead, headed by the last reading of every observer and symbol, and
-    those readings are kept in a table beside the query's progress.
     """
-    states = VersionedTable(streams.spark, path, FEED_STATES)
-    last_readings = RevisionTable(streams.spark, f"{streams.progress_dir}/last-readings", POLLS, WATCH)
+    tracker = FeedTracker(streams, "feed-states", path, FEED_STATES, with_feed_state)
+    writer = polls.select(*POLLS.names).writeStream
+    streams.start("feed-states", writer.foreachBatch(lambda batch, n: tracker.track(batch, read_offsets(), n)))
+    return tracker.table
+
+
+def start_screens(
+    streams: Streams, polls: DataFrame, read_offsets: Table, read_writes: Table, path: str
+) -> ScreenedTable:
+    """Start appending each poll's whole screen to the table at ``path``, from the store as its log says it then was."""
+    tracker = FeedTracker(streams, "screens", path, SCREENS, with_shown_feed_state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = last_readings.read().withColumn("is_new", F.lit(False))
-        both = batch.withColumn("is_new", F.lit(True)).unionByName(carried)
-        states.append(with_feed_state(with_reading(both).where("is_new"), read_offsets()), batch_id)
-        readings = states.read_batch(batch_id).where("state = 'Active' AND latest_event_ms > 0")
-        last_readings.write_batch(newest_rows(readings.select(*POLLS.names), WATCH, POLL_ORDER), batch_id)
-
-    streams.start("feed-states", polls.select(*POLLS.names).writeStream.foreachBatch(process))
-    return states
+        with cached(batch), cached(read_offsets()) as offsets:
+            screens = with_logged_screen(batch, offsets, read_writes()).drop("offset_ms")
+            tracker.track(screens.withColumn("latest_event_ms", F.col("event_time")), offsets, batch_id)
+
+    streams.start("screens", polls.select(*POLLS.names).writeStream.foreachBatch(process))
+    return tracker.table

@@ -1,31 +1,20 @@
 """Running a streaming job over stored history, to backfill its output or to try it out before going live."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import LOCAL_CHECKPOINTS, disk_state
+from tickloom.session import disk_state
 from tickloom.sources.files import Files
-from tickloom.sources.tables import (
-    MESSAGE_TABLES,
-    TABLES,
-    open_archive,
-    read_table,
-    spread,
-    stream_parquet,
-    table_path,
-    tasks_for,
-)
+from tickloom.sources.tables import MESSAGE_TABLES, TABLES, read_table, spread, stream_parquet, table_path
 from tickloom.streaming.runner import Streams
-from tickloom.workspace import new_work_dir
+from tickloom.workspace import materialize, new_work_dir
 
-# Compressed input per task and delivery, and the most for which a task's state is kept on the heap.
+# Compressed input per task and delivery.
 _BYTES_PER_TASK = 64 << 20
-_HEAP_BYTES_PER_TASK = 2 << 20
-# Without a shuffle, every task may write a file for every delivery, which is fine for only so many.
-_FEW_DELIVERIES = 8
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Counting the rows of state on disk costs a look-up per write, and nobody watches that number in a replay.
 _UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
@@ -37,7 +26,7 @@ INBOX_OPTIONS = {"recursiveFileLookup": "true"}
 class Replay:
     """One replay of a table, with a work folder of its own for progress, state and output.
 
-    The table's rows reach the job unchanged: either in place and at once, or cut into deliveries.
+    The table's rows reach the job unchanged, in deliveries between which the job is stopped and restarted.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str):
@@ -55,18 +44,19 @@ class Replay:
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
-    def streams(self, interval: str | None = None) -> Streams:
-        """A run of the job. State has up to one partition per core, and goes to disk if the table is large."""
-        settings = {"spark.sql.shuffle.partitions": str(tasks_for(self.spark, self._bytes))}
-        if self._files.is_local:
-            settings |= LOCAL_CHECKPOINTS
-        if self._bytes > self._tasks * _HEAP_BYTES_PER_TASK:
-            settings |= disk_state(self.spark) | _UNCOUNTED_STATE
-        return Streams(self.spark, self.path("progress"), interval, settings)
+    def streams(self, interval: str | None = None, relaxed_interval: str | None = None) -> Streams:
+        """A run of the job. State is on disk, in the session's number of partitions or else one per core."""
+        partitions = {_PARTITIONS: self.spark.conf.get(_PARTITIONS, None) or str(self._tasks)}
+        settings = partitions | disk_state(self.spark) | _UNCOUNTED_STATE
+        return Streams(self.spark, self.path("progress"), interval, settings, relaxed_interval)
 
-    def at_once(self, **options: str) -> DataFrame:
-        """The whole table as a stream, read where it is."""
-        return self._for_parsing(stream_parquet(self.spark, self.source, self.schema, **options))
+    def at_once(self) -> DataFrame:
+        """The whole table as a stream, read where it is. This is for a job without state."""
+        return self._for_parsing(stream_parquet(self.spark, self.source, self.schema))
+
+    def with_event_time(self, parsed: DataFrame) -> DataFrame:
+        """The table's messages beside the ``event_time`` that was ``parsed`` from them, stored for reuse."""
+        return materialize(parsed.select(*self.schema.names, "event_time"), "timed-messages")
 
     def stage(self, delivery: Column, rows: DataFrame | None = None) -> DataFrame:
         """Sort the table into numbered deliveries, and return the stream of the inbox they will reach.
@@ -74,7 +64,7 @@ class Replay:
         ``rows`` is the table with any further columns that ``delivery`` needs.
         """
         numbered = (self.rows if rows is None else rows).select(*self.schema.names, delivery.alias("delivery"))
-        numbered.write.partitionBy("delivery").parquet(self.path("staged"))
+        numbered.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(self.path("staged"))
         self._files.make_folder(self.inbox)
         return self._for_parsing(stream_parquet(self.spark, self.inbox, self.schema, **INBOX_OPTIONS))
 
@@ -84,47 +74,38 @@ class Replay:
         if self._files.exists(staged):
             self._files.move(staged, f"{self.inbox}/{number}")
 
-    def in_order_of(self, time: str, at_least: int = 1, rows: DataFrame | None = None) -> Iterator[DataFrame]:
-        """Yield the stream once per delivery of a successive range of ``time``; run the job each time.
+    def cuts(self, rows: DataFrame, time: str, at_least: int = 2) -> list[int]:
+        """The quantiles of ``time`` that cut ``rows`` into deliveries of equal size, whatever stray times there are.
 
         A large table gets more deliveries, so that the state held at once depends on the size of the
         cluster and not on the length of the history.
         """
-        count = self._deliveries(at_least)
-        if count == 1 and self._streams_in_place():
-            yield self.at_once()
-            return
+        count = max(at_least, ceil(self._bytes / (self._tasks * _BYTES_PER_TASK)))
+        shares = [number / count for number in range(1, count)]
+        return rows.agg(F.percentile_approx(time, shares, 100 * count)).first()[0] or [0] * len(shares)
+
+    def in_order_of(self, time: str, at_least: int = 2, rows: DataFrame | None = None) -> Iterator[DataFrame]:
+        """Yield the stream once per delivery of a successive range of ``time``; run the job each time."""
         rows = self.rows if rows is None else rows
-        numbered = rows.withColumn("delivery", equal_ranges(rows, time, count))
-        if count > _FEW_DELIVERIES:
-            numbered = numbered.hint("rebalance", "delivery")
-        stream = self.stage(F.col("delivery"), numbered)
-        for number in range(count):
+        cuts = self.cuts(rows, time, at_least)
+        stream = self.stage(cuts_below(time, cuts), rows)
+        for number in range(len(cuts) + 1):
             self.deliver(number)
             yield stream
 
-    def in_any_order(self, time: str) -> Iterator[DataFrame]:
-        """Like :meth:`in_order_of` with at least two deliveries, for a job to which order does not matter.
-
-        A table of several files is not copied: one run of the job takes them a share at a time.
-        """
-        files = len(self.rows.inputFiles())
-        if files > 1 and self._streams_in_place():
-            yield self.at_once(maxFilesPerTrigger=str(ceil(files / self._deliveries(at_least=2))))
-        else:
-            yield from self.in_order_of(time, at_least=2)
-
-    def _deliveries(self, at_least: int) -> int:
-        return max(at_least, ceil(self._bytes / (self._tasks * _BYTES_PER_TASK)))
-
-    def _streams_in_place(self) -> bool:
-        """False for an archive, whose folder also holds superseded files."""
-        return not open_archive(self.spark, self.source).exists()
-
     def _for_parsing(self, rows: DataFrame) -> DataFrame:
         return spread(rows, self.source) if self._holds_messages else rows
 
 
+def cuts_below(time: str, cuts: Sequence[int], passed: int = 0) -> Column:
+    """How many of the sorted ``cuts`` lie below ``time``, by binary search; 0 for a null time."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    above = cuts_below(time, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(F.col(time) > cuts[middle], above).otherwise(cuts_below(time, cuts[:middle], passed))
+
+
 def span_of(rows: DataFrame, time: str) -> tuple[int, int]:
     """The least and the greatest ``time``; zeros if there is none."""
     least, greatest = rows.agg(F.min(time), F.max(time)).first()

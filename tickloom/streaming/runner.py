@@ -9,7 +9,8 @@ from types import TracebackType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.session import using_settings
+from tickloom.session import LOCAL_CHECKPOINTS, using_settings
+from tickloom.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,8 @@ class Streams:
     With an ``interval``, such as ``"1 second"``, the queries run without end. With none, they work off
     the input that is there and stop. A later group on the same folder goes on where this one ended.
     Leaving a ``with`` block waits for the queries; if one fails, the others are stopped.
+
+    Queries that are not urgent can be given a ``relaxed_interval``, so that they hold up the urgent ones less.
     """
 
     def __init__(
@@ -31,20 +34,25 @@ class Streams:
         progress_dir: str,
         interval: str | None = None,
         settings: Mapping[str, str] | None = None,
+        relaxed_interval: str | None = None,
     ):
         self.spark = spark
         self.progress_dir = progress_dir
         self.interval = interval
-        self.settings = dict(settings or {})
+        self.relaxed_interval = relaxed_interval
+        self.settings = {**(LOCAL_CHECKPOINTS if Files(spark, progress_dir).is_local else {}), **(settings or {})}
         self.queries: dict[str, StreamingQuery] = {}
         self._reported_batch: dict[str, int] = {}
         self._dropped = 0
 
-    def start(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+    def start(
+        self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None, is_urgent: bool = False
+    ) -> None:
         """Start ``writer``. Settings apply to this query alone, and leave the session as it was."""
         if name in self.queries:
             raise ValueError(f"Two queries named {name!r} would share their saved progress.")
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        interval = self.interval if is_urgent else self.relaxed_interval or self.interval
+        trigger = {"processingTime": interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.progress_dir}/{name}")
         with using_settings(self.spark, {**self.settings, **(settings or {})}):
             self.queries[name] = writer.queryName(f"{name}-{uuid.uuid4().hex[:8]}").start()

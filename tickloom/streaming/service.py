@@ -1,14 +1,11 @@
 """The market service: frames go onto the trade topic, and the topic's metrics into the store."""
 
 from collections.abc import Mapping
-from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import parse_long
 from tickloom.operators.frames import parse_frames
-from tickloom.operators.metrics import STANDARD, Windowing, cumulative_metrics
+from tickloom.operators.metrics import STANDARD, Windowing, cumulative_metrics, untimed
 from tickloom.operators.records import (
     decode_records,
     rejected_records,
@@ -16,29 +13,31 @@ from tickloom.operators.records import (
     valid_records,
     without_valid_payloads,
 )
-from tickloom.operators.store import as_writes, key_of_symbol, newest_rows
-from tickloom.schemas import POLLS, TRADE_TOPIC
+from tickloom.operators.store import as_writes, newest_rows
+from tickloom.schemas import REJECTED_RECORDS, TRADE_TOPIC
+from tickloom.session import heap_state
+from tickloom.sources.metric_store import MetricStore, Store
 from tickloom.sources.tables import stream_parquet
 from tickloom.sources.topics import Position, Topics
 from tickloom.streaming import windows
 from tickloom.streaming.runner import Streams
 
 STREAM_WRITER = "stream"
+# Windows close only every few seconds, so their queries need not compete with the totals more often than this.
+WINDOW_INTERVAL = "2 seconds"
 
 
-class Store(Protocol):
-    """What the service needs of a metric store; both the Parquet store and the hash store provide it."""
-
-    def upsert(self, writes: DataFrame, writer: str) -> None: ...
-
-    def put(self, writes: DataFrame, writer: str) -> None: ...
-
-    def fetch(self, keys: DataFrame) -> DataFrame: ...
-
+def start_ingest(
+    streams: Streams, frames: DataFrame, topics: Topics, topic: str = TRADE_TOPIC, relayed: DataFrame | None = None
+) -> None:
+    """Start publishing the trades among ``frames``. Rejected frames go to the dead-letter topic.
 
-def start_ingest(streams: Streams, frames: DataFrame, topics: Topics, topic: str = TRADE_TOPIC) -> None:
-    """Start publishing the trades among ``frames``. Rejected frames go to the dead-letter topic."""
-    streams.start("ingest", topics.stream_writer(route_frames(parse_frames(frames), topic)))
+    ``relayed`` is a stream of ready-made records, such as another broker's log, to publish along with them.
+    """
+    records = route_frames(parse_frames(frames), topic)
+    if relayed is not None:
+        records = records.unionByName(relayed, allowMissingColumns=True)
+    streams.start("ingest", topics.stream_writer(records), is_urgent=True)
 
 
 def start_metrics(
@@ -55,32 +54,27 @@ def start_metrics(
 ) -> None:
     """Start keeping all 14 metrics of the matching topics in ``store``, and setting bad records aside.
 
-    By default every query reads the topic itself, which gives the lowest latency. With ``decoded_dir``,
-    one query decodes the topic into a table there and the others read that, which for a large backlog
-    saves three quarters of the parsing.
+    One query decodes the topic into a table at ``decoded_dir``, by default beside the saved progress, and the
+    others read that. Only the totals of a live job read the topic themselves, because latency is measured on them.
 
     ``sql_families`` adds metrics by name: Spark SQL aggregates as :func:`start_family` takes them, over the
-    table ``{trades}``, whose column ``ts`` carries the watermark.
+    table ``{trades}``, whose column ``ts`` carries Spark's watermark, which starts at 1970.
     """
-    decoded = decode_records(topics.subscribe(streams.spark, pattern, start, streams.progress_dir))
-    if decoded_dir:
-        decoded = without_valid_payloads(decoded)
-        streams.append("decode", decoded, decoded_dir)
-        streams.end_stage()
-        decoded = stream_parquet(streams.spark, decoded_dir, decoded.schema)
+    from_topic = decode_records(topics.subscribe(streams.spark, pattern, start, streams.progress_dir))
+    stored, decoded_dir = without_valid_payloads(from_topic), decoded_dir or f"{streams.progress_dir}/decoded"
+    streams.append("decode", stored, decoded_dir)
+    streams.end_stage()
+    decoded = stream_parquet(streams.spark, decoded_dir, stored.schema)
     trades = valid_records(decoded)
-    start_metric_families(streams, trades, store, windowing)
+    totals = cumulative_metrics(valid_records(from_topic) if streams.interval else trades)
+    start_family(streams, "cumulative", totals, store)
+    start_family(streams, "sliding", windows.sliding_metrics(trades, windowing), store)
+    start_family(streams, "candles", windows.candles(trades, windowing), store)
     for name, statement in (sql_families or {}).items():
         metrics = streams.spark.sql(statement, trades=windows.with_watermark(trades, windowing.delay_ms))
         start_family(streams, name, metrics, store)
-    streams.append("quarantine", rejected_records(decoded), quarantine_dir)
-
-
-def start_metric_families(streams: Streams, trades: DataFrame, store: Store, windowing: Windowing = STANDARD) -> None:
-    """Start one query for each of the three families."""
-    start_family(streams, "cumulative", cumulative_metrics(trades), store)
-    start_family(streams, "sliding", windows.sliding_metrics(trades, windowing), store)
-    start_family(streams, "candles", windows.candles(trades, windowing), store)
+    beyond_windows = untimed(decoded.where("is_valid")).select(*REJECTED_RECORDS.names)
+    streams.append("quarantine", rejected_records(decoded).unionByName(beyond_windows), quarantine_dir)
 
 
 def start_family(streams: Streams, name: str, metrics: DataFrame, store: Store) -> None:
@@ -99,9 +93,13 @@ def start_family(streams: Streams, name: str, metrics: DataFrame, store: Store)
     def put(batch: DataFrame, batch_id: int) -> None:
         # One batch can close many windows of a symbol, of which the store shows only the newest.
         newest = newest_rows(batch, ["symbol"], [as_of]) if is_windowed else batch
-        store.put(as_writes(newest, {as_of: fields}, batch_id), name)
+        store.put(as_writes(newest, {as_of: fields}), name)
 
-    streams.start(name, metrics.writeStream.outputMode("append" if is_windowed else "update").foreachBatch(put))
+    if is_windowed:
+        streams.start(name, metrics.writeStream.outputMode("append").foreachBatch(put))
+    else:
+        writer = metrics.writeStream.outputMode("update").foreachBatch(put)
+        streams.start(name, writer, heap_state(streams.spark), is_urgent=True)
 
 
 def start_service(
@@ -113,38 +111,18 @@ def start_service(
     *,
     start: Position = "earliest",
     windowing: Windowing = STANDARD,
-    decoded_dir: str | None = None,
+    relayed: DataFrame | None = None,
 ) -> None:
-    """Start ingest and metrics. Each query saves its own progress, so any of them can restart alone."""
-    start_ingest(streams, frames, topics)
+    """Start ingest and metrics. Each query saves its own progress, so any of them can restart alone.
+
+    A ``start`` of ``latest`` is fixed before ingest begins, so all that this service publishes counts.
+    """
+    start = topics.pin(streams.spark, start, streams.progress_dir)
+    start_ingest(streams, frames, topics, relayed=relayed)
     streams.end_stage()
-    start_metrics(streams, topics, store, quarantine_dir, start=start, windowing=windowing, decoded_dir=decoded_dir)
+    start_metrics(streams, topics, store, quarantine_dir, start=start, windowing=windowing)
 
 
-def start_upserts(streams: Streams, writes: DataFrame, store: Store, writer: str = STREAM_WRITER) -> None:
+def start_upserts(streams: Streams, writes: DataFrame, store: MetricStore, writer: str = STREAM_WRITER) -> None:
     """Start applying a stream of ready-made writes, such as another store's log, to ``store``."""
     streams.start(writer, writes.writeStream.foreachBatch(lambda batch, _: store.upsert(batch, writer)))
-
-
-def poll_store(store: Store, symbols: DataFrame, observer_id: int) -> DataFrame:
-    """Look at the store once for each of ``symbols``. The rows are polls, from which latency is measured."""
-    watched = symbols.select("symbol").distinct().withColumn("metric_key", key_of_symbol())
-    event_times = store.fetch(watched.select("metric_key")).where("metric_field = 'event_time'")
-    now = F.unix_millis(F.current_timestamp())
-    columns = {
-        "poll_id": F.xxhash64(F.lit(observer_id), "symbol", now),
-        "observer_id": F.lit(observer_id).cast("bigint"),
-        "poll_ms": now,
-        "latest_event_ms": parse_long(F.col("metric_value")),
-    }
-    return watched.join(event_times, "metric_key", "left").withColumns(columns).select(*POLLS.names)
-
-
-def start_watch(streams: Streams, store: Store, symbols: DataFrame, observer_id: int, polls_dir: str) -> None:
-    """Start polling the store at every trigger, and appending the polls to the table at ``polls_dir``."""
-
-    def poll(tick: DataFrame, batch_id: int) -> None:
-        poll_store(store, symbols, observer_id).write.mode("append").parquet(polls_dir)
-
-    ticks = streams.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    streams.start("watch", ticks.writeStream.foreachBatch(poll))

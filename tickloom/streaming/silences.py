@@ -1,87 +1,96 @@
 """Noticing on a stream that a symbol has stopped trading, and that it has started again.
 
-No built-in operator emits on the absence of rows, so this uses keyed state with an event-time timeout.
+No built-in operator emits on the absence of rows. Each batch sums its trades up into stretches too short to hold a
+silence, by an ordinary aggregate, so a symbol has one row per stretch however many trades it has and whatever their
+order. The stretches that can still change are handed on to the next batch, with what was reported about them.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import MINUTE_MS, floor_to
-from tickloom.operators.metrics import STANDARD, timed
+from tickloom.operators.metrics import STANDARD, timed, untimed
+from tickloom.operators.ordered import look_up
 from tickloom.operators.store import newest_rows
 from tickloom.schemas import BOOLEAN, LONG, STRING, schema_of
-from tickloom.streaming.windows import with_expiry
+from tickloom.sources.batches import BatchTable, ScreenedTable
+from tickloom.streaming.runner import Streams
+from tickloom.streaming.windows import watermark_of
+from tickloom.workspace import cached
 
+# ``event_time`` is that of a trade which was set aside.
 SILENCE_REPORTS = schema_of(
-    symbol=STRING, last_trade_ms=LONG, resumed_ms=LONG, is_withdrawn=BOOLEAN, revision=LONG
+    symbol=STRING, last_trade_ms=LONG, resumed_ms=LONG, is_withdrawn=BOOLEAN, revision=LONG, event_time=LONG
+)
+STRETCHES = schema_of(
+    symbol=STRING, first_ms=LONG, event_time=LONG, next_ms=LONG, silence=schema_of(last_trade_ms=LONG, resumed_ms=LONG)
 )
-_SPANS = schema_of(symbol=STRING, first_ms=LONG, event_time=LONG)
-_STATE = "spans array<array<bigint>>, is_silent boolean, revision bigint"
 
 
-def _activity_spans(trades: DataFrame, gap_ms: int) -> DataFrame:
-    """Reduce trades, before the shuffle, to the first and last time of stretches too short for a silence."""
-    names = _SPANS.names
+def start_silences(
+    streams: Streams, trades: DataFrame, path: str, gap_ms: int = MINUTE_MS, delay_ms: int = STANDARD.delay_ms
+) -> ScreenedTable:
+    """Start appending reports on silences of over ``gap_ms`` to the table at ``path``; see :func:`current_silences`.
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stretches = pa.table(batch).group_by(["symbol", "stretch"], use_threads=False)
-            spans = stretches.aggregate([("event_time", "min"), ("event_time", "max")])
-            yield from spans.select(["symbol", "event_time_min", "event_time_max"]).rename_columns(names).to_batches()
+    A silence is reported as soon as the watermark shows it, and again when trading resumes. A trade that comes out of
+    order can shorten a reported silence, or fill it so that the report is withdrawn. One that is older than all that
+    is still known of its symbol, or has no usable time, is set aside.
+    """
+    reports = ScreenedTable(streams.spark, path, SILENCE_REPORTS)
+    carried = BatchTable(streams.spark, f"{streams.progress_dir}/stretches", STRETCHES)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        earlier = carried.read_batch(batch_id - 1)
+        closed_by = watermark_of(earlier, delay_ms)
+        # A silence that ended behind the watermark is final, so the stretch before it is forgotten.
+        known = earlier.where(F.isnull("next_ms") | (F.col("next_ms") > closed_by))
+        horizons = known.groupBy("symbol").agg(F.least(F.min("first_ms"), F.lit(closed_by)).alias("horizon_ms"))
+        is_late = F.coalesce(F.col("event_time") < F.col("horizon_ms"), F.lit(False))
+        placed = look_up(timed(batch), horizons, ["symbol"])
+        with cached(batch), cached(_stretches(placed.where(~is_late), known, gap_ms)) as stretches:
+            judged = _with_silence(stretches, watermark_of(stretches, delay_ms), gap_ms)
+            carried.hand_on(judged, batch_id)
+            late = placed.where(is_late).select(*batch.columns, F.lit("late").alias("reason"))
+            reports.record(_changes(judged, batch_id), untimed(batch).unionByName(late), batch_id)
+
+    streams.start("silences", trades.select("symbol", "event_time").writeStream.foreachBatch(process))
+    return reports
+
+
+def _stretches(trades: DataFrame, known: DataFrame, gap_ms: int) -> DataFrame:
+    return (
+        trades.withColumn("first_ms", F.col("event_time"))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("symbol", floor_to("event_time", gap_ms).alias("stretch_ms"))
+        .agg(F.min("first_ms").alias("first_ms"), F.max("event_time").alias("event_time"), *_reported_times())
+    )
 
-    times = timed(trades).select("symbol", "event_time", floor_to("event_time", gap_ms).alias("stretch"))
-    return times.mapInArrow(combine, _SPANS)
 
+def _reported_times() -> list[Column]:
+    return [F.max(f"silence.{name}").alias(f"reported_{name}") for name in ("last_trade_ms", "resumed_ms")]
 
-def silence_reports(trades: DataFrame, gap_ms: int = MINUTE_MS, delay_ms: int = STANDARD.delay_ms) -> DataFrame:
-    """A stream of reports on silences of over ``gap_ms``; read their table with :func:`current_silences`.
 
-    A silence is reported as soon as the watermark shows it, and again when trading resumes. A trade that
-    comes out of order can shorten a reported silence, or fill it so that the report is withdrawn.
-    """
-    names = SILENCE_REPORTS.names
-
-    def silences(spans: list[list[int]], is_silent: bool) -> dict[int, int | None]:
-        between = {earlier[1]: later[0] for earlier, later in pairwise(spans)}
-        return between | {spans[-1][1]: None} if is_silent else between
-
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, was_silent, revision = state.getOption or ([], False, 0)
-        arrived = [span for batch in batches for span in batch[["first_ms", "event_time"]].to_numpy().tolist()]
-        spans: list[list[int]] = []
-        for first, last in sorted([*map(list, known), *arrived]):
-            if spans and first - spans[-1][1] <= gap_ms:
-                spans[-1][1] = max(spans[-1][1], last)
-            else:
-                spans.append([first, last])
-
-        watermark, deadline = state.getCurrentWatermarkMs(), spans[-1][1] + gap_ms
-        is_silent = deadline < watermark
-        # A silence that ended behind the watermark is final, so the span before it can be forgotten.
-        settled = sum(first <= watermark for first, _ in spans[1:])
-        state.update((spans[settled:], is_silent, revision + 1))
-        if not is_silent:
-            state.setTimeoutTimestamp(deadline)
-
-        before, after = silences(known, was_silent), silences(spans, is_silent)
-        reports = [(since, until, False) for since, until in after.items() - before.items()]
-        reports += [(since, None, True) for since in before.keys() - after.keys()]
-        if reports:
-            yield pd.DataFrame([(*key, *report, revision) for report in reports], columns=names, dtype=object)
+def _with_silence(stretches: DataFrame, watermark: int, gap_ms: int) -> DataFrame:
+    next_ms = F.lead("first_ms").over(Window.partitionBy("symbol").orderBy("stretch_ms"))
+    is_silent = F.coalesce("next_ms", F.lit(watermark)) > F.col("event_time") + gap_ms
+    silence = F.struct(F.col("event_time").alias("last_trade_ms"), F.col("next_ms").alias("resumed_ms"))
+    return stretches.withColumn("next_ms", next_ms).withColumn("silence", F.when(is_silent, silence))
+
 
+def _changes(judged: DataFrame, revision: int) -> DataFrame:
+    """The silences that are new or have changed, and the withdrawal of those that no longer hold."""
+    starts_alike = F.expr("silence.last_trade_ms <=> reported_last_trade_ms")
+    is_news = F.isnotnull("silence") & ~(starts_alike & F.expr("silence.resumed_ms <=> reported_resumed_ms"))
+    report = F.struct("silence.last_trade_ms", "silence.resumed_ms", F.lit(False).alias("is_withdrawn"))
+    withdrawal = F.expr("struct(reported_last_trade_ms AS last_trade_ms, NULL AS resumed_ms, true AS is_withdrawn)")
     return (
-        with_expiry(_activity_spans(trades, gap_ms), delay_ms)
-        .groupBy("symbol")
-        .applyInPandasWithState(track, SILENCE_REPORTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        judged.select("symbol", F.inline(F.array(F.when(is_news, report), F.when(~starts_alike, withdrawal))))
+        .where("last_trade_ms IS NOT NULL")
+        .withColumn("revision", F.lit(revision).cast("bigint"))
     )
 
 
-def current_silences(reports: DataFrame) -> DataFrame:
+def current_silences(reports: ScreenedTable) -> DataFrame:
     """One row per silence, as last reported. ``resumed_ms`` is null while it lasts."""
-    newest = newest_rows(reports, ["symbol", "last_trade_ms"], ["revision"])
+    newest = newest_rows(reports.results(), ["symbol", "last_trade_ms"], ["revision"])
     return newest.where("NOT is_withdrawn").select("symbol", "last_trade_ms", "resumed_ms")

@@ -4,41 +4,44 @@ Batch jobs sum trades into panes first. A stream must not: a pane would close be
 hold it, and a late trade would be lost to windows that are still open.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import HOUR_MS, duration, to_instant, utc_text
+from tickloom.functions.epoch import LAST_EVENT_MS, duration, utc_text
 from tickloom.functions.prices import vwap
-from tickloom.operators.metrics import STANDARD, Windowing, candle_aggregates, sliding_aggregates
-from tickloom.operators.records import PLACE
-from tickloom.schemas import TRADES
+from tickloom.operators.metrics import STANDARD, Windowing, candle_aggregates, sliding_aggregates, timed, untimed
+from tickloom.streaming.runner import Streams
 
 BURST_GAP_MS = 5_000
-_LAST_PANDAS_MS = 9 * 10**12
+_NO_WATERMARK = -(2**63)
 
 # Without this, every trade of a symbol is sent to one task before sessions are formed.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def with_watermark(trades: DataFrame, delay_ms: int = STANDARD.delay_ms) -> DataFrame:
-    """The trades that have an event timestamp ``ts``, under one watermark for all symbols."""
-    stamped = trades.withColumn("ts", to_instant("event_time")).where("ts IS NOT NULL")
+def with_watermark(trades: DataFrame, delay_ms: int = STANDARD.delay_ms, shift_ms: int = 0) -> DataFrame:
+    """The timed trades, under one watermark for all symbols on ``ts``, their event time plus ``shift_ms``."""
+    stamped = timed(trades).withColumn("ts", F.timestamp_millis(F.col("event_time") + shift_ms))
     return stamped.withWatermark("ts", duration(delay_ms))
 
 
-def with_expiry(rows: DataFrame, delay_ms: int) -> DataFrame:
-    """A watermark that only expires state. Its ``ts`` is held to a safe range, so that no odd time is lost.
+def watermark_of(rows: DataFrame, delay_ms: int) -> int:
+    """The watermark of a job that keeps its own state, from the ``event_time`` of those rows."""
+    newest = rows.agg(F.max("event_time")).first()[0]
+    return _NO_WATERMARK if newest is None else newest - delay_ms
 
-    Spark takes anything up to the start of 1970 as late, and pandas has no timestamps after 2262.
-    """
-    held = F.least(F.greatest("event_time", F.lit(1)), F.lit(_LAST_PANDAS_MS))
-    return rows.withColumn("ts", F.timestamp_millis(held)).withWatermark("ts", duration(delay_ms))
+
+def _shift(step_ms: int) -> int:
+    """A multiple of ``step_ms`` that makes every usable time positive; Spark's watermark starts at 1970."""
+    return (LAST_EVENT_MS // step_ms + 1) * step_ms
 
 
 def _windowed(trades: DataFrame, windowing: Windowing, slide_ms: int, aggregates: list[Column]) -> DataFrame:
-    window = F.window("ts", duration(windowing.size_ms), duration(slide_ms))
-    rows = with_watermark(trades, windowing.delay_ms).groupBy("symbol", window).agg(*aggregates)
-    return rows.select("symbol", F.unix_millis("window.end").alias("window_end_ms"), *rows.columns[2:])
+    window, shift = F.window("ts", duration(windowing.size_ms), duration(slide_ms)), _shift(windowing.size_ms)
+    rows = with_watermark(trades, windowing.delay_ms, shift).groupBy("symbol", window).agg(*aggregates)
+    return rows.select("symbol", (F.unix_millis("window.end") - shift).alias("window_end_ms"), *rows.columns[2:])
 
 
 def sliding_metrics(trades: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
@@ -61,7 +64,7 @@ def candles(trades: DataFrame, windowing: Windowing = STANDARD) -> DataFrame:
 def trading_bursts(trades: DataFrame, gap_ms: int = BURST_GAP_MS, delay_ms: int = STANDARD.delay_ms) -> DataFrame:
     """Each symbol's runs of trades at most ``gap_ms`` apart. Run it with :data:`MERGE_SESSIONS_EARLY`."""
     return (
-        with_watermark(trades, delay_ms)
+        with_watermark(trades, delay_ms, _shift(gap_ms))
         .groupBy("symbol", F.session_window("ts", duration(gap_ms)))
         .agg(
             F.min("event_time").alias("first_ms"),
@@ -74,15 +77,12 @@ def trading_bursts(trades: DataFrame, gap_ms: int = BURST_GAP_MS, delay_ms: int
     )
 
 
-def without_repeats(records: DataFrame, memory_ms: int = HOUR_MS) -> DataFrame:
-    """The trades of valid ``records``, less those that have an id and equal an earlier one in all fields.
+def start_windows(
+    streams: Streams, name: str, trades: DataFrame, windows: Callable[[DataFrame], DataFrame], path: str
+) -> None:
+    """Start appending the closed ``windows`` of ``trades`` to the Parquet table at ``path``.
 
-    A trade is forgotten once event time has moved ``memory_ms`` past it, and one that arrives later
-    than that is dropped as late, so ``memory_ms`` should cover the longest delay of the topic.
+    Trades that no window can hold go to the table at ``<path>-set-aside``, with the reason.
     """
-    # A trade without an id is told apart by its place in the log, which is the same when a task is retried.
-    place = F.when(F.isnull("trade_id"), F.struct(*PLACE))
-    # State keys are compared as bytes, and adding zero makes -0.0 the same as 0.0.
-    amounts = {name: F.col(name) + 0.0 for name in ("price", "quantity")}
-    keyed = records.select(*TRADES.names, place.alias("place")).withColumns(amounts)
-    return with_expiry(keyed, memory_ms).dropDuplicates().select(*TRADES.names)
+    streams.append(name, windows(trades), path, MERGE_SESSIONS_EARLY)
+    streams.append(f"{name}-set-aside", untimed(trades), f"{path.rstrip('/')}-set-aside")

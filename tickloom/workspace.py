@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors inside the block. This suits a micro-batch, as it leaves no folder behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
