@@ -1,4 +1,6 @@
-"""Checks on the metric store, from the log of its writes."""
+"""Checks on the metric store, from the log of its writes or against the trades behind it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from tickloom.functions.epoch import MINUTE_MS, parse_utc_text
 from tickloom.functions.numbers import parse_long
 from tickloom.operators.ordered import distinct_in_blocks, exact_percentiles, with_previous
 from tickloom.operators.snapshots import field_value, with_parsed_value
-from tickloom.operators.store import WRITE_ORDER, stored_fields
+from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, all_metric_writes, stored_fields, with_split_value
 from tickloom.schemas import METRIC_FIELDS
 
 
@@ -41,6 +43,33 @@ def audit_store(writes: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_stores(
+    trades: DataFrame, stored: DataFrame, by: Sequence[str] = (), tolerance: float = 1e-6
+) -> DataFrame:
+    """Each field that is stored or that ``trades`` should have written, with a ``status``, per group of ``by``.
+
+    Decimals agree within ``tolerance`` of their size, since a stream and a batch add in different orders.
+    """
+    key = [*by, *FIELD_KEY]
+    computed = with_split_value(all_metric_writes(trades, by=by).where("metric_value IS NOT NULL"))
+    expected = computed.selectExpr(*key, "text_value AS expected_text", "number_value AS expected_number")
+    number = F.col("expected_number")
+    agrees = F.coalesce(
+        F.abs(F.col("decimal_value") - number) <= tolerance * F.abs(number) + 1e-12,
+        F.coalesce(F.col("integer_value").cast("string"), "metric_value") == F.col("expected_text"),
+    )
+    status = (
+        F.when(F.isnull("metric_value"), "missing")
+        .when(F.isnull("expected_text") & number.isNull(), "unexpected")
+        .when(F.col("is_malformed"), "malformed")
+        .when(agrees, "matched")
+        .otherwise("differs")
+    )
+    return expected.join(with_parsed_value(stored), key, "full").select(
+        *key, F.col("metric_value").alias("stored_value"), "expected_text", number, status.alias("status")
+    )
+
+
 def counter_resets(writes: DataFrame) -> DataFrame:
     """Per key: how often its trade count fell back after a restart, and the count over all runs."""
     counts = (

@@ -36,21 +36,22 @@ def partition_throughput(records: DataFrame) -> DataFrame:
 
 
 def partition_stalls(records: DataFrame, gap_seconds: int = 30) -> DataFrame:
-    """The spells of over ``gap_seconds`` in which a partition took no record, and then went on.
+    """The spells of over ``gap_seconds`` in which a partition took no record.
 
-    Meanwhile the other partitions move the watermark on, so what a stalled one held back arrives late.
+    Meanwhile the other partitions move the watermark on, so what a stalled one held back arrives late. A spell
+    that lasts until the log's newest record has a null ``resumed_ms``.
     """
     seconds = records.groupBy(*PARTITION, floor_to("append_ms", SECOND_MS).alias("second_ms")).agg(
         F.min("append_ms").alias("first_ms"), F.max("append_ms").alias("last_ms")
     )
+    ended = with_previous(seconds, keys=PARTITION, order=["second_ms"], block_size=DAY_MS).selectExpr(
+        *PARTITION, "previous.last_ms AS last_append_ms", "first_ms AS resumed_ms"
+    )
+    lasting = records.groupBy(*PARTITION).agg(F.max("append_ms").alias("last_append_ms"))
+    until = F.coalesce("resumed_ms", records.agg(F.max("append_ms")).scalar())
     return (
-        with_previous(seconds, keys=PARTITION, order=["second_ms"], block_size=DAY_MS)
-        .selectExpr(
-            *PARTITION,
-            "previous.last_ms AS last_append_ms",
-            "first_ms AS resumed_ms",
-            "first_ms - previous.last_ms AS stalled_ms",
-        )
+        ended.unionByName(lasting, allowMissingColumns=True)
+        .withColumn("stalled_ms", until - F.col("last_append_ms"))
         .where(F.col("stalled_ms") > gap_seconds * SECOND_MS)
     )
 

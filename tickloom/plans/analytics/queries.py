@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import correlation, execution, markets, series
+from tickloom.operators import correlation, execution, markets, series, strategies
 from tickloom.sources.tables import read_table
 
 
@@ -180,3 +180,30 @@ def asset_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     them. An asset with no way to cash has nulls.
     """
     return markets.asset_valuation(*_trades_and_listing(spark, data_dir))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the candle's Bullish and Bearish signal, at the first prices traded once each candle had closed.
+
+    One row per purchase, with the sale that followed, if any, and the symbol's ``equity`` from a start of 1.
+    There are no fees.
+    """
+    return strategies.trend_backtest(read_table(spark, data_dir, "trades"))
+
+
+def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far prices move in the taker's favour, from one second to five minutes after each trade.
+
+    One row per symbol, hour and horizon, with the trades that gained and lost and their mean move by quantity,
+    in basis points. A trade is not measured at a horizon that reaches past the end of the archive.
+    """
+    return strategies.trade_markouts(read_table(spark, data_dir, "trades"))
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a price index of all cash markets by the minute, weighted by turnover and rebalanced every hour.
+
+    One row per minute with a trade, with the members that are up and down since the hour began. An hour's
+    members are the markets traded in the hour before, and the index starts from 100.
+    """
+    return strategies.market_index(*_trades_and_listing(spark, data_dir))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import frames, lateness, quality, store_audits, topic_load
+from tickloom.operators.metrics import timed, untimed
 from tickloom.operators.records import decode_records, on_topic, topic_trades
 from tickloom.sources.tables import read_messages, read_table
 
 
 def _valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_trades(read_messages(spark, data_dir, "trade_records"))
+    return timed(topic_trades(read_messages(spark, data_dir, "trade_records")))
 
 
 def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spells of over 30 seconds in which a topic partition took no record.
 
-    One row per spell that has ended. Records that a stalled partition held back arrive behind the watermark.
+    One row per spell; one that has not ended has a null ``resumed_ms``. Records that a stalled partition held
+    back arrive behind the watermark.
     """
     return topic_load.partition_stalls(read_table(spark, data_dir, "trade_records"))
 
@@ -137,3 +139,21 @@ def candle_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per minute, with the least, median and greatest delay. Only a candle's first write counts.
     """
     return store_audits.candle_publish_delay(read_table(spark, data_dir, "metric_writes"))
+
+
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the store that each run of a live job left with a batch recomputation from the same trades.
+
+    One row per run, key and field that is stored or expected. Its ``status`` is ``missing``, ``unexpected``,
+    ``malformed``, ``matched`` or ``differs``. Each run has its own totals and watermark.
+    """
+    trades, stores = (read_table(spark, data_dir, name) for name in ("run_trades", "run_stores"))
+    return store_audits.reconcile_stores(trades, stores, by=["run_id"])
+
+
+def trade_time_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archived trades that no window or candle counts, with the reason.
+
+    Their event time is missing, or over 142,000 years from 1970.
+    """
+    return untimed(read_table(spark, data_dir, "trades"))
