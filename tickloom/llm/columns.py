@@ -1,4 +1,4 @@
-"""Column expressions that several operators share."""
+"""Column expressions and small transformations that several operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +30,13 @@ def hash_fraction(*keys: Column | str) -> Column:
 def is_finite_vector(vector: Column | str) -> Column:
     """Whether the vector is there and every component is a finite number."""
     return F.coalesce(F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")), F.lit(False))
+
+
+def bounded_sample(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
+    """At most ``size`` rows, those with the least hashes of their keys.
+
+    A plain top-k would send that many rows from every task to one place. Only hashes below a threshold that about
+    twice as many rows pass in all take part, so what is gathered does not grow with the table.
+    """
+    share = (2 * size + 30) / max(1, rows.count())
+    return rows.where(hash_fraction(*keys) < share).orderBy(hash_fraction(*keys)).limit(size)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import matrix
 from tickloom.llm.batches import piecewise
-from tickloom.llm.columns import hash_bucket, is_finite_vector
+from tickloom.llm.columns import bounded_sample, hash_bucket, is_finite_vector
 from tickloom.llm.components import Forest, connected_components
 from tickloom.workspace import materialize
 
@@ -161,7 +161,7 @@ def cosine_classes(
 
     n_points, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     n_pivots = min(max_pivots, max(_LEAST_PIVOTS, ceil(n_points / cell_rows)))
-    pivots = _units(points.orderBy(F.xxhash64("embedding")).limit(n_pivots).toArrow()["embedding"], width)
+    pivots = _units(bounded_sample(points, n_pivots, "embedding").toArrow()["embedding"], width)
     cells = piecewise(partial(_cells, pivots=pivots, radius=sqrt(2 - 2 * threshold)), "array<int>")
     tiles = _tiles(materialize(points.withColumn("cells", cells("embedding")), "cells"), cell_rows)
 
@@ -170,7 +170,8 @@ def cosine_classes(
     classes = (
         points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found), "node", "left")
-        .selectExpr("embedding", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node).id AS component_id")
+        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        .select("embedding", "n_links", F.coalesce("root", "node")["id"].alias("component_id"))
     )
     return (
         usable.join(classes, "embedding")

@@ -48,7 +48,7 @@ def _deal_by_length(items: DataFrame, block_rows: int) -> tuple[DataFrame, np.nd
         longest += [lengths[band].max(initial=0)] * blocks
     layout = items.sparkSession.createDataFrame(pa.table({"bin": numbers, "first": first_blocks, "blocks": n_blocks}))
     block = F.col("first") + hash_bucket(F.col("blocks"), "vec_id", "embedding")
-    blocked = binned.join(F.broadcast(layout), "bin").select("vec_id", "embedding", block.alias("block"))
+    blocked = binned.join(F.broadcast(layout), "bin").select(*items.columns, block.alias("block"))
     return blocked, np.array(longest)
 
 
@@ -80,7 +80,7 @@ def top_products(
     items = materialize(items.distinct(), "vectors")
     width = asked.select("embedding").union(items.select("embedding")).agg(F.max(F.size("embedding"))).first()[0] or 1
     blocked, longest = _deal_by_length(items, block_rows)
-    seeds = items.orderBy(F.desc("length"), "vec_id").limit(max(k + 1, block_rows // 4)).toArrow()
+    seeds = blocked.where("block = 0").orderBy(F.desc("length"), "vec_id").limit(max(k + 1, block_rows // 4)).toArrow()
 
     def search_block(askers: pa.Table, floors: np.ndarray, block: pa.Table) -> tuple[Matches, np.ndarray]:
         all_ids = np.concatenate([askers["query_id"].to_numpy(), block["vec_id"].to_numpy()])

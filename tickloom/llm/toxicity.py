@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import SubstringHashes, code_points, portions
 from tickloom.llm.batches import PIECE_SIZE, piecewise, stretches
+from tickloom.llm.columns import bounded_sample
 from tickloom.llm.factorization import FactorizationMachine, Training, fit_machine
 from tickloom.workspace import materialize
 
@@ -117,7 +118,7 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sentences = F.filter(F.split("text", r"\."), lambda sentence: F.octet_length(sentence) >= _TELLING_SENTENCE_BYTES)
     family = F.coalesce(F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), F.xxhash64("text"))
-    chosen = (
+    candidates = (
         labels.where(F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg(F.max((F.col(label).cast("double") >= 0.5).cast("int")).alias("label"))
@@ -125,10 +126,9 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -
         .groupBy("family", "label")
         .agg(F.min("doc_id").alias("doc_id"))
         .select("doc_id", "label")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
-    return texts.join(F.broadcast(materialize(chosen.distinct(), "toxicity-labels")), "doc_id")
+    chosen = bounded_sample(materialize(candidates, "toxicity-labels"), max_examples, "doc_id")
+    return texts.join(F.broadcast(chosen.distinct()), "doc_id")
 
 
 def fit_toxicity(
