@@ -2,7 +2,7 @@
 
 The field tags each token as the beginning of a secret, inside one or outside, from its shape, its neighbours and
 the kind of file. It finds what the rules cannot, such as a bearer token or the password in a connection string. It
-is fitted on the driver from a bounded sample, and scanning is one pass with no shuffle.
+is fitted locally on a bounded sample, and scanning is one pass with no shuffle.
 """
 
 import re

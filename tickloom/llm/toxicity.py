@@ -2,7 +2,7 @@
 
 The machine gives every pair of terms in a text a weight of its own, so it can learn that an insult and the
 name of a group are toxic together even where neither is alone. Spark draws the sample, hashes its terms and
-picks the informative ones. The driver fits the machine on their numbers, and scoring is one pass with no shuffle.
+picks the informative ones. The machine is fitted locally on their numbers, and scoring is one pass with no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
