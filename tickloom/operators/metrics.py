@@ -240,7 +240,7 @@ def _latest_windows(trades: DataFrame, summaries: DataFrame, windowing: Windowin
 def _in_hours_of(trades: DataFrame, needed: DataFrame, step_ms: int) -> DataFrame:
     """The trades in at least those steps of time that hold a ``needed`` event time, by filters that reach the files.
 
-    One number per step comes to the driver. Steps are joined into ranges, with the widest gaps left out.
+    One number per step is collected. Steps are joined into ranges, with the widest gaps left out.
     """
     starts = sorted(row[0] for row in needed.dropna().select(floor_to("event_time", step_ms)).distinct().collect())
     if not starts:
