@@ -80,6 +80,12 @@ def test_prose_is_left_alone(text):
     assert find_personal_data(text) == []
 
 
+def test_numbers_that_run_together_are_told_apart():
+    numbers = {"phone": "+1 (202) 555-0142", "card": "4111111111111111", "ip": "192.0.2.17"}
+    text = " ".join(numbers.values())
+    assert [(span.kind, text[span.start : span.end]) for span in find_personal_data(text)] == list(numbers.items())
+
+
 @pytest.mark.parametrize("run", ["a", "1", "a@", "1.", "+1 ", " ", " at a", "[", "one "])
 def test_long_runs_take_linear_time(run):
     text = run * 200_000 + "\nkim@example.com"

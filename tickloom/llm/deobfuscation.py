@@ -53,6 +53,8 @@ _SPELLED_DIGIT = re.compile(rf"\W(?P<plus>plus |más )?(?:(?P<times>double|tripl
 _SPACING = re.compile(r"[\s,-]{1,3}")
 _WITHIN_NUMBER = re.compile(r"[\s,().0-9-]{1,24}")
 _DIGIT_BEFORE, _DIGIT_AFTER = re.compile(r"[0-9)][ .-]\Z"), re.compile(r"[ .-]\(?[0-9]")
+_WHOLE_NUMBER = re.compile(r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}|[0-9]{0,2}(?:\.[0-9]{1,3}){3})(?![0-9])")
+_SPACE_AMID_DIGITS = re.compile("(?<=[0-9]) [0-9]")
 
 
 def _ascii_twins() -> dict[int, int]:
@@ -120,6 +122,12 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
             yield start, end, ("+" if match["plus"] else "") + _DIGITS[match["name"]] * _TIMES[match["times"]]
 
 
+def _run_together_numbers(text: str) -> Iterator[Edit]:
+    """A whole card number or address is set off from digits beside it, with which it would read as one long number."""
+    spaces = {at for match in _WHOLE_NUMBER.finditer(text) for at in (match.start() - 1, match.end())}
+    return ((at, at + 1, ";") for at in sorted(spaces) if _SPACE_AMID_DIGITS.match(text, at))
+
+
 TRANSDUCERS = (
     _hidden_characters,
     _escapes,
@@ -128,6 +136,7 @@ TRANSDUCERS = (
     _bracketed(_DOT, "."),
     _loose_dots,
     _spelled_digits,
+    _run_together_numbers,
 )
 
 
