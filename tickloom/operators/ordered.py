@@ -36,12 +36,12 @@ def distinct_in_blocks(
     blocked = ranged.withColumnRenamed("_range", "block")
     if crowded_rows := crowded.agg(F.sum("count")).first()[0]:
         crowded = materialize(crowded.select(*place), "crowded-blocks")
-        parts = ranged.join(crowded, place, "semi").distinct()
-        parts = parts.repartitionByRange(2 * ceil(crowded_rows / max_rows), *keys, *order)
+        n_parts = 2 * ceil(crowded_rows / max_rows)
+        parts = ranged.join(crowded, place, "semi").distinct().repartitionByRange(n_parts, *keys, *order)
         blocked = (
             materialize(parts.withColumn("_part", F.spark_partition_id()), "even-blocks")
             .unionByName(ranged.join(crowded, place, "anti").withColumn("_part", F.lit(0)))
-            .select(*rows.columns, F.struct("_range", "_part").alias("block"))
+            .select(*rows.columns, F.expr(f"(_range div {block_size}) * {n_parts} + _part AS block"))
         )
     # A join on these columns would add this filter to only one reader, which then could not share the shuffle.
     has_keys = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, "block"))
