@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, write_tables
 from tickloom.schemas import TRADES
-from tickloom.session import LOCAL_CHECKPOINTS, build_session
+from tickloom.session import build_session
 
 # Each example is a Spark job, so there are few of them, each holds many values, and none is shrunk.
 settings.register_profile(
@@ -38,7 +38,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with summer time, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
-            **LOCAL_CHECKPOINTS,
+            # Every file that Hadoop creates on a local disk costs a shell process, so checksum files are done without.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

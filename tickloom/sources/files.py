@@ -13,7 +13,7 @@ class Files:
 
     @property
     def is_local(self) -> bool:
-        return self._system.getScheme() == "file"
+        return self._system.getUri().getScheme() == "file"
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
