@@ -7,8 +7,8 @@ import numpy as np
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
 _WINDOW, _WINDOWS_PER_STEP = 48, 128
-# Bounded transitions bound the sway of a token's neighbours, which lets decoding pass over plain text.
-_MOST_TRANSITION = 2.0
+# Stands in for the minus infinity of a forbidden tag, which would spoil a running sum.
+_LEAST_GAIN = -1_000.0
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,15 @@ class ChainCrf:
     def decode(self, emissions: np.ndarray) -> np.ndarray:
         """The best tags for one sequence that starts and ends outside.
 
-        A token that prefers outside by more than any two transitions could make up is outside on the best path.
-        The chain falls apart at such tokens, so Viterbi runs only on the stretches between them, and is still exact.
+        A run of begin and inside tags is on the best path only if it beats tagging the same tokens outside. Prefix
+        sums of the most that each token could gain show which tokens lie in no such run. The chain falls apart at
+        those, so Viterbi runs only on the stretches between them, and is still exact.
         """
-        through = self.transitions[:, :, None] + self.transitions[None, :, :]
-        sway = (through - through[:, [OUTSIDE]]).max(axis=(0, 2))
-        is_open = (emissions[:, BEGIN] > -sway[BEGIN]) | (emissions[:, INSIDE] > -sway[INSIDE])
+        moves = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        gains = np.maximum(*(emissions[:, tag] + moves[:, tag].max() for tag in (BEGIN, INSIDE)))
+        sums = np.cumulative_sum(np.maximum(gains, _LEAST_GAIN), include_initial=True)
+        best_run = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        is_open = best_run + moves[BEGIN:, OUTSIDE].max() > 0
         tags, into = np.full(len(emissions), OUTSIDE, np.int8), self.transitions.T.tolist()
         for start, end in np.flatnonzero(np.diff(is_open, prepend=False, append=False)).reshape(-1, 2).tolist():
             tags[start:end] = _viterbi(emissions[start:end].tolist(), into)
@@ -93,5 +96,4 @@ def fit_crf(
         for values, slope, energy in zip((crf.weights, crf.transitions), (weight_slope, move_slope), energies):
             energy += np.square(slope)
             values -= learning_rate * slope / np.sqrt(energy)
-        np.clip(crf.transitions, -_MOST_TRANSITION, _MOST_TRANSITION, out=crf.transitions)
     return ChainCrf(crf.weights.astype(np.float32), crf.transitions)
