@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import hash_bucket
+from tickloom.llm.columns import bounded_sample, hash_bucket
 from tickloom.llm.secret_scan import match_rules
 from tickloom.llm.spans import Span, spans_array
 
@@ -127,9 +127,9 @@ def training_examples(docs: DataFrame, n_examples: int = 4_000, seed: int = 0) -
     Passages in which a rule finds a secret are left out. Too few passages are used again, and none will do too.
     """
     start = 1 + hash_bucket(F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1)), "text")
-    sample = docs.where("text != ''").select(F.substring("text", start, _PASSAGE_CHARS).alias("passage"))
-    sample = sample.orderBy(F.xxhash64(F.lit(seed), "passage")).limit(n_examples)
-    passages = sorted({row.passage for row in sample.collect() if not match_rules(row.passage)}) or [""]
+    cut = docs.select("doc_id", F.substring("text", start, _PASSAGE_CHARS).alias("passage"))
+    sample = bounded_sample(cut, n_examples, F.lit(seed), "doc_id", "passage").collect()
+    passages = sorted({row.passage for row in sample if row.passage and not match_rules(row.passage)}) or [""]
     random = Random(seed)
     texts, paths, spans = zip(*(_example(random, passages[number % len(passages)]) for number in range(n_examples)))
     table = pa.table({"text": texts, "path": pa.array(paths, pa.string()), "spans": spans_array(spans)})
