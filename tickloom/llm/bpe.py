@@ -8,8 +8,10 @@ O(n log n) however long it is. Each text is handled alone, and nothing is shuffl
 import json
 import re
 import struct
+from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +24,37 @@ from tickloom.llm.batches import once_per_worker, piecewise
 # The standard pattern by which byte-level tokenizers cut text into words.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No word reaches past the start of white space, so a text can be cut there by a far cheaper pattern.
+# No word reaches from a letter into ASCII punctuation, or past the start of white space. A far cheaper pattern cuts a
+# text at those places, into chunks of which nearly all are single words.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-_CACHED_CHUNKS = 500_000
-_LONGEST_CACHED = 64
+_CHUNK = re.compile(rf"[{_SPACE}]*+(?:[^\W_]++(?![^{_SPACE}{re.escape(punctuation)}])|[^{_SPACE}]++)|[{_SPACE}]++")
+_CACHED_CHUNKS = 1_200_000
+_LONGEST_CACHED = 32
 _GONE = -1
 
 
-def merge(symbols: list[int], ranks: dict[tuple[int, int], int], products: list[int]) -> list[int]:
-    """Merge neighbours, least rank first and leftmost among equals; the pair of rank r becomes ``products[r]``."""
-    queue = [(ranks[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in ranks]
-    heapify(queue)
+def merge(symbols: Iterable[int], ranks: Sequence[dict[int, int]], products: Sequence[int]) -> list[int]:
+    """Merge neighbours, least rank first and leftmost among equals.
+
+    ``ranks[a][b]`` is the rank r of the pair a, b, which becomes ``products[r]``. The last entry of ``ranks`` is empty.
+    """
     # One sentinel closes the list into a ring, so that every symbol has two neighbours.
     symbols = [*symbols, _GONE]
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+    queue = [(ranks[a][b], left) for left, (a, b) in enumerate(pairwise(symbols)) if b in ranks[a]]
+    heapify(queue)
     while queue:
         rank, left = heappop(queue)
         right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        symbols[left], symbols[right] = products[rank], _GONE
-        after[left], before[after[right]] = after[right], left
-        for first in (before[left], left):
-            if (rank := ranks.get((symbols[first], symbols[after[first] % len(symbols)]))) is not None:
-                heappush(queue, (rank, first))
+        product, previous, following = products[rank], before[left], after[right]
+        symbols[left], symbols[right] = product, _GONE
+        after[left], before[following] = following, left
+        if (rank := ranks[symbols[previous]].get(product)) is not None:
+            heappush(queue, (rank, previous))
+        if (rank := ranks[product].get(symbols[following])) is not None:
+            heappush(queue, (rank, left))
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -77,7 +85,9 @@ class Codec(dict):
         parsed = json.loads(definition)
         ids, alphabet = parsed["model"]["vocab"], _byte_alphabet()
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in parsed["model"]["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(pairs):
+            self._ranks[ids[left]][ids[right]] = rank
         self._products = [ids[left + right] for left, right in pairs]
         self._byte_ids = {byte: ids[letter] for letter, byte in alphabet.items()}
         self._words = regex.compile(WORD).findall
@@ -91,14 +101,15 @@ class Codec(dict):
         self._strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 2)])
 
     def __missing__(self, chunk: str) -> bytes:
-        words = self._words(chunk)
-        if len(words) > 1:
-            packed = b"".join(map(self.__getitem__, words))
-        else:
-            ids = merge([self._byte_ids[byte] for byte in chunk.encode()], self._ranks, self._products)
+        if chunk.removeprefix(" ").isalpha() or len(words := self._words(chunk)) == 1:
+            ids = merge(map(self._byte_ids.get, chunk.encode()), self._ranks, self._products)
             packed = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            packed = b"".join(map(self.__getitem__, words))
         if len(self) >= _CACHED_CHUNKS:
-            self.clear()
+            # Common words are met early, so it is the newer half that makes room.
+            for _ in range(_CACHED_CHUNKS // 2):
+                self.popitem()
         if len(chunk) <= _LONGEST_CACHED:
             self[chunk] = packed
         return packed
