@@ -15,6 +15,7 @@ from tickloom.workspace import materialize
 # A watch is one observer's view of one symbol.
 WATCH = ("observer_id", "symbol")
 POLL_ORDER = ("poll_ms", "poll_id")
+FEED_STATE_COLUMNS = ("state", "latency_ms", "idle_sec", "band")
 _BLOCK = (*WATCH, "block")
 
 # Latencies from which the display turns yellow and red, and the service's goal.

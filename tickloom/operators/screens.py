@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.epoch import utc_text
 from tickloom.functions.numbers import fixed_point
 from tickloom.operators.clocks import with_offset
-from tickloom.operators.feed import POLL_ORDER, WATCH, last_polls, with_feed_state
+from tickloom.operators.feed import FEED_STATE_COLUMNS, POLL_ORDER, WATCH, last_polls, with_feed_state
 from tickloom.operators.ordered import as_of_join, look_up, values_as_of, with_running
 from tickloom.operators.snapshots import SNAPSHOT_COLUMNS, parse_snapshots, with_metric_labels
 from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, key_of_symbol
@@ -16,7 +16,7 @@ from tickloom.schemas import METRIC_FIELDS
 from tickloom.workspace import materialize
 
 PRICE_FIELDS = ("global_vwap", "vwap_1m", "close_1m")
-_FEED_COLUMNS = (*WATCH, "poll_ms", "offset_ms", "state", "latency_ms", "idle_sec", "band")
+_FEED_COLUMNS = (*WATCH, "poll_ms", "offset_ms", *FEED_STATE_COLUMNS)
 _ADDRESS = ("metric_key", "as_of_ms")
 _NEVER = 2**63 - 1
 
@@ -103,8 +103,8 @@ def with_logged_screen(polls: DataFrame, offsets: DataFrame, writes: DataFrame)
 
 def with_shown_feed_state(screens_with_reading: DataFrame, offsets: DataFrame) -> DataFrame:
     """Add the feed state to the screens that are shown. The others have none."""
-    is_shown, names = F.col("screen") == "shown", ("state", "latency_ms", "idle_sec", "band")
-    return with_feed_state(screens_with_reading, offsets).withColumns({n: F.when(is_shown, F.col(n)) for n in names})
+    if_shown = {name: F.when(F.col("screen") == "shown", F.col(name)) for name in FEED_STATE_COLUMNS}
+    return with_feed_state(screens_with_reading, offsets).withColumns(if_shown)
 
 
 def final_screens(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> DataFrame:

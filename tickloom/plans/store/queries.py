@@ -17,7 +17,7 @@ from tickloom.sources.tables import read_table, read_with_partitions
 from tickloom.sources.topics import FileTopics, Position, Topics
 from tickloom.streaming.replay import INBOX_OPTIONS, Replay, cuts_below, span_of
 from tickloom.streaming.service import STREAM_WRITER, WINDOW_INTERVAL, start_metrics, start_service, start_upserts
-from tickloom.streaming.watch import poll_store, start_watch
+from tickloom.streaming.watch import observing
 from tickloom.workspace import materialize, new_work_dir
 
 
@@ -123,19 +123,16 @@ def live_market_service(
 
     with frames.streams("0 seconds", WINDOW_INTERVAL) as service:
         start_service(service, landing, topics, store, frames.path("quarantine"), relayed=relayed)
-        with records.streams("0 seconds") as observer:
-            start_watch(observer, store, symbols, 0, polls_dir)
+        with observing(store, symbols, 0, polls_dir):
             for delivery in range(len(cuts) + 1):
                 landed_ms.append(time.time_ns() // 1_000_000)
                 frames.deliver(delivery)
                 records.deliver(delivery)
                 service.catch_up("ingest", "cumulative")
-            last_polls = materialize(poll_store(store, symbols, 0).select(*POLLS.names), "last-polls")
-            observer.stop()
         service.catch_up()
         service.stop()
     delivered = receipts.withColumn("delivery", cuts_below("received_ms", cuts))
-    polls = spark.read.schema(POLLS).parquet(polls_dir).unionByName(last_polls)
+    polls = spark.read.schema(POLLS).parquet(polls_dir)
     return landing_latencies(polls, delivered.withColumn("landed_ms", F.lit(landed_ms)[F.col("delivery")]))
 
 

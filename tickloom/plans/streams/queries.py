@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.clocks import clock_offsets
+from tickloom.operators.feed import FEED_STATE_COLUMNS
 from tickloom.operators.metrics import cumulative_metrics
 from tickloom.operators.records import decode_records, topic_trades
 from tickloom.operators.snapshots import SNAPSHOT_COLUMNS
@@ -159,7 +160,7 @@ def live_screens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for polls in replay.in_order_of("poll_ms"):
         with replay.streams() as streams:
             screens = start_screens(streams, polls, lambda: offsets, lambda: writes, replay.path("screens"))
-    status = ("offset_ms", "screen", "state", "latency_ms", "idle_sec", "band")
+    status = ("offset_ms", "screen", *FEED_STATE_COLUMNS)
     return screens.results().select("poll_id", "observer_id", "symbol", "poll_ms", *status, *SNAPSHOT_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.feed import POLL_ORDER, WATCH, with_feed_state, with_reading
+from tickloom.operators.feed import FEED_STATE_COLUMNS, POLL_ORDER, WATCH, with_feed_state, with_reading
 from tickloom.operators.ordered import look_up
 from tickloom.operators.screens import with_logged_screen, with_shown_feed_state
 from tickloom.operators.store import newest_rows
@@ -42,10 +42,15 @@ class FeedTracker:
         self.table = ScreenedTable(streams.spark, path, schema)
         remembered = schema_of(POLLS, is_reading=BOOLEAN)
         self._memory = BatchTable(streams.spark, f"{streams.progress_dir}/{name}-memory", remembered)
+        given = StructType([field for field in schema if field.name not in ("offset_ms", *FEED_STATE_COLUMNS)])
+        self._given = BatchTable(streams.spark, f"{streams.progress_dir}/{name}-given", given)
         self._with_state = with_state
 
     def track(self, polls: DataFrame, offsets: DataFrame, batch_id: int) -> None:
-        with cached(polls), cached(self._carried(polls)) as carried:
+        # The polls are read several times, and what they saw must be the same each time and in a repeat of the batch.
+        self._given.hand_on(polls, batch_id)
+        polls = self._given.read_batch(batch_id)
+        with cached(self._carried(polls)) as carried:
             place = F.struct(*POLL_ORDER)
             placed = look_up(polls, carried.where("NOT is_reading").select(*WATCH, place.alias("last_poll")), WATCH)
             is_new = F.coalesce(place > F.col("last_poll"), F.lit(True))
@@ -84,8 +89,8 @@ def start_screens(
     tracker = FeedTracker(streams, "screens", path, SCREENS, with_shown_feed_state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(read_offsets()) as offsets:
-            screens = with_logged_screen(batch, offsets, read_writes()).drop("offset_ms")
+        with cached(read_offsets()) as offsets:
+            screens = with_logged_screen(batch, offsets, read_writes())
             tracker.track(screens.withColumn("latest_event_ms", F.col("event_time")), offsets, batch_id)
 
     streams.start("screens", polls.select(*POLLS.names).writeStream.foreachBatch(process))

@@ -1,5 +1,10 @@
 """Observing the store that a running service writes."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,26 @@ def poll_store(store: Store, symbols: DataFrame, observer_id: int) -> DataFrame:
     )
 
 
+@contextmanager
+def observing(store: Store, symbols: DataFrame, observer_id: int, polls_dir: str) -> Iterator[None]:
+    """Poll the store without a pause while the block runs, and once after it, appending to ``polls_dir``."""
+    is_over = Event()
+
+    def keep_polling() -> None:
+        is_last = False
+        while not is_last:
+            is_last = is_over.is_set()
+            poll_store(store, symbols, observer_id).select(*POLLS.names).write.mode("append").parquet(polls_dir)
+
+    with ThreadPoolExecutor(1) as pool:
+        polling = pool.submit(keep_polling)
+        try:
+            yield
+        finally:
+            is_over.set()
+        polling.result()
+
+
 def start_watch(
     streams: Streams,
     store: Store,
