@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import frame, least_reachable, prose, with_clashes
+from tests.llm.support import frame, least_reachable, physical_plan, prose, with_clashes
 from tests.support import assert_same
 from tickloom.llm.simhash import close_pairs, drop_near_copies, simhash_classes
+from tickloom.session import using_settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -53,5 +54,11 @@ def test_null_and_repeated_ids(spark):
     assert_same(drop_near_copies(docs), with_clashes(frame(spark, [rows[1], rows[3], rows[4], (3, "other", "x")])))
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_copies(frame(spark, [(1, "a", None), (2, "b", None)])))
+    assert plan[: plan.index("Scan")].count("Exchange") == 1
+
+
 def test_no_documents_give_no_classes(spark):
     assert simhash_classes(frame(spark, [])).count() == 0

@@ -176,10 +176,11 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -
     in every run.
     """
     identity, place = unused_name(docs, "identity"), unused_name(docs, "place")
-    order = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn(identity, order)
+    # Typed as it comes back from storage, the key needs no cast in the join, which then reuses the window's shuffle.
+    stored_type = f"struct<is_unnamed: boolean, doc_id: {dict(docs.dtypes)['doc_id']}, text_hash: bigint>"
+    keyed = docs.withColumn(identity, F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(stored_type))
     classes = simhash_classes(keyed.select(F.col(identity).alias("doc_id"), "text"), shingle_words, radius)
-    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias(identity))
+    firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias(identity)).distinct()
     others = F.to_json(F.struct(*(named(name) for name in docs.columns if name != "text")))
     once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(identity).orderBy(others)))
-    return once.where(F.col(place) == 1).join(firsts, identity, "semi").drop(identity, place)
+    return once.where(F.col(place) == 1).join(firsts, identity).drop(identity, place)
