@@ -28,7 +28,7 @@ WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # text at those places, into chunks of which nearly all are single words.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(rf"[{_SPACE}]*+(?:[^\W_]++(?![^{_SPACE}{re.escape(punctuation)}])|[^{_SPACE}]++)|[{_SPACE}]++")
-_CACHED_CHUNKS = 1_200_000
+_CACHED_CHUNKS = 650_000
 _LONGEST_CACHED = 32
 _GONE = -1
 
@@ -107,8 +107,8 @@ class Codec(dict):
         else:
             packed = b"".join(map(self.__getitem__, words))
         if len(self) >= _CACHED_CHUNKS:
-            # Common words are met early, so it is the newer half that makes room.
-            for _ in range(_CACHED_CHUNKS // 2):
+            # Common words are met early, so it is the newest quarter that makes room.
+            for _ in range(_CACHED_CHUNKS // 4):
                 self.popitem()
         if len(chunk) <= _LONGEST_CACHED:
             self[chunk] = packed
