@@ -70,7 +70,7 @@ def test_odd_pages_come_back_with_their_revisits_resolved(spark, tmp_path, level
     rows = [(5, url, "<p>"), (2, None, "<p>"), (2, None, "<p>"), (None, "u", "<p>"), (3, "u", None)]
     pages = with_clashes(frame(spark, [*rows, (4, "u", ""), (6, "u", long)], PAGES))
     folder = str(tmp_path / "new folder")
-    assert write_warc(pages, folder, min_revisit_bytes=1, gzip_level=level) == len(rows)
+    assert write_warc(pages, folder, min_revisit_bytes=1, gzip_level=level) == pages.count()
     entries = read_warc(spark, folder)
     index = index_archives(entries)
     short, empty = (3, digest(b"<p>")), (0, digest(b""), "response", None)

@@ -25,6 +25,8 @@ from tickloom.workspace import materialize
 STEM_LENGTHS = range(3, 8)
 # A term has a feature for each of these counts, which tells a stray use from a habit.
 REPEATS = (1, 2, 4)
+# The G statistic that a term unrelated to the label exceeds once in a hundred times.
+SIGNIFICANT = 6.63
 
 _COUNTED_TOGETHER = 8 * PIECE_SIZE
 _TELLING_SENTENCE_BYTES = 40
@@ -137,7 +139,7 @@ def fit_toxicity(
     label: str = "toxic",
     max_examples: int = 20_000,
     max_terms: int = 8_192,
-    min_evidence: float = 8.0,
+    min_evidence: float = SIGNIFICANT,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id and ``label``, which is 0 or 1).
