@@ -50,6 +50,11 @@ def test_false_starts_in_long_junk_make_one_gap_and_a_cut_tail_another():
     assert read(data) == (BLOCKS[:2], [Gap(0, len(junk), "no version line"), tail])
 
 
+def test_an_address_may_end_like_a_version_line():
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:1>", "WARC-Target-URI": "http://example.com/WARC/1.1"}
+    assert read(record_bytes(headers, b"block", None)) == ([b"block"], [])
+
+
 def test_one_member_may_hold_many_records_and_damage():
     records = archive(None)
     records[1] = records[1].replace(BLOCKS[1], BLOCKS[1].upper())

@@ -55,12 +55,14 @@ def record_bytes(headers: Mapping[str, str], block: bytes, gzip_level: int | Non
 
 
 def _read_headers(stream: io.BufferedReader) -> dict[str, str]:
-    headers, name, room = {}, None, _MOST_HEADER_BYTES
+    headers, name, room, saw_version = {}, None, _MOST_HEADER_BYTES, False
     while (line := stream.readline(room)) != b"\r\n":
         room -= len(line)
         text = line.decode(errors="replace")
-        if not line.endswith(b"\r\n") or _VERSION_LINE.fullmatch(line[-_LONGEST_MARK:]):
+        # A value may end like a version line. Only if the fields then begin again has another record broken in.
+        if not line.endswith(b"\r\n") or saw_version and text.partition(":")[0].lower() in headers:
             raise _BadRecord("header cut short")
+        saw_version |= bool(_VERSION_LINE.fullmatch(line[-_LONGEST_MARK:]))
         if name and text[0] in " \t":
             headers[name] += " " + text.strip()
         elif ":" in text:
