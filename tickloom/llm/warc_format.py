@@ -11,6 +11,7 @@ from typing import NamedTuple
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_FIELD_NAME = re.compile(rb"[!-9;-~]+:")
 _MEMBER = re.compile(_GZIP_MAGIC)
 _MEMBER_OR_VERSION = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _LONGEST_MARK = len(b"WARC/1.1\r\n")
@@ -65,7 +66,7 @@ def _read_headers(stream: io.BufferedReader) -> dict[str, str]:
         saw_version |= bool(_VERSION_LINE.fullmatch(line[-_LONGEST_MARK:]))
         if name and text[0] in " \t":
             headers[name] += " " + text.strip()
-        elif ":" in text:
+        elif _FIELD_NAME.match(line):
             name, value = text.split(":", 1)
             name = name.lower()
             headers[name] = value.strip()
