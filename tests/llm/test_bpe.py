@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import frame, with_clashes
-from tickloom.llm.bpe import Codec, Tokenizer, merge
+from tickloom.llm.bpe import Codec, Tokenizer, merge, split_words
 from tickloom.llm.recipe import VOCABULARY_FILE
 
 AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'", "a", "the", "É", "7", "½", ".", "_", "😀"]
@@ -46,6 +46,19 @@ def test_any_text_gets_the_ids_of_the_tokenizers_library(codec, library, text):
     assert codec.decode(ids).to_pylist() == [text]
 
 
+def test_every_code_point_is_cut_into_words_as_by_the_tokenizers_library(library):
+    characters = map(chr, (*range(0xD800), *range(0xE000, 0x34000)))
+    texts = [f"a{character}1{character}'s" for character in characters]
+    expected = library.pre_tokenizer.pre_tokenize_str("\n".join(texts))
+    assert list(map(len, split_words("\n".join(texts)))) == [end - start for _, (start, end) in expected]
+
+
+@pytest.mark.parametrize("letter", ["\u1c89", "\u088f", "\U000323b0"])
+def test_letters_of_unicode_16_and_17_get_the_ids_of_the_tokenizers_library(codec, library, letter):
+    text = f"it {letter}'s {letter}"
+    assert codec.encode(pa.array([text]))[0].to_pylist() == [library.encode(text).ids]
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 50_300), max_size=10))
 def test_any_ids_decode_as_in_the_tokenizers_library(codec, library, ids):

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from string import punctuation
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,16 @@ from pyspark.sql import Column, SparkSession
 from tickloom.llm.batches import once_per_worker, piecewise
 
 # The standard pattern by which byte-level tokenizers cut text into words.
-WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The letters, and then the numbers, that Unicode 15.1 and 16 added. Python's own tables may not have them yet.
+_RECENT = re.compile(
+    "[\u1c89-\u1c8a\ua7cb-\ua7cd\ua7da-\ua7dc\U000105c0-\U000105f3\U00010d4a-\U00010d65\U00010d6f-\U00010d85"
+    "\U00010ec2-\U00010ec4\U00011380-\U00011389\U0001138b\U0001138e\U00011390-\U000113b5\U000113b7\U000113d1"
+    "\U000113d3\U00011bc0-\U00011be0\U00013460-\U000143fa\U00016100-\U0001611d\U00016d40-\U00016d6c\U00018cff"
+    "\U0001e5d0-\U0001e5ed\U0001e5f0\U0002ebf0-\U0002ee5d"
+    "\U00010d40-\U00010d49\U000116d0-\U000116e3\U00011bf0-\U00011bf9\U00016130-\U00016139\U00016d70-\U00016d79"
+    "\U0001ccf0-\U0001ccf9\U0001e5f1-\U0001e5fa]"
+)
 
 # No word reaches from a letter into ASCII punctuation, or past the start of white space. A far cheaper pattern cuts a
 # text at those places, into chunks of which nearly all are single words.
@@ -33,6 +43,17 @@ _LONGEST_CACHED = 32
 _GONE = -1
 
 
+def split_words(text: str) -> list[str]:
+    """The text's words, by the letters and numbers of Unicode 16, as the ``tokenizers`` library has them.
+
+    A character assigned later counts as a symbol, so that ids do not change when ``regex`` is upgraded.
+    """
+    if text.lstrip().isprintable():
+        return _WORD.findall(text)
+    later = {ord(letter): "?" for letter in set(text) if category(letter) == "Cn" and not _RECENT.match(letter)}
+    return [text[word.start() : word.end()] for word in _WORD.finditer(text.translate(later))]
+
+
 def merge(symbols: Iterable[int], ranks: Sequence[dict[int, int]], products: Sequence[int]) -> list[int]:
     """Merge neighbours, least rank first and leftmost among equals.
 
@@ -90,7 +111,6 @@ class Codec(dict):
             self._ranks[ids[left]][ids[right]] = rank
         self._products = [ids[left + right] for left, right in pairs]
         self._byte_ids = {byte: ids[letter] for letter, byte in alphabet.items()}
-        self._words = regex.compile(WORD).findall
 
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
@@ -101,7 +121,7 @@ class Codec(dict):
         self._strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 2)])
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.removeprefix(" ").isalpha() or len(words := self._words(chunk)) == 1:
+        if chunk.removeprefix(" ").isalpha() or len(words := split_words(chunk)) == 1:
             ids = merge(map(self._byte_ids.get, chunk.encode()), self._ranks, self._products)
             packed = struct.pack(f"<{len(ids)}I", *ids)
         else:
