@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id bigint, text string, source string"
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "size copies unit target weight node label score fingerprint identity place masked spans payload content length "
-    "block cell point root trip run perspective"
+    "block cell point root trip run perspective repeat row count"
 ).split()
 
 

@@ -2,8 +2,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import frame, with_clashes
+from tests.llm.support import DOCUMENTS, frame, with_clashes
 from tests.support import assert_same
 from tickloom.llm.mixing import Recipe, by_name, in_rotation, mix, pivot, plan_mix
 
@@ -47,5 +48,15 @@ def test_odd_rows_have_their_stated_sizes_and_copies(spark):
     assert_same(mix(docs, recipe), taken.union(taken))
 
 
+def test_a_source_of_repeated_rows_meets_its_target_and_each_keeps_its_own_columns(spark):
+    rows = [(1, "two words", "a", "en")] * 300 + [(1, "two words", "a", "de")] * 99 + [(1, "two words", "a", None)]
+    docs = frame(spark, rows, f"{DOCUMENTS}, lang string").withColumn("a.map", F.create_map("doc_id", "lang"))
+    recipe = Recipe(by_name({"a": 1}), volume=1.25, fan_in=32)
+    assert_same(plan_mix(docs, recipe).groupBy("copies").count(), [(1, 300), (2, 100)])
+    taken = dict(mix(docs, recipe).groupBy("lang").count().collect())
+    assert sum(taken.values()) == 500 and taken["en"] > 300 and taken["de"] > 99 and taken[None] in (1, 2)
+    assert dict(mix(docs.repartition(5), recipe).groupBy("lang").count().collect()) == taken
+
+
 def test_no_documents_give_no_plan(spark):
     assert plan_mix(frame(spark, []), Recipe(in_rotation([1]))).count() == 0

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import hash_bucket, hash_fraction, unused_name
+from tickloom.llm.columns import hash_bucket, hash_fraction, named, unused_name
+from tickloom.operators.ordered import ROWS_PER_BLOCK, look_up, with_running
 from tickloom.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -112,25 +113,40 @@ def _rounded_up(fractions: DataFrame, most_rows: int, recipe: Recipe) -> DataFra
         undecided = pivoted.where("fraction > 0 AND fraction < 1").withColumn("node", parent)
 
 
-def _unit() -> Column:
-    """What is rounded as one: the rows that agree on source, id and text."""
-    return F.struct("source", "doc_id", F.xxhash64("text").alias("text_hash"))
+def _identity(docs: DataFrame) -> Column:
+    """The same for rows that agree in every column."""
+    others = F.to_json(F.struct(*(named(name) for name in docs.columns if name != "text")))
+    return F.struct("source", "doc_id", F.xxhash64("text", others).alias("content"))
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _sizes(docs: DataFrame) -> DataFrame:
+    """Each row's size, under a ``unit`` of its own: its identity, and a ``repeat`` that is 0 unless other rows share
+    that. Those count from 1, a block at a time, so no task gathers a much-repeated row."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = materialize(docs.select(_unit().alias("unit"), size.alias("size")), "sizes")
-    sources = sizes.groupBy(F.col("unit.source").alias("source")).agg(
+    rows = docs.select(_identity(docs), size, F.monotonically_increasing_id()).toDF("identity", "size", "row")
+    rows = materialize(rows, "sizes")
+    shared = materialize(rows.groupBy("identity").count().where("count > 1"), "repeated-rows")
+    repeats, counter = rows.join(shared, "identity", "semi"), {"repeat": F.lit(1)}
+    numbered = with_running(repeats, F.sum, counter, keys=["identity"], order=["row"], block_size=ROWS_PER_BLOCK)
+    return (
+        rows.join(shared, "identity", "anti")
+        .withColumn("repeat", F.lit(0))
+        .unionByName(materialize(numbered, "numbered-repeats"))
+        .select(F.struct("identity", "repeat").alias("unit"), "size")
+    )
+
+
+def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    sizes, source = _sizes(docs), F.col("unit.identity.source")
+    sources = sizes.groupBy(source.alias("source")).agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
     )
     targets = materialize(_targets(sources, recipe), "targets")
-    of_source = F.col("unit.source").eqNullSafe(F.col("source"))
+    of_source = source.eqNullSafe(F.col("source"))
     epochs = F.when(F.col("size") > 0, F.try_divide("target", "source_size")).otherwise(0.0)
 
     fractions = (
-        sizes.groupBy("unit")
-        .agg(F.sum("size").alias("size"))
-        .join(targets, of_source)
+        sizes.join(targets, of_source)
         .select("unit", "source", "source_rows", F.col("size").alias("words"), (epochs % 1).alias("fraction"))
         .where("fraction > 0")
     )
@@ -139,7 +155,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return (
         sizes.join(rounded_up.withColumn("extra", F.lit(1)), "unit", "left")
         .join(targets, of_source)
-        .select("unit", "size", "source_size", "target", copies.alias("copies"))
+        .select("unit.*", "size", "source_size", "target", copies.alias("copies"))
     )
 
 
@@ -151,19 +167,25 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     seed alone, not on order or partitioning, so reruns and retried tasks agree.
 
     Null is a source like any other, and a null id an id. A null or wordless text has size 0 and is never taken,
-    nor is a source of null or no weight. Rows that repeat source, id and text get the same number of copies, as
-    one larger document. Other columns are ignored, and no rows give no rows.
+    nor is a source of null or no weight. Repeated rows are rounded one by one, like any others, so they may
+    differ by a copy. Other columns serve only to tell rows apart, and no rows give no rows.
     """
-    return _plan(docs, recipe).select("unit.doc_id", "unit.source", "size", "source_size", "target", "copies")
+    return _plan(docs, recipe).select("identity.doc_id", "identity.source", "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as :func:`plan_mix` says."""
-    unit, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
-    taken = _plan(docs, recipe).where("copies > 0").select("unit", "copies").distinct().toDF(unit, copies)
+    identity, copies = unused_name(docs, "identity"), unused_name(docs, "copies")
+    taken = materialize(_plan(docs, recipe).where("copies > 0").select("identity", "copies", "repeat"), "copies")
+    singles = taken.where("repeat = 0").drop("repeat").toDF(identity, copies)
+    repeats = taken.where("repeat > 0").drop("repeat").toDF(identity, copies)
+    keyed = docs.withColumn(identity, _identity(docs))
+    # Equal rows cannot be matched to their numbers, so one of them stands for all.
+    shared = materialize(repeats.select(identity).distinct(), "taken-repeats")
+    originals = keyed.join(shared, identity, "semi").dropDuplicates([identity])
     return (
-        docs.withColumn(unit, _unit())
-        .join(materialize(taken, "copies"), unit)
+        keyed.join(singles, identity)
+        .unionByName(look_up(repeats, originals, [identity], "inner"))
         .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
-        .drop(unit, copies)
+        .drop(identity, copies)
     )
