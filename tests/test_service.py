@@ -15,7 +15,7 @@ from tickloom.sources.hash_store import HashStore
 from tickloom.sources.landing import stream_frames
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.topics import FileTopics, KafkaTopics, from_kafka, open_topics, to_kafka
-from tickloom.streaming.runner import Streams
+from tickloom.streaming.runner import PARTITIONS, Streams
 from tickloom.streaming.service import start_ingest, start_metrics, start_service
 from tickloom.streaming.watch import poll_store
 
@@ -72,6 +72,22 @@ def test_a_rebuild_replaces_and_clears_fields_in_either_store(store, table):
     assert_same(store.fetch(table([(key,)], schema_of(metric_key=STRING))).drop("metric_key"), expected)
 
 
+def test_a_live_service_packs_tiny_files_and_shares_out_its_state_partitions(spark, tmp_path):
+    (tmp_path / "frames").mkdir()
+    for number in range(12):
+        (tmp_path / "frames" / f"{number}.jsonl").write_text(frame_text(trade(number)))
+    topics, store = FileTopics(f"{tmp_path}/topics"), MetricStore(spark, f"{tmp_path}/store")
+    landed = stream_frames(spark, f"{tmp_path}/frames", "text")
+    with Streams(spark, f"{tmp_path}/progress", "0 seconds", {PARTITIONS: "6"}) as streams:
+        start_service(streams, landed, topics, store, f"{tmp_path}/quarantine")
+        streams.catch_up()
+        streams.stop()
+    assert len(list(tmp_path.glob("topics/*.parquet"))) == 1 and topics.read(spark).count() == 12
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    for family, partitions in {"cumulative": 1, "sliding": 3, "candles": 1}.items():
+        assert len(list(tmp_path.glob(f"progress/{family}/state/0/[0-9]*"))) == partitions
+
+
 def test_a_family_needs_a_time_and_a_name_of_its_own(spark, tmp_path):
     store, topics = MetricStore(spark, str(tmp_path / "store")), FileTopics(str(tmp_path / "topics"))
     for name, column, complaint in (("top", "top", "needs a symbol"), ("candles", "event_time", "Two queries")):

@@ -61,6 +61,16 @@ def heap_state(spark: SparkSession) -> dict[str, str]:
     return {f"{_STATE_STORE}.providerClass": provider}
 
 
+def packed_files(spark: SparkSession) -> dict[str, str]:
+    """Settings that give a task 16 MB of a live batch, in however many files, unless the session has its own.
+
+    Spark would start a task for every tiny file, and each would write a tiny file for the next query to read.
+    """
+    sizes = {"minPartitionNum": "1", "maxPartitionBytes": "16m", "openCostInBytes": "256k"}
+    settings = {f"spark.sql.files.{name}": size for name, size in sizes.items()}
+    return {key: size for key, size in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and give the caller's own back afterwards. Threads take turns."""

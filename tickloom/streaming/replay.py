@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tickloom.session import disk_state
 from tickloom.sources.files import Files
 from tickloom.sources.tables import MESSAGE_TABLES, TABLES, read_table, spread, stream_parquet, table_path
-from tickloom.streaming.runner import Streams
+from tickloom.streaming.runner import PARTITIONS, Streams
 from tickloom.workspace import materialize, new_work_dir
 
 # Compressed input per task and delivery.
 _BYTES_PER_TASK = 64 << 20
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Counting the rows of state on disk costs a look-up per write, and nobody watches that number in a replay.
 _UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
@@ -46,7 +45,7 @@ class Replay:
 
     def streams(self, interval: str | None = None, relaxed_interval: str | None = None) -> Streams:
         """A run of the job. State is on disk, in the session's number of partitions or else one per core."""
-        partitions = {_PARTITIONS: self.spark.conf.get(_PARTITIONS, None) or str(self._tasks)}
+        partitions = {PARTITIONS: self.spark.conf.get(PARTITIONS, None) or str(self._tasks)}
         settings = partitions | disk_state(self.spark) | _UNCOUNTED_STATE
         return Streams(self.spark, self.path("progress"), interval, settings, relaxed_interval)
 

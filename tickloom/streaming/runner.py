@@ -4,12 +4,13 @@ import logging
 import time
 import uuid
 from collections.abc import Mapping
+from math import ceil
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.session import LOCAL_CHECKPOINTS, using_settings
+from tickloom.session import LOCAL_CHECKPOINTS, packed_files, using_settings
 from tickloom.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 # Spark remembers only a query's last hundred batches, so their losses must be collected in time.
 _REPORT_EVERY_SEC = 15
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Streams:
     """A group of streaming queries, each with its progress and state in a folder below ``progress_dir``.
@@ -41,6 +44,7 @@ class Streams:
         self.interval = interval
         self.relaxed_interval = relaxed_interval
         self.settings = {**(LOCAL_CHECKPOINTS if Files(spark, progress_dir).is_local else {}), **(settings or {})}
+        self._file_settings = packed_files(spark) if interval else {}
         self.queries: dict[str, StreamingQuery] = {}
         self._reported_batch: dict[str, int] = {}
         self._dropped = 0
@@ -61,6 +65,10 @@ class Streams:
         """Start appending ``rows`` to the Parquet table at ``path``, each exactly once."""
         self.start(name, rows.writeStream.format("parquet").option("path", path), settings)
 
+    def share_of_partitions(self, share: float) -> dict[str, str]:
+        """The setting that gives one query a ``share`` of the group's partitions. Saved state keeps its own number."""
+        return {PARTITIONS: str(ceil(share * int(self.settings.get(PARTITIONS) or self.spark.conf.get(PARTITIONS))))}
+
     def end_stage(self) -> None:
         """Call between a stage and one that reads its output. A finite run lets the first finish here."""
         if not self.interval:
@@ -102,6 +110,9 @@ class Streams:
                     self._dropped += dropped
 
     def __enter__(self) -> "Streams":
+        # A file source consults the session that defined it, not the query's copy, so these last for the block.
+        for key, value in self._file_settings.items():
+            self.spark.conf.set(key, value)
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
@@ -109,4 +120,6 @@ class Streams:
             if error is None:
                 self.wait()
         finally:
+            for key in self._file_settings:
+                self.spark.conf.unset(key)
             self.stop()

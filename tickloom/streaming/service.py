@@ -67,9 +67,9 @@ def start_metrics(
     decoded = stream_parquet(streams.spark, decoded_dir, stored.schema)
     trades = valid_records(decoded)
     totals = cumulative_metrics(valid_records(from_topic) if streams.interval else trades)
-    start_family(streams, "cumulative", totals, store)
-    start_family(streams, "sliding", windows.sliding_metrics(trades, windowing), store)
-    start_family(streams, "candles", windows.candles(trades, windowing), store)
+    start_family(streams, "cumulative", totals, store, share=1 / 8)
+    start_family(streams, "sliding", windows.sliding_metrics(trades, windowing), store, share=1 / 2)
+    start_family(streams, "candles", windows.candles(trades, windowing), store, share=1 / 8)
     for name, statement in (sql_families or {}).items():
         metrics = streams.spark.sql(statement, trades=windows.with_watermark(trades, windowing.delay_ms))
         start_family(streams, name, metrics, store)
@@ -77,12 +77,15 @@ def start_metrics(
     streams.append("quarantine", rejected_records(decoded).unionByName(beyond_windows), quarantine_dir)
 
 
-def start_family(streams: Streams, name: str, metrics: DataFrame, store: Store) -> None:
+def start_family(streams: Streams, name: str, metrics: DataFrame, store: Store, share: float = 1.0) -> None:
     """Start keeping the columns of a streaming aggregate by ``symbol`` in ``store``, each as a field.
 
     An aggregate with a ``window_end_ms`` is stored as its windows close. Any other is revised with each
     batch, and must have the newest ``event_time``. Observers measure latency on those, so nothing but the
     aggregate's own shuffle lies on their way to the store.
+
+    Families run side by side, and every partition of state commits files in every batch. So each family takes
+    a ``share`` of the shuffle partitions, by the size of its state; trades are summed before they reach it.
     """
     is_windowed = "window_end_ms" in metrics.columns
     as_of = "window_end_ms" if is_windowed else "event_time"
@@ -95,11 +98,12 @@ def start_family(streams: Streams, name: str, metrics: DataFrame, store: Store)
         newest = newest_rows(batch, ["symbol"], [as_of]) if is_windowed else batch
         store.put(as_writes(newest, {as_of: fields}), name)
 
+    partitions = streams.share_of_partitions(share)
     if is_windowed:
-        streams.start(name, metrics.writeStream.outputMode("append").foreachBatch(put))
+        streams.start(name, metrics.writeStream.outputMode("append").foreachBatch(put), partitions)
     else:
         writer = metrics.writeStream.outputMode("update").foreachBatch(put)
-        streams.start(name, writer, heap_state(streams.spark), is_urgent=True)
+        streams.start(name, writer, partitions | heap_state(streams.spark), is_urgent=True)
 
 
 def start_service(
