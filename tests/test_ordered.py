@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same
 from tickloom.operators import ordered
 from tickloom.schemas import LONG, STRING, schema_of
+from tickloom.session import using_settings
 
 SCHEMA = schema_of(key=STRING, time=LONG, value=LONG)
 RNG = random.Random(7)
@@ -59,6 +60,32 @@ def test_as_of_join_finds_the_newest_event_however_old(table):
     assert_same(found.select("key", "asked", "newest.value"), [(*request, newest(*request)) for request in times])
 
 
+def test_as_of_join_deals_a_crowded_block_among_tasks(spark, table):
+    events = table([("hot", -3_000_000, 1), ("hot", 500, 3), ("hot", 500, 2), ("hot", 900, 4)], SCHEMA)
+    requests = spark.range(0, 4_000, 1, 8).selectExpr("'hot' AS key", "IF(id % 2 = 0, 500, id % 1000) AS asked")
+    newest = {"newest": F.struct("time", "value")}
+    found = ordered.as_of_join(
+        requests, events, newest, keys=["key"], request_time="asked", event_time="time", max_rows=100
+    )
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        rows = found.select("asked", "newest.value", F.spark_partition_id().alias("task")).collect()
+    expected = {(ms, 1 if ms < 500 else 3 if ms < 900 else 4): 4 for ms in range(1, 1_000, 2)} | {(500, 3): 2_000}
+    assert Counter((row.asked, row.value) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 4_000 / 3
+
+
+def test_as_of_join_finds_nothing_for_a_null_key_or_time(table):
+    found = ordered.as_of_join(
+        table([(None, 5), ("a", None), ("a", 5)], schema_of(key=STRING, asked=LONG)),
+        table([(None, 1, 1), ("a", None, 2), ("a", 1, 3)], SCHEMA),
+        {"newest": F.struct("time", "value")},
+        keys=["key"],
+        request_time="asked",
+        event_time="time",
+    )
+    assert_same(found.select("key", "asked", "newest.value"), [(None, 5, None), ("a", None, None), ("a", 5, 3)])
+
+
 def test_percentiles_are_at_the_nearest_rank(table):
     percents = {"least": 0, "median": 50, "p95": 95, "greatest": 100}
     found = ordered.exact_percentiles(table(ROWS + ROWS[:50], SCHEMA), ["key"], "time", percents)

@@ -11,11 +11,12 @@ from tickloom.functions.epoch import DAY_MS, HOUR_MS
 from tickloom.jobs.archive import load_trades
 from tickloom.jobs.quarantine import Quarantine
 from tickloom.operators import ordered
-from tickloom.operators.screens import relevant_writes, snapshots_as_of
+from tickloom.operators.clocks import clock_offsets
+from tickloom.operators.screens import relevant_writes, snapshots_as_of, with_logged_screen
 from tickloom.plans.catalog import all_queries
 from tickloom.schemas import METRIC_WRITES
 from tickloom.session import using_settings
-from tickloom.sources.tables import open_archive, table_path
+from tickloom.sources.tables import open_archive, read_table, table_path
 
 QUERIES = all_queries()
 # Queries whose whole work is in the plan that they return, with the shuffles that it may have.
@@ -40,6 +41,12 @@ SHUFFLES = {
 }
 
 
+def shuffled_columns(plan_text):
+    """The names of the columns that pass through each shuffle of a formatted plan."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_text, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -101,6 +108,15 @@ def test_unknown_fields_are_not_multiplied_by_the_looks_at_their_key(spark, tabl
     assert_same(snapshots_as_of(looks, writes).select("as_of_ms"), [(ms,) for ms in range(1_000, 2_000)])
 
 
+def test_polls_take_their_screens_from_one_shuffle_of_parsed_writes(spark, awkward_dir, plan_of):
+    polls, probes, writes = (read_table(spark, awkward_dir, n) for n in ("polls", "clock_probes", "metric_writes"))
+    text = plan_of(with_logged_screen(polls, clock_offsets(probes), writes))
+    assert ["volume" in columns for columns in shuffled_columns(text) if {"poll_id", "as_of_ms"} <= columns] == [True]
+    assert not any("trend" in columns for columns in shuffled_columns(text))
+    # Operators are listed in the order in which rows pass them.
+    assert text.rindex("RLIKE") < text.rindex(") Window")
+
+
 def test_a_top_ten_is_cut_before_it_is_shuffled(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("top_movers"))
 

@@ -106,7 +106,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def values_as_of(
+def as_of_join(
     requests: DataFrame,
     events: DataFrame,
     values: Mapping[str, Column],
@@ -114,39 +114,61 @@ def values_as_of(
     keys: Sequence[str],
     request_time: str,
     event_time: str,
+    max_rows: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """For each key and time among ``requests``, the newest of each of ``values`` in the events up to then.
+    """Every one of ``requests``, repeats included, with the newest of each of ``values`` in the events up to then.
 
     A value is a struct that starts with the event's time and any tie-breakers, or null where an event
-    has nothing to say about it. Both sides are reduced to one row per key and millisecond and scanned
-    as one timeline, so no request is ever paired with more than one event.
+    has nothing to say about it. A request with a null key or time finds nothing.
+
+    Events are reduced to one row per key and millisecond. Requests are sorted in among them and take
+    their values from one scan, so each is shuffled once and no answer is joined back. A block with over
+    ``max_rows`` requests deals them into parts of about that many, which each get the block's events.
     """
-    asked = requests.select(*keys, request_time, F.col(request_time).alias("_asked"))
-    told = events.select(
-        *keys, F.col(event_time).alias(request_time), *[value.alias(name) for name, value in values.items()]
+    place, block = [*keys, "_block"], floor_to(request_time, TIME_BLOCK_MS)
+    has_place = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in place))
+    newest = [F.max(name).alias(name) for name in values]
+    asked = requests.withColumns({"_block": block, "_is_request": F.lit(True)})
+    # Events may come partitioned by their keys alone, which would leave all blocks of a hot key in one task.
+    told = (
+        events.select(*keys, F.col(event_time).alias(request_time), *[v.alias(name) for name, v in values.items()])
+        .groupBy(*keys, block.alias("_block"), request_time)
+        .agg(*newest)
+        .repartition(*place)
     )
-    names = ["_asked", *values]
-    timeline = (
-        asked.unionByName(told, allowMissingColumns=True)
-        .groupBy(*keys, request_time)
-        .agg(*[F.max(name).alias(name) for name in names])
+    sizes = asked.where(has_place).groupBy(*place).agg(F.ceil(F.count("*") / max_rows).alias("_parts"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # What earlier blocks carry in is one more event, whose time puts it at the head of the block.
+    carried = (
+        told.groupBy(*place)
+        .agg(F.max(request_time).alias(request_time), *newest)
+        .join(sizes, place, "full")
+        .withColumns({name: F.max(name).over(earlier) for name in (request_time, *values)})
+        .where("_parts IS NOT NULL")
     )
-    known = with_running(timeline, F.max, {n: F.col(n) for n in names}, keys=keys, order=[request_time])
-    return known.where(F.col("_asked") == F.col(request_time)).drop("_asked")
-
 
-def as_of_join(
-    requests: DataFrame,
-    events: DataFrame,
-    values: Mapping[str, Column],
-    *,
-    keys: Sequence[str],
-    request_time: str,
-    event_time: str,
-) -> DataFrame:
-    """Every one of ``requests``, repeats included, with its :func:`values_as_of`."""
-    answers = values_as_of(requests, events, values, keys=keys, request_time=request_time, event_time=event_time)
-    return look_up(requests, answers, [*keys, request_time])
+    # This has less than one row for every ``max_rows`` requests.
+    crowded = F.broadcast(sizes.where("_parts > 1"))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = asked.join(crowded, place, "left").withColumn(
+        "_part", F.pmod(F.xxhash64(F.spark_partition_id(), request_time), parts)
+    )
+    shared = (
+        told.join(crowded, place, "left")
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    )
+    so_far = (
+        Window.partitionBy(*place, "_part")
+        .orderBy(request_time, "_is_request")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        dealt.unionByName(shared, allowMissingColumns=True)
+        .withColumns({name: F.max(name).over(so_far) for name in values})
+        .where("_is_request")
+        .select(*requests.columns, *[F.when(has_place, F.col(name)).alias(name) for name in values])
+    )
 
 
 def exact_percentiles(

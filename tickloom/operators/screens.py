@@ -9,8 +9,14 @@ from tickloom.functions.epoch import utc_text
 from tickloom.functions.numbers import fixed_point
 from tickloom.operators.clocks import with_offset
 from tickloom.operators.feed import FEED_STATE_COLUMNS, POLL_ORDER, WATCH, last_polls, with_feed_state
-from tickloom.operators.ordered import as_of_join, look_up, values_as_of, with_running
-from tickloom.operators.snapshots import SNAPSHOT_COLUMNS, parse_snapshots, with_metric_labels
+from tickloom.operators.ordered import as_of_join, look_up, with_running
+from tickloom.operators.snapshots import (
+    SNAPSHOT_COLUMNS,
+    complete_snapshots,
+    value_column,
+    with_metric_labels,
+    with_parsed_value,
+)
 from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, key_of_symbol
 from tickloom.schemas import METRIC_FIELDS
 from tickloom.workspace import materialize
@@ -63,22 +69,45 @@ def relevant_writes(looks: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def snapshots_as_of(looks: DataFrame, writes: DataFrame) -> DataFrame:
-    """The typed snapshot for each ``metric_key`` and ``as_of_ms`` of ``looks`` at which the key had a field.
+def with_snapshot(looks: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add the typed snapshot of each look's ``metric_key`` at its ``as_of_ms``. ``is_readable`` is null without fields.
 
-    The 14 fields are 14 columns of one timeline per key. Unknown fields matter only in that there are some, so
-    however many they are they share one more column: the time until which any of them has a value.
+    The 14 fields are 14 columns of one timeline per key, and a write is parsed once however many looks see it.
+    Unknown fields matter only in that there are some, so however many they are they share one more column: the time
+    until which any of them has a value.
     """
-    changes, is_known = relevant_writes(looks, writes), F.col("metric_field").isin(*METRIC_FIELDS)
+    changes = relevant_writes(looks, writes).select(*FIELD_KEY, "at_ms", "write.metric_value")
+    is_known, has_value = F.col("metric_field").isin(*METRIC_FIELDS), F.isnotnull("metric_value")
     backwards, next_write = changes.where(~is_known).withColumn("ago_ms", -F.col("at_ms")), {"next_ms": F.col("at_ms")}
     unknown = with_running(backwards, F.min, next_write, keys=FIELD_KEY, order=["ago_ms"], inclusive=False)
-    values = {name: F.when(F.col("metric_field") == name, F.col("write")) for name in METRIC_FIELDS}
-    values["others_until_ms"] = F.when(~is_known & F.isnotnull("write.metric_value"), F.nvl("next_ms", F.lit(_NEVER)))
-    events = changes.where(is_known).unionByName(unknown, allowMissingColumns=True)
-    stored = values_as_of(looks, events, values, keys=["metric_key"], request_time="as_of_ms", event_time="at_ms")
-    texts = {name: F.col(name)["metric_value"] for name in METRIC_FIELDS}
-    has_field = F.coalesce(*texts.values()).isNotNull() | (F.col("others_until_ms") > F.col("as_of_ms"))
-    return parse_snapshots(stored.where(has_field).drop("others_until_ms").withColumns(texts))
+    events = with_parsed_value(changes.where(is_known)).unionByName(unknown, allowMissingColumns=True)
+
+    is_sound = F.when(has_value, ~F.col("is_malformed")).alias("is_sound")
+    values = {
+        name: F.when(F.col("metric_field") == name, F.struct("at_ms", is_sound, value_column(name)))
+        for name in METRIC_FIELDS
+    }
+    values["others_until_ms"] = F.when(~is_known & has_value, F.nvl("next_ms", F.lit(_NEVER)))
+    stored = as_of_join(looks, events, values, keys=["metric_key"], request_time="as_of_ms", event_time="at_ms")
+
+    has_others = F.when(F.col("others_until_ms") > F.col("as_of_ms"), True)
+    is_readable = F.least(has_others, *[F.col(name)["is_sound"] for name in METRIC_FIELDS])
+    metrics = [F.col(name)[value_column(name)].alias(name) for name in METRIC_FIELDS]
+    return complete_snapshots(stored.select(*looks.columns, *metrics, is_readable.alias("is_readable")))
+
+
+def snapshots_as_of(looks: DataFrame, writes: DataFrame) -> DataFrame:
+    """The typed snapshot for each ``metric_key`` and ``as_of_ms`` of ``looks`` at which the key had a field."""
+    return with_snapshot(looks.select(*_ADDRESS).distinct(), writes).where("is_readable IS NOT NULL")
+
+
+def _screen_columns(looks: DataFrame, address: Sequence[str]) -> list[Column]:
+    is_readable = F.col("is_readable")
+    return [
+        *[F.col(name) for name in looks.columns if name not in address],
+        F.when(is_readable, "shown").when(~is_readable, "unreadable").otherwise("waiting").alias("screen"),
+        *[F.when(is_readable, F.col(name)).alias(name) for name in SNAPSHOT_COLUMNS],
+    ]
 
 
 def with_screen(looks: DataFrame, snapshots: DataFrame, address: Sequence[str]) -> DataFrame:
@@ -87,18 +116,13 @@ def with_screen(looks: DataFrame, snapshots: DataFrame, address: Sequence[str])
     ``screen`` is ``waiting`` if the store had nothing for the symbol then, ``unreadable`` if it had a
     malformed number, and otherwise ``shown``. Only a shown screen has metrics.
     """
-    is_readable = F.col("is_readable")
-    return look_up(looks, snapshots, address).select(
-        *[name for name in looks.columns if name not in address],
-        F.when(is_readable, "shown").when(~is_readable, "unreadable").otherwise("waiting").alias("screen"),
-        *[F.when(is_readable, F.col(name)).alias(name) for name in SNAPSHOT_COLUMNS],
-    )
+    return look_up(looks, snapshots, address).select(*_screen_columns(looks, address))
 
 
 def with_logged_screen(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> DataFrame:
     """Add each poll's ``offset_ms``, and the screen that the store's log of ``writes`` gives for that moment."""
     looks = _with_store_address(with_offset(polls, offsets))
-    return with_screen(looks, snapshots_as_of(looks, writes), _ADDRESS)
+    return with_snapshot(looks, writes).select(*_screen_columns(looks, _ADDRESS))
 
 
 def with_shown_feed_state(screens_with_reading: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -56,12 +56,14 @@ def with_parsed_value(stored: DataFrame) -> DataFrame:
     )
 
 
+def value_column(name: str) -> str:
+    """The column of :func:`with_parsed_value` that holds the typed value of the field ``name``."""
+    return "decimal_value" if name in DECIMAL_FIELDS else "integer_value" if name in INTEGER_FIELDS else "metric_value"
+
+
 def field_value(name: str) -> Column:
     """Aggregate over one key's parsed fields: the typed value of the field ``name``."""
-    source = (
-        "decimal_value" if name in DECIMAL_FIELDS else "integer_value" if name in INTEGER_FIELDS else None
-    )
-    return F.expr(f"max({source or 'metric_value'}) FILTER (WHERE metric_field = '{name}')")
+    return F.expr(f"max({value_column(name)}) FILTER (WHERE metric_field = '{name}')")
 
 
 def _default(name: str) -> Column:
@@ -79,15 +81,10 @@ def assemble_snapshots(stored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_snapshots(texts: DataFrame) -> DataFrame:
-    """Like :func:`assemble_snapshots`, for rows that already hold the text of each field in a column of its name."""
-    numbers = {name: parse_double(F.col(name)) for name in DECIMAL_FIELDS}
-    numbers |= {name: parse_long(F.col(name)) for name in INTEGER_FIELDS}
-    # Only a malformed number is still null after this.
-    values = {n: F.when(F.isnull(n), _default(n)).otherwise(numbers.get(n, F.col(n))) for n in METRIC_FIELDS}
-    is_readable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in numbers))
-    trend = candle_trend(F.col("open_1m"), F.col("close_1m"))
-    return texts.withColumns(values).withColumns({"is_readable": is_readable, "trend": trend})
+def complete_snapshots(values: DataFrame) -> DataFrame:
+    """Add the defaults and the ``trend`` to rows that hold the typed value of each field in a column of its name."""
+    metrics = {name: F.coalesce(name, _default(name)) for name in METRIC_FIELDS}
+    return values.withColumns(metrics).withColumn("trend", candle_trend(F.col("open_1m"), F.col("close_1m")))
 
 
 def typed_snapshots(stored: DataFrame) -> DataFrame:
