@@ -117,6 +117,11 @@ def test_polls_take_their_screens_from_one_shuffle_of_parsed_writes(spark, awkwa
     assert text.rindex("RLIKE") < text.rindex(") Window")
 
 
+def test_markouts_shuffle_the_measured_trades_once(plan):
+    shuffles = shuffled_columns(plan("trade_markouts"))
+    assert ["later" in columns for columns in shuffles if "is_buyer_maker" in columns] == [True]
+
+
 def test_a_top_ten_is_cut_before_it_is_shuffled(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("top_movers"))
 

@@ -60,22 +60,23 @@ def trade_markouts(trades: DataFrame, horizons_ms: Sequence[int] = MARKOUT_HORIZ
     counted = funded(trades)
     asked = (
         counted.where("is_buyer_maker IS NOT NULL")
-        .groupBy("symbol", "event_time", "price", "is_buyer_maker")
-        .agg(F.count("*").alias("rows"), F.sum("quantity").alias("quantity"))
+        .select("symbol", "event_time", "price", "is_buyer_maker", "quantity")
         .withColumn("horizon_ms", F.explode(F.lit(list(horizons_ms)).cast("array<bigint>")))
         .withColumn("later_ms", F.expr("event_time + horizon_ms"))
         .where(F.col("later_ms") <= counted.agg(F.max("event_time")).scalar())
+        .withColumn("hour_ms", floor_to("event_time", HOUR_MS))
+        .drop("event_time")
     )
     later = {"later": F.struct("event_time", "trade_id", "price")}
-    move, rows = F.expr("(later.price / price - 1) * IF(is_buyer_maker, -1, 1)"), F.col("rows")
+    move = F.expr("(later.price / price - 1) * IF(is_buyer_maker, -1, 1)")
     bps = 10_000 * F.sum(move * F.col("quantity")) / F.sum("quantity")
     return (
         as_of_join(asked, counted, later, keys=["symbol"], request_time="later_ms", event_time="event_time")
-        .groupBy("symbol", floor_to("event_time", HOUR_MS).alias("hour_ms"), "horizon_ms")
+        .groupBy("symbol", "hour_ms", "horizon_ms")
         .agg(
-            F.sum(rows).alias("trade_rows"),
-            F.sum(F.when(move > 0, rows).otherwise(0)).alias("gaining_rows"),
-            F.sum(F.when(move < 0, rows).otherwise(0)).alias("losing_rows"),
+            F.count("*").alias("trade_rows"),
+            F.count_if(move > 0).alias("gaining_rows"),
+            F.count_if(move < 0).alias("losing_rows"),
             F.when(F.abs(bps) < _NEGLIGIBLE_BPS, 0.0).otherwise(bps).alias("markout_bps"),
         )
     )
