@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +73,23 @@ def forget_last_commit(progress: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+class ReadCounter:
+    """Counts the rows that are read from the tables it has wrapped, once for every scan."""
+
+    def __init__(self, spark: SparkSession):
+        self.rows = spark.sparkContext.accumulator(0)
+
+    def wrap(self, table: DataFrame) -> DataFrame:
+        rows = self.rows
+
+        def counted(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        return table.mapInArrow(counted, table.schema)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

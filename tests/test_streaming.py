@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import T0, assert_same, forget_last_commit, land, run_sql, trade, write_tables
+from tests.support import T0, ReadCounter, assert_same, forget_last_commit, land, run_sql, trade, write_tables
 from tests.test_observers import POLL_ROWS, PROBES, STATES
 from tickloom.operators import metrics
 from tickloom.operators.clocks import clock_offsets
@@ -304,6 +304,44 @@ def test_screens_follow_the_store_and_pass_over_those_that_are_not_shown(table,
     )
 
 
+def test_a_batch_of_screens_reads_the_log_once_and_its_polls_twice(spark, table, tmp_path, monkeypatch):
+    log, given, read_batch = ReadCounter(spark), ReadCounter(spark), BatchTable.read_batch
+
+    def read_counted(self, batch_id):
+        rows = read_batch(self, batch_id)
+        return given.wrap(rows) if self.path.endswith("-given") else rows
+
+    monkeypatch.setattr(BatchTable, "read_batch", read_counted)
+    writes = [(1, 1, "AAA_volume_agg", "event_time", "1"), (2, 2, "AAA_volume_agg", "unknown", "x")]
+    offsets, logged = clock_offsets(table(PROBES, CLOCK_PROBES)), log.wrap(table(writes, METRIC_WRITES))
+    polls = stream_parquet(spark, str(tmp_path / "in"), POLLS)
+    for first in (T0, T0 + 5):
+        land(tmp_path / "in", [(ms, 1, "AAA", ms, None) for ms in range(first, first + 5)], POLLS)
+        with Streams(spark, str(tmp_path / "progress")) as streams:
+            screens = start_screens(streams, polls, lambda: offsets, lambda: logged, str(tmp_path / "out"))
+        assert streams.queries["screens"].lastProgress.numInputRows == 2 * 5
+    assert (log.rows.value, given.rows.value) == (2 * len(writes), 3 * 10)
+    assert_same(screens.results().select("state"), [("Active",), *[("Idle",)] * 9])
+    assert not list((tmp_path / "progress").glob("scratch-*"))
+
+
+def test_screens_of_polls_with_nulls_ties_and_repeats_and_of_an_empty_delivery(table, deliver):
+    key, other = "AAA_volume_agg", "BBB_volume_agg"
+    changes = [(5, key, "event_time", "4"), (None, key, "volume", "7"), (5, key, None, "7"), (5, None, "volume", "7")]
+    changes += [(5, other, "unknown", "x"), (15, other, "unknown", None)]
+    writes = table([(n, *change) for n, change in enumerate(changes)] * 2, METRIC_WRITES)
+    offsets = clock_offsets(table([], CLOCK_PROBES))
+    options = {"schema": POLLS, "read_offsets": lambda: offsets, "read_writes": lambda: writes}
+    before, first, after = ((n, 1, "AAA", 10, None) for n in (1, 2, 3))
+    unplaced = [(4, None, "AAA", 10, None), (5, 1, None, 10, None), (6, 1, "AAA", None, None)]
+    untimed, others = (7, 1, "AAA", None, None), [(8, 1, "BBB", 10, None), (9, 1, "BBB", 20, None)]
+    for delivery in ([first, first, *unplaced], [], [untimed], [before, after, *others]):
+        screens = deliver(start_screens, *delivery, **options)
+    shown = [(2, "shown", "Active", 0.0), (3, "shown", "Idle", 0.0), (8, "shown", "Active", 0.0)]
+    assert_same(screens.results().select("poll_id", "screen", "state", "volume"), [*shown, (9, "waiting", None, None)])
+    assert_same(screens.set_aside().select("poll_id"), [(1,), (7,)])
+
+
 def test_one_failing_query_stops_the_others_and_settings_are_restored(spark, tmp_path):
     land(tmp_path / "in", [trade(0)], TRADES)
     trades = stream_parquet(spark, str(tmp_path / "in"), TRADES)

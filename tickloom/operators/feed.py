live_screens_stream: work out each batch's summaries once

Symptom: Every micro-batch scanned its polls ten times, the log of writes three times and its stored screens up to five times, and the large plan took the Spark driver past 1,500 MB.
Evidence: On 1.2 million polls it read 25,955,092 rows in 97 scans and 174 stages; each branch of the plan worked out the same time spans, block sizes and relevant writes again, as Spark shares no shuffle above the cached clock offsets.
Fix: Count the polls per key and block of time once, and take spans, block sizes, watches and the need to look for late polls from those counts; store the relevant writes once, in a folder that is removed with the batch.
Effect: at 1 GB of input CPU 1154 -> 991 s, shuffle 1.70 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 656 -> 403 MB; at 6 GB of input CPU 3902 -> 3354 s, shuffle 11.57 -> 10.82 GB, spill 3.47 -> 1.95 GB, read 19.01 -> 9.44 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 2552 -> 839 MB; with hot keys, at 1 GB of input CPU 1081 -> 945 s, shuffle 1.84 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.56 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 689 -> 403 MB.

@@ -32,7 +32,7 @@ def _within_block() -> WindowSpec:
     return Window.partitionBy(*_BLOCK).orderBy(*POLL_ORDER)
 
 
-def _with_changes(polls: DataFrame, block_ms: int, max_rows: int) -> DataFrame:
+def _with_changes(polls: DataFrame, block_ms: int, max_rows: int, counts: DataFrame | None = None) -> DataFrame:
     """Distinct polls in blocks. ``_change`` marks those that differ from an earlier one in their block.
 
     ``_is_telling`` marks the polls that a summary needs: changes, the first sighting and the last poll.
@@ -40,7 +40,7 @@ def _with_changes(polls: DataFrame, block_ms: int, max_rows: int) -> DataFrame:
     seen, seen_before = F.col("_seen"), F.col("_seen_before")
     earlier = _within_block().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        distinct_in_blocks(polls, keys=WATCH, order=POLL_ORDER, block_size=block_ms, max_rows=max_rows)
+        distinct_in_blocks(polls, keys=WATCH, order=POLL_ORDER, block_size=block_ms, max_rows=max_rows, counts=counts)
         .withColumn("_seen", F.expr("IF(latest_event_ms > 0, latest_event_ms, NULL)"))
         .withColumns(
             {
@@ -84,14 +84,17 @@ def _block_summaries(changes: DataFrame) -> DataFrame:
     )
 
 
-def with_reading(polls: DataFrame, block_ms: int = MINUTE_MS, max_rows: int = ROWS_PER_BLOCK) -> DataFrame:
+def with_reading(
+    polls: DataFrame, block_ms: int = MINUTE_MS, max_rows: int = ROWS_PER_BLOCK, counts: DataFrame | None = None
+) -> DataFrame:
     """Distinct polls, each with the ``reading`` that it is or repeats; null if it saw no event.
 
     ``reading`` and ``final_reading``, the last one of the observer and symbol, are structs of
     ``poll_ms`` and ``poll_id``. Polls are compared within blocks of time, so a busy observer is spread
     over many tasks. One summary row per block then settles which reading each block opens with.
+    ``counts`` of the blocks save a scan. They only decide which blocks are cut up, so they need not be exact.
     """
-    changes = _with_changes(polls, block_ms, max_rows)
+    changes = _with_changes(polls, block_ms, max_rows, counts)
     last_change = F.max("_change").over(_within_block().rowsBetween(Window.unboundedPreceding, 0))
     reading = F.when(F.isnotnull("_seen"), F.coalesce("_change", "opening"))
     return (

@@ -21,18 +21,32 @@ TIME_BLOCK_MS = 10 * MINUTE_MS
 ROWS_PER_BLOCK = 600_000
 
 
+def count_blocks(rows: DataFrame, keys: Sequence[str], time: str, block_size: int = TIME_BLOCK_MS) -> DataFrame:
+    """Per ``keys`` and block of ``time``: the ``count`` of its rows, and their ``first_time`` and ``last_time``."""
+    return rows.groupBy(*keys, floor_to(time, block_size).alias("_block")).agg(
+        F.count("*").alias("count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
+    )
+
+
 def distinct_in_blocks(
-    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], block_size: int, max_rows: int = ROWS_PER_BLOCK
+    rows: DataFrame,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block_size: int,
+    max_rows: int = ROWS_PER_BLOCK,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One of ``rows`` per ``keys`` and ``order``, partitioned by the keys and a ``block`` that rises with it.
 
     This is for rows of which any number may share a time. Blocks are ranges of ``block_size`` values of
     the first order column. A count over the keys and that column finds those with over ``max_rows``. Only
     their rows are written out again, without copies, and cut by Spark into ranges of about equal size.
-    The keys and the first order column must not be null.
+    The keys and the first order column must not be null. ``counts`` from :func:`count_blocks` save the count.
     """
     ranged, place = rows.withColumn("_range", floor_to(order[0], block_size)), [*keys, "_range"]
-    crowded = ranged.groupBy(*place).count().where(F.col("count") > max_rows)
+    counts = count_blocks(rows, keys, order[0], block_size) if counts is None else counts
+    crowded = counts.withColumnRenamed("_block", "_range").where(F.col("count") > max_rows)
     blocked = ranged.withColumnRenamed("_range", "block")
     if crowded_rows := crowded.agg(F.sum("count")).first()[0]:
         crowded = materialize(crowded.select(*place), "crowded-blocks")
@@ -115,6 +129,7 @@ def as_of_join(
     request_time: str,
     event_time: str,
     max_rows: int = ROWS_PER_BLOCK,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Every one of ``requests``, repeats included, with the newest of each of ``values`` in the events up to then.
 
@@ -124,6 +139,7 @@ def as_of_join(
     Events are reduced to one row per key and millisecond. Requests are sorted in among them and take
     their values from one scan, so each is shuffled once and no answer is joined back. A block with over
     ``max_rows`` requests deals them into parts of about that many, which each get the block's events.
+    ``counts`` of these very requests, from :func:`count_blocks`, save the scan that finds their blocks.
     """
     place, block = [*keys, "_block"], floor_to(request_time, TIME_BLOCK_MS)
     has_place = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in place))
@@ -136,7 +152,8 @@ def as_of_join(
         .agg(*newest)
         .repartition(*place)
     )
-    sizes = asked.where(has_place).groupBy(*place).agg(F.ceil(F.count("*") / max_rows).alias("_parts"))
+    counts = count_blocks(requests, keys, request_time) if counts is None else counts
+    sizes = counts.where(has_place).select(*place, F.ceil(F.col("count") / max_rows).alias("_parts"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # What earlier blocks carry in is one more event, whose time puts it at the head of the block.
     carried = (

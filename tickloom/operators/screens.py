@@ -9,7 +9,7 @@ from tickloom.functions.epoch import utc_text
 from tickloom.functions.numbers import fixed_point
 from tickloom.operators.clocks import with_offset
 from tickloom.operators.feed import FEED_STATE_COLUMNS, POLL_ORDER, WATCH, last_polls, with_feed_state
-from tickloom.operators.ordered import as_of_join, look_up, with_running
+from tickloom.operators.ordered import as_of_join, count_blocks, look_up, with_running
 from tickloom.operators.snapshots import (
     SNAPSHOT_COLUMNS,
     complete_snapshots,
@@ -19,7 +19,7 @@ from tickloom.operators.snapshots import (
 )
 from tickloom.operators.store import FIELD_KEY, WRITE_ORDER, key_of_symbol
 from tickloom.schemas import METRIC_FIELDS
-from tickloom.workspace import materialize
+from tickloom.workspace import Keep, materialize
 
 PRICE_FIELDS = ("global_vwap", "vwap_1m", "close_1m")
 _FEED_COLUMNS = (*WATCH, "poll_ms", "offset_ms", *FEED_STATE_COLUMNS)
@@ -69,15 +69,27 @@ def relevant_writes(looks: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def with_snapshot(looks: DataFrame, writes: DataFrame) -> DataFrame:
+def _changes(looks: DataFrame, writes: DataFrame) -> DataFrame:
+    is_known = F.col("metric_field").isin(*METRIC_FIELDS).alias("is_known")
+    return relevant_writes(looks, writes).select(*FIELD_KEY, "at_ms", "write.metric_value", is_known)
+
+
+def with_snapshot(looks: DataFrame, writes: DataFrame, keep: Keep | None = None) -> DataFrame:
     """Add the typed snapshot of each look's ``metric_key`` at its ``as_of_ms``. ``is_readable`` is null without fields.
 
     The 14 fields are 14 columns of one timeline per key, and a write is parsed once however many looks see it.
     Unknown fields matter only in that there are some, so however many they are they share one more column: the time
     until which any of them has a value.
+
+    ``keep`` stores what several steps need, so that the log is read once and the looks twice.
     """
-    changes = relevant_writes(looks, writes).select(*FIELD_KEY, "at_ms", "write.metric_value")
-    is_known, has_value = F.col("metric_field").isin(*METRIC_FIELDS), F.isnotnull("metric_value")
+    if keep:
+        counts = keep(count_blocks(looks, ["metric_key"], "as_of_ms"), "look-counts")
+        outer_looks = counts.selectExpr("metric_key", "explode(array(first_time, last_time)) AS as_of_ms")
+        changes = keep(_changes(outer_looks, writes), "changes", ["is_known"])
+    else:
+        counts, changes = None, _changes(looks, writes)
+    is_known, has_value = F.col("is_known"), F.isnotnull("metric_value")
     backwards, next_write = changes.where(~is_known).withColumn("ago_ms", -F.col("at_ms")), {"next_ms": F.col("at_ms")}
     unknown = with_running(backwards, F.min, next_write, keys=FIELD_KEY, order=["ago_ms"], inclusive=False)
     events = with_parsed_value(changes.where(is_known)).unionByName(unknown, allowMissingColumns=True)
@@ -88,7 +100,9 @@ def with_snapshot(looks: DataFrame, writes: DataFrame) -> DataFrame:
         for name in METRIC_FIELDS
     }
     values["others_until_ms"] = F.when(~is_known & has_value, F.nvl("next_ms", F.lit(_NEVER)))
-    stored = as_of_join(looks, events, values, keys=["metric_key"], request_time="as_of_ms", event_time="at_ms")
+    stored = as_of_join(
+        looks, events, values, keys=["metric_key"], request_time="as_of_ms", event_time="at_ms", counts=counts
+    )
 
     has_others = F.when(F.col("others_until_ms") > F.col("as_of_ms"), True)
     is_readable = F.least(has_others, *[F.col(name)["is_sound"] for name in METRIC_FIELDS])
@@ -119,10 +133,10 @@ def with_screen(looks: DataFrame, snapshots: DataFrame, address: Sequence[str])
     return look_up(looks, snapshots, address).select(*_screen_columns(looks, address))
 
 
-def with_logged_screen(polls: DataFrame, offsets: DataFrame, writes: DataFrame) -> DataFrame:
+def with_logged_screen(polls: DataFrame, offsets: DataFrame, writes: DataFrame, keep: Keep | None = None) -> DataFrame:
     """Add each poll's ``offset_ms``, and the screen that the store's log of ``writes`` gives for that moment."""
     looks = _with_store_address(with_offset(polls, offsets))
-    return with_snapshot(looks, writes).select(*_screen_columns(looks, _ADDRESS))
+    return with_snapshot(looks, writes, keep).select(*_screen_columns(looks, _ADDRESS))
 
 
 def with_shown_feed_state(screens_with_reading: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.epoch import MINUTE_MS
 from tickloom.operators.feed import FEED_STATE_COLUMNS, POLL_ORDER, WATCH, with_feed_state, with_reading
-from tickloom.operators.ordered import look_up
+from tickloom.operators.ordered import count_blocks, look_up
 from tickloom.operators.screens import with_logged_screen, with_shown_feed_state
 from tickloom.operators.store import newest_rows
 from tickloom.schemas import BOOLEAN, DOUBLE, LONG, METRICS, POLLS, STRING, schema_of
 from tickloom.sources.batches import BatchTable, ScreenedTable
 from tickloom.streaming.runner import Streams
-from tickloom.workspace import cached
+from tickloom.workspace import cached, scratch_tables
 
 FEED_STATES = schema_of(POLLS, state=STRING, latency_ms=LONG, idle_sec=DOUBLE, band=STRING)
 SCREENS = schema_of(FEED_STATES, METRICS, trend=STRING, offset_ms=LONG, screen=STRING)
@@ -50,21 +51,33 @@ class FeedTracker:
         # The polls are read several times, and what they saw must be the same each time and in a repeat of the batch.
         self._given.hand_on(polls, batch_id)
         polls = self._given.read_batch(batch_id)
-        with cached(self._carried(polls)) as carried:
-            place = F.struct(*POLL_ORDER)
-            placed = look_up(polls, carried.where("NOT is_reading").select(*WATCH, place.alias("last_poll")), WATCH)
-            is_new = F.coalesce(place > F.col("last_poll"), F.lit(True))
-            new = placed.where(is_new).drop("last_poll")
-            read = with_reading(new.unionByName(carried.where("is_reading"), allowMissingColumns=True))
-            stale = placed.where(~is_new).select(*POLLS.names, F.lit("repeated_or_late").alias("reason"))
+        counts = count_blocks(polls, WATCH, "poll_ms", MINUTE_MS)
+        with cached(counts), cached(self._carried(counts)) as carried:
+            new, stale = _new_and_stale(polls, counts, carried.where("NOT is_reading"))
+            headed = new.unionByName(carried.where("is_reading"), allowMissingColumns=True)
+            read = with_reading(headed, MINUTE_MS, counts=counts)
+            stale = stale.select(*POLLS.names, F.lit("repeated_or_late").alias("reason"))
             self.table.record(self._with_state(read.where("is_reading IS NULL"), offsets), stale, batch_id)
 
         roles = F.expr("explode(IF(state = 'Active' AND latest_event_ms > 0, array(false, true), array(false)))")
         written = self.table.read_batch(batch_id).where("reason IS NULL")
         self._memory.append(_newest(written.select(*POLLS.names, roles.alias("is_reading"))), batch_id, _newest)
 
-    def _carried(self, polls: DataFrame) -> DataFrame:
-        return _newest(self._memory.read().join(polls.select(*WATCH).distinct(), list(WATCH), "semi"))
+    def _carried(self, counts: DataFrame) -> DataFrame:
+        return _newest(self._memory.read().join(counts.select(*WATCH).distinct(), list(WATCH), "semi"))
+
+
+def _new_and_stale(polls: DataFrame, counts: DataFrame, last_polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The polls that come after their watch's row in ``last_polls``, if it has one, and the others.
+
+    They are compared one by one only if a block of ``counts`` reaches back that far. A null time is the earliest.
+    """
+    if not counts.join(last_polls, list(WATCH)).where("first_time IS NULL OR first_time <= poll_ms").count():
+        return polls, polls.limit(0)
+    place = F.struct(*POLL_ORDER)
+    placed = look_up(polls, last_polls.select(*WATCH, place.alias("last_poll")), WATCH)
+    is_new = F.coalesce(place > F.col("last_poll"), F.lit(True))
+    return placed.where(is_new).drop("last_poll"), placed.where(~is_new).drop("last_poll")
 
 
 def _newest(remembered: DataFrame) -> DataFrame:
@@ -89,8 +102,8 @@ def start_screens(
     tracker = FeedTracker(streams, "screens", path, SCREENS, with_shown_feed_state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(read_offsets()) as offsets:
-            screens = with_logged_screen(batch, offsets, read_writes())
+        with cached(read_offsets()) as offsets, scratch_tables(streams.spark, streams.progress_dir) as keep:
+            screens = with_logged_screen(batch, offsets, read_writes(), keep)
             tracker.track(screens.withColumn("latest_event_ms", F.col("event_time")), offsets, batch_id)
 
     streams.start("screens", polls.select(*POLLS.names).writeStream.foreachBatch(process))

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import is_local
+from tickloom.sources.files import Files
+
+# Takes rows, a name and any columns to partition by, and returns the rows as a stored table.
+Keep = Callable[..., DataFrame]
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,6 +43,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, parent: str) -> Iterator[Keep]:
+    """Store tables as :func:`materialize` does, in a new folder below ``parent`` that is removed after the block.
+
+    This suits a micro-batch whose plan uses a shuffle twice: Spark shares no shuffle that reads from a cache.
+    """
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+
+    def keep(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    try:
+        yield keep
+    finally:
+        Files(spark, folder).remove_folder(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block. This suits a micro-batch, as it leaves no folder behind."""
