@@ -1,11 +1,12 @@
 """Stored tables, and the batch jobs that keep them, under repeats and interruptions."""
 
+from itertools import starmap
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import T0, assert_same, frame_text, frames, record, rows_of, trade
+from tests.support import T0, ReadCounter, assert_same, frame_text, frames, record, rows_of, trade
 from tickloom.functions.epoch import DAY_MS, HOUR_MS
 from tickloom.jobs import archive as archiving
 from tickloom.jobs import candle_table
@@ -172,6 +173,35 @@ def test_a_merge_removes_the_copies_of_an_id_from_every_hour(table, archive, qua
     assert len(files_before & set(archive.read().inputFiles())) == 1
 
 
+def test_a_merge_reads_the_hours_before_its_ids_only_once(spark, table, archive, quarantine, monkeypatch):
+    earlier, last = [trade(n * HOUR_MS, trade_id=n) for n in range(3)], trade(3 * HOUR_MS, trade_id=3)
+    archiving.load_trades(table([*earlier, last]), archive, quarantine)
+    counter, read = ReadCounter(spark), archive._read
+
+    def read_counted(folders):
+        counted = [folder for folder in folders if not folder.endswith("trade_hour=3")]
+        return counter.wrap(read(counted)).union(read([folder for folder in folders if folder not in counted]))
+
+    incoming = [trade(3 * HOUR_MS + 1, trade_id=n) for n in (3, 4)]
+    with monkeypatch.context() as patch:
+        patch.setattr(archive, "_read", read_counted)
+        archiving.merge_records(table(starmap(record, enumerate(incoming)), TRADE_RECORDS), archive, quarantine)
+    assert counter.rows.value == len(earlier)
+    assert_same(archive.read().select(*TRADES.names), earlier + incoming)
+
+
+def test_a_merge_of_nulls_repeats_and_ids_at_the_ends_of_their_range(table, archive, quarantine):
+    blank, nameless, between = (T0, "AAA", 1, 1.0, 1.0, None, None), trade(HOUR_MS), trade(2 * HOUR_MS, trade_id=2)
+    newer, no_symbol = trade(3 * HOUR_MS, trade_id=3), trade(0, None, 1)
+    kept = [nameless, between, newer, no_symbol]
+    archiving.load_trades(table([blank, blank, trade(4 * HOUR_MS, trade_id=-1), *kept]), archive, quarantine)
+    updated, inserted = [trade(0, trade_id=1), trade(DAY_MS, trade_id=-1)], trade(HOUR_MS, price=2)
+    for incoming in ([], [*updated, inserted, nameless, trade(0, trade_id=3), None] * 2):
+        archiving.merge_records(table(starmap(record, enumerate(incoming)), TRADE_RECORDS), archive, quarantine)
+    expected = [*((*row, None) for row in kept), *((*row, "updated") for row in updated), (*inserted, "inserted")]
+    assert_same(archive.read().select(*TRADES.names, "merge_action"), expected)
+
+
 def test_queries_read_a_maintained_archive_without_its_superseded_files(spark, table, quarantine, tmp_path):
     archive = open_archive(spark, table_path(tmp_path, "trades"))
     for quantity in (100, 2):

trade_archive_merge: scan the whole archive only once

Symptom: A merge read every hour of the archive three times and shuffled most of it, although the topic overlapped only two hours.
Evidence: Three scans of 2,974,254 archived rows each, out of 24,472,445 rows read; a range of 65,536 ids spans a quiet symbol's whole history, so it ruled out no hour, and the hours of replaced rows were found by joining with the archive again.
Fix: Go back to the archive only where a match is possible: trim each id range to its least and greatest incoming id, take a replaced row's hour from the change itself, and match only changes that have an archived row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 671 s, shuffle 3.94 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.79 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 370 -> 369 MB; at 6 GB of input CPU 3637 -> 2678 s, shuffle 24.80 -> 16.83 GB, spill 0.00 -> 0.00 GB, read 22.70 -> 16.57 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 810 -> 604 MB; with hot keys, at 1 GB of input CPU 848 -> 873 s, shuffle 5.20 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -59,23 +59,36 @@ def one_row_per_trade(trades: DataFrame) -> DataFrame:
     return newest.select("symbol", "trade_id", "version.*")
 
 
+def _id() -> Column:
+    """A trade's id. A trade without one goes by its time instead."""
+    return F.coalesce("trade_id", "event_time")
+
+
 def _id_range() -> Column:
-    """The range of ids that a trade lies in. A trade without an id goes by its time instead."""
-    return F.shiftright(F.coalesce("trade_id", "event_time"), _ID_RANGE_BITS).alias("id_range")
+    """The range of ids that a trade lies in."""
+    return F.shiftright(_id(), _ID_RANGE_BITS).alias("id_range")
 
 
 def id_ranges(incoming: DataFrame) -> DataFrame:
     """The ranges of each symbol's ids in which ``incoming`` has trades, for :func:`in_ranges`."""
-    return materialize(incoming.select("symbol", _id_range()).distinct(), "id-ranges")
+    ends = F.min(_id()).alias("least_id"), F.max(_id()).alias("greatest_id")
+    return materialize(incoming.groupBy("symbol", _id_range()).agg(*ends), "id-ranges")
 
 
-def in_ranges(archived: DataFrame, ranges: DataFrame) -> DataFrame:
+def in_ranges(archived: DataFrame, ranges: DataFrame, trimmed: bool = False) -> DataFrame:
     """The archived trades that could be among the incoming ones, judging by their ``ranges``.
 
     Ids count up, so a few ranges hold all incoming trades, and they rule out nearly the whole archive
     before it is shuffled for a join by id. An old id that is sent again adds only its own range.
+
+    One range of a quiet symbol can span the whole history. If ``trimmed``, a range reaches only from its
+    least to its greatest incoming id, so that it rules out whole hours too.
     """
-    return archived.select("*", _id_range()).join(ranges, ranges.columns, "left_semi").select(*archived.columns)
+    is_inside = F.expr("trade.symbol = ids.symbol AND trade.id_range = ids.id_range")
+    if trimmed:
+        is_inside &= _id().between(F.col("least_id"), F.col("greatest_id"))
+    placed = archived.select("*", _id_range()).alias("trade")
+    return placed.join(ranges.alias("ids"), is_inside, "left_semi").select(*archived.columns)
 
 
 def backfill(frames: DataFrame, archive: VersionedTable, quarantine: Quarantine) -> None:
@@ -106,7 +119,8 @@ def merge_records(records: DataFrame, archive: VersionedTable, quarantine: Quara
     incoming = quarantine.screen_records(records).select(*TRADES.names)
     ranges = id_ranges(incoming)
     # Only the columns that place a trade are read from the whole archive; the rest from the hours found.
-    rivals = _identified(in_ranges(archive.read(_hours_of(in_ranges(archive.read(), ranges))), ranges))
+    nearby = archive.read(_hours_of(in_ranges(archive.read(), ranges, trimmed=True)))
+    rivals = _identified(in_ranges(nearby, ranges, trimmed=True))
     contenders = rivals.withColumn("is_archived", F.lit(True)).unionByName(
         _identified(incoming).withColumn("is_archived", F.lit(False))
     )
@@ -120,14 +134,17 @@ def merge_records(records: DataFrame, archive: VersionedTable, quarantine: Quara
         .where("archived_rows != 1 OR version != archived_version"),
         "archive-changes",
     )
-    superseded = _match(rivals, changes.where("archived_rows > 0"), "left_semi")
-    hours = _hours_of(changes.select("version.event_time").union(superseded.select("version.event_time")))
+    # A change names the hour that it leaves. Only a trade that is archived several times can lie in further ones.
+    times = changes.selectExpr("explode(array(version.event_time, archived_version.event_time)) AS event_time")
+    copies = _match(rivals, changes.where("archived_rows > 1"), "left_semi")
+    hours = _hours_of(times.dropna().union(copies.select("version.event_time")))
     log.info("The merge changes %d hours of %s.", len(hours), archive.path)
     if not hours:
         return
 
     action = F.expr("CASE WHEN archived_rows = 0 THEN 'inserted' WHEN version != archived_version THEN 'updated' END")
-    unchanged = _match(_identified(archive.read(hours), "merge_action"), changes, "left_anti")
+    replacing = changes.where("archived_rows > 0")
+    unchanged = _match(_identified(archive.read(hours), "merge_action"), replacing, "left_anti")
     merged = unchanged.unionByName(changes.select(*_IDENTITY, "version", action.alias("merge_action")))
     archive.replace(_laid_out(merged.select("symbol", "trade_id", "version.*", "merge_action")), hours)
 
