@@ -207,6 +207,25 @@ def test_a_crash_before_the_alerts_are_written_counts_no_trade_twice(alerts_afte
     assert_same(alerts_after(trade(63_000, price=99)), [(98.0, 100.0)])
 
 
+def test_calm_minutes_are_neither_stored_nor_joined_to_the_trades(spark, alerts_after, tmp_path):
+    calm = [trade(minute * 60_000 + 30_000, price=100, quantity=1_000) for minute in range(50)]
+    strays = [trade(10 * 60_000, price=98), trade(20 * 60_000, price=102)]
+    assert_same(alerts_after(*calm, *strays), [(98.0, 100.0), (102.0, 100.0)])
+    stored = spark.read.parquet(str(tmp_path / "progress/alert-sums"))
+    assert_same(stored.select("minute_ms"), [(T0 + minute * 60_000,) for minute in (9, 19, 48, 49)])
+
+
+def test_alerts_among_nulls_repeats_and_odd_prices_and_after_an_empty_delivery(deliver):
+    waiting, stray, endless = trade(60_000, trade_id=1, price=2), trade(600_000, price=3), trade(600_000, price="inf")
+    blank = [(T0 + 60_000, "AAA", 2, *amounts, None, None) for amounts in ((None, 1.0), (9.0, None), (9.0, 0.0))]
+    first = [trade(0), waiting, waiting, *blank, trade(None), trade(0, None), trade(60_000, None, price=5)]
+    for delivery in (first, [], [trade(540_000), stray, stray, endless, trade(1_230_000)]):
+        alerts = deliver(start_price_alerts, *delivery)
+    expected = [(2.0, 1.0), (2.0, 1.0), (3.0, 1.0), (3.0, 1.0), (float("inf"), 1.0)]
+    assert_same(alerts.results().select("price", "reference_vwap"), expected)
+    assert_same(alerts.set_aside().select("reason"), [("no_event_time",)])
+
+
 def test_restarts_do_not_change_the_alerts(spark, awkward_dir):
     replay = Replay(spark, awkward_dir, "trades")
     for trades in replay.in_order_of("event_time", at_least=3):

@@ -6,7 +6,7 @@ batch is judged with an ordinary join, and hands on just two small tables: the s
 and the trades that are still waiting.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import floor_to
@@ -43,10 +43,11 @@ def start_price_alerts(
         on_time = counted.where(minute + size > closed_by)
         late = counted.where(minute + size <= closed_by).select(*batch.columns, F.lit("late").alias("reason"))
         with cached(batch):
-            sums.hand_on(_add_up(on_time, earlier_sums.where(minute + 2 * size > closed_by)), batch_id)
+            all_sums = _add_up(on_time, earlier_sums.where(minute + 2 * size > closed_by))
+            sums.hand_on(_needed(all_sums, closed_by, tolerance, windowing), batch_id)
             new_sums = sums.read_batch(batch_id)
             unjudged = on_time.select(*_WAITING.names).unionByName(waiting.read_batch(batch_id - 1))
-            is_due = minute <= watermark_of(new_sums, windowing.delay_ms)
+            is_due = _is_due(watermark_of(new_sums, windowing.delay_ms), windowing)
             waiting.hand_on(unjudged.where(~is_due), batch_id)
             found = _deviations(unjudged.where(is_due), new_sums, tolerance, size)
             alerts.record(found, untimed(batch).unionByName(late), batch_id)
@@ -56,24 +57,56 @@ def start_price_alerts(
 
 
 def _add_up(trades: DataFrame, earlier_sums: DataFrame) -> DataFrame:
-    """Per symbol and minute: the newest event time, the quantity and the value traded so far."""
+    """Per symbol and minute: the newest event time, the quantity and the value traded so far.
+
+    ``low`` and ``high`` are the extreme prices of ``trades`` alone.
+    """
+    totals = [F.sum(name).alias(name) for name in ("quantity", "notional")]
+    extremes = F.min("price").alias("low"), F.max("price").alias("high")
     return (
         trades.withColumn("notional", F.expr("price * quantity"))
-        .select(*_SUMS.names)
-        .unionByName(earlier_sums)
+        .select(*_SUMS.names, "price")
+        .unionByName(earlier_sums, allowMissingColumns=True)
         .groupBy("symbol", "minute_ms")
-        .agg(F.max("event_time").alias("event_time"), *[F.sum(name).alias(name) for name in ("quantity", "notional")])
+        .agg(F.max("event_time").alias("event_time"), *totals, *extremes)
     )
 
 
+def _needed(sums: DataFrame, closed_by: int, tolerance: float, windowing: Windowing) -> DataFrame:
+    """The minutes against which an alert can still be raised. Being few, they can be joined without moving the trades.
+
+    They are a symbol's latest minutes, those that earlier batches reached and for which trades may be waiting, and
+    those whose VWAP is far from the low or the high of the minute after.
+    """
+    minute, minutes = F.col("minute_ms"), Window.partitionBy("symbol").orderBy("minute_ms")
+    newest = F.max("event_time").over(minutes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_latest = minute + 2 * windowing.size_ms > newest - windowing.delay_ms
+    was_reached = minute <= closed_by + windowing.delay_ms
+    is_followed = F.lead(minute).over(minutes) == minute + windowing.size_ms
+    low, high = (F.try_divide(F.lead(name).over(minutes), F.expr("notional / quantity")) for name in ("low", "high"))
+    raises_alert = is_followed & (_is_far(low, tolerance) | _is_far(high, tolerance))
+    return sums.withColumn("is_needed", is_latest | was_reached | raises_alert).where("is_needed")
+
+
+def _is_due(watermark: int, windowing: Windowing) -> Column:
+    """Whether the minute before a trade's own has closed. It has for all once the watermark is in the newest minute."""
+    newest = watermark + windowing.delay_ms
+    return F.lit(True) if newest - newest % windowing.size_ms <= watermark else F.col("minute_ms") <= watermark
+
+
+def _is_far(ratio: Column, tolerance: float) -> Column:
+    """Whether a price ratio raises an alert. It is rounded, so that noise in its last digits raises none."""
+    band = round(1 - tolerance, 9), round(1 + tolerance, 9)
+    return ~ratio.between(*band) & ~F.round(ratio, 9).between(*band)
+
+
 def _deviations(trades: DataFrame, sums: DataFrame, tolerance: float, size_ms: int) -> DataFrame:
-    """The alerts among ``trades``. The ratio is rounded, so that noise in its last digits raises none."""
+    """The alerts among ``trades``."""
     references = sums.selectExpr(
         "symbol", f"minute_ms + {size_ms} AS minute_ms", "notional / quantity AS reference_vwap"
     )
-    ratio, band = F.col("price_ratio"), (round(1 - tolerance, 9), round(1 + tolerance, 9))
     return (
         trades.join(references, ["symbol", "minute_ms"])
         .withColumn("price_ratio", F.try_divide("price", "reference_vwap"))
-        .where(~ratio.between(*band) & ~F.round(ratio, 9).between(*band))
+        .where(_is_far(F.col("price_ratio"), tolerance))
     )
